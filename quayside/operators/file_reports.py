@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ from quayside.operators.files import (
 from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
 
 def delimiters(files: DataFrame) -> DataFrame:
     """Each file's delimiter and line end by name, both null if it is all white space."""
@@ -161,7 +161,7 @@ def utf8_files(files: DataFrame) -> DataFrame:
     """The files that are well-formed UTF-8 and not plain ASCII."""
     data = F.col("file_bytes")
     text = data.cast("string")
-    has_bom = F.startswith(data, F.lit(_BYTE_ORDER_MARK))
+    has_bom = F.startswith(data, F.lit(codecs.BOM_UTF8))
     n_beyond_ascii = F.length(F.regexp_replace(text, r"\p{ASCII}+", ""))
     return files.where(F.is_valid_utf8(text) & (F.length(text) < F.length(data))).select(
         "file_id",

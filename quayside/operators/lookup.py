@@ -19,16 +19,17 @@ _SALTS_PER_PARTITION = 4
 class Lookup:
     """A table of facts by key, computed once, checkpointed and measured.
 
-    ``frame`` is the checkpointed table, and can be used again at no further cost.
+    ``frame`` is the checkpointed table, and can be used again at no further cost. Any ``totals``
+    over it are evaluated in the same pass.
     """
 
-    def __init__(self, facts: DataFrame, on: Sequence[str]):
+    def __init__(self, facts: DataFrame, on: Sequence[str], **totals: Column):
         self.on = list(on)
         text_size = F.octet_length(F.struct("*").cast("string"))
-        row_size = text_size + _BYTES_PER_FIELD * len(facts.columns)
-        self.frame, totals = checkpoint_with_totals(facts, n_bytes=F.sum(row_size))
+        size = F.sum(text_size + _BYTES_PER_FIELD * len(facts.columns))
+        self.frame, self.totals = checkpoint_with_totals(facts, size_in_memory=size, **totals)
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.fits_in_memory = (totals["n_bytes"] or 0) <= int(limit)
+        self.fits_in_memory = (self.totals["size_in_memory"] or 0) <= int(limit)
 
     def attach(
         self,

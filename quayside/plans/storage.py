@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.delimited import DELIMITERS
 from quayside.functions.values import read_stored
 from quayside.operators import file_reports
-from quayside.operators.bulk import BulkFiles
+from quayside.operators.bulk import BulkFiles, paginate
 from quayside.operators.deliveries import DELIVERY, current_files, sound_deliveries, type_deliveries
 from quayside.operators.files import check_files, column_places, data_rows, file_records, open_files
 from quayside.operators.frames import conform, report_frame
@@ -111,7 +111,7 @@ def load_bulk_deal_files(spark: SparkSession, data_dir: str, output: str | None
     A file with any fault adds no row, and is listed in ``stage.bulk_deals_refused``.
     """
     schema = StructType.fromDDL(DEAL_SCHEMA)
-    pieces = BulkFiles(bulk_lines(spark, data_dir)).as_opened_files()
+    pieces = BulkFiles(paginate(bulk_lines(spark, data_dir))).as_opened_files()
     judged = type_deliveries(check_files(pieces), by=["file_id"])
     places = column_places(F.col("column_names"), schema.names).alias("places")
     files = Lookup(judged.select("file_id", "fault", "column_types", places), ["file_id"])
@@ -134,7 +134,7 @@ def load_bulk_deal_files(spark: SparkSession, data_dir: str, output: str | None
 
 def index_bulk_split_points(spark: SparkSession, data_dir: str, rows_per_chunk: int = 250) -> DataFrame:
     """Find the lines at which each huge file can be cut without splitting a record."""
-    chunks = BulkFiles(bulk_lines(spark, data_dir)).split_points(rows_per_chunk)
+    chunks = BulkFiles(paginate(bulk_lines(spark, data_dir))).split_points(rows_per_chunk)
     return chunks.withColumnRenamed("file_id", "bulk_id")
 
 

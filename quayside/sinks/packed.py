@@ -46,8 +46,8 @@ class PackedStore:
 
     def replace(self, files: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store some sound ``deliveries`` of ``files``. Returns them, and their rows as stored."""
-        chosen = Lookup(deliveries.drop("header", "tallies"), DELIVERY)
-        total = chosen.frame.agg(F.sum("n_bytes")).first()[0] or 1
+        chosen = Lookup(deliveries.drop("header", "tallies"), DELIVERY, n_bytes=F.sum("n_bytes"))
+        total = chosen.totals["n_bytes"] or 1
         per_core = math.ceil(total / self.spark.sparkContext.defaultParallelism)
         size = min(self._bucket_size, max(per_core, _SMALLEST_BUCKET))
         n_buckets = math.ceil(total / size)
