@@ -13,11 +13,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def without_first(items: Column) -> Column:
-    """All elements but the first."""
-    return F.filter(items, lambda _, position: position > 0)
-
-
 def padded(items: Column, size: Column) -> Column:
     """An array of text, extended with nulls to at least ``size`` elements."""
     return F.concat(items, F.array_repeat(F.lit(None).cast("string"), size - F.size(items)))

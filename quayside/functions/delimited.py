@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.arrays import let
 from quayside.functions.encoding import REPLACEMENT
 
 # The delimiters that are detected, in order of preference, with their names.
@@ -33,7 +34,7 @@ _QUOTED_RUN = r'"[^"]*"?'
 _RECORD_PART = rf'(?:[^"\r\n]+|(?<![^\n~])(?:{_QUOTED_RUN})++|"|\r(?!\n))'
 _FILLED_RECORD = rf"{_BLANKS}({_RECORD_PART}++){_END}"
 _CLOSED_QUOTES = r'"(?:[^"]+|"")*+"'
-_GOOD_CELL = rf'(?>{_CLOSED_QUOTES}|(?!")[^\n~]*)'
+_GOOD_CELL = rf'(?>{_CLOSED_QUOTES}|(?!")[^\n~]*(?!(?=\n)(?<=\r)))'
 
 
 def _escaped(sep: Column) -> Column:
@@ -55,9 +56,16 @@ def check_delimiter(sep: str) -> str:
     return sep
 
 
+def _opening(text: Column) -> Column:
+    """The first line if that alone decides delimiter and header, as is usual; else all the text."""
+    line = F.substring_index(text, "\n", 1)
+    is_plain = line.rlike(r'\A\s*+[^"]++\z')
+    return F.when(is_plain, F.left(text, F.length(line) + 1)).otherwise(text)
+
+
 def first_line(text: Column) -> Column:
     """The first line that isn't all white space, with its line end; empty if there is none."""
-    return F.regexp_extract(text, r"\A(?:[^\S\n]*\n)*+([^\S\n]*\S[^\n]*\n?)", 1)
+    return F.regexp_extract(_opening(text), r"\A(?:[^\S\n]*\n)*+([^\S\n]*\S[^\n]*\n?)", 1)
 
 
 def detect_delimiter(text: Column) -> Column:
@@ -79,9 +87,24 @@ def split_records(text: Column, sep: Column) -> Column:
     return F.regexp_extract_all(text, _pattern(rf"\G{_FILLED_RECORD}", sep), 1)
 
 
+def split_sound_records(text: Column, sep: Column, width: Column) -> Column:
+    """:func:`split_records` up to the first bad quote or long record, where it puts ``''``.
+
+    This judges and splits a text in one pass.
+    """
+    record = rf"({_GOOD_CELL}(?:~{_GOOD_CELL}){{0,#}}+){_END}"
+    pattern = _pattern(rf"\G{_BLANKS}(?!\z)(?:{record}|(?s:.+))", sep, width)
+    return F.regexp_extract_all(text, pattern, 1)
+
+
 def header_record(text: Column, sep: Column) -> Column:
-    """The first record that isn't blank, or null. Reads no further than that record."""
-    return F.get(F.regexp_extract_all(text, _pattern(rf"\A{_FILLED_RECORD}", sep), 1), 0)
+    """The first record that isn't blank, or null."""
+    return F.get(F.regexp_extract_all(_opening(text), _pattern(rf"\A{_FILLED_RECORD}", sep), 1), 0)
+
+
+def header_cells(text: Column, sep: Column) -> Column:
+    """The cells of the first record that isn't blank, or null."""
+    return let(header_record(text, sep), lambda record: split_cells(record, sep))
 
 
 def split_verbatim(text: Column, sep: Column) -> Column:
@@ -154,20 +177,26 @@ def has_bad_quote(text: Column, sep: Column) -> Column:
     return ~F.regexp_like(text, _pattern(good, sep))
 
 
-def first_fault(text: Column, sep: Column, width: Column) -> Column:
-    """The first fault by precedence in a text of one or more records, or null.
-
-    A sound text, the usual case, is judged in a single match without being split.
-    """
-    sound = rf"\A(?:{_GOOD_CELL}(?:~{_GOOD_CELL}){{0,#}}+{_END})*+\z"
+def first_fault(text: Column, sep: Column, sound_records: Column) -> Column:
+    """The first fault by precedence in a text, or null, given its :func:`split_sound_records`."""
     return (
-        F.when(text.contains(REPLACEMENT), "bad_byte")
-        .when(F.regexp_like(text, _pattern(sound, sep, width)), None)
+        F.when(F.size(sound_records) == 0, "empty")
+        .when(text.contains(REPLACEMENT), "bad_byte")
+        .when(F.element_at(sound_records, -1) != "", None)
         .when(has_bad_quote(text, sep), "bad_quote")
         .otherwise("long_record")
     )
 
 
+def record_fault(record: Column, sep: Column, is_long: Column) -> Column:
+    """The first fault by precedence of one record, or null."""
+    return (
+        F.when(record.contains(REPLACEMENT), "bad_byte")
+        .when(has_bad_quote(record, sep), "bad_quote")
+        .when(is_long, "long_record")
+    )
+
+
 def is_rectangular(text: Column, sep: Column, width: Column) -> Column:
     """Whether the text is a header and at least one row, all of ``width`` well-quoted cells."""
     full = rf"{_GOOD_CELL}(?:~{_GOOD_CELL}){{#}}+{_END}"
@@ -178,7 +207,7 @@ def best_delimiter(text: Column) -> Column:
     """The ``sep`` under which the text is the widest rectangle, with that ``width``; or null."""
 
     def option(sep: Column, preference: Column) -> Column:
-        width = F.when(text.contains(sep), F.array_size(split_cells(header_record(text, sep), sep)))
+        width = F.when(text.contains(sep), F.array_size(header_cells(text, sep)))
         return F.struct(width.alias("width"), (-preference).alias("rank"), sep.alias("sep"))
 
     def fits(option: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from itertools import groupby
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,16 @@ def repertoire(encoding: str = WINDOWS_1251) -> str:
 
 def unencodable_pattern(encoding: str = WINDOWS_1251) -> str:
     """A regular expression for one code point that a single-byte code page lacks."""
-    points = set(map(ord, repertoire(encoding)))
-    firsts = sorted(point for point in points if point - 1 not in points)
-    lasts = sorted(point for point in points if point + 1 not in points)
-    return "[^" + "".join(rf"\u{a:04x}-\u{b:04x}" for a, b in zip(firsts, lasts)) + "]"
+    # A long character class is slow, so the two ranges that cover most text are ruled out first.
+    ranges = sorted(_ranges(repertoire(encoding)), key=len, reverse=True)
+    spans = [rf"\u{ord(run[0]):04x}-\u{ord(run[-1]):04x}" for run in ranges]
+    return f"[^{''.join(spans[:2])}](?<![{''.join(spans)}])"
+
+
+def _ranges(characters: str) -> list[str]:
+    """The characters as runs of consecutive code points."""
+    runs = groupby(enumerate(sorted(characters)), lambda pair: ord(pair[1]) - pair[0])
+    return ["".join(character for _, character in run) for _, run in runs]
 
 
 def fold_case(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -131,6 +133,12 @@ def read_as(cell: Column, data_type: str) -> Column:
     raise ValueError(f"cells can't be read as {data_type}")
 
 
+@cache
+def read_column(name: str, data_type: str = "string") -> Column:
+    """:func:`read_as` for a column of cells, keeping its name."""
+    return read_as(F.col(name), data_type).alias(name)
+
+
 def read_stored(cell: Column, stored_type: Column, wanted: str) -> Column:
     """A cell of a column that was inferred as ``stored_type``, for a reader who wants another type.
 

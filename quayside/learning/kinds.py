@@ -7,12 +7,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.arrays import let, without_first
+from quayside.functions.arrays import let
 from quayside.functions.encoding import fold_case
-from quayside.functions.headers import column_names
 from quayside.functions.shapes import shape
 from quayside.learning.classifier import Classification, classify
-from quayside.operators.files import file_records, map_columns, sound_files
+from quayside.operators.files import data_records, header_names, map_columns, sound_files
 
 KINDS = (
     "identifier",
@@ -41,8 +40,8 @@ def predict_kinds(files: DataFrame, labels: DataFrame) -> Classification:
 
 def column_traits(files: DataFrame) -> DataFrame:
     """Each column of each sound file, with some words that describe its name and its values."""
-    looks = map_columns(without_first(file_records()), F.col("header"), _value_traits)
-    columns = F.arrays_zip(column_names(F.col("header")).alias("name"), looks.alias("traits"))
+    looks = map_columns(data_records(), F.col("header"), _value_traits)
+    columns = F.arrays_zip(header_names().alias("name"), looks.alias("traits"))
     words = F.regexp_extract_all(fold_case(F.col("column.name")), F.lit(r"\p{L}+"), 0)
     return (
         sound_files(files)
@@ -63,9 +62,11 @@ def _value_traits(values: Column) -> Column:
         magnitude = F.floor(2 * F.log2(F.length(value) + 1))
         width = F.least(F.length(value), F.lit(_WIDEST_FIXED_FORMAT))
         leading_zero = value.startswith("0")
+        script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{L}"), "latin")
         return let(
             shape(value),
             lambda form: F.array(
+                F.concat_ws(":", F.lit("script"), script, value.rlike(r"\d")),
                 F.concat_ws(":", F.lit("shape"), form),
                 F.concat_ws(":", F.lit("length"), magnitude),
                 F.concat_ws(":", F.lit("format"), form, width, leading_zero),

@@ -2,7 +2,7 @@
 
 Some faults only show that the whole file was misread, and vanish under its real encoding or
 delimiter. For the others, each plausible edit gives a candidate row of the header's width. The one
-wins whose cells are likeliest in their columns, after a penalty for the edit.
+wins whose cells are likeliest in their columns, after a penalty for its edits.
 """
 
 from __future__ import annotations
@@ -11,207 +11,133 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
-from quayside.functions.arrays import padded
-from quayside.functions.encoding import BAD_BYTE, REPLACEMENT, decode_text, one_char_per_byte, repertoire
+from quayside.functions.encoding import BAD_BYTE, decode_text, one_char_per_byte
 from quayside.functions.shapes import shape
-from quayside.functions.values import text_value
-from quayside.operators.files import (
-    check_files,
-    explode_records,
-    file_records,
-    open_files,
-    record_fault,
-)
+from quayside.functions.values import read_column
+from quayside.learning.edits import candidate_rows
+from quayside.operators.files import check_files, explode_records, open_files, record_fault
 from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
 from quayside.workspace import checkpoint
 
-# What each edit costs, in bits. Edits that throw text away or invent it cost most.
-EDIT_COSTS = {
-    "closed_quote": 1,
-    "quotes_as_text": 3,
-    "dropped_empty_cells": 1,
-    "joined_cells": 3,
-    "dropped_surplus": 8,
-    "dropped_byte": 1,
-    "restored_byte": 4,
-}
-_COLUMN = ("table_name", "column")
-_PART = ("file_id", "record_no", "part_no")
+_PART = ["file_id", "record_no", "part_no"]
+_COLUMN = ["table_name", "column"]
+
+# A shape that no good cell has weighs as much as this many cells.
+_UNSEEN_WEIGHT = 0.1
+# A value that a good cell holds is at least this many times likelier than others of its shape.
+_KNOWN_VALUE_FACTOR = 16
 
 
 def propose_repairs(files: DataFrame) -> DataFrame:
-    """One proposed row of ``cells`` for every faulty record, with its ``edits`` and ``confidence``.
+    """One proposed row of ``cells`` for every faulty record, with its ``edits``.
 
-    A quote that is never closed swallows the rows after it. They come back as further parts.
+    ``confidence`` is the proposal's share of the likelihood of all the record's candidates. A quote
+    that is never closed swallows the rows after it; they come back as further parts.
     """
-    candidates = checkpoint(_candidates(_broken_records(files)))
-    proposal = F.struct("table_name", "fault", "record_text", "edits", "cells")
-    scored = candidates.join(_surprise(candidates, files), [*_PART, "cells"]).withColumn(
-        "bits", F.col("cost") + F.col("surprise")
-    )
-    rivals = F.aggregate(
-        "all_bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, F.col("all_bits")[0] - bits)
-    )
+    candidates = candidate_rows(_broken_records(files), _PART)
+    candidates = checkpoint(candidates.withColumn("candidate", F.xxhash64(*_PART, "cells")))
+    proposal = F.struct("table_name", "fault", "record_text", "edits", "cells").alias("proposal")
+    bits, all_bits = F.col("cost") + F.col("surprise"), F.col("all_bits")
+    odds = F.aggregate(all_bits, F.lit(0.0), lambda total, b: total + F.pow(2.0, all_bits[0] - b))
     return (
-        scored.groupBy(*_PART)
+        candidates.join(_surprise(candidates, files), "candidate")
+        .groupBy(*_PART)
         .agg(
-            F.min(F.struct("bits", proposal.alias("proposal")))["proposal"].alias("best"),
-            F.sort_array(F.collect_list("bits")).alias("all_bits"),
+            F.min(F.struct(bits, proposal))["proposal"].alias("best"),
+            F.sort_array(F.collect_list(bits)).alias("all_bits"),
         )
-        .select(*_PART, "best.*", F.round(1 / rivals, 4).alias("confidence"))
+        .select(*_PART, "best.*", F.round(1 / odds, 4).alias("confidence"))
     )
 
 
 def _broken_records(files: DataFrame) -> DataFrame:
-    """The faulty records, with their ``text``, ``sep`` and ``header`` as the file really has them."""
+    """The faulty records, with the text, ``sep`` and ``header`` that their file really has."""
     checked = check_files(open_files(files.withColumn("raw", F.col("file_bytes"))))
     faulty = bind(checked.where(F.col("fault") != "empty"), recoded=_recoded(F.col("raw")))
-    real_text = F.coalesce("recoded", "text")
-    real_sep = F.coalesce(delimited.best_delimiter(real_text)["sep"], "sep")
-    reread = bind(faulty.drop("raw"), real_sep=real_sep)
-    reread = bind(
-        reread,
-        real_header=delimited.split_cells(
-            delimited.header_record(real_text, F.col("real_sep")), F.col("real_sep")
-        ),
-        edits=F.array_compact(
-            F.array(
-                F.when(F.isnotnull("recoded"), "other_encoding"),
-                F.when(F.col("real_sep") != F.col("sep"), "other_delimiter"),
-            )
-        ),
+    text, sep, real_sep = F.coalesce("recoded", "text"), F.col("sep"), F.col("real_sep")
+    rereadings = F.array(
+        F.when(F.isnotnull("recoded"), "other_encoding"), F.when(real_sep != sep, "other_delimiter")
     )
-    # All these encodings agree on ASCII, so both texts fall into the same records.
-    both = F.arrays_zip(
-        file_records().alias("as_read"), delimited.split_records(real_text, F.col("sep")).alias("real")
+    reread = bind(
+        bind(faulty, real_sep=F.coalesce(delimited.best_delimiter(text)["sep"], sep)),
+        real_header=delimited.header_cells(text, real_sep),
+        edits=F.array_compact(rereadings),
+        # These encodings agree on ASCII, so both texts fall into the same records.
+        real_records=delimited.split_records(text, sep),
     )
-    records = reread.select("*", F.posexplode(both).alias("record_no", "record"))
-    judged = bind(records.withColumn("record_text", F.col("record.as_read")), fault=record_fault())
-    parts = _parts(F.col("record.real"), F.col("real_sep"))
-    return judged.where(F.isnotnull("fault")).select(
-        "file_id",
-        F.col("record_no").cast("bigint"),
-        F.posexplode(parts).alias("part_no", "record_text"),
-        "table_name",
-        "fault",
-        "edits",
-        F.col("real_sep").alias("sep"),
-        F.col("real_header").alias("header"),
+    records = explode_records(reread, real_text=F.get("real_records", "record_no"))
+    return (
+        bind(records, fault=record_fault())
+        .where(F.isnotnull("fault"))
+        .select(
+            "file_id",
+            "record_no",
+            F.posexplode(_parts(F.col("real_text"), real_sep)).alias("part_no", "record_text"),
+            "table_name",
+            "fault",
+            "edits",
+            real_sep.alias("sep"),
+            F.col("real_header").alias("header"),
+        )
     )
 
 
 def _recoded(data: Column) -> Column:
-    """The text of a file in which byte 0x98 is part of a letter, as in UTF-8 or IBM866; else null."""
+    """The text of a file whose byte 0x98 belongs to a letter, as in UTF-8 or IBM866; else null."""
     raw = one_char_per_byte(data)
-    # Small Cyrillic letters that only IBM866 has at these bytes, and those that only Windows-1251 has.
-    ibm866, windows = (F.regexp_count(raw, F.lit(f"[{r}]{{2}}")) for r in (r"\xa1-\xaf", r"\xf2-\xff"))
+    # Pairs of small Cyrillic letters, at bytes where the other code page has next to no letters.
+    like_ibm866 = F.regexp_count(raw, F.lit(r"[\xa1-\xaf]{2}"))
+    like_windows = F.regexp_count(raw, F.lit(r"[\xf2-\xff]{2}"))
     return (
         F.when(~F.contains(data, F.lit(BAD_BYTE)), None)
         .when(F.is_valid_utf8(data.cast("string")), decode_text(data, "utf-8"))
-        .when(ibm866 > windows, decode_text(data, "ibm866"))
+        .when(like_ibm866 > like_windows, decode_text(data, "ibm866"))
     )
 
 
 def _parts(record: Column, sep: Column) -> Column:
     """The rows within a record. A quote that is never closed is taken to end with its line."""
-    opening_line = F.regexp_extract(record, r'\A((?s:.*)(?<!")"(?:"")*+(?!")[^\n]*)', 1)
-    swallowed = F.substr(record, F.length(opening_line) + 2)
-    cut = F.array_prepend(
-        delimited.split_records(swallowed, sep), F.regexp_replace(opening_line, r"\r\z", "")
-    )
-    return F.when(delimited.ends_inside_quotes(record, sep), cut).otherwise(F.array(record))
-
-
-def _edit(name: str, cells: Column) -> Column:
-    return F.struct(
-        F.array(F.lit(name)).alias("edits"), F.lit(EDIT_COSTS[name]).alias("cost"), cells.alias("cells")
-    )
-
-
-def _try_edits(rows: DataFrame, needed: Column, edits: Column) -> DataFrame:
-    """Replace each row that needs it with one row for each of the ``edits``."""
-    unchanged = F.struct(F.array().alias("edits"), F.lit(0).alias("cost"), "cells")
-    tried = rows.withColumn("next", F.explode(F.when(needed, edits).otherwise(F.array(unchanged))))
-    return tried.withColumns(
-        {
-            "edits": F.concat("edits", "next.edits"),
-            "cost": F.col("cost") + F.col("next.cost"),
-            "cells": F.col("next.cells"),
-        }
-    ).drop("next")
-
-
-def _candidates(records: DataFrame) -> DataFrame:
-    """The different rows that the edits can make of each record, each by its cheapest edits."""
-    record, sep, cells, width = F.col("record_text"), F.col("sep"), F.col("cells"), F.size("header")
-    rows = bind(records, cells=delimited.split_cells(record, sep), cost=F.lit(0))
-    requoted = F.array(
-        _edit("closed_quote", cells), _edit("quotes_as_text", delimited.split_leniently(record, sep))
-    )
-    rows = _try_edits(rows, delimited.has_bad_quote(record, sep), requoted)
-    rows = _try_edits(rows, F.size(cells) > width, _narrowed(cells, sep, width))
-    rows = _try_edits(rows, record.contains(REPLACEMENT), _refilled(cells))
-    cheapest = F.min(F.struct("cost", "edits", "table_name", "fault", "record_text", "header"))
-    return (
-        rows.groupBy(*_PART, padded(cells, width).alias("cells"))
-        .agg(cheapest.alias("cheapest"))
-        .select(*_PART, "cells", "cheapest.*")
-    )
-
-
-def _narrowed(cells: Column, sep: Column, width: Column) -> Column:
-    """Ways to lose the surplus cells: they were one cell, or stray delimiters, or an appendix."""
-    surplus = F.size(cells) - width
-
-    def around(place: Column, cell: Column) -> Column:
-        after = F.slice(cells, place + surplus + 1, width)
-        return F.concat(F.slice(cells, 1, place - 1), F.array(cell), after)
+    # After the quote that is left open, all quotes come in pairs.
+    first = F.regexp_extract(record, r'\A((?s:.*)(?<!")"(?:"")*+(?!")[^\n]*)', 1)
+    swallowed = delimited.split_records(F.substr(record, F.length(first) + 2), sep)
+    parts = F.array_prepend(swallowed, F.regexp_replace(first, r"\r\z", ""))
+    return F.when(delimited.ends_inside_quotes(record, sep), parts).otherwise(F.array(record))
 
-    def at(place: Column) -> Column:
-        run = F.slice(cells, place, surplus + 1)
-        joined = _edit("joined_cells", around(place, F.call_function("array_join", run, sep)))
-        tidied = _edit("dropped_empty_cells", around(place, F.array_join(run, "")))
-        return F.array(joined, F.when(F.size(F.array_remove(run, "")) <= 1, tidied))
-
-    inside = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(1), width), at)))
-    return F.array_append(inside, _edit("dropped_surplus", F.slice(cells, 1, width)))
 
+def _surprise(candidates: DataFrame, files: DataFrame) -> DataFrame:
+    """How unlikely each candidate's cells are in their columns, in bits.
 
-def _refilled(cells: Column) -> Column:
-    """The lost byte was nothing, or any letter, digit or common sign."""
+    Counts serve as likelihoods, since a column's size is the same for all of a record's candidates.
+    """
+    cells = _column_values(candidates, "candidate")
+    likeness = Lookup(_likeness(cells, files), [*_COLUMN, "value"])
+    known = 1 + _KNOWN_VALUE_FACTOR * F.log2(1 + F.col("n_equal"))
+    bits = -F.log2(_UNSEEN_WEIGHT + F.col("n_alike") * known)
+    surprise = F.sum(bits.cast("decimal(7,3)")).cast("double").alias("surprise")
+    return likeness.attach(cells, "candidate").groupBy("candidate").agg(surprise)
 
-    def filled_with(character: Column) -> Column:
-        return F.transform(cells, lambda cell: F.replace(cell, F.lit(REPLACEMENT), character))
 
-    alphabet = F.split(F.lit("".join(filter(str.isalnum, repertoire())) + " .,-/:"), "")
-    restored = F.transform(alphabet, lambda character: _edit("restored_byte", filled_with(character)))
-    return F.array_append(restored, _edit("dropped_byte", filled_with(F.lit(""))))
+def _likeness(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """For each proposed value, how many good cells of its column equal it or share its shape."""
+    tables = Lookup(cells.select("table_name").distinct(), ["table_name"])
+    records = explode_records(check_files(open_files(tables.attach(files, "file_id"))))
+    good = _column_values(records.where((F.col("record_no") > 0) & record_fault().isNull()))
+    both = good.withColumn("is_good", F.lit(True)).union(cells.select(*good.columns, F.lit(False)))
+
+    # Values that no candidate proposes are only counted towards their shape.
+    proposed = F.when(~F.col("only_good"), F.col("value")).alias("value")
+    counts = checkpoint(
+        both.groupBy(*_COLUMN, "value")
+        .agg(F.count_if("is_good").alias("n_equal"), F.bool_and("is_good").alias("only_good"))
+        .groupBy(*_COLUMN, shape(F.col("value")).alias("shape"), proposed)
+        .agg(F.sum("n_equal").alias("n_equal"))
+    )
+    shapes = counts.groupBy(*_COLUMN, "shape").agg(F.sum("n_equal").alias("n_alike"))
+    return Lookup(shapes, [*_COLUMN, "shape"]).attach(counts.dropna(), "value").drop("shape")
 
 
 def _column_values(rows: DataFrame, *keep: str) -> DataFrame:
     pairs = F.inline(F.arrays_zip("header", "cells")).alias("column", "value")
-    value = F.coalesce(text_value(F.col("value")), F.lit(""))
+    value = F.coalesce(read_column("value"), F.lit(""))
     return rows.select(*keep, "table_name", pairs).withColumn("value", value)
-
-
-def _surprise(candidates: DataFrame, files: DataFrame) -> DataFrame:
-    """How many bits each candidate's cells are less likely than their columns' whole content.
-
-    A cell is as likely as its shape is common among the column's good cells, and more so if the
-    very value occurs. Columns' sizes are the same for all of a record's candidates, and drop out.
-    """
-    tables = Lookup(candidates.select("table_name").distinct(), ["table_name"])
-    records = explode_records(check_files(open_files(tables.attach(files, "file_id"))))
-    good = records.where((F.col("record_no") > 0) & record_fault().isNull())
-    values = _column_values(good).groupBy(*_COLUMN, "value").agg(F.count("*").alias("n_equal"))
-    values = Lookup(values, [*_COLUMN, "value"])
-    form = shape(F.col("value")).alias("shape")
-    shapes = values.frame.groupBy(*_COLUMN, form).agg(F.sum("n_equal").alias("n_alike"))
-
-    cells = _column_values(candidates, *_PART, "cells").withColumn("id", F.xxhash64(*_PART, "cells"))
-    cells = values.attach(cells, "id", "left").select("*", form)
-    cells = Lookup(shapes, [*_COLUMN, "shape"]).attach(cells, "id", "left")
-    weight = 0.1 + F.zeroifnull("n_alike") * (1 + 16 * F.log2(1 + F.zeroifnull("n_equal")))
-    surprise = F.sum(-F.log2(weight).cast("decimal(9,3)")).cast("double")
-    return cells.groupBy(*_PART, "cells").agg(surprise.alias("surprise"))

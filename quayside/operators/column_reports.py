@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import values
-from quayside.functions.arrays import padded, without_first
+from quayside.functions.arrays import padded
 from quayside.functions.delimited import split_cells
 from quayside.operators.deliveries import (
     DELIVERY,
+    N_VALUES,
     TYPE_EVIDENCE,
     Tally,
     count_where,
@@ -21,13 +22,23 @@ from quayside.operators.deliveries import (
     tally_deliveries,
     typed_sound_deliveries,
 )
-from quayside.operators.files import check_files, explode_values, file_records, open_files
+from quayside.operators.files import check_files, data_records, explode_values, open_files
 from quayside.operators.lookup import Lookup
 
 _COLUMN = (*DELIVERY, "column_no")
+_LOSS_EVIDENCE = (
+    *TYPE_EVIDENCE,
+    count_where("n_zero_padded", values.has_leading_zero),
+    count_where("n_inexact", values.is_inexact_as_double),
+)
+_FORM_COUNTS = (
+    N_VALUES,
+    count_where("n_numbers", values.is_number),
+    count_where("n_booleans", values.is_boolean),
+)
 
 
-def _tallied_columns(files: DataFrame, tallies: dict[str, Tally]) -> DataFrame:
+def _tallied_columns(files: DataFrame, tallies: tuple[Tally, ...]) -> DataFrame:
     """One row per column of every sound delivery, with its ``tally``."""
     sound = tally_deliveries(check_files(open_files(files)), tallies).where(F.isnull("fault"))
     return explode_columns(sound, tally=F.col("tallies"))
@@ -67,14 +78,9 @@ def typed_cells(files: DataFrame) -> DataFrame:
 
 def lossy_conversions(files: DataFrame) -> DataFrame:
     """The numeric columns that lose leading zeros or digits, or hold integers as doubles."""
-    tallies = {
-        **TYPE_EVIDENCE,
-        "n_zero_padded": count_where(values.has_leading_zero),
-        "n_inexact": count_where(values.is_inexact_as_double),
-    }
     is_double = F.col("data_type") == "double"
     return (
-        _tallied_columns(files, tallies)
+        _tallied_columns(files, _LOSS_EVIDENCE)
         .withColumn("data_type", tallied_type(F.col("tally")))
         .where(F.col("data_type").isin(*values.NUMERIC_TYPES))
         .select(
@@ -94,11 +100,6 @@ def type_blockers(files: DataFrame) -> DataFrame:
 
     The first pass only counts; the second reads just the deliveries that have such a column.
     """
-    tallies = {
-        "n_values": Tally(F.size),
-        "n_numbers": count_where(values.is_number),
-        "n_booleans": count_where(values.is_boolean),
-    }
 
     def if_blocked(name: Column, tally: Column) -> Column:
         n_usual = F.greatest(tally["n_numbers"], tally["n_booleans"])
@@ -109,7 +110,7 @@ def type_blockers(files: DataFrame) -> DataFrame:
         )
 
     blocked = (
-        tally_deliveries(check_files(open_files(files)), tallies)
+        tally_deliveries(check_files(open_files(files)), _FORM_COUNTS)
         .where(F.isnull("fault"))
         .select(*DELIVERY, "sep", F.zip_with("column_names", "tallies", if_blocked).alias("blocked"))
         .where(F.exists("blocked", F.isnotnull))
@@ -133,7 +134,7 @@ def stray_headers(files: DataFrame) -> DataFrame:
         looks_alike = record.contains(F.substring_index(F.col("header")[0], '"', 1))
         return looks_alike & (split_cells(record, F.col("sep")) == F.col("header"))
 
-    n_stray = F.sum(F.size(F.filter(without_first(file_records()), is_header)))
+    n_stray = F.sum(F.size(F.filter(data_records(), is_header)))
     glued = (
         judge_deliveries(check_files(open_files(files)), n_stray=n_stray)
         .where(F.isnull("fault") & (F.col("n_stray") > 0))

@@ -7,19 +7,19 @@ reduced to a few totals where it lies, and only those are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import FAULTS
-from quayside.functions.headers import column_names
 from quayside.functions.values import common_form, inferred_type
 from quayside.operators.files import (
     check_files,
     data_rows,
-    file_records,
     file_row_count,
+    header_names,
     map_columns,
     open_files,
 )
@@ -43,22 +43,24 @@ _FILE_TOTALS = {
 
 
 class Tally(NamedTuple):
-    """A figure for each column of a delivery.
+    """A named figure for each column of a delivery.
 
     ``measure`` computes it from an array of some of the column's non-null text values, and the
     aggregate ``merge`` combines such partial figures.
     """
 
+    name: str
     measure: Callable[[Column], Column]
     merge: Callable[[str], Column] = F.sum
 
 
-def count_where(condition: Callable[[Column], Column]) -> Tally:
+def count_where(name: str, condition: Callable[[Column], Column]) -> Tally:
     """How many of a column's non-null text values meet a condition."""
-    return Tally(lambda values: F.size(F.filter(values, condition)))
+    return Tally(name, lambda values: F.size(F.filter(values, condition)))
 
 
-TYPE_EVIDENCE = {"forms": Tally(common_form, F.bit_or), "n_values": Tally(F.size)}
+N_VALUES = Tally("n_values", F.size)
+TYPE_EVIDENCE = (Tally("forms", common_form, F.bit_or), N_VALUES)
 
 
 def current_files(files: DataFrame, tables: DataFrame | None = None) -> DataFrame:
@@ -79,55 +81,38 @@ def judge_deliveries(checked: DataFrame, by: Sequence[str] = DELIVERY, **more: C
     ``n_files``, ``n_faulty_files``, ``n_bytes`` and ``n_rows`` are totals. ``sep``, ``header`` and
     ``column_names`` are meaningful if there is no fault.
     """
-    n_rows = F.col("n_rows") if "n_rows" in checked.columns else file_row_count()
-    totals = checked.withColumns(_file_totals(n_rows)).groupBy(*by)
+    if "n_rows" not in checked.columns:
+        checked = checked.withColumn("n_rows", file_row_count())
     extras = (aggregate.alias(name) for name, aggregate in more.items())
-    return _with_verdict(totals.agg(*_merged(_FILE_TOTALS), *extras))
+    totals = checked.withColumns(_file_totals()).groupBy(*by).agg(*_merged_totals(), *extras)
+    return _with_verdict(totals)
 
 
 def tally_deliveries(
-    checked: DataFrame, tallies: Mapping[str, Tally], by: Sequence[str] = DELIVERY
+    checked: DataFrame, tallies: tuple[Tally, ...], by: Sequence[str] = DELIVERY
 ) -> DataFrame:
     """:func:`judge_deliveries` plus ``tallies``, one struct per column, in the same scan."""
-    n_rows = F.greatest(F.size("records") - 1, F.lit(0))
-    totals = F.struct(*(total.alias(name) for name, total in _file_totals(n_rows).items()))
-    slices = F.transform(
-        F.sequence(F.lit(0), n_rows, F.lit(_ROWS_PER_SLICE)),
-        lambda offset: F.slice("records", offset + 2, _ROWS_PER_SLICE),
-    )
-    sliced = bind(checked, records=file_records()).select(
-        *by,
-        "sep",
-        totals.alias("file"),
-        F.posexplode_outer(F.when(F.isnull("fault"), slices)).alias("slice_no", "rows"),
-    )
-    figures = map_columns(
-        F.col("rows"),
-        F.col("file.least_layout.header"),
-        lambda values: F.struct(*(t.measure(values).alias(name) for name, t in tallies.items())),
+    columns = (
+        checked.withColumns({"n_rows": file_row_count(), **_file_totals()})
+        .select(*by, "sep", "header", F.struct(*_FILE_TOTALS).alias("file"), _slices())
+        .select(*by, "file", "slice_no", _figures(tallies))
     )
-    columns = sliced.select(
-        *by, "file", "slice_no", F.posexplode_outer(figures).alias("column_no", "figures")
-    )
-
     # A file's own totals travel with its first row here, which is a faulty file's only one.
-    first = F.coalesce(F.col("slice_no") + F.col("column_no"), F.lit(0)) == 0
-    merges = {**_FILE_TOTALS, **{name: tally.merge for name, tally in tallies.items()}}
+    first = F.zeroifnull(F.col("slice_no") + F.col("column_no")) == 0
     per_column = (
         columns.withColumn("file", F.when(first, F.col("file")))
         .select(*by, "column_no", "file.*", "figures.*")
         .groupBy(*by, "column_no")
-        .agg(*_merged(merges))
+        .agg(*_merged_totals(), *(merge(name).alias(name) for name, _, merge in tallies))
     )
-    one_column = F.when(F.isnotnull("column_no"), F.struct("column_no", *tallies))
-    in_order = F.sort_array(F.collect_list(one_column)).alias("tallies")
-    return _with_verdict(per_column.groupBy(*by).agg(*_merged(_FILE_TOTALS), in_order))
+    figures = F.struct("column_no", *(tally.name for tally in tallies))
+    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("column_no"), figures)))
+    return _with_verdict(per_column.groupBy(*by).agg(*_merged_totals(), in_order.alias("tallies")))
 
 
 def type_deliveries(checked: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     """Judge deliveries and infer their ``column_types`` from every row, in one scan."""
-    types = F.transform("tallies", tallied_type)
-    return tally_deliveries(checked, TYPE_EVIDENCE, by).withColumn("column_types", types)
+    return tally_deliveries(checked, TYPE_EVIDENCE, by).withColumn("column_types", _column_types())
 
 
 def tallied_type(tally: Column) -> Column:
@@ -178,14 +163,37 @@ def following(name: str) -> Column:
     return F.lead(name).over(table_history())
 
 
-def _file_totals(n_rows: Column) -> dict[str, Column]:
+@cache
+def _slices() -> Column:
+    slices = F.transform(
+        F.sequence(F.lit(0), F.size("records") - 1, F.lit(_ROWS_PER_SLICE)),
+        lambda offset: F.slice("records", offset + 2, _ROWS_PER_SLICE),
+    )
+    return F.posexplode_outer(F.when(F.isnull("fault"), slices)).alias("slice_no", "rows")
+
+
+@cache
+def _figures(tallies: tuple[Tally, ...]) -> Column:
+    figures = map_columns(
+        F.col("rows"),
+        F.col("header"),
+        lambda values: F.struct(*(tally.measure(values).alias(tally.name) for tally in tallies)),
+    )
+    return F.posexplode_outer(figures).alias("column_no", "figures")
+
+
+@cache
+def _column_types() -> Column:
+    return F.transform("tallies", tallied_type)
+
+
+@cache
+def _file_totals() -> dict[str, Column]:
     faulty = F.isnotnull("fault")
     precedence = F.array_position(F.lit(list(FAULTS)), F.col("fault")).alias("precedence")
     layout = F.struct("sep", "header")
     return {
         "n_files": F.lit(1),
-        "n_bytes": F.col("n_bytes"),
-        "n_rows": n_rows,
         "n_faulty_files": faulty.cast("int"),
         "first_fault": F.when(faulty, F.struct(precedence, "file_id", "fault")),
         "least_layout": layout,
@@ -193,18 +201,20 @@ def _file_totals(n_rows: Column) -> dict[str, Column]:
     }
 
 
-def _merged(merges: Mapping[str, Callable[[str], Column]]) -> list[Column]:
-    return [merge(name).alias(name) for name, merge in merges.items()]
+@cache
+def _merged_totals() -> tuple[Column, ...]:
+    return tuple(merge(name).alias(name) for name, merge in _FILE_TOTALS.items())
 
 
 def _with_verdict(totals: DataFrame) -> DataFrame:
     mismatch = F.when(F.col("least_layout") != F.col("greatest_layout"), "mismatch")
-    return totals.withColumns(
-        {
-            "fault": F.coalesce("first_fault.fault", mismatch),
-            "first_file_id": F.col("first_fault.file_id"),
-            "sep": F.col("least_layout.sep"),
-            "header": F.col("least_layout.header"),
-            "column_names": column_names(F.col("least_layout.header")),
-        }
-    ).drop("first_fault", "least_layout", "greatest_layout")
+    return (
+        totals.select(
+            "*",
+            F.coalesce("first_fault.fault", mismatch).alias("fault"),
+            F.col("first_fault.file_id").alias("first_file_id"),
+            "least_layout.*",
+        )
+        .withColumn("column_names", header_names())
+        .drop("first_fault", "least_layout", "greatest_layout")
+    )

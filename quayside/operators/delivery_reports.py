@@ -185,7 +185,7 @@ def row_changes(files: DataFrame) -> DataFrame:
         .where(F.coalesce(own_date, "next_date").isNotNull())
         .select(
             "table_name",
-            row_digest(F.col("width")).alias("row"),
+            row_digest().alias("row"),
             F.array("next_date", own_date).alias("dates"),
         )
         .select("table_name", "row", F.posexplode_outer("dates").alias("is_later", "extract_date"))

@@ -160,5 +160,5 @@ def preview_rows(files: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
         .withColumn("lot", F.xxhash64(F.lit(seed), "file_id", "record_no"))
         .withColumn("place", F.row_number().over(draw))
         .where(F.col("place") <= size)
-        .select("file_id", "record_no", "table_name", row_values(F.col("width")).alias("cells"))
+        .select("file_id", "record_no", "table_name", row_values().alias("cells"))
     )

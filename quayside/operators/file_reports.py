@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
-from quayside.functions.arrays import padded, without_first
+from quayside.functions.arrays import padded
 from quayside.functions.encoding import BAD_BYTE, allow_code_pages, decode_text, one_char_per_byte
-from quayside.functions.headers import column_names
 from quayside.functions.values import is_null_token, resembles_null_token
 from quayside.operators.deliveries import DELIVERY
 from quayside.operators.files import (
     check_files,
+    data_records,
     data_rows,
     explode_records,
     file_records,
+    header_names,
     open_files,
     record_fault,
     sound_files,
@@ -42,7 +43,7 @@ def header_columns(files: DataFrame) -> DataFrame:
     """Every header cell as written, beside the column name that it gets."""
     pairs = F.zip_with(
         "header",
-        column_names(F.col("header")),
+        header_names(),
         lambda cell, name: F.struct(cell.alias("header_text"), name.alias("column_name")),
     )
     cells = F.posexplode(pairs).alias("column_no", "names")
@@ -53,7 +54,7 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 def parsed_rows(files: DataFrame) -> DataFrame:
     """The data rows of sound files as untyped cells, padded to the header's width."""
-    sound = sound_files(files).select("file_id", "text", "sep", F.size("header").alias("width"))
+    sound = sound_files(files).select("file_id", "records", "sep", F.size("header").alias("width"))
     cells = padded(F.col("cells"), F.col("width"))
     return data_rows(sound).select("file_id", "record_no", cells.alias("cells"))
 
@@ -69,7 +70,7 @@ def record_shapes(files: DataFrame) -> DataFrame:
         return F.size(F.filter("shapes", condition)).cast("bigint")
 
     split = bind(with_header(open_files(files)), records=file_records())
-    rows = F.transform(without_first(F.col("records")), lambda r: delimited.split_cells(r, sep))
+    rows = F.transform(data_records(), lambda r: delimited.split_cells(r, sep))
     n_records = F.size(delimited.split_verbatim(F.col("text"), sep))
     return bind(split, shapes=F.transform(rows, shape)).select(
         "file_id",
@@ -96,7 +97,7 @@ def null_token_spellings(files: DataFrame) -> DataFrame:
         cells = delimited.split_cells(record, F.col("sep"), well_quoted=True)
         return F.filter(cells, resembles_null_token)
 
-    found = F.explode(F.flatten(F.transform(without_first(file_records()), of_interest)))
+    found = F.explode(F.flatten(F.transform(data_records(), of_interest)))
     return (
         sound_files(files)
         .select("table_name", "file_id", found.alias("cell_text"))

@@ -1,12 +1,15 @@
 """From files to records and cells. Every step is narrow: a file is read where it lies.
 
 *Files* have ``file_id`` and ``file_bytes``. *Opened* files have ``text`` and ``sep`` instead of the
-bytes, and *checked* files also have ``header`` and ``fault``. Other columns are passed along.
+bytes, and *checked* files also have ``header``, ``records`` and ``fault``. Other columns stay.
+
+Expressions over these fixed names are cached, as building one takes hundreds of calls to the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions import delimited
 from quayside.functions.arrays import let, padded
 from quayside.functions.encoding import WINDOWS_1251, allow_code_pages, decode_text
+from quayside.functions.headers import column_names
 from quayside.functions.values import is_null_token, read_as, text_value
 from quayside.operators.frames import bind
 
@@ -21,25 +25,56 @@ from quayside.operators.frames import bind
 def open_files(files: DataFrame, encoding: str = WINDOWS_1251) -> DataFrame:
     """Decode each file and detect its delimiter, unless a ``sep`` column already gives one."""
     allow_code_pages(files.sparkSession)
+    decoded = bind(files, **_decoded(encoding)).drop("file_bytes")
+    return bind(decoded, sep=_delimiter(may_be_given="sep" in files.columns))
+
+
+@cache
+def _decoded(encoding: str) -> dict[str, Column]:
     data = F.col("file_bytes")
-    decoded = bind(
-        files, text=decode_text(data, encoding), n_bytes=F.length(data).cast("bigint")
-    ).drop("file_bytes")
-    sep = delimited.detect_delimiter(F.col("text"))
-    return bind(decoded, sep=F.coalesce("sep", sep) if "sep" in files.columns else sep)
+    return {"text": decode_text(data, encoding), "n_bytes": F.length(data).cast("bigint")}
+
+
+@cache
+def _delimiter(may_be_given: bool) -> Column:
+    detected = delimited.detect_delimiter(F.col("text"))
+    return F.coalesce("sep", detected) if may_be_given else detected
 
 
 def with_header(opened: DataFrame) -> DataFrame:
     """Add ``header``, the cells of the first record that isn't blank, or null."""
-    sep = F.col("sep")
-    found = bind(opened, header=delimited.header_record(F.col("text"), sep))
-    return bind(found, header=delimited.split_cells(F.col("header"), sep))
+    return bind(opened, header=_header())
+
+
+@cache
+def _header() -> Column:
+    return delimited.header_cells(F.col("text"), F.col("sep"))
+
+
+@cache
+def header_names() -> Column:
+    """The column names that ``header`` gives."""
+    return column_names(F.col("header"))
 
 
 def check_files(opened: DataFrame) -> DataFrame:
-    """Add ``header`` and ``fault``, which is null for a sound file."""
-    fault = delimited.first_fault(F.col("text"), F.col("sep"), F.size("header"))
-    return bind(with_header(opened), fault=F.when(F.isnull("header"), "empty").otherwise(fault))
+    """Add ``header``, ``fault``, which is null for a sound file, and ``records``, header first."""
+    return bind(bind(with_header(opened), records=_sound_records()), **_verdict())
+
+
+@cache
+def _sound_records() -> Column:
+    width = F.coalesce(F.array_size("header"), F.lit(1))
+    return delimited.split_sound_records(F.col("text"), F.col("sep"), width)
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    stopped_early = F.try_element_at("records", F.lit(-1)) == ""
+    return {
+        "fault": delimited.first_fault(F.col("text"), F.col("sep"), F.col("records")),
+        "records": F.when(stopped_early, file_records()).otherwise(F.col("records")),
+    }
 
 
 def sound_files(files: DataFrame) -> DataFrame:
@@ -47,72 +82,90 @@ def sound_files(files: DataFrame) -> DataFrame:
     return check_files(open_files(files)).where(F.isnull("fault"))
 
 
+@cache
 def file_records() -> Column:
     """An opened file's header record and data rows, as an array of text."""
     return delimited.split_records(F.col("text"), F.col("sep"))
 
 
+@cache
+def data_records() -> Column:
+    """A checked file's records without the header."""
+    return F.slice("records", 2, F.size("records"))
+
+
+@cache
 def file_row_count() -> Column:
-    """The number of data rows in an opened file, faulty ones included."""
-    return F.greatest(F.size(file_records()) - 1, F.lit(0)).cast("bigint")
+    """The number of data rows in a checked file, faulty ones included."""
+    return F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint")
 
 
-def explode_records(opened: DataFrame, well_quoted: bool = False) -> DataFrame:
+def explode_records(opened: DataFrame, well_quoted: bool = False, **more: Column) -> DataFrame:
     """One row per record: ``record_no``, which is 0 for the header, ``record_text``, ``cells``.
 
-    A file without records gives one row, numbered 0, in which the other two are null.
+    A file without records gives one row, numbered 0, in which the other two are null. ``more``
+    columns may use ``record_no`` to pick from a file's long array, which is then not copied.
     """
-    numbered = F.posexplode_outer(file_records()).alias("record_no", "record_text")
-    records = opened.select("*", numbered)
-    return bind(
-        records.drop("text"),
-        record_no=F.zeroifnull("record_no").cast("bigint"),
-        cells=delimited.split_cells(F.col("record_text"), F.col("sep"), well_quoted),
-    )
+    records = F.col("records") if "records" in opened.columns else file_records()
+    numbered = opened.select("*", F.posexplode_outer(records).alias("record_no", "record_text"))
+    return bind(numbered.withColumns(more).drop("text", "records"), **_split_record(well_quoted))
+
 
+@cache
+def _split_record(well_quoted: bool) -> dict[str, Column]:
+    return {
+        "record_no": F.zeroifnull("record_no").cast("bigint"),
+        "cells": delimited.split_cells(F.col("record_text"), F.col("sep"), well_quoted),
+    }
 
-def data_rows(sound: DataFrame) -> DataFrame:
+
+def data_rows(sound: DataFrame, **more: Column) -> DataFrame:
     """The records after the header of sound, opened files, numbered from 1 in each file."""
-    return explode_records(sound, well_quoted=True).where(F.col("record_no") > 0)
+    return explode_records(sound, well_quoted=True, **more).where(F.col("record_no") > 0)
+
+
+@cache
+def record_fault() -> Column:
+    """The fault of one record of a checked file. Records of sound files aren't looked at again."""
+    is_long = F.size("cells") > F.size("header")
+    fault = delimited.record_fault(F.col("record_text"), F.col("sep"), is_long)
+    return F.when(F.isnotnull("fault"), fault)
 
 
-def row_values(width: Column) -> Column:
-    """A data row's text values: null for null tokens and for the cells that it is short of."""
-    return padded(F.transform("cells", text_value), width)
+@cache
+def row_values() -> Column:
+    """A data row's ``width`` text values: null for null tokens and for cells that it lacks."""
+    return padded(F.transform("cells", text_value), F.col("width"))
 
 
-def row_digest(width: Column) -> Column:
-    """Sixteen bytes that stand for a data row's text values."""
-    return F.unhex(F.md5(F.to_json(row_values(width))))
+def row_digest() -> Column:
+    """Sixteen bytes that stand for a data row's :func:`row_values`."""
+    return F.unhex(F.md5(F.to_json(row_values())))
 
 
 def explode_values(rows: DataFrame, *keep: str, **per_column: Column) -> DataFrame:
-    """One row per non-null text ``value``, with ``column_no`` and its element of each given array."""
+    """One row per non-null text ``value``, with ``column_no`` and its element of each array."""
     cells = rows.select("*", F.posexplode("cells").alias("column_no", "value"))
     elements = (array[F.col("column_no")].alias(name) for name, array in per_column.items())
-    return cells.select(*keep, "column_no", "value", *elements).where(~is_null_token(F.col("value")))
+    present = cells.where(~is_null_token(F.col("value")))
+    return present.select(*keep, "column_no", "value", *elements)
 
 
 def typed_columns(names: Sequence[str], types: Sequence[str]) -> list[Column]:
     """A data row's ``cells`` as named columns of the given types."""
-    return [
-        read_as(F.get("cells", position), data_type).alias(name)
-        for position, (name, data_type) in enumerate(zip(names, types, strict=True))
-    ]
+    return [_typed_cell(place, types[place]).alias(name) for place, name in enumerate(names)]
+
+
+@cache
+def _typed_cell(position: int, data_type: str) -> Column:
+    return read_as(F.get("cells", position), data_type)
 
 
 def column_places(names: Column, wanted: Sequence[str]) -> Column:
     """Where each wanted column stands among ``names``, or -1, at which ``F.get`` gives null."""
     listed = F.lit(list(wanted)).cast("array<string>")
-    return let(names, lambda own: F.transform(listed, lambda n: F.array_position(own, n) - 1)).cast(
-        "array<int>"
-    )
-
-
-def record_fault() -> Column:
-    """The fault of one record of a checked file. Records of sound files aren't looked at again."""
-    fault = delimited.first_fault(F.col("record_text"), F.col("sep"), F.size("header"))
-    return F.when(F.col("fault") != "empty", fault)
+    places = let(names, lambda own: F.transform(listed, lambda n: F.array_position(own, n) - 1))
+    return places.cast("array<int>")
 
 
 def map_columns(records: Column, header: Column, measure: Callable[[Column], Column]) -> Column:

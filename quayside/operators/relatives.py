@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.headers import column_names
 from quayside.operators.components import connected_components
 from quayside.operators.deliveries import DELIVERY, delivery_rows, sound_deliveries
-from quayside.operators.files import check_files, open_files, row_digest
+from quayside.operators.files import check_files, header_names, open_files, row_digest
 from quayside.operators.lookup import Lookup
 from quayside.operators.similarity import similar_sets
 from quayside.workspace import checkpoint
@@ -17,7 +16,7 @@ from quayside.workspace import checkpoint
 def layout_families(files: DataFrame) -> DataFrame:
     """Each table's family: the tables that it reaches through shared sets of column names."""
     header = F.when(F.isnull("fault"), F.col("header")).alias("header")
-    layout = F.sha2(F.to_json(F.sort_array(column_names(F.col("header")))), 256)
+    layout = F.sha2(F.to_json(F.sort_array(header_names())), 256)
     uses = checkpoint(
         check_files(open_files(files))
         .select("table_name", header)
@@ -52,6 +51,6 @@ def layout_families(files: DataFrame) -> DataFrame:
 def near_copies(files: DataFrame, threshold: float = 0.8, min_rows: int = 10) -> DataFrame:
     """Pairs of tables whose distinct rows overlap by ``threshold``; one delivery per table."""
     deliveries = sound_deliveries(files).select(*DELIVERY, "sep", F.size("header").alias("width"))
-    rows = delivery_rows(files, deliveries).select("table_name", row_digest(F.col("width")))
+    rows = delivery_rows(files, deliveries).select("table_name", row_digest())
     pairs = similar_sets(rows.toDF("set", "element"), threshold, min_rows)
     return pairs.toDF("table_a", "table_b", "approx_similarity")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.arrays import names_where
 from quayside.functions.declared import read_declared
-from quayside.functions.values import inferred_type, read_as, text_value, value_form
+from quayside.functions.values import inferred_type, read_column, value_form
 from quayside.operators.frames import bind
 
 # The columns that say where a row came from. All others are its cells.
@@ -41,13 +41,13 @@ def first_and_last_snapshots(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def normalize_nulls(rows: DataFrame) -> DataFrame:
     """Turn null tokens into nulls in every cell column, and change nothing else."""
-    return rows.withColumns({name: text_value(F.col(name)) for name in cell_columns(rows)})
+    return rows.withColumns({name: read_column(name) for name in cell_columns(rows)})
 
 
 def explode_cells(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per cell: the columns to ``keep``, ``column_name`` and the text ``value``."""
     cells = rows.unpivot(list(keep), cell_columns(rows), "column_name", "value")
-    return cells.withColumn("value", text_value(F.col("value")))
+    return cells.withColumn("value", read_column("value"))
 
 
 def infer_types(rows: DataFrame, *by: str) -> DataFrame:
@@ -67,19 +67,17 @@ def infer_types(rows: DataFrame, *by: str) -> DataFrame:
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """The cell columns alone, each converted to the type that its values give it."""
     types = {row.column_name: row.data_type for row in infer_types(rows).collect()}
-    return rows.select(
-        *(read_as(F.col(name), types.get(name, "string")).alias(name) for name in cell_columns(rows))
-    )
+    return rows.select(*(read_column(n, types.get(n, "string")) for n in cell_columns(rows)))
 
 
 def integer_key(key: Sequence[str]) -> dict[str, Column]:
     """Key columns read as integers, so that padding and leading zeros don't matter."""
-    return {name: read_as(F.col(name), "bigint") for name in key}
+    return {name: read_column(name, "bigint") for name in key}
 
 
 def keyed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows with a usable key, which is read as integers; other cells become text values."""
-    others = {name: text_value(F.col(name)) for name in cell_columns(rows) if name not in key}
+    others = {name: read_column(name) for name in cell_columns(rows) if name not in key}
     return bind(rows.withColumns(others), **integer_key(key)).dropna(subset=list(key))
 
 
@@ -97,7 +95,7 @@ def apply_declared_schema(rows: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     converted = (read_declared(F.col(f.name), f.dataType).alias(f.name) for f in fields)
     lost = {
-        name: F.col("typed")[name].isNull() & text_value(F.col(name)).isNotNull()
+        name: F.col("typed")[name].isNull() & read_column(name).isNotNull()
         for name in fields.names
     }
     return bind(rows, typed=F.struct(*converted)).withColumn("bad_columns", names_where(lost))

@@ -6,14 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.functions.delimited import DELIMITERS
-from quayside.functions.values import read_stored
 from quayside.operators import file_reports
 from quayside.operators.bulk import BulkFiles, paginate
 from quayside.operators.deliveries import DELIVERY, current_files, sound_deliveries, type_deliveries
-from quayside.operators.files import check_files, column_places, data_rows, file_records, open_files
+from quayside.operators.files import check_files, file_records, open_files
 from quayside.operators.frames import conform, report_frame
 from quayside.operators.lookup import Lookup
 from quayside.operators.snapshots import cell_columns, normalize_nulls
@@ -110,25 +108,10 @@ def load_bulk_deal_files(spark: SparkSession, data_dir: str, output: str | None
 
     A file with any fault adds no row, and is listed in ``stage.bulk_deals_refused``.
     """
-    schema = StructType.fromDDL(DEAL_SCHEMA)
-    pieces = BulkFiles(paginate(bulk_lines(spark, data_dir))).as_opened_files()
-    judged = type_deliveries(check_files(pieces), by=["file_id"])
-    places = column_places(F.col("column_names"), schema.names).alias("places")
-    files = Lookup(judged.select("file_id", "fault", "column_types", places), ["file_id"])
-
-    def stored(position: int, wanted: str):
-        place = F.col("places")[position]
-        return read_stored(F.get("cells", place), F.get("column_types", place), wanted)
-
-    rows = data_rows(files.attach(pieces, "position").where(F.isnull("fault"))).select(
-        F.col("file_id").alias("bulk_id"),
-        F.element_at("row_lines.first", F.col("record_no").cast("int")).alias("first_line_seq"),
-        *(stored(i, field.dataType.simpleString()).alias(field.name) for i, field in enumerate(schema)),
-    )
+    rows, refused = BulkFiles(paginate(bulk_lines(spark, data_dir))).load(DEAL_SCHEMA)
     stage = catalog_stage(spark, output)
-    refused = files.frame.where(F.isnotnull("fault")).select(F.col("file_id").alias("bulk_id"), "fault")
-    _report_refused(stage, "bulk_deals_refused", refused)
-    stage.replace("bulk_deals", rows)
+    _report_refused(stage, "bulk_deals_refused", refused.withColumnRenamed("file_id", "bulk_id"))
+    stage.replace("bulk_deals", rows.withColumnRenamed("file_id", "bulk_id"))
     return stage.read("bulk_deals")
 
 
@@ -182,9 +165,9 @@ def export_deal_extracts(spark: SparkSession, data_dir: str, output: str | None
     """Write each deal snapshot as Windows-1251 files for legacy systems, and read the records back."""
     rows = normalize_nulls(read_table(spark, data_dir, "deal_rows"))
     folder = output_folder(spark, output, "deal_extracts")
-    for day, n_replaced in sorted(write_extracts(rows, cell_columns(rows), folder).items()):
-        level = logging.WARNING if n_replaced else logging.INFO
-        log.log(level, "%s: %d characters beyond Windows-1251 became '?'", day, n_replaced)
+    n_replaced = write_extracts(rows, cell_columns(rows), folder)
+    level = logging.WARNING if n_replaced else logging.INFO
+    log.log(level, "%d characters beyond Windows-1251 became '?'", n_replaced)
 
     files = read_files(spark, folder)
     if files is None:

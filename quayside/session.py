@@ -12,10 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A row of the landing table is a whole file, so the usual 4096 rows may not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that send rows to two or three tables at once then needn't sort the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

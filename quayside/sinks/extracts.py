@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import check_delimiter, quote_if_needed
 from quayside.functions.encoding import WINDOWS_1251, allow_code_pages, unencodable_pattern
-from quayside.operators.frames import report_frame
-
-FILE_SIZE = 16 * 1024 * 1024
+from quayside.operators.frames import bind, report_frame
 
 
 def write_extracts(
@@ -21,53 +19,60 @@ def write_extracts(
     folder: str,
     sep: str = ";",
     encoding: str = WINDOWS_1251,
-    file_size: int = FILE_SIZE,
-) -> dict:
+    rows_per_file: int = 200_000,
+) -> int:
     """Write text ``columns`` to a new ``folder``, in one subfolder per ``extract_date``.
 
-    Files have about ``file_size`` bytes, a header each and CRLF line ends. Null is an empty cell.
-    A character that the code page lacks becomes ``?``; returns how many did, for each day.
+    Every file has a header and CRLF line ends, and null is an empty cell. A character that the
+    code page lacks becomes ``?``; returns how many did.
 
     Spark's CSV writer would rewrite the line ends inside cells, so records are built as text.
     """
-    spark = rows.sparkSession
-    allow_code_pages(spark)
+    allow_code_pages(rows.sparkSession)
     check_delimiter(sep)
-    unencodable = F.lit(unencodable_pattern(encoding))
+    days, n_files = _files_per_day(rows, rows_per_file)
+    if n_files == 0:
+        return 0
 
-    content = F.concat_ws(sep, *columns)
-    days = rows.groupBy("extract_date").agg(
-        F.sum(F.length(content) + 2), F.sum(F.regexp_count(content, unencodable))
+    first, count = F.col("first_file"), F.col("n_files")
+    headers = days.select(
+        "extract_date",
+        F.explode(F.sequence(first, first + count - 1)).alias("file_no"),
+        F.lit(False).alias("is_data"),
+        _record(map(F.lit, columns), sep).alias("record"),
     )
-    replaced, shares, n_files = {}, [], 0
-    for day, n_chars, n_replaced in days.collect():
-        replaced[day] = n_replaced
-        shares.append((day, n_files, math.ceil(n_chars / file_size)))
-        n_files += shares[-1][2]
-    if not shares:
-        return replaced
-
-    # One row per day: the range of partitions, and so of files, that the day's rows go to.
-    plan = report_frame(spark, shares, "extract_date date, first_file int, n_files int")
-
-    def record(cells):
-        written = (F.coalesce(quote_if_needed(cell, sep), F.lit("")) for cell in cells)
-        text = F.regexp_replace(F.concat_ws(sep, *written), unencodable, F.lit("?"))
-        return F.encode(text, encoding).alias("line")
-
-    file_no = F.col("first_file") + F.pmod(F.hash("row_id"), F.col("n_files"))
-    records = rows.join(F.broadcast(plan), "extract_date").select(
-        "extract_date", file_no.alias("file_no"), F.lit(1).alias("order"), record(map(F.col, columns))
+    records = rows.join(F.broadcast(days), "extract_date").select(
+        "extract_date",
+        first + F.pmod(F.hash("row_id"), count),
+        F.lit(True),
+        _record(map(F.col, columns), sep),
     )
-    file_nos = F.sequence("first_file", F.col("first_file") + F.col("n_files") - 1)
-    headers = plan.select("extract_date", F.explode(file_nos), F.lit(0), record(map(F.lit, columns)))
+    lines = headers.union(records).repartitionById(n_files, "file_no")
+
+    unencodable, replaced = F.lit(unencodable_pattern(encoding)), Observation()
+    text = F.when(F.col("n_replaced") > 0, F.regexp_replace("record", unencodable, F.lit("?")))
     (
-        records.union(headers)
-        .repartitionById(n_files, "file_no")
-        .sortWithinPartitions("extract_date", "order")
-        .select("extract_date", F.col("line").cast("string"))
+        bind(lines, n_replaced=F.regexp_count("record", unencodable))
+        .observe(replaced, F.sum("n_replaced").alias("total"))
+        .sortWithinPartitions("extract_date", "is_data")
+        .select("extract_date", F.encode(F.coalesce(text, "record"), encoding).cast("string"))
         .write.partitionBy("extract_date")
         .option("maxRecordsPerFile", 0)
         .text(folder, compression="none", lineSep="\r\n")
     )
-    return replaced
+    return replaced.get["total"]
+
+
+def _record(cells: Iterable[Column], sep: str) -> Column:
+    return F.array_join(F.array(*(quote_if_needed(cell, sep) for cell in cells)), sep, "")
+
+
+def _files_per_day(rows: DataFrame, rows_per_file: int) -> tuple[DataFrame, int]:
+    """One row per day with the range of file numbers that it gets, and the number of all files."""
+    days, n_files = [], 0
+    for day, n_rows in rows.groupBy("extract_date").count().collect():
+        share = math.ceil(n_rows / rows_per_file)
+        days.append((day, n_files, share))
+        n_files += share
+    schema = "extract_date date, first_file int, n_files int"
+    return report_frame(rows.sparkSession, days, schema), n_files

@@ -6,29 +6,26 @@ import datetime
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.deliveries import DELIVERY
 from quayside.operators.files import data_rows, open_files, row_values, typed_columns
-from quayside.operators.frames import report_frame
 from quayside.operators.lookup import Lookup
 from quayside.sinks.versions import VersionedFolder
 
-BUCKET_SIZE = 256 * 1024 * 1024
-_SMALLEST_BUCKET = 1024 * 1024
-_ROW_SCHEMA = (
-    "table_name string, extract_date date, file_id bigint, record_no bigint, cells array<string>"
-)
+PACK_SIZE = 256 * 1024 * 1024
+_SMALLEST_PACK = 512 * 1024
+_INDEXED = (*DELIVERY, "sep", "n_files", "n_bytes", "n_rows", "column_names", "column_types")
 
 
 class PackedStore:
     """Deliveries as rows of text values, with an index of their columns and whereabouts.
 
     A job, a folder and a catalog entry per extract would not do for a million small extracts.
-    Here one job writes them all to buckets of about ``bucket_size`` source bytes: small deliveries
-    share a bucket, and a large one is spread over many. A new index version then replaces every
-    entry with the same ``key`` at once, and keeps the others.
+    Here one job writes them all to *packs*, files made from about ``pack_size`` source bytes: small
+    deliveries share a pack, and a large one is spread over many. A new version of the index then
+    replaces all entries with the same ``key`` at once, and keeps the others.
     """
 
     def __init__(
@@ -36,47 +33,34 @@ class PackedStore:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = DELIVERY,
-        bucket_size: int = BUCKET_SIZE,
+        pack_size: int = PACK_SIZE,
     ):
         self.spark = spark
         self._key = list(key)
-        self._bucket_size = bucket_size
+        self._pack_size = pack_size
         self._rows = VersionedFolder(spark, f"{path}/rows")
         self._index = VersionedFolder(spark, f"{path}/index")
 
     def replace(self, files: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store some sound ``deliveries`` of ``files``. Returns them, and their rows as stored."""
-        chosen = Lookup(deliveries.drop("header", "tallies"), DELIVERY, n_bytes=F.sum("n_bytes"))
-        total = chosen.totals["n_bytes"] or 1
-        per_core = math.ceil(total / self.spark.sparkContext.defaultParallelism)
-        size = min(self._bucket_size, max(per_core, _SMALLEST_BUCKET))
-        n_buckets = math.ceil(total / size)
-        spread = F.ceil(F.col("n_bytes") / size)
-
-        def bucket(offset: Column) -> Column:
-            return F.pmod(F.hash(*DELIVERY) + offset, F.lit(n_buckets)).cast("int")
+        """Store some sound ``deliveries`` of ``files``. Returns them, and their rows as stored.
 
-        placed = (
-            chosen.attach(files, "file_id", columns=["sep", "n_bytes", "column_names"])
-            .withColumn("bucket", bucket(F.pmod(F.xxhash64("file_id"), spread)))
-            .withColumn("width", F.size("column_names"))
-            .repartitionById(n_buckets, "bucket")
-        )
-        rows = data_rows(open_files(placed)).select(
-            *DELIVERY, "file_id", "record_no", row_values(F.col("width")).alias("cells"), "bucket"
-        )
-        folder = self._rows.write(
-            rows.sortWithinPartitions("bucket", *DELIVERY), partition_by=["bucket"]
-        )
-
-        entries = chosen.frame.drop("fault", "first_file_id", "n_faulty_files").withColumns(
-            {"folder": F.lit(folder), "buckets": F.transform(F.sequence(F.lit(0), spread - 1), bucket)}
-        )
+        Deliveries without ``column_types`` are read back as text.
+        """
+        if "column_types" not in deliveries.columns:
+            all_text = F.array_repeat(F.lit("string"), F.size("column_names"))
+            deliveries = deliveries.withColumn("column_types", all_text)
+        chosen = Lookup(deliveries.select(*_INDEXED), DELIVERY, n_bytes=F.sum("n_bytes"))
+        folder = self._rows.write(self._packed_rows(files, chosen))
+
+        stored = self._rows.read(folder)
+        places = stored.select(*DELIVERY, "_metadata.file_name").distinct()
+        packs = places.groupBy(*DELIVERY).agg(F.collect_list("file_name").alias("packs"))
+        index = chosen.frame.join(packs, list(DELIVERY), "left").withColumn("folder", F.lit(folder))
         earlier = self._index.read_latest()
         if earlier is not None:
-            entries = entries.unionByName(earlier.join(entries, self._key, "left_anti"))
-        self._index.write(entries.hint("rebalance").sortWithinPartitions(*DELIVERY))
-        return chosen.frame, self._rows.read(folder).drop("bucket")
+            index = index.unionByName(earlier.join(chosen.frame, self._key, "left_anti"))
+        self._index.write(index.hint("rebalance").sortWithinPartitions(*DELIVERY))
+        return chosen.frame, stored
 
     def index(self) -> DataFrame:
         """One row per stored delivery, with its totals and its columns."""
@@ -86,17 +70,30 @@ class PackedStore:
         return index
 
     def read(self, table_name: str, extract_date: datetime.date | None = None) -> DataFrame:
-        """One delivery, by default the newest, under its own column names.
-
-        Columns have their inferred types if those were stored, and are text otherwise.
-        """
+        """One delivery, by default the newest, under its own column names and types."""
         entry = self._entry(table_name, extract_date)
-        types = entry.asDict().get("column_types") or ["string"] * len(entry.column_names)
-        return self._read_rows(entry).select(*typed_columns(entry.column_names, types))
+        return self._rows_of(entry).select(*typed_columns(entry.column_names, entry.column_types))
 
     def read_rows(self, table_name: str, extract_date: datetime.date | None = None) -> DataFrame:
-        """One delivery as ``file_id``, ``record_no`` and ``cells``. Only its buckets are read."""
-        return self._read_rows(self._entry(table_name, extract_date))
+        """One delivery as ``file_id``, ``record_no`` and ``cells``."""
+        return self._rows_of(self._entry(table_name, extract_date)).drop(*DELIVERY)
+
+    def _packed_rows(self, files: DataFrame, deliveries: Lookup) -> DataFrame:
+        """One partition per pack. Files are shuffled and sorted while they are still compact."""
+        total = deliveries.totals["n_bytes"] or 1
+        per_core = math.ceil(total / self.spark.sparkContext.defaultParallelism)
+        size = min(self._pack_size, max(per_core, _SMALLEST_PACK))
+        offset = F.pmod(F.xxhash64("file_id"), F.ceil(F.col("n_bytes") / size))
+        n_packs = math.ceil(total / size)
+        placed = (
+            deliveries.attach(files, "file_id", columns=["sep", "n_bytes", "column_names"])
+            .withColumn("width", F.size("column_names"))
+            .withColumn("pack", F.pmod(F.hash(*DELIVERY) + offset, F.lit(n_packs)).cast("int"))
+            .repartitionById(n_packs, "pack")
+            .sortWithinPartitions(*DELIVERY)
+        )
+        cells = row_values().alias("cells")
+        return data_rows(open_files(placed)).select(*DELIVERY, "file_id", "record_no", cells)
 
     def _entry(self, table_name: str, extract_date: datetime.date | None) -> Row:
         entries = self.index().where(F.col("table_name") == table_name)
@@ -107,11 +104,10 @@ class PackedStore:
             raise KeyError(f"no stored delivery of {table_name}")
         return entry
 
-    def _read_rows(self, entry: Row) -> DataFrame:
-        if entry.n_rows == 0:
-            return report_frame(self.spark, [], _ROW_SCHEMA)
-        buckets = f"bucket={{{','.join(map(str, entry.buckets))}}}"
-        rows = self._rows.read(entry.folder, partition=buckets).drop("bucket")
-        return rows.where(
-            (F.col("table_name") == entry.table_name) & (F.col("extract_date") == entry.extract_date)
-        )
+    def _rows_of(self, entry: Row) -> DataFrame:
+        """Reads only the packs that hold the delivery."""
+        if not entry.packs:
+            return self._rows.read(entry.folder).limit(0)
+        rows = self._rows.read(entry.folder, pattern=f"{{{','.join(entry.packs)}}}")
+        of_table = rows.where(F.col("table_name") == entry.table_name)
+        return of_table.where(F.col("extract_date") == entry.extract_date)

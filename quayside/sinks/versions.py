@@ -66,11 +66,11 @@ class VersionedFolder:
         folders, latest = [folder for _, _, folder in self._attempts()], self.latest()
         return folders[: folders.index(latest)] if latest else []
 
-    def read(self, *folders: str, partition: str = "") -> DataFrame:
-        """The rows of committed folders of one schema, or of a ``partition`` pattern inside them."""
+    def read(self, *folders: str, pattern: str = "") -> DataFrame:
+        """The rows of committed folders of one schema, or of their files that match a pattern."""
         marker = HadoopPath(self.spark, f"{folders[-1]}/{_MARKER}").read_text()
         reader = self.spark.read.schema(StructType.fromJson(json.loads(marker)))
-        return reader.parquet(*(f"{escape_glob(folder)}/{partition}" for folder in folders))
+        return reader.parquet(*(f"{escape_glob(folder)}/{pattern}" for folder in folders))
 
     def read_latest(self) -> DataFrame | None:
         """The newest version, or None before the first."""

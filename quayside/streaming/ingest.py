@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from quayside.functions.delimited import RECORD_FAULTS
-from quayside.functions.headers import column_names
 from quayside.functions.values import read_as
 from quayside.operators.deliveries import DELIVERY, judge_deliveries
 from quayside.operators.files import (
@@ -20,6 +19,7 @@ from quayside.operators.files import (
     column_places,
     explode_records,
     file_row_count,
+    header_names,
     open_files,
     record_fault,
 )
@@ -60,9 +60,9 @@ class TypedFileStream(_SplitStream):
     def writer(self, files: DataFrame) -> DataStreamWriter:
         """Append each file's rows, or else one line that says why it was refused."""
         sound = F.isnull("fault")
-        places = column_places(column_names(F.col("header")), self.schema.names)
+        places = column_places(header_names(), self.schema.names)
         checked = check_files(open_files(files.where(F.col("table_name") == self.table_name)))
-        checked = bind(checked, places=places, text=F.when(sound, F.col("text")))
+        checked = bind(checked, places=places, records=F.when(sound, F.col("records")))
         typed = {
             field.name: read_as(F.get("cells", F.col("places")[i]), field.dataType.simpleString())
             for i, field in enumerate(self.schema)
@@ -89,7 +89,7 @@ class IngestStream(_SplitStream):
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         """Append each data row as stored or quarantined, and each header as its file's entry."""
-        checked = bind(check_files(open_files(files)), n_rows=file_row_count())
+        checked = check_files(open_files(files)).withColumn("n_rows", file_row_count())
         is_file = F.col("record_no") == 0
         fault = F.when(is_file, F.col("fault")).otherwise(record_fault())
         kind = F.when(is_file, "file").when(F.isnull("fault"), "stored").otherwise("quarantined")

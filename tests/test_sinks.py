@@ -156,6 +156,7 @@ def test_packed_store_replaces_some_tables_and_keeps_the_rest(spark, tmp_path):
     assert store.read("a").dtypes == [("y", "boolean"), ("z", "double")]
     assert_rows(store.read("a"), [(True, None)])
     assert_rows(store.read("b"), [(1,)])
+    assert_rows(store.read_rows("b"), [(2, 1, ["1"])])
     assert_rows(store.read("c/.."), [])
     with pytest.raises(KeyError):
         store.read("a", day(1))
@@ -164,9 +165,9 @@ def test_packed_store_replaces_some_tables_and_keeps_the_rest(spark, tmp_path):
 def test_packed_store_spreads_a_large_delivery_and_packs_small_ones(spark, tmp_path):
     large = [("large", 1, f"x\n{number:08}") for number in range(200)]
     files = landing_frame(spark, *large, *((f"t{n}", 1, "x\n12345678") for n in range(200)))
-    store = PackedStore(spark, str(tmp_path), bucket_size=500)
+    store = PackedStore(spark, str(tmp_path), pack_size=500)
     store.replace(files, typed_sound_deliveries(files))
-    assert len(list(tmp_path.glob("rows/*/*/*.parquet"))) == 8
+    assert len(list(tmp_path.glob("rows/*/*.parquet"))) == 8
     assert len(store.read("t7").inputFiles()) == 1
     assert len(store.read("large").inputFiles()) == 4
     assert_rows(store.read("large"), [(number,) for number in range(200)])
@@ -195,7 +196,7 @@ def test_dated_archive_replaces_one_day_at_a_time(spark, tmp_path):
 def test_every_exported_file_starts_with_one_header(spark, tmp_path):
     rows = [(number, day(number % 2), f"{number:08}") for number in range(200)]
     table = frame(spark, rows, "row_id bigint, extract_date date, v string")
-    write_extracts(table, ["v"], f"{tmp_path}/out", file_size=250)
+    write_extracts(table, ["v"], f"{tmp_path}/out", rows_per_file=25)
     files = [path.read_bytes().split(b"\r\n") for path in tmp_path.glob("out/*/part-*")]
     assert [lines[0] for lines in files] == [b"v"] * 8
     assert sorted(int(line) for lines in files for line in lines[1:-1]) == list(range(200))

@@ -137,7 +137,7 @@ def test_export_deal_extracts(spark, data, tmp_path, caplog):
         n_replaced += lossy.count("?") - record.count("?")
     with caplog.at_level(logging.INFO, jobs.log.name):
         assert_rows(jobs.export_deal_extracts(spark, data.folder, str(tmp_path)), expected)
-    assert sum(r.args[1] for r in caplog.records if r.name == jobs.log.name) == n_replaced
+    assert [r.args for r in caplog.records if r.name == jobs.log.name] == [(n_replaced,)]
 
     on_disk = Counter()
     for path in tmp_path.glob("deal_extracts/*/part-*"):
