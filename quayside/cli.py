@@ -19,10 +19,23 @@ from quayside.sinks.database import Database, DatabaseStage
 from quayside.sinks.stage import STAGE_SCHEMA
 from quayside.sources.folder import ReadOptions
 
+log = logging.getLogger("quayside")
+
 # Credentials come from the environment, which keeps them out of process lists.
 _CREDENTIALS = {"user": "QUAYSIDE_DB_USER", "password": "QUAYSIDE_DB_PASSWORD"}
 
 
+class _ErrorWatch(logging.Handler):
+    """Notes whether a job reported a failed load, which it does without raising."""
+
+    def __init__(self) -> None:
+        super().__init__(logging.ERROR)
+        self.saw_error = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.saw_error = True
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
     return {
@@ -36,11 +49,19 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status of ``load`` is 0 only if every table loaded."""
+    """Run a command. The exit status is 1 if any table failed to load."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("quayside").setLevel(logging.INFO)
-    return arguments.command(arguments)
+    log.setLevel(logging.INFO)
+    watch = _ErrorWatch()
+    log.addHandler(watch)
+    try:
+        arguments.command(arguments)
+    except BatchFailed as failure:
+        log.error("%s", failure)
+    finally:
+        log.removeHandler(watch)
+    return int(watch.saw_error)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,28 +90,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _load(arguments: argparse.Namespace) -> int:
+def _load(arguments: argparse.Namespace) -> None:
     spark = build_session()
     if arguments.jdbc_url:
         given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
         stage = DatabaseStage(spark, Database(arguments.jdbc_url, given), arguments.schema)
     else:
         stage = CatalogStage(spark, arguments.location, arguments.schema)
-    try:
-        load_batch(
-            stage,
-            arguments.landing_folder,
-            arguments.tables,
-            options=ReadOptions(arguments.sep, arguments.encoding),
-            retry=Retry(arguments.retries, arguments.retry_delay),
-        )
-    except BatchFailed as failure:
-        logging.getLogger(__name__).error("%s", failure)
-        return 1
-    return 0
+    load_batch(
+        stage,
+        arguments.landing_folder,
+        arguments.tables,
+        options=ReadOptions(arguments.sep, arguments.encoding),
+        retry=Retry(arguments.retries, arguments.retry_delay),
+    )
 
 
-def _run(arguments: argparse.Namespace) -> int:
+def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     if arguments.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} takes no --output")
@@ -100,4 +116,3 @@ def _run(arguments: argparse.Namespace) -> int:
         result.write.parquet(arguments.result)
     else:
         result.show(truncate=60)
-    return 0

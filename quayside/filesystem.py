@@ -28,6 +28,10 @@ class HadoopPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The number of bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names inside this folder; none if it doesn't exist."""
         if not self.exists():

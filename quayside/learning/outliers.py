@@ -11,8 +11,9 @@ from quayside.functions.declared import read_date
 from quayside.functions.shapes import shape
 from quayside.functions.values import read_as
 from quayside.operators.lookup import Lookup
+from quayside.operators.scan import addition, fold_before
 from quayside.operators.snapshots import explode_cells
-from quayside.workspace import checkpoint
+from quayside.workspace import checkpoint_with_totals
 
 # A cell is named as a reason if it is this many bits, so 64 times, rarer than usual in its column.
 _REASON_BITS = 6
@@ -26,7 +27,8 @@ def score_rows(history: DataFrame, rows: DataFrame, categories: Sequence[str] =
     ``categories`` columns the trait is the value itself. Rows of equal score share a rank.
     """
     trait = _trait(categories).alias("trait")
-    counts = Lookup(explode_cells(history).groupBy("column_name", trait).count(), ["column_name", "trait"])
+    seen = explode_cells(history).groupBy("column_name", trait).count()
+    counts = Lookup(seen, ["column_name", "trait"])
     count = F.col("count")
     usual = counts.frame.groupBy("column_name").agg(
         (F.sum(count * F.log2(count + 1)) / F.sum(count)).alias("usual")
@@ -38,11 +40,12 @@ def score_rows(history: DataFrame, rows: DataFrame, categories: Sequence[str] =
         .join(F.broadcast(usual), "column_name", "left")
         .groupBy("row_id")
         .agg(
-            F.sum(bits.cast("decimal(6,2)")).cast("double").alias("score"),
+            F.sum(F.floor(100 * bits)).alias("hundredths"),
             F.sort_array(F.collect_list(reason))["column_name"].alias("unusual_columns"),
         )
     )
-    return _with_rank(checkpoint(scored)).select("row_id", "score", "rank", "unusual_columns")
+    score = (F.col("hundredths") / 100).alias("score")
+    return _ranked(scored).select("row_id", score, "rank", "unusual_columns")
 
 
 def _trait(categories: Sequence[str]) -> Column:
@@ -59,9 +62,12 @@ def _trait(categories: Sequence[str]) -> Column:
     )
 
 
-def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank through a histogram. Scores have two decimals, so it stays small as the rows grow."""
-    above = Window.partitionBy(F.isnull("score")).orderBy(F.desc("score"))
-    rank = F.sum("count").over(above) - F.col("count") + 1
-    ranks = scored.groupBy("score").count().select("score", rank.alias("rank"))
-    return Lookup(ranks, ["score"]).attach(scored, "row_id")
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Rank by ``hundredths``, from a running count of their histogram instead of a global sort."""
+    scored, totals = checkpoint_with_totals(scored, span=F.max("hundredths"))
+    histogram = scored.groupBy("hundredths").count()
+    steps = histogram.select(F.lit(0), -F.col("hundredths"), "count").toDF("all", "position", "value")
+    ranks = fold_before(steps, "all", addition(), totals["span"] or 0).select(
+        (-F.col("position")).alias("hundredths"), (F.col("before") + 1).alias("rank")
+    )
+    return Lookup(ranks, ["hundredths"]).attach(scored, "row_id")

@@ -26,6 +26,7 @@ from quayside.operators.files import (
 )
 from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
+from quayside.workspace import checkpoint
 
 
 def delimiters(files: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def null_token_spellings(files: DataFrame) -> DataFrame:
 
 def mismatched_files(files: DataFrame) -> DataFrame:
     """The files whose delimiter or header isn't the commonest in their delivery."""
-    layouts = (
+    layouts = checkpoint(
         with_header(open_files(files))
         .where(F.isnotnull("header"))
         .select("file_id", *DELIVERY, F.struct("sep", "header").alias("layout"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.workspace import checkpoint_with_totals
@@ -34,7 +34,7 @@ class Lookup:
     def attach(
         self,
         rows: DataFrame,
-        spread_by: str,
+        spread_by: Column | str,
         how: str = "inner",
         columns: Sequence[str] | None = None,
     ) -> DataFrame:

@@ -21,6 +21,11 @@ class Fold(NamedTuple):
     neutral: Column
 
 
+def addition() -> Fold:
+    """The fold for running sums of bigints."""
+    return Fold(lambda total, value: total + value, F.lit(0).cast("bigint"))
+
+
 def fold_before(
     items: DataFrame, key: str, fold: Fold, span: int, group_bits: int = GROUP_BITS
 ) -> DataFrame:

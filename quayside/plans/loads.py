@@ -18,7 +18,7 @@ from quayside.operators.frames import conform, report_frame, union_all
 from quayside.operators.lookup import Lookup
 from quayside.operators.snapshots import first_and_last_snapshots
 from quayside.operators.summaries import describe_columns, describe_table
-from quayside.plans.places import RestoredLanding, catalog_stage
+from quayside.plans.places import Output, RestoredLanding, catalog_stage
 from quayside.sinks.database import SQL_TYPES, Database, DatabaseStage, database_or_stand_in
 from quayside.sinks.stage import Stage
 from quayside.sources.tables import DEALS, PRODUCTS, read_table
@@ -60,13 +60,13 @@ def staged(stage: Stage, table: str, schema: str) -> DataFrame:
     return conform(stage.read(table), schema)
 
 
-def _load_current(spark: SparkSession, data_dir: str, tables: Sequence[str], output: str | None) -> Stage:
+def _load_current(spark: SparkSession, data_dir: str, tables: Sequence[str], output: Output) -> Stage:
     stage = catalog_stage(spark, output)
     run_batch(stage, RestoredLanding(spark, data_dir, tables).folders())
     return stage
 
 
-def daily_stage_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_stage_load(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Replace the deal and product tables with their newest extracts, and say how each went."""
     stage = catalog_stage(spark, output)
     landing = RestoredLanding(spark, data_dir, DAILY_TABLES)
@@ -86,18 +86,18 @@ def daily_stage_load(spark: SparkSession, data_dir: str, output: str | None = No
     return statuses.join(contents, "table_name", "left")
 
 
-def load_deal_info(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_deal_info(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the newest deal extract, of unknown delimiter and schema, and return the typed table."""
     return staged(_load_current(spark, data_dir, [DEALS], output), DEALS, DEAL_SCHEMA)
 
 
-def load_product_info(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_product_info(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the newest product extract, with its Cyrillic text, and return the typed table."""
     return staged(_load_current(spark, data_dir, [PRODUCTS], output), PRODUCTS, PRODUCT_SCHEMA)
 
 
 def deal_totals_by_product_type(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Output = None
 ) -> DataFrame:
     """Stage both extracts, then total the deals by product type. No deal is lost or doubled."""
     stage = _load_current(spark, data_dir, DAILY_TABLES, output)
@@ -107,15 +107,12 @@ def deal_totals_by_product_type(
         .groupBy("product_id")
         .agg(F.coalesce(F.min("product_type"), F.lit("(no type)")).alias("product_type"))
     )
-    lines = deals.groupBy("product_id", "deal_id").agg(
-        F.count("*").alias("n_rows"), F.sum("amount").alias("amount")
-    )
     return (
         Lookup(types, ["product_id"])
-        .attach(lines, "deal_id", "left")
+        .attach(deals, F.struct("deal_id", "amount"), "left")
         .groupBy(F.coalesce("product_type", F.lit("(no product)")).alias("product_type"))
         .agg(
-            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             F.count_distinct("deal_id").alias("n_deals"),
             F.sum("amount").alias("total_amount"),
         )
@@ -193,7 +190,7 @@ def failed_load_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(stage, PRODUCTS, PRODUCT_CORE_SCHEMA)
 
 
-def replace_stage_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replace_stage_table(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Stage the earliest deal snapshot, replace it with the latest, and return the table."""
     stage, table = catalog_stage(spark, output), "deal_snapshot"
     for snapshot in first_and_last_snapshots(read_table(spark, data_dir, "deal_rows")):

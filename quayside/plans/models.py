@@ -10,7 +10,7 @@ from quayside.learning.kinds import predict_kinds
 from quayside.learning.outliers import score_rows
 from quayside.learning.repair import propose_repairs
 from quayside.operators.snapshots import snapshot
-from quayside.sources.tables import DEAL_KEY, landing_files, read_table
+from quayside.sources.tables import DEAL_KEY, landing_files, read_for_parsing, read_table
 
 # The deal columns that take their values from a list, so that a new value is news in itself.
 DEAL_CATEGORIES = ("product_id", "branch_code", "term_months", "is_open")
@@ -30,7 +30,7 @@ def learn_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the newest deal snapshot's rows by how unlike those of the earlier snapshots they are."""
-    rows = read_table(spark, data_dir, "deal_rows")
+    rows = read_for_parsing(spark, data_dir, "deal_rows")
     day = rows.agg(F.max("extract_date")).first()[0]
     newest = snapshot(rows, day)
     scores = score_rows(rows.where(F.col("extract_date") < day), newest, DEAL_CATEGORIES)

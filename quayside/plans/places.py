@@ -13,13 +13,16 @@ from quayside.sinks.landing import unpack_files
 from quayside.sources.tables import read_table
 from quayside.workspace import new_folder
 
+# The folder in which a job keeps what it stores; None for a new one.
+Output = str | None
 
-def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+
+def output_folder(spark: SparkSession, output: Output, name: str) -> str:
     """``<output>/<name>``, or a new folder in the shared workspace if no output is given."""
     return f"{output.rstrip('/')}/{name}" if output else new_folder(spark, name)
 
 
-def catalog_stage(spark: SparkSession, output: str | None = None) -> CatalogStage:
+def catalog_stage(spark: SparkSession, output: Output = None) -> CatalogStage:
     """The catalog schema ``stage``, with its files in the output folder."""
     return CatalogStage(spark, output_folder(spark, output, "stage"))
 

@@ -16,9 +16,9 @@ from quayside.operators.snapshots import (
     snapshot,
     snapshot_dates,
 )
-from quayside.plans.places import catalog_stage, output_folder
+from quayside.plans.places import Output, catalog_stage, output_folder
 from quayside.sinks.keyed import KeyedTable
-from quayside.sources.tables import DEAL_KEY, read_table
+from quayside.sources.tables import DEAL_KEY, read_for_parsing, read_table
 
 DECLARED_DEAL_SCHEMA = (
     "deal_id bigint, line_no bigint, product_id bigint, account_no string, branch_code string,"
@@ -36,13 +36,13 @@ def normalize_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_nulls(rows).drop("extract_date", "received_at")
 
 
-def load_declared_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_declared_schema(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load deals under a schema that keeps leading zeros, exact money and real dates.
 
     Rows that fit go to ``stage.typed_deals``. The others go to ``stage.rejected_deals`` with their
     ``original`` text. Returns both, with the names of each row's failed columns.
     """
-    rows = read_table(spark, data_dir, "deal_rows")
+    rows = read_for_parsing(spark, data_dir, "deal_rows")
     rejected = F.size("bad_columns") > 0
     checked = apply_declared_schema(rows, DECLARED_DEAL_SCHEMA).select(
         "row_id", "typed.*", "bad_columns", F.when(rejected, F.struct(*rows.columns)).alias("original")
@@ -63,7 +63,7 @@ def diff_deal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.snapshot_differences(read_table(spark, data_dir, "deal_rows"))
 
 
-def merge_deal_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_deal_snapshots(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep a keyed deal table in step with the snapshots, and return it with its change dates.
 
     Run again on the same output, it starts from the last snapshot that it merged.
@@ -80,7 +80,7 @@ def merge_deal_snapshots(spark: SparkSession, data_dir: str, output: str | None
     return conform(deals, MERGED_DEAL_SCHEMA)
 
 
-def build_product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_product_history(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Turn the product snapshots into versions with validity dates, in ``stage.product_history``."""
     rows = read_table(spark, data_dir, "product_rows")
     products = keyed_rows(rows, ["product_id"]).withColumn("price", read_as(F.col("price"), "double"))

@@ -13,10 +13,9 @@ from quayside.operators.bulk import BulkFiles, paginate
 from quayside.operators.deliveries import DELIVERY, current_files, sound_deliveries, type_deliveries
 from quayside.operators.files import check_files, file_records, open_files
 from quayside.operators.frames import conform, report_frame
-from quayside.operators.lookup import Lookup
 from quayside.operators.snapshots import cell_columns, normalize_nulls
 from quayside.plans.loads import DEAL_SCHEMA
-from quayside.plans.places import catalog_stage, output_folder
+from quayside.plans.places import Output, catalog_stage, output_folder
 from quayside.sinks.archive import DatedArchive
 from quayside.sinks.catalog import CatalogStage
 from quayside.sinks.extracts import write_extracts
@@ -35,7 +34,7 @@ def _report_refused(stage: CatalogStage, table: str, refused: DataFrame) -> None
         log.warning("%d refused; %s.%s gives their faults", n_refused, stage.schema, table)
 
 
-def load_listed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_listed_tables(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the newest extract of every table on the batch list, each succeeding or failing alone.
 
     All tables share two scans and one write, however many there are.
@@ -71,7 +70,7 @@ def load_listed_tables(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def compact_landing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compact_landing_files(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Pack all sound deliveries into a few large files, and count what the archive holds of each.
 
     ``PackedStore(spark, "<output>/landing_archive").read(name, day)`` gives one of them back.
@@ -88,7 +87,7 @@ def compact_landing_files(spark: SparkSession, data_dir: str, output: str | None
     return sources.join(held, list(DELIVERY), "left").fillna(0)
 
 
-def backfill_deal_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_deal_archive(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Stack the deal extracts of all days, whatever their layouts, into one dated archive.
 
     The days that had to be skipped are listed in ``stage.deal_archive_skipped``.
@@ -103,7 +102,7 @@ def backfill_deal_archive(spark: SparkSession, data_dir: str, output: str | None
     return report_frame(spark, [], schema) if rows is None else conform(rows, schema)
 
 
-def load_bulk_deal_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_bulk_deal_files(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load deal extracts that each come as one huge file into ``stage.bulk_deals``.
 
     A file with any fault adds no row, and is listed in ``stage.bulk_deals_refused``.
@@ -121,7 +120,7 @@ def index_bulk_split_points(spark: SparkSession, data_dir: str, rows_per_chunk:
     return chunks.withColumnRenamed("file_id", "bulk_id")
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load leniently: faulty records go to ``stage.quarantine``, other rows to ``stage.raw_rows``.
 
     Returns the quarantine.
@@ -144,7 +143,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, output: str | Non
     return stage.read("quarantine")
 
 
-def transcode_to_utf8(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def transcode_to_utf8(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Store each decodable file's text in ``stage.utf8_files``, and list sizes and bad bytes.
 
     The other files are listed, without their text, in ``stage.undecodable_files``.
@@ -161,7 +160,7 @@ def transcode_to_utf8(spark: SparkSession, data_dir: str, output: str | None = N
     return stage.read("utf8_files").select(*facts).union(stage.read("undecodable_files"))
 
 
-def export_deal_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_deal_extracts(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Write each deal snapshot as Windows-1251 files for legacy systems, and read the records back."""
     rows = normalize_nulls(read_table(spark, data_dir, "deal_rows"))
     folder = output_folder(spark, output, "deal_extracts")

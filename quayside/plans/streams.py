@@ -1,15 +1,21 @@
-"""The streaming jobs, run over stored tables: in arrival order, with a stop and restart midway."""
+"""The streaming jobs, run until they have caught up with the tables of a data folder.
+
+A table that is a folder of several files is streamed in place, so a later run with the same
+``output`` takes only the files added since. A single file could only ever be one batch; its rows
+are replayed in order of arrival instead, with a stop and a restart midway.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quayside.filesystem import HadoopPath
 from quayside.operators.frames import conform
-from quayside.plans.places import output_folder
-from quayside.sources.tables import DEAL_KEY, DEALS, landing_files, read_table
+from quayside.plans.places import Output, output_folder
+from quayside.sources.tables import DEAL_KEY, DEALS, read_for_parsing, table_path
+from quayside.streaming.inbox import read_inbox, replay
 from quayside.streaming.ingest import IngestStream, LiveTables, TypedFileStream
-from quayside.streaming.job import replay
+from quayside.streaming.job import StreamJob
 from quayside.streaming.keyed import DealProductPairs, FirstCopies, Upserts
 from quayside.streaming.monitors import ArrivalBursts, ColumnTypes, HourlyArrivals
 
@@ -23,74 +29,88 @@ NEWEST_DEAL_SCHEMA = (
 )
 
 
-def stream_deal_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append each sound deal file to a typed table as it lands, exactly once."""
+def _feed(job: StreamJob, data_dir: str, *names: str, interrupt: bool = False) -> None:
+    spark = job.spark
+    tables = {table_path(data_dir, name): read_for_parsing(spark, data_dir, name) for name in names}
+    if any(len(table.inputFiles()) < 2 for table in tables.values()):
+        arrival = "arrived_at" if "landing_files" in names else "received_at"
+        replay(job, *tables.values(), arrival=arrival)
+        return
+    streams = [
+        read_inbox(spark, path, table.schema, HadoopPath(spark, path).size() // 2)
+        for path, table in tables.items()
+    ]
+    if interrupt:
+        job.stop_after_a_batch(*streams)
+    job.catch_up(*streams)
+
+
+def stream_deal_files(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Append each sound deal file to a typed table as it lands: once, despite a stop midway."""
     job = TypedFileStream(spark, output_folder(spark, output, "deals"), DEALS, STREAMED_DEAL_SCHEMA)
-    files = landing_files(spark, data_dir).where(F.col("table_name") == DEALS)
-    replay(job, files, arrival="arrived_at")
+    _feed(job, data_dir, "landing_files", interrupt=True)
     return job.rows()
 
 
 def stream_ingest_with_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Output = None
 ) -> DataFrame:
     """Split all arriving files into a row store and a quarantine, and count both by delivery."""
     job = IngestStream(spark, output_folder(spark, output, "ingest"))
-    replay(job, landing_files(spark, data_dir), arrival="arrived_at")
+    _feed(job, data_dir, "landing_files")
     return job.counts()
 
 
 def stream_newest_sound_delivery(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Output = None
 ) -> DataFrame:
     """Keep every table on its newest sound delivery while files arrive late and out of order."""
     job = LiveTables(spark, output_folder(spark, output, "live_tables"))
-    replay(job, landing_files(spark, data_dir), arrival="arrived_at")
+    _feed(job, data_dir, "landing_files")
     return job.shown_deliveries().drop("column_names")
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Count the files, bytes and rows that arrive in each hour, by fault."""
     job = HourlyArrivals(spark, output_folder(spark, output, "hourly_arrivals"))
-    replay(job, landing_files(spark, data_dir), arrival="arrived_at")
+    _feed(job, data_dir, "landing_files")
     return job.latest()
 
 
-def stream_arrival_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find when each table's files stop arriving, so that its load can start after a quiet spell."""
+def stream_arrival_bursts(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Find when each table's files stop arriving, so that its load can start after a lull."""
     job = ArrivalBursts(spark, output_folder(spark, output, "arrival_bursts"))
-    replay(job, read_table(spark, data_dir, "landing_files"), arrival="arrived_at")
+    _feed(job, data_dir, "landing_files")
     return job.bursts()
 
 
 def stream_drop_resent_files(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Output = None
 ) -> DataFrame:
     """Pass each file on only once, so that a sender's retry doesn't double a delivery's rows."""
     job = FirstCopies(spark, output_folder(spark, output, "first_copies"))
-    replay(job, read_table(spark, data_dir, "landing_files"), arrival="arrived_at")
+    _feed(job, data_dir, "landing_files")
     return job.files().select("table_name", "extract_date", "content_sha256", "n_bytes", "file_id")
 
 
-def stream_column_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_column_types(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Infer the deal columns' types while rows still arrive, revising them as needed."""
     job = ColumnTypes(spark, output_folder(spark, output, "column_types"))
-    replay(job, read_table(spark, data_dir, "deal_rows"), arrival="received_at")
+    _feed(job, data_dir, "deal_rows")
     return job.latest()
 
 
-def stream_upsert_deals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_upsert_deals(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep the newest version of every deal line; a late old row never overwrites a newer one."""
     job = Upserts(spark, output_folder(spark, output, "newest_deals"), DEAL_KEY)
-    replay(job, read_table(spark, data_dir, "deal_rows"), arrival="received_at")
+    _feed(job, data_dir, "deal_rows")
     return conform(job.table(), NEWEST_DEAL_SCHEMA)
 
 
 def stream_join_deals_products(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Output = None
 ) -> DataFrame:
     """Pair deal rows with the same day's product rows, whichever extract comes first."""
     job = DealProductPairs(spark, output_folder(spark, output, "deal_products"))
-    deals, products = (read_table(spark, data_dir, name) for name in ("deal_rows", "product_rows"))
-    replay(job, deals, products, arrival="received_at")
+    _feed(job, data_dir, "deal_rows", "product_rows")
     return job.pairs()

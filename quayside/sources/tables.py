@@ -32,14 +32,25 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables, by name."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for a job that does much work per row, and so wants every core even if it's small."""
+    table = read_table(spark, data_dir, name)
+    return use_all_cores(table, table.columns[0])
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table, one row per file, partitioned for jobs that parse every file."""
-    return use_all_cores(read_table(spark, data_dir, "landing_files"), "file_id")
+    """The landing table, one row per file, for a job that parses the files."""
+    return read_for_parsing(spark, data_dir, "landing_files")
 
 
 def bulk_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
-"""What all streaming jobs share: a home folder, restarts and replays."""
+"""What all streaming jobs share: a home folder, and starting and stopping."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-BYTES_PER_CORE_AND_BATCH = 1024**3
+_POLL_SECONDS = 0.05
 
 
 class StreamJob(ABC):
@@ -36,26 +33,9 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that appear under a folder, as a stream of batches of bounded size."""
-    batch_size = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def replay(job: StreamJob, *tables: DataFrame, arrival: str, waves: int = 2) -> None:
-    """Send stored tables through a new job in order of ``arrival``, as a backfill or a rehearsal.
-
-    The rows land in the job's inbox in waves of about equal size. The job is started for each wave
-    and stops after it, as it does when a scheduler runs it from time to time.
-    """
-    time = F.unix_micros(arrival)
-    times = reduce(DataFrame.union, (table.select(time.alias("time")) for table in tables))
-    cuts = times.approxQuantile("time", [wave / waves for wave in range(1, waves)], 0.01)
-    wave_of_row = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-    inboxes = [(f"{job.path}/inbox-{number}", table) for number, table in enumerate(tables)]
-    for wave in range(waves):
-        for inbox, table in inboxes:
-            table.where(wave_of_row == wave).write.parquet(f"{inbox}/wave-{wave}")
-        job.catch_up(*(read_inbox(job.spark, inbox, table.schema) for inbox, table in inboxes))
+    def stop_after_a_batch(self, *streams: DataFrame) -> None:
+        """Start the job, and stop it once a batch is done, whatever it is doing by then."""
+        query = self.start(*streams, availableNow=True)
+        while query.lastProgress is None and query.isActive:
+            query.awaitTermination(_POLL_SECONDS)
+        query.stop()

@@ -8,8 +8,8 @@ import pytest
 
 from quayside.plans import streams as jobs
 from quayside.sources.tables import DEAL_KEY, SCHEMAS, read_table
+from quayside.streaming.inbox import read_inbox, replay
 from quayside.streaming.ingest import IngestStream, LiveTables, TypedFileStream
-from quayside.streaming.job import read_inbox, replay
 from quayside.streaming.keyed import DealProductPairs, FirstCopies, Upserts
 from quayside.streaming.monitors import ArrivalBursts, ColumnTypes, HourlyArrivals
 from tests.made_up import awkward_tables, day, moment
@@ -75,6 +75,19 @@ def test_stream_drop_resent_files(spark, data):
     assert all(contents[row[4]] == row[:4] for row in passed)
 
 
+def test_a_folder_is_streamed_in_place_and_a_later_run_takes_only_new_files(spark, tmp_path):
+    expected = []
+    for ids in (range(6), range(6, 9)):
+        files = [(n, "deal_info", day(1), moment(1), b"deal_id\n%d" % n) for n in ids]
+        table = frame(spark, files, SCHEMAS["landing_files"])
+        table.write.parquet(f"{tmp_path}/landing_files.parquet", mode="append")
+        expected += [(n, n) for n in ids]
+        deals = jobs.stream_deal_files(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_rows(deals.select("file_id", "deal_id"), expected)
+    assert len(list(tmp_path.glob("out/deals/checkpoint/commits/[0-9]"))) > 2
+    assert not list(tmp_path.glob("out/deals/inbox*"))
+
+
 def feed(job, rows, schema=SCHEMAS["landing_files"]):
     """Let some rows arrive, and start the job anew for them."""
     frame(job.spark, rows, schema).write.parquet(f"{job.path}/inbox", mode="append")
@@ -143,7 +156,8 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(
     last_commit = Path(job.path, "checkpoint", "commits", "1")
     last_commit.unlink()
     last_commit.with_name(".1.crc").unlink(missing_ok=True)
-    job.catch_up(*(read_inbox(spark, f"{job.path}/inbox-{n}", t.schema) for n, t in enumerate(tables)))
+    inboxes = {f"{job.path}/inbox-{number}/*": table.schema for number, table in enumerate(tables)}
+    job.catch_up(*(read_inbox(spark, folder, schema) for folder, schema in inboxes.items()))
 
     assert last_commit.exists()
     for name, rows in before.items():
