@@ -11,6 +11,11 @@ from quayside.functions.values import read_as
 EARLIEST_YEAR = 1900
 
 
+def is_decimal(cell: Column) -> Column:
+    """Whether a cell is digits with an optional sign, and perhaps more after a point or comma."""
+    return cell.rlike(r"\A\s*[+-]?\d+(?:[.,]\d+)?\s*\z")
+
+
 def read_decimal(cell: Column, data_type: DecimalType) -> Column:
     """Digits with an optional decimal point or comma; halves go away from zero.
 

@@ -26,12 +26,13 @@ KINDS = (
     "free_text",
 )
 _N_FEATURES = 2**14
+_QUARTILES = [0.25, 0.5, 0.75]
 # Up to this length the exact width is telling: an account has 20 digits, a long id fewer.
 _WIDEST_FIXED_FORMAT = 24
 
 
 def predict_kinds(files: DataFrame, labels: DataFrame) -> Classification:
-    """Learn from ``file_id``, ``column_no`` and ``kind``; predict for all columns of sound files."""
+    """Learn from ``file_id``, ``column_no`` and ``kind``, and predict for all sound files."""
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES)
     examples = hashing.transform(column_traits(files)).drop("traits")
     labels = labels.select("file_id", "column_no", "kind")
@@ -40,9 +41,11 @@ def predict_kinds(files: DataFrame, labels: DataFrame) -> Classification:
 
 def column_traits(files: DataFrame) -> DataFrame:
     """Each column of each sound file, with some words that describe its name and its values."""
-    looks = map_columns(data_records(), F.col("header"), _value_traits)
-    columns = F.arrays_zip(header_names().alias("name"), looks.alias("traits"))
+    looks = map_columns(data_records(), F.col("header"), _column_look)
+    columns = F.arrays_zip(header_names().alias("name"), looks.alias("look"))
     words = F.regexp_extract_all(fold_case(F.col("column.name")), F.lit(r"\p{L}+"), 0)
+    # The name counts once for each value that is described.
+    name = F.flatten(F.array_repeat(words, len(_QUARTILES)))
     return (
         sound_files(files)
         .select("file_id", F.posexplode(columns).alias("column_no", "column"))
@@ -50,38 +53,37 @@ def column_traits(files: DataFrame) -> DataFrame:
             "file_id",
             "column_no",
             F.col("column.name").alias("column_name"),
-            F.concat(words, "column.traits").alias("traits"),
+            F.concat(name, "column.look").alias("traits"),
         )
     )
 
 
-def _value_traits(values: Column) -> Column:
-    """Describe the values at the quartiles of length, which stray values don't reach."""
-
-    def describe(value: Column) -> Column:
-        magnitude = F.floor(2 * F.log2(F.length(value) + 1))
-        width = F.least(F.length(value), F.lit(_WIDEST_FIXED_FORMAT))
-        leading_zero = value.startswith("0")
-        script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{L}"), "latin")
-        return let(
-            shape(value),
-            lambda form: F.array(
-                F.concat_ws(":", F.lit("script"), script, value.rlike(r"\d")),
-                F.concat_ws(":", F.lit("shape"), form),
-                F.concat_ws(":", F.lit("length"), magnitude),
-                F.concat_ws(":", F.lit("format"), form, width, leading_zero),
-            ),
-        )
+def _column_look(values: Column) -> Column:
+    """How much the values repeat, and the look of those at the quartiles of length."""
+    n_values = F.size(values)
+
+    def quartile_looks(by_length: Column) -> Column:
+        places = F.transform(F.lit(_QUARTILES), lambda share: (n_values * share).cast("int"))
+        typical = F.transform(places, lambda place: F.trim(by_length[place]["value"]))
+        return F.flatten(F.transform(typical, _value_look))
+
+    lengths = F.transform(values, lambda v: F.struct(F.octet_length(v), v.alias("value")))
+    repeats = _trait("repeats", F.floor(F.log2(n_values / F.size(F.array_distinct(values)))))
+    look = F.array_append(let(F.sort_array(lengths), quartile_looks), repeats)
+    return F.when(n_values > 0, look).otherwise(F.array())
+
+
+def _value_look(value: Column) -> Column:
+    length = F.length(value)
+    return let(
+        shape(value),
+        lambda form: F.array(
+            _trait("shape", form),
+            _trait("length", F.floor(2 * F.log2(length + 1))),
+            _trait("format", form, F.least(length, F.lit(_WIDEST_FIXED_FORMAT)), value.like("0%")),
+        ),
+    )
 
-    def traits(ordered: Column) -> Column:
-        n_values = F.size(ordered)
-        quartiles = F.transform(
-            F.sequence(F.lit(1), F.lit(3)),
-            lambda quarter: F.trim(ordered[(n_values * quarter / 4).cast("int")]["value"]),
-        )
-        variety = F.floor(F.log2(n_values / F.size(F.array_distinct(values))))
-        described = F.flatten(F.transform(quartiles, describe))
-        return F.array_append(described, F.concat_ws(":", F.lit("repeats"), variety))
 
-    by_length = F.transform(values, lambda v: F.struct(F.octet_length(v), v.alias("value")))
-    return F.when(F.size(values) > 0, let(F.sort_array(by_length), traits)).otherwise(F.array())
+def _trait(name: str, *parts: Column) -> Column:
+    return F.concat_ws(":", F.lit(name), *parts)

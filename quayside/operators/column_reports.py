@@ -38,7 +38,7 @@ _FORM_COUNTS = (
 )
 
 
-def _tallied_columns(files: DataFrame, tallies: tuple[Tally, ...]) -> DataFrame:
+def tallied_columns(files: DataFrame, tallies: tuple[Tally, ...]) -> DataFrame:
     """One row per column of every sound delivery, with its ``tally``."""
     sound = tally_deliveries(check_files(open_files(files)), tallies).where(F.isnull("fault"))
     return explode_columns(sound, tally=F.col("tallies"))
@@ -46,7 +46,7 @@ def _tallied_columns(files: DataFrame, tallies: tuple[Tally, ...]) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """The inferred type and the null count of every column of every sound delivery."""
-    return _tallied_columns(files, TYPE_EVIDENCE).select(
+    return tallied_columns(files, TYPE_EVIDENCE).select(
         *_COLUMN,
         "column_name",
         tallied_type(F.col("tally")).alias("data_type"),
@@ -80,7 +80,7 @@ def lossy_conversions(files: DataFrame) -> DataFrame:
     """The numeric columns that lose leading zeros or digits, or hold integers as doubles."""
     is_double = F.col("data_type") == "double"
     return (
-        _tallied_columns(files, _LOSS_EVIDENCE)
+        tallied_columns(files, _LOSS_EVIDENCE)
         .withColumn("data_type", tallied_type(F.col("tally")))
         .where(F.col("data_type").isin(*values.NUMERIC_TYPES))
         .select(

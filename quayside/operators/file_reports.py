@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import codecs
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
 from quayside.functions.arrays import padded
-from quayside.functions.encoding import BAD_BYTE, allow_code_pages, decode_text, one_char_per_byte
-from quayside.functions.values import is_null_token, resembles_null_token
+from quayside.functions.encoding import (
+    BAD_BYTE,
+    allow_code_pages,
+    decode_text,
+    fold_case,
+    one_char_per_byte,
+)
+from quayside.functions.values import is_null_token, read_as, resembles_null_token
 from quayside.operators.deliveries import DELIVERY
 from quayside.operators.files import (
     check_files,
@@ -18,6 +25,7 @@ from quayside.operators.files import (
     data_rows,
     explode_records,
     file_records,
+    file_row_count,
     header_names,
     open_files,
     record_fault,
@@ -28,6 +36,9 @@ from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
 from quayside.workspace import checkpoint
 
+# The words, in lower case, with which senders start a last line that states the number of rows.
+TRAILER_LABELS = ("итого", "всего", "total")
+
 
 def delimiters(files: DataFrame) -> DataFrame:
     """Each file's delimiter and line end by name, both null if it is all white space."""
@@ -67,7 +78,7 @@ def record_shapes(files: DataFrame) -> DataFrame:
     def shape(cells: Column) -> Column:
         return F.struct(F.size(cells).alias("width"), F.forall(cells, is_null_token).alias("null"))
 
-    def count(condition) -> Column:
+    def count(condition: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("shapes", condition)).cast("bigint")
 
     split = bind(with_header(open_files(files)), records=file_records())
@@ -84,6 +95,25 @@ def record_shapes(files: DataFrame) -> DataFrame:
     )
 
 
+def trailer_counts(files: DataFrame, labels: Sequence[str] = TRAILER_LABELS) -> DataFrame:
+    """The files that end in a label and a row count, with that count and the true one.
+
+    A trailer means a bogus row in the staging table, and a wrong count means lost or doubled rows.
+    """
+    last_row = delimited.split_cells(F.try_element_at("records", F.lit(-1)), F.col("sep"))
+    ends = bind(check_files(open_files(files)), trailer=F.array_remove(last_row, ""))
+    label, stated = F.get("trailer", 0), read_as(F.get("trailer", 1), "bigint")
+    n_rows = file_row_count() - 1
+    is_trailer = (F.size("trailer") == 2) & fold_case(F.trim(label)).isin(*labels)
+    return ends.where(is_trailer & stated.isNotNull() & (n_rows >= 0)).select(
+        "file_id",
+        *DELIVERY,
+        stated.alias("n_stated"),
+        n_rows.alias("n_rows"),
+        (stated == n_rows).alias("agrees"),
+    )
+
+
 def judged_records(files: DataFrame) -> DataFrame:
     """Every data row and every faulty header, with its own ``fault``, or null if it has none."""
     records = explode_records(check_files(open_files(files)))

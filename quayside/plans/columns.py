@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import column_reports, estimates
+from quayside.operators import advice, column_reports, estimates
 from quayside.operators.deliveries import current_files
 from quayside.sources.tables import landing_files
 
@@ -59,3 +59,8 @@ def estimate_value_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_preview_rows(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Draw a small, fair and repeatable sample of every table's newest delivery."""
     return estimates.preview_rows(current_files(landing_files(spark, data_dir)), size)
+
+
+def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a type to declare for each column of the newest deliveries."""
+    return advice.suggested_types(current_files(landing_files(spark, data_dir)))

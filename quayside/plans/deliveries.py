@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import delivery_reports, relatives
+from quayside.operators import advice, delivery_reports, relatives
 from quayside.operators.deliveries import current_files
 from quayside.sources.tables import landing_files, read_table
 
@@ -53,3 +53,8 @@ def find_near_copy_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_layout_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the tables linked by shared layouts, as candidates for one common staging table."""
     return relatives.layout_families(landing_files(spark, data_dir))
+
+
+def suggest_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables whose newest delivery needs a hand-set delimiter, for the batch list."""
+    return advice.suggested_delimiters(current_files(landing_files(spark, data_dir)))

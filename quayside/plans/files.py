@@ -46,3 +46,8 @@ def find_misread_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_utf8_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files sent as UTF-8, which reading as Windows-1251 would garble or refuse."""
     return file_reports.utf8_files(read_table(spark, data_dir, "landing_files"))
+
+
+def check_trailer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that end in a line of totals, and check the row count that it states."""
+    return file_reports.trailer_counts(landing_files(spark, data_dir))

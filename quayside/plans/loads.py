@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.loader import BatchFailed, Outcome, Retry, load_batch, load_snapshot
+from quayside.loader import BatchFailed, Outcome, Scan, load_extracts, load_snapshot
 from quayside.operators.frames import conform, report_frame, union_all
 from quayside.operators.lookup import Lookup
 from quayside.operators.snapshots import first_and_last_snapshots
@@ -37,16 +37,11 @@ DEAL_SCHEMA = (
 PRODUCT_CORE_SCHEMA = "product_id bigint, product_name string, product_type string, price double"
 PRODUCT_SCHEMA = f"{PRODUCT_CORE_SCHEMA}, valid_from string, is_active boolean"
 
-# The files of a past day can't get any better by waiting.
-NO_RETRY = Retry(times=0)
 
-
-def run_batch(
-    stage: Stage, folders: Mapping[str, str], retry: Retry = Retry()
-) -> dict[str, Outcome]:
-    """Load each table from its landing folder. A failed batch is logged, for the report to show."""
+def run_batch(stage: Stage, scans: Mapping[str, Scan]) -> dict[str, Outcome]:
+    """Run one batch of the loader. If it fails, that is logged and left for the report to show."""
     try:
-        outcomes = load_batch(stage, folders, list(folders), retry=retry)
+        outcomes = load_extracts(stage, scans)
     except BatchFailed as failure:
         log.error("%s", failure)
         outcomes = failure.outcomes
@@ -62,7 +57,7 @@ def staged(stage: Stage, table: str, schema: str) -> DataFrame:
 
 def _load_current(spark: SparkSession, data_dir: str, tables: Sequence[str], output: Output) -> Stage:
     stage = catalog_stage(spark, output)
-    run_batch(stage, RestoredLanding(spark, data_dir, tables).folders())
+    run_batch(stage, RestoredLanding(spark, data_dir, tables).scans())
     return stage
 
 
@@ -70,7 +65,7 @@ def daily_stage_load(spark: SparkSession, data_dir: str, output: Output = None)
     """Replace the deal and product tables with their newest extracts, and say how each went."""
     stage = catalog_stage(spark, output)
     landing = RestoredLanding(spark, data_dir, DAILY_TABLES)
-    outcomes = run_batch(stage, landing.folders()).values()
+    outcomes = run_batch(stage, landing.scans()).values()
     statuses = report_frame(
         spark,
         [(outcome.table, outcome.status, landing.newest(outcome.table)) for outcome in outcomes],
@@ -128,7 +123,7 @@ def daily_database_load(
     """
     with database_or_stand_in(spark, database) as target:
         stage = DatabaseStage(spark, target)
-        outcomes = run_batch(stage, RestoredLanding(spark, data_dir, DAILY_TABLES).folders())
+        outcomes = run_batch(stage, RestoredLanding(spark, data_dir, DAILY_TABLES).scans())
         loaded = [name for name, outcome in outcomes.items() if outcome.status == "loaded"]
         columns = union_all(
             spark,
@@ -147,7 +142,7 @@ def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     held: dict[str, tuple[datetime.date, int, int]] = {}
     lines = []
     for day in landing.days():
-        for table, outcome in run_batch(stage, landing.folders(day), NO_RETRY).items():
+        for table, outcome in run_batch(stage, landing.scans(day)).items():
             if outcome.status == "loaded":
                 held[table] = landing.newest(table, day), outcome.n_rows, outcome.n_columns
             lines.append((day, table, outcome.status, outcome.fault, *held.get(table, [None] * 3)))
@@ -168,7 +163,7 @@ def refresh_changed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True)
     layouts = []
     for day in landing.days():
-        loads = (run_batch(stage, landing.folders(day), NO_RETRY)[PRODUCTS] for _ in range(2))
+        loads = (run_batch(stage, landing.scans(day))[PRODUCTS] for _ in range(2))
         if all(outcome.status == "loaded" for outcome in loads):
             columns = describe_columns(stage.read(PRODUCTS))
             layouts.append(columns.withColumn("extract_date", F.lit(day)))
@@ -185,7 +180,7 @@ def failed_load_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = catalog_stage(spark)
     landing = RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True)
     for day in landing.days():
-        if run_batch(stage, landing.folders(day), NO_RETRY)[PRODUCTS].status != "loaded":
+        if run_batch(stage, landing.scans(day))[PRODUCTS].status != "loaded":
             break
     return staged(stage, PRODUCTS, PRODUCT_CORE_SCHEMA)
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import FaultyExtract
+from quayside.loader import Scan, scan_extract
+from quayside.session import run_side_by_side
 from quayside.sinks.catalog import CatalogStage
 from quayside.sinks.landing import unpack_files
 from quayside.sources.tables import read_table
@@ -30,31 +35,54 @@ def catalog_stage(spark: SparkSession, output: Output = None) -> CatalogStage:
 class RestoredLanding:
     """Landing folders, one per day, rebuilt from the landing table for a few named extracts.
 
-    Only each table's newest delivery is restored, unless ``with_history`` is set.
+    Only each table's newest delivery is restored, unless ``with_history`` is set. The files of past
+    days can't change any more, so they are all validated at once, and each delivery only once.
     """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, tables: Sequence[str], with_history: bool = False
     ):
+        self._spark = spark
+        self._root = new_folder(spark, "landing")
+        self._tables = tables
         name, day = F.col("table_name"), F.col("extract_date")
         files = read_table(spark, data_dir, "landing_files").where(name.isin(*tables))
-        self._days = {table: [] for table in tables}
-        for table, date in files.select(name, day).distinct().collect():
-            self._days[table].append(date)
+        self._deliveries = sorted(map(tuple, files.select(name, day).distinct().collect()))
         if not with_history:
             for table in tables:
                 files = files.where((name != table) | (day == self.newest(table)))
-        self._root = new_folder(spark, "landing")
         unpack_files(files, self._root)
 
+        ahead = self._deliveries if with_history else []
+        scans = run_side_by_side(spark, (self._fresh_scan(*delivery) for delivery in ahead))
+        self._scanned = dict(zip(ahead, scans))
+
     def days(self) -> list[datetime.date]:
         """The days on which any of the tables has a delivery, in order."""
-        return sorted(set().union(*self._days.values()))
+        return sorted({day for _, day in self._deliveries})
+
+    def sound_days(self, table: str) -> list[datetime.date]:
+        """The days of a table's history on which its delivery is sound, in order."""
+        faulty = (key for key, scan in self._scanned.items() if _was_refused(scan))
+        return [day for name, day in sorted(self._scanned.keys() - faulty) if name == table]
 
     def newest(self, table: str, as_of: datetime.date = datetime.date.max) -> datetime.date | None:
         """The day of the table's newest delivery up to ``as_of``."""
-        return max((day for day in self._days[table] if day <= as_of), default=None)
+        days = (day for name, day in self._deliveries if name == table and day <= as_of)
+        return max(days, default=None)
+
+    def scans(self, as_of: datetime.date = datetime.date.max) -> dict[str, Scan]:
+        """For each table, a scan of the extract that a load on that day finds."""
+        return {name: self._scan(name, self.newest(name, as_of) or as_of) for name in self._tables}
+
+    def _scan(self, table: str, day: datetime.date) -> Scan:
+        done = self._scanned.get((table, day))
+        has_verdict = done is not None and (done.exception() is None or _was_refused(done))
+        return done.result if has_verdict else self._fresh_scan(table, day)
+
+    def _fresh_scan(self, table: str, day: datetime.date) -> Scan:
+        return partial(scan_extract, self._spark, f"{self._root}/{day}", table)
+
 
-    def folders(self, as_of: datetime.date = datetime.date.max) -> dict[str, str]:
-        """For each table, the landing folder as a load on that day finds it."""
-        return {table: f"{self._root}/{self.newest(table, as_of) or as_of}" for table in self._days}
+def _was_refused(scan: Future) -> bool:
+    return isinstance(scan.exception(), FaultyExtract)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
+T = TypeVar("T")
+
+_CONCURRENT_CALLS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,3 +40,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def run_side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[Future[T]]:
+    """Let several calls share the cluster, and wait for all of them.
+
+    They inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]

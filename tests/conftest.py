@@ -18,6 +18,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.01",
         help="awkward, empty, or folders in TEST_DATA_DIR, separated by commas",
     )
+    parser.addoption("--spark-conf", action="append", default=[], help="a setting as NAME=VALUE")
 
 
 def pytest_generate_tests(metafunc):
@@ -27,7 +28,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -37,6 +38,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # An offset of hours and a half, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",
+            **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark-conf")),
         },
     )
     session.sparkContext.setLogLevel("FATAL")

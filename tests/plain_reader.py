@@ -143,6 +143,14 @@ class File:
     def with_sep(self, sep):
         return File(self.id, self.table, self.day, self.arrived_at, self.data, sep)
 
+    def is_rectangle(self):
+        whole = (len(r.cells) == len(self.header) and not r.bad_quote for r in self.records)
+        return len(self.header) > 1 and self.rows and all(whole)
+
+    def best_reading(self):
+        fitting = filter(File.is_rectangle, map(self.with_sep, SEP_NAMES))
+        return max(fitting, key=lambda reading: len(reading.header), default=self)
+
     def fault_of(self, record):
         if "�" in record.text:
             return "bad_byte"
