@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 WINDOWS_1251 = "windows-1251"
 # The one byte to which Windows-1251 gives no character, and what any such byte is read as.
 BAD_BYTE = b"\x98"
-REPLACEMENT = "�"
+REPLACEMENT = "\ufffd"
 
 _HIGH_BYTES = bytes(range(0x80, 0x100))
 

@@ -55,6 +55,7 @@ def classify(
     predictions = scored.select(*kept, predicted.alias("predicted"))
 
     trial = predictions.where("held_out").join(labels, key)
-    n_labels, n_correct = trial.agg(F.count("*"), F.count_if(F.col("predicted") == F.col(name))).first()
+    is_correct = F.col("predicted") == F.col(name)
+    n_labels, n_correct = trial.agg(F.count("*"), F.count_if(is_correct)).first()
     log.info("%s: %d of %d held-out labels were predicted", name, n_correct, n_labels)
     return Classification(predictions, n_labels, n_correct)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ KINDS = (
     "name",
     "free_text",
 )
-_N_FEATURES = 2**14
+_VOCABULARY_SIZE = 2**18
 _QUARTILES = [0.25, 0.5, 0.75]
 # Up to this length the exact width is telling: an account has 20 digits, a long id fewer.
 _WIDEST_FIXED_FORMAT = 24
@@ -33,10 +34,11 @@ _WIDEST_FIXED_FORMAT = 24
 
 def predict_kinds(files: DataFrame, labels: DataFrame) -> Classification:
     """Learn from ``file_id``, ``column_no`` and ``kind``, and predict for all sound files."""
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES)
-    examples = hashing.transform(column_traits(files)).drop("traits")
-    labels = labels.select("file_id", "column_no", "kind")
-    return classify(examples, labels, KINDS, NaiveBayes(smoothing=0.01))
+    # Traits that no training column has are ignored. Hashed, they would favour the rarest kind.
+    counter = CountVectorizer(inputCol="features", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
+    model = Pipeline(stages=[counter, NaiveBayes(featuresCol="counts", smoothing=0.01)])
+    examples = column_traits(files).withColumnRenamed("traits", "features")
+    return classify(examples, labels.select("file_id", "column_no", "kind"), KINDS, model)
 
 
 def column_traits(files: DataFrame) -> DataFrame:
@@ -75,10 +77,12 @@ def _column_look(values: Column) -> Column:
 
 def _value_look(value: Column) -> Column:
     length = F.length(value)
+    n_decimals = F.length(F.regexp_extract(value, r"\d[.,](\d+)\z", 1))
     return let(
         shape(value),
         lambda form: F.array(
             _trait("shape", form),
+            _trait("decimals", n_decimals),
             _trait("length", F.floor(2 * F.log2(length + 1))),
             _trait("format", form, F.least(length, F.lit(_WIDEST_FIXED_FORMAT)), value.like("0%")),
         ),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.declared import read_date
@@ -65,8 +65,8 @@ def _trait(categories: Sequence[str]) -> Column:
 def _ranked(scored: DataFrame) -> DataFrame:
     """Rank by ``hundredths``, from a running count of their histogram instead of a global sort."""
     scored, totals = checkpoint_with_totals(scored, span=F.max("hundredths"))
-    histogram = scored.groupBy("hundredths").count()
-    steps = histogram.select(F.lit(0), -F.col("hundredths"), "count").toDF("all", "position", "value")
+    histogram = scored.groupBy(-F.col("hundredths")).count().toDF("position", "value")
+    steps = histogram.withColumn("all", F.lit(0))
     ranks = fold_before(steps, "all", addition(), totals["span"] or 0).select(
         (-F.col("position")).alias("hundredths"), (F.col("before") + 1).alias("rank")
     )

@@ -112,8 +112,9 @@ def type_blockers(files: DataFrame) -> DataFrame:
     blocked = (
         tally_deliveries(check_files(open_files(files)), _FORM_COUNTS)
         .where(F.isnull("fault"))
-        .select(*DELIVERY, "sep", F.zip_with("column_names", "tallies", if_blocked).alias("blocked"))
+        .withColumn("blocked", F.zip_with("column_names", "tallies", if_blocked))
         .where(F.exists("blocked", F.isnotnull))
+        .select(*DELIVERY, "sep", "blocked")
     )
     value, form = F.col("value"), F.col("column.usual_form")
     return (

@@ -33,8 +33,8 @@ def _downward(pairs: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
     ends = links.select(F.posexplode(F.array("other", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where((F.col("has_parent") == 1) & (F.col("n") > 1)).isEmpty()
+    is_unsettled = (F.max("is_upper") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:

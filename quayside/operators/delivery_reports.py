@@ -37,13 +37,13 @@ def verdicts(files: DataFrame) -> DataFrame:
 
 def volume_swings(files: DataFrame, factor: float = 2.0) -> DataFrame:
     """Each sound delivery's row count against the median of the table's earlier ones."""
-    earlier = F.collect_list("n_rows").over(table_history().rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = table_history().rowsBetween(Window.unboundedPreceding, -1)
     n_earlier = F.size("earlier")
     lower, upper = F.shiftright(n_earlier - 1, 1), F.shiftright(n_earlier, 1)
     n_rows, usual = F.col("n_rows"), F.col("usual_rows")
     return (
         sound_deliveries(files)
-        .withColumn("earlier", F.sort_array(earlier))
+        .withColumn("earlier", F.sort_array(F.collect_list("n_rows").over(earlier_days)))
         .withColumn("usual_rows", (F.get("earlier", lower) + F.get("earlier", upper)) / 2)
         .select(
             *DELIVERY,
@@ -219,31 +219,11 @@ def renamed_columns(files: DataFrame, min_overlap: float = 0.5) -> DataFrame:
 
     Columns meet only through a value that both hold, within one pair of deliveries.
     """
-
-    def side(other_names: Column, later_date: Column) -> Column:
-        lone = F.transform("column_names", lambda n: F.when(~F.array_contains(other_names, n), n))
-        return F.struct(later_date.alias("later_date"), lone.alias("lone_names"))
-
-    neighbours = sound_deliveries(files).withColumns(
-        {
-            "old_names": previous("column_names"),
-            "next_names": following("column_names"),
-            "next_date": following("extract_date"),
-        }
-    )
-    sides = F.array(
-        side(F.col("next_names"), F.col("next_date")),
-        side(F.col("old_names"), F.col("extract_date")),
-    )
-    changed = (
-        neighbours.select(*DELIVERY, "sep", F.posexplode(sides).alias("is_new", "side"))
-        .select(*DELIVERY, "sep", F.col("is_new").cast("boolean"), "side.*")
-        .where(F.exists("lone_names", F.isnotnull))
-    )
+    rows = delivery_rows(files, _unmatched_columns(sound_deliveries(files)))
     step = ["table_name", "later_date"]
     is_new, name = F.col("is_new"), F.col("name")
     holders = (
-        explode_values(delivery_rows(files, changed), *step, "is_new", name=F.col("lone_names"))
+        explode_values(rows, *step, "is_new", name=F.col("lone_names"))
         .where(name.isNotNull())
         .groupBy(*step, "value")
         .agg(
@@ -273,3 +253,27 @@ def renamed_columns(files: DataFrame, min_overlap: float = 0.5) -> DataFrame:
             n_either.alias("n_either"),
         )
     )
+
+
+def _unmatched_columns(deliveries: DataFrame) -> DataFrame:
+    """Each delivery as the old and as the new side of a step, if the other lacks any of its names.
+
+    ``lone_names`` has those names in their places, and null for the columns that both sides have.
+    """
+
+    def side(other_names: str, later_date: str) -> Column:
+        lone = F.transform("column_names", lambda n: F.when(~F.array_contains(other_names, n), n))
+        return F.struct(F.col(later_date).alias("later_date"), lone.alias("lone_names"))
+
+    neighbours = {
+        "previous_names": previous("column_names"),
+        "next_names": following("column_names"),
+        "next_date": following("extract_date"),
+    }
+    sides = F.array(side("next_names", "next_date"), side("previous_names", "extract_date"))
+    return (
+        deliveries.withColumns(neighbours)
+        .select(*DELIVERY, "sep", F.posexplode(sides).alias("is_new", "side"))
+        .select(*DELIVERY, "sep", F.col("is_new").cast("boolean"), "side.*")
+        .where(F.exists("lone_names", F.isnotnull))
+    )

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyarrow import compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.values import NUMERIC_TYPES
 from quayside.operators.deliveries import (
@@ -66,9 +67,10 @@ def value_shifts(files: DataFrame) -> DataFrame:
     deliveries = typed_sound_deliveries(files).withColumn("previous_date", previous("extract_date"))
     midpoints = [(point + 0.5) / _SHIFT_POINTS for point in range(_SHIFT_POINTS)]
     history = Window.partitionBy("table_name", "column_name").orderBy("extract_date")
+    before = F.lag(F.struct("extract_date", "n_values", "quantiles")).over(history)
     return (
         _quantiles(files, deliveries, midpoints, "previous_date")
-        .withColumn("before", F.lag(F.struct("extract_date", "n_values", "quantiles")).over(history))
+        .withColumn("before", before)
         .where(F.col("before.extract_date") == F.col("previous_date"))
         .select(
             *DELIVERY,
@@ -122,30 +124,35 @@ def frequent_values(rows: DataFrame, share: float = 0.02, error: float = 0.005)
     are shuffled however many differ. A count is then too low by at most ``error`` of the
     snapshot's rows: no value above ``share`` is missed, and none below ``share - error`` appears.
     """
+    sizes = rows.groupBy("extract_date").count().collect()
+    one_per_day = report_frame(rows.sparkSession, sizes, "extract_date date, n_rows bigint")
+    return (
+        _batch_counts(normalize_nulls(rows), error)
+        .join(F.broadcast(one_per_day), "extract_date")
+        .groupBy("extract_date", "column_name", "cell_text", "n_rows")
+        .agg(F.sum("count").alias("approx_count"))
+        .where(F.col("approx_count") >= (share - error) * F.col("n_rows"))
+    )
+
+
+def _batch_counts(rows: DataFrame, least_share: float) -> DataFrame:
+    """The counts, within each Arrow batch and day, of the values above ``least_share``."""
     columns = cell_columns(rows)
+    schema = "extract_date date, column_name string, cell_text string, count bigint"
+    names = StructType.fromDDL(schema).names
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for day in batch["extract_date"].unique():
                 of_day = batch.filter(compute.equal(batch["extract_date"], day))
+                least = least_share * len(of_day)
                 for name in columns:
                     counts = of_day[name].drop_null().value_counts()
-                    top = counts.filter(compute.greater(counts.field("counts"), error * len(of_day)))
+                    top = counts.filter(compute.greater(counts.field("counts"), least))
                     keys = [pa.repeat(day, len(top)), pa.repeat(name, len(top))]
-                    names = ["extract_date", "column_name", "cell_text", "count"]
                     yield pa.record_batch([*keys, *top.flatten()], names)
 
-    sizes = rows.groupBy("extract_date").count().collect()
-    one_per_day = report_frame(rows.sparkSession, sizes, "extract_date date, n_rows bigint")
-    return (
-        normalize_nulls(rows)
-        .select("extract_date", *columns)
-        .mapInArrow(count_batches, "extract_date date, column_name string, cell_text string, count long")
-        .join(F.broadcast(one_per_day), "extract_date")
-        .groupBy("extract_date", "column_name", "cell_text", "n_rows")
-        .agg(F.sum("count").alias("approx_count"))
-        .where(F.col("approx_count") >= (share - error) * F.col("n_rows"))
-    )
+    return rows.select("extract_date", *columns).mapInArrow(count, schema)
 
 
 def preview_rows(files: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:

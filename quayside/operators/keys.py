@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from quayside.workspace import checkpoint_with_totals
 ColumnSet = tuple[str, ...]
 
 
+class _Variety(NamedTuple):
+    """A column set's value combinations, or a bound on them, and the rows of the commonest."""
+
+    n_combinations: int
+    n_commonest: int = 0
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that a snapshot holds more than once, and the columns in which the rows differ."""
     others = [name for name in cell_columns(rows) if name not in key]
@@ -39,22 +47,23 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that ``children`` use on a day when ``parents`` don't hold it just once.
+    """The values of ``key`` that ``children`` use on a day when ``parents`` lack or repeat them.
 
     Both sides are counted first, so the window sees one row per value and day.
     """
 
     def side(rows: DataFrame, is_child: bool) -> DataFrame:
-        return keyed_rows(rows.select("extract_date", key), [key]).withColumn("child", F.lit(is_child))
+        return keyed_rows(rows, [key]).select("extract_date", key, F.lit(is_child).alias("child"))
 
-    earlier = Window.partitionBy(key).orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
-    held_on = F.when(F.col("n_parents") > 0, F.col("extract_date"))
+    child = F.col("child")
+    by_day = Window.partitionBy(key).orderBy("extract_date")
+    held_on = F.max(F.when(F.col("n_parents") > 0, F.col("extract_date")))
     return (
         side(children, True)
         .union(side(parents, False))
         .groupBy("extract_date", key)
-        .agg(F.count_if("child").alias("n_children"), F.count_if(~F.col("child")).alias("n_parents"))
-        .withColumn("last_seen", F.max(held_on).over(earlier))
+        .agg(F.count_if(child).alias("n_children"), F.count_if(~child).alias("n_parents"))
+        .withColumn("last_seen", held_on.over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
         .where((F.col("n_children") > 0) & (F.col("n_parents") != 1))
     )
 
@@ -62,52 +71,53 @@ def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFra
 def near_keys(rows: DataFrame, max_columns: int = 3, percent: int = 99) -> DataFrame:
     """The smallest column sets that tell at least ``percent`` of the distinct rows apart.
 
-    One job counts all sets of one size, exactly. It leaves out supersets of a near key, and sets
-    that provably fall short: adding a column can multiply a set's combinations by no more than its
-    number of values, and rows that share its commonest value gain nothing from it.
+    One job counts all sets of one size, exactly. It leaves out the supersets of a near key, and
+    the sets that are bound to fall short.
     """
     columns = sorted(cell_columns(rows))
     distinct = normalize_nulls(rows).select(*columns).distinct()
     distinct, totals = checkpoint_with_totals(distinct, n_rows=F.count("*"))
     n_rows = totals["n_rows"]
-
-    at_most: dict[ColumnSet, int] = {}
-    commonest: dict[ColumnSet, int] = {}
+    known: dict[ColumnSet, _Variety] = {}
     found: list[ColumnSet] = []
 
-    def bound(names: ColumnSet) -> int:
-        limits = [n_rows]
-        for name in names if len(names) > 1 else ():
-            rest = at_most[tuple(other for other in names if other != name)]
-            limits += [rest * at_most[(name,)], rest + n_rows - commonest.get((name,), 0)]
-        return min(limits)
-
     def is_enough(names: ColumnSet) -> bool:
-        return 100 * at_most[names] >= percent * n_rows
+        return 100 * known[names].n_combinations >= percent * n_rows > 0
 
-    for size in range(1, max_columns + 1) if n_rows else ():
+    for size in range(1, max_columns + 1):
         level = [c for c in combinations(columns, size) if not any(set(k) <= set(c) for k in found)]
-        at_most.update({names: bound(names) for names in level})
-        candidates = list(filter(is_enough, level))
-        for names, n_combinations, largest in _count_combinations(distinct, candidates):
-            at_most[names], commonest[names] = n_combinations, largest
-        found += filter(is_enough, candidates)
+        known |= {names: _Variety(_upper_bound(names, known, n_rows)) for names in level}
+        known |= _count_combinations(distinct, list(filter(is_enough, level)))
+        found += filter(is_enough, level)
 
     return report_frame(
         rows.sparkSession,
-        [(",".join(names), len(names), at_most[names], n_rows) for names in found],
+        [(",".join(names), len(names), known[names].n_combinations, n_rows) for names in found],
         "key_columns string, n_columns int, n_combinations bigint, n_distinct_rows bigint",
     )
 
 
-def _count_combinations(
-    rows: DataFrame, candidates: Sequence[ColumnSet]
-) -> list[tuple[ColumnSet, int, int]]:
-    """For each set, its number of value combinations and the row count of the commonest."""
-    if not candidates:
-        return []
-    listed = ", ".join(f"{no}, `{'`, `'.join(names)}`" for no, names in enumerate(candidates))
-    stacked = rows.selectExpr(f"stack({len(candidates)}, {listed})")
+def _upper_bound(names: ColumnSet, known: Mapping[ColumnSet, _Variety], n_rows: int) -> int:
+    """The most combinations that a set can have, judging by the sets of one column less.
+
+    Adding a column multiplies the combinations by at most its number of values. It also adds at
+    most one combination for each row that doesn't have its commonest value.
+    """
+    if len(names) == 1:
+        return n_rows
+    limits = [n_rows]
+    for name in names:
+        added = known[(name,)]
+        rest = known[tuple(other for other in names if other != name)].n_combinations
+        limits += [rest * added.n_combinations, rest + n_rows - added.n_commonest]
+    return min(limits)
+
+
+def _count_combinations(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, _Variety]:
+    if not sets:
+        return {}
+    numbered = ", ".join(f"{no}, `{'`, `'.join(names)}`" for no, names in enumerate(sets))
+    stacked = rows.selectExpr(f"stack({len(sets)}, {numbered})")
     counts = stacked.groupBy(*stacked.columns).count()
     totals = counts.groupBy(stacked.columns[0]).agg(F.count("*"), F.max("count"))
-    return [(candidates[no], n_combinations, largest) for no, n_combinations, largest in totals.collect()]
+    return {sets[no]: _Variety(*figures) for no, *figures in totals.collect()}

@@ -60,4 +60,4 @@ def fold_before(
         "members",
         lambda member, index: F.struct(member["position"], F.col("running")[index].alias("before")),
     )
-    return bind(groups, running=running).select(key, F.inline(pairs)).toDF(key, "position", "before")
+    return bind(groups, running=running).select(key, F.inline(pairs).alias("position", "before"))

@@ -2,8 +2,8 @@
 
 From Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (ICDE 2006).
 If every set lists its elements from rarest to commonest, two sets of Jaccard similarity t share an
-element within the first ``1 - t`` of both lists. Only those elements propose pairs, so one that
-most sets hold proposes none, and no pair is missed.
+element within the first ``1 - t`` of both lists. Only those rare elements propose pairs, so one
+that most sets hold proposes none, and no pair is missed. Each is then checked on its whole sets.
 """
 
 from __future__ import annotations
@@ -16,33 +16,37 @@ from quayside.workspace import checkpoint
 
 # Elements of about equal frequency are ranked in this many steps, never one by one.
 _STEPS = 64
-# Sets that share an element are paired in tiles of about this many on each side.
+# Sets that must be paired are paired in tiles of about this many on each side.
 _TILE = 1024
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """From ``set`` and ``element``, all pairs ``set_a < set_b`` of at least that ``similarity``.
 
-    Equal sets are compared only once, through one of them that stands for all.
+    Equal sets are compared only once, through a *leader* that stands for all of them.
     """
     members = checkpoint(members.distinct())
-    content = [F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)]
-    sets = members.groupBy("set").agg(F.count("*").alias("size"), F.array(*content).alias("content"))
-    sets = checkpoint(sets.where(F.col("size") >= min_size))
-    classes = Lookup(
-        sets.groupBy("size", "content").agg(F.min("set").alias("leader"), F.count("*").alias("n")),
-        ["size", "content"],
+    content = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)))
+    sets = checkpoint(
+        members.groupBy("set")
+        .agg(F.count("*").alias("size"), content.alias("content"))
+        .where(F.col("size") >= min_size)
     )
+    same = ["size", "content"]
+    classes = sets.groupBy(*same).agg(F.min("set").alias("leader"), F.count("*").alias("n_equals"))
+    classes = Lookup(classes, same)
+
     leaders = Lookup(classes.frame.select(F.col("leader").alias("set"), "size"), ["set"])
     pairs = _similar_pairs(leaders.attach(members, "element"), threshold)
-    twins = classes.frame.where(F.col("n") > 1).select("leader", "leader", F.lit(1.0))
-    return _for_all_equals(pairs.union(twins), classes.attach(sets, "set").select("set", "leader", "n"))
+    twins = classes.frame.where(F.col("n_equals") > 1).select("leader", "leader", F.lit(1.0))
+    return _for_all_equals(pairs.union(twins), classes.attach(sets, "set"))
 
 
 def _similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     counts = members.groupBy("element").agg(F.count("*").alias("n_sets"))
-    shared = checkpoint(Lookup(counts.where(F.col("n_sets") > 1), ["element"]).attach(members, "set"))
-    candidates = Lookup(_candidates(_prefixes(shared, threshold), threshold), ["set_a"])
+    in_several = Lookup(counts.where(F.col("n_sets") > 1), ["element"])
+    shared = checkpoint(in_several.attach(members, "set"))
+    candidates = Lookup(_candidates(_rarest(shared, threshold), threshold), ["set_a"])
 
     elements = shared.select("set", "element")
     n_shared = F.col("count")
@@ -57,7 +61,7 @@ def _similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _prefixes(shared: DataFrame, threshold: float) -> DataFrame:
+def _rarest(shared: DataFrame, threshold: float) -> DataFrame:
     """The shared elements that are rare enough within their set to propose a pair.
 
     Elements are ranked by the magnitude of their frequency and a hash, so the window below sees a
@@ -74,13 +78,14 @@ def _prefixes(shared: DataFrame, threshold: float) -> DataFrame:
         .groupBy("set")
         .agg(F.max("rank").alias("last_rank"))
     )
-    return Lookup(cutoffs, ["set"]).attach(ranked, "element").where(F.col("rank") <= F.col("last_rank"))
+    with_cutoff = Lookup(cutoffs, ["set"]).attach(ranked, "element")
+    return with_cutoff.where(F.col("rank") <= F.col("last_rank"))
 
 
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of comparable size whose prefixes share an element."""
+def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of comparable size that share one of their rarest elements."""
     n_tiles = F.ceil(F.col("n_sets") / _TILE)
-    tiled = prefixes.select(
+    tiled = rarest.select(
         "element",
         F.pmod(F.xxhash64("set"), n_tiles),
         F.explode(F.sequence(F.lit(0), n_tiles - 1)),
@@ -98,16 +103,14 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _for_all_equals(pairs: DataFrame, equals: DataFrame) -> DataFrame:
+def _for_all_equals(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of leaders into pairs of the sets that they stand for, a tile at a time."""
-    tiled = equals.select(
-        "leader", F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / _TILE)).alias("tile"), "set"
-    )
-    tiles = tiled.groupBy("leader", "tile").agg(F.collect_list("set").alias("sets")).drop("tile")
+    tile = F.pmod(F.xxhash64("set"), F.ceil(F.col("n_equals") / _TILE)).alias("tile")
+    tiles = sets.groupBy("leader", tile).agg(F.collect_list("set"))
     return (
-        pairs.join(tiles.toDF("set_a", "sets_a"), "set_a")
-        .join(tiles.toDF("set_b", "sets_b"), "set_b")
-        .repartition(F.array_min("sets_a"), F.array_min("sets_b"))
+        pairs.join(tiles.toDF("set_a", "tile_a", "sets_a"), "set_a")
+        .join(tiles.toDF("set_b", "tile_b", "sets_b"), "set_b")
+        .repartition("set_a", "tile_a", "set_b", "tile_b")
         .withColumn("a", F.explode("sets_a"))
         .withColumn("b", F.explode("sets_b"))
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))

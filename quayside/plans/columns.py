@@ -46,7 +46,7 @@ def estimate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five percentiles of each numeric column of the newest deliveries, for range checks."""
+    """Estimate percentiles of the newest deliveries' numeric columns, for range checks."""
     files = current_files(landing_files(spark, data_dir))
     return estimates.column_quantiles(files).drop("extract_date")
 

@@ -46,7 +46,7 @@ def find_unchanged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_copy_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tables whose newest deliveries have nearly the same rows, and so are staged twice."""
+    """Find extracts that are staged twice: tables whose newest rows are nearly the same."""
     return relatives.near_copies(current_files(landing_files(spark, data_dir)))
 
 

@@ -55,7 +55,9 @@ def staged(stage: Stage, table: str, schema: str) -> DataFrame:
     return conform(stage.read(table), schema)
 
 
-def _load_current(spark: SparkSession, data_dir: str, tables: Sequence[str], output: Output) -> Stage:
+def _load_current(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], output: Output
+) -> Stage:
     stage = catalog_stage(spark, output)
     run_batch(stage, RestoredLanding(spark, data_dir, tables).scans())
     return stage
@@ -136,7 +138,7 @@ def daily_database_load(
 
 
 def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the daily load from the first day on, and show what each table holds after each run."""
+    """Replay the daily load day by day, and show what each table holds after each run."""
     stage = catalog_stage(spark)
     landing = RestoredLanding(spark, data_dir, DAILY_TABLES, with_history=True)
     held: dict[str, tuple[datetime.date, int, int]] = {}
@@ -176,7 +178,7 @@ def refresh_changed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_load_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the product extracts in order until one is refused, and return the table that remains."""
+    """Load the product extracts in order until one is refused, and return what is staged."""
     stage = catalog_stage(spark)
     landing = RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True)
     for day in landing.days():

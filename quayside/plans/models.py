@@ -29,7 +29,7 @@ def learn_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the newest deal snapshot's rows by how unlike those of the earlier snapshots they are."""
+    """Rank the newest deal snapshot's rows by how unlike the earlier rows they are."""
     rows = read_for_parsing(spark, data_dir, "deal_rows")
     day = rows.agg(F.max("extract_date")).first()[0]
     newest = snapshot(rows, day)

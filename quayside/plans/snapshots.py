@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.values import read_as
+from quayside.functions.values import read_column
 from quayside.operators import changes, estimates, keys
 from quayside.operators.frames import conform, report_frame
 from quayside.operators.snapshots import (
@@ -44,9 +44,9 @@ def load_declared_schema(spark: SparkSession, data_dir: str, output: Output = No
     """
     rows = read_for_parsing(spark, data_dir, "deal_rows")
     rejected = F.size("bad_columns") > 0
-    checked = apply_declared_schema(rows, DECLARED_DEAL_SCHEMA).select(
-        "row_id", "typed.*", "bad_columns", F.when(rejected, F.struct(*rows.columns)).alias("original")
-    )
+    original = F.when(rejected, F.struct(*rows.columns)).alias("original")
+    checked = apply_declared_schema(rows, DECLARED_DEAL_SCHEMA)
+    checked = checked.select("row_id", "typed.*", "bad_columns", original)
     typed = checked.drop("original").columns
     stage = catalog_stage(spark, output)
     stage.ensure_schema()
@@ -81,9 +81,9 @@ def merge_deal_snapshots(spark: SparkSession, data_dir: str, output: Output = No
 
 
 def build_product_history(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Turn the product snapshots into versions with validity dates, in ``stage.product_history``."""
+    """Turn the product snapshots into dated versions, stored as ``stage.product_history``."""
     rows = read_table(spark, data_dir, "product_rows")
-    products = keyed_rows(rows, ["product_id"]).withColumn("price", read_as(F.col("price"), "double"))
+    products = keyed_rows(rows, ["product_id"]).withColumn("price", read_column("price", "double"))
     history = changes.version_history(
         products, snapshot_dates(rows), ["product_id"], ["product_name", "product_type", "price"]
     )

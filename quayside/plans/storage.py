@@ -83,7 +83,8 @@ def compact_landing_files(spark: SparkSession, data_dir: str, output: Output = N
         F.sum(F.size(F.array_compact("cells"))).alias("n_values"),
         F.sum(F.length(F.array_join("cells", ""))).alias("n_chars"),
     )
-    sources = entries.select(*DELIVERY, "n_files", "n_bytes", F.size("column_names").alias("n_columns"))
+    n_columns = F.size("column_names").alias("n_columns")
+    sources = entries.select(*DELIVERY, "n_files", "n_bytes", n_columns)
     return sources.join(held, list(DELIVERY), "left").fillna(0)
 
 
@@ -114,7 +115,9 @@ def load_bulk_deal_files(spark: SparkSession, data_dir: str, output: Output = No
     return stage.read("bulk_deals")
 
 
-def index_bulk_split_points(spark: SparkSession, data_dir: str, rows_per_chunk: int = 250) -> DataFrame:
+def index_bulk_split_points(
+    spark: SparkSession, data_dir: str, rows_per_chunk: int = 250
+) -> DataFrame:
     """Find the lines at which each huge file can be cut without splitting a record."""
     chunks = BulkFiles(paginate(bulk_lines(spark, data_dir))).split_points(rows_per_chunk)
     return chunks.withColumnRenamed("file_id", "bulk_id")
@@ -161,7 +164,7 @@ def transcode_to_utf8(spark: SparkSession, data_dir: str, output: Output = None)
 
 
 def export_deal_extracts(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Write each deal snapshot as Windows-1251 files for legacy systems, and read the records back."""
+    """Write each deal snapshot as Windows-1251 files for legacy systems, and read them back."""
     rows = normalize_nulls(read_table(spark, data_dir, "deal_rows"))
     folder = output_folder(spark, output, "deal_extracts")
     n_replaced = write_extracts(rows, cell_columns(rows), folder)

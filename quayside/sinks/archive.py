@@ -59,13 +59,14 @@ class DatedArchive:
                 raise LoadError("the archive's types change, but some of its days are not in files")
             return self.load(files)
 
-        folder = self._rows.write(_typed_rows(chosen, sound, columns), partition_by=["extract_date"])
+        rows = _typed_rows(chosen, sound, columns)
+        folder = self._rows.write(rows, partition_by=["extract_date"])
         entries = sound.select(
             *_EVIDENCE,
             F.lit(folder).alias("folder"),
             F.lit(list(columns)).cast("array<string>").alias("archive_names"),
         )
-        self._index.write((entries if kept is None else entries.unionByName(kept)).hint("rebalance"))
+        self._index.write(entries if kept is None else entries.unionByName(kept))
         return deliveries.where(F.isnotnull("fault")).select(*DELIVERY, "fault", "first_file_id")
 
     def read(self, day: datetime.date | None = None) -> DataFrame | None:

@@ -62,7 +62,7 @@ class VersionedFolder:
         return self._latest()[1]
 
     def superseded(self) -> list[str]:
-        """Every folder before the latest. Running queries may still read them, so none is deleted."""
+        """A table's versions before the latest. Queries may still read them, so they stay."""
         folders, latest = [folder for _, _, folder in self._attempts()], self.latest()
         return folders[: folders.index(latest)] if latest else []
 

@@ -72,7 +72,8 @@ class TypedFileStream(_SplitStream):
 
     def rows(self) -> DataFrame:
         """The typed table."""
-        return self._stored("row").select("file_id", "record_no", "extract_date", *self.schema.names)
+        rows = self._stored("row")
+        return rows.select("file_id", "record_no", "extract_date", *self.schema.names)
 
     def refused_files(self) -> DataFrame:
         """The files that added nothing, with their fault."""
@@ -112,9 +113,8 @@ class IngestStream(_SplitStream):
 
     def files(self) -> DataFrame:
         """One row per file seen, with its fault, layout and size."""
-        return self._stored("file").select(
-            *DELIVERY, "file_id", "fault", "sep", F.col("cells").alias("header"), "n_bytes", "n_rows"
-        )
+        entries = self._stored("file").withColumnRenamed("cells", "header")
+        return entries.select(*DELIVERY, "file_id", "fault", "sep", "header", "n_bytes", "n_rows")
 
     def counts(self) -> DataFrame:
         """Each delivery's files, stored rows and quarantined rows by fault."""

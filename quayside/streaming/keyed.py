@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.functions.values import read_as
+from quayside.functions.values import read_column
 from quayside.operators.changes import newest_per_key
 from quayside.operators.deliveries import DELIVERY
 from quayside.operators.lookup import Lookup
@@ -47,8 +47,8 @@ class FirstCopies(StreamJob):
             known = _of_same_days(passed, files)
             firsts = firsts.join(known, [*DELIVERY, "content_sha256"], "left_anti")
         chosen = Lookup(firsts.select("file_id", "content_sha256"), ["file_id"])
-        new = chosen.attach(files, "file_id").withColumn("n_bytes", F.length("file_bytes").cast("long"))
-        self._passed.write(new, batch_id)
+        size = F.length("file_bytes").cast("bigint")
+        self._passed.write(chosen.attach(files, "file_id").withColumn("n_bytes", size), batch_id)
 
     def files(self) -> DataFrame | None:
         """The files passed on, with ``content_sha256`` and ``n_bytes``."""
@@ -100,7 +100,7 @@ class DealProductPairs(StreamJob):
         """Bring both streams into one, and append the pairs that each batch completes."""
         shared = (*ORIGIN_COLUMNS, "product_id")
         deal_side = keyed_rows(deals, ["product_id"]).select(
-            *shared, F.lit(True).alias("is_deal"), read_as(F.col("amount"), "double").alias("amount")
+            *shared, F.lit(True).alias("is_deal"), read_column("amount", "double")
         )
         product_side = keyed_rows(products, ["product_id"]).select(
             *shared, F.lit(False).alias("is_deal"), "product_type"

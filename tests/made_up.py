@@ -37,10 +37,12 @@ INTEGERS = ["0", "7", "007", "-0", "+12", " 5 ", "\t8\f", "9007199254740993", "9
 LONG_INTEGERS = [str(2**63 - 1), str(-(2**63)), str(2**63), str(2**200), "9" * 400, "0" * 30 + "1"]
 NUMBERS = ["1.5", ".5", "5.", "1e3", "-2E-2", "+Inf", "-infinity", " 0.1\v", "1e999"]
 BOOLEANS = ["True", "TRUE", "true", "False", "FALSE", "false"]
-WORDS = ["1,5", "1d", "0x1p3", "tRue", " true", "Ёлка", 'a"b', '"', "a;b|c", "x\r\ny", "\n", "\xa05"]
+WORDS = ["1,5", "1d", "0x1p3", "tRue", " true", "Ёлка"]
+WORDS += ['a"b', '"', "a;b|c", "x\r\ny", "\n", "\xa05"]
 MISSING = ["", "", "NA", "null", "#N/A N/A", "-nan", "na", " NA", " ", "Null"]
 NAMES = ["a", "A", "a.1", "", "Имя", "ИМЯ", "b`c", "x y", "NA", "Unnamed: 1", "id", 'q"', "n"]
-JUNK = ['"', '"', '""', ",", ",", ";", " ", "\t", "\n", "\n", "\r\n", "\r", "a", "1", "Я", "NA", "\\"]
+JUNK = ['"', '"', '""', ",", ",", ";", " ", "\t", "\n", "\n", "\r\n", "\r"]
+JUNK += ["a", "1", "Я", "NA", "\\"]
 
 
 def day(number: int) -> datetime.date:
@@ -52,9 +54,11 @@ def moment(day_no: int, minutes: float = 0) -> datetime.datetime:
     return start + datetime.timedelta(minutes=minutes)
 
 
-def encode(text: str) -> bytes:
-    """Windows-1251, with byte 0x98 wherever the text has U+FFFD."""
-    return b"\x98".join(part.encode("cp1251") for part in text.split("�"))
+def encode(text: str | bytes) -> bytes:
+    """Windows-1251, with byte 0x98 wherever the text has U+FFFD. Bytes stay as they are."""
+    if isinstance(text, bytes):
+        return text
+    return b"\x98".join(part.encode("cp1251") for part in text.split("\ufffd"))
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -69,7 +73,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 def landing_rows(*files: tuple[str, int, str | bytes]) -> list[tuple]:
     """Rows of the landing table from table names, day numbers and contents."""
     return [
-        (number, table, day(day_no), moment(day_no), data if isinstance(data, bytes) else encode(data))
+        (number, table, day(day_no), moment(day_no), encode(data))
         for number, (table, day_no, data) in enumerate(files, 1)
     ]
 
@@ -104,11 +108,12 @@ def _table_files(rng, table):
             position = rng.randrange(len(layout))
             layout[position] = (rng.choice(NAMES), layout[position][1])
         if rng.random() < 0.6:
-            rows = [[rng.choice(pool) for _, pool in layout] for _ in range(rng.choice([0, 3, 8, 30]))]
+            n_rows = rng.choice([0, 3, 8, 30])
+            rows = [[rng.choice(pool) for _, pool in layout] for _ in range(n_rows)]
         sep, header = rng.choice(",;\t| :"), [name for name, _ in layout]
         cut = rng.randint(0, len(rows))
         for part in (rows[:cut], rows[cut:]):
-            part = part + rng.choice([[]] * 20 + [[header], [["7"]], [header + [""]], [["�"]]])
+            part = part + rng.choice([[]] * 20 + [[header], [["7"]], [header + [""]], [["\ufffd"]]])
             text = render(rng, [header, *part], sep if rng.random() < 0.95 else ",")
             yield from [(table, day_no, text)] * rng.choice([1] * 9 + [2])
 
@@ -151,7 +156,7 @@ def _landing_files(rng):
         products = [PRODUCT_COLUMNS] + [_product_cells(rng) for _ in range(12)]
         files.append(("product_info", day_no + 1, render(rng, products, ";")))
     files += [("deal_info", 2, ""), ("product_info", 3, 'product_id\n"1')]
-    files += [("Юникод", 1, "﻿код\nИ😀\n".encode()), ("Юникод", 2, b"\xed\xa0\x80")]
+    files += [("Юникод", 1, "\ufeffкод\nИ😀\n".encode()), ("Юникод", 2, b"\xed\xa0\x80")]
     lines = [f"{number},x" for number in range(40)]
     for number, kept in enumerate([lines, lines, lines[:36], lines[:32], lines[:20], lines[:9]]):
         files.append((f"copy{number}", 1, "\n".join(["k,v", *kept])))
@@ -177,7 +182,7 @@ def _bulk_lines(rng):
         return render(rng, [DEAL_COLUMNS] + [_deal_cells(rng) for _ in range(40)], sep)
 
     texts = [deals(sep) for sep in ",;\t|"]
-    texts += [deals(",") + '\n"1\n' + "x\n" * 30, deals(";") + "\n�", "\n \n", "a,b\n"]
+    texts += [deals(",") + '\n"1\n' + "x\n" * 30, deals(";") + "\n\ufffd", "\n \n", "a,b\n"]
     rows = []
     for bulk_id, text in enumerate(texts):
         line_seq = rng.choice([-(2**62), -5000, 1])

@@ -18,7 +18,7 @@ NULLS = (
     ",#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,"
     "<NA>,N/A,NA,NULL,NaN,None,n/a,nan,null"
 ).split(",")
-BOOLEANS = {"True": True, "TRUE": True, "true": True, "False": False, "FALSE": False, "false": False}
+BOOLEANS = {word: word.lower() == "true" for word in "True TRUE true False FALSE false".split()}
 
 
 @dataclass
@@ -152,7 +152,7 @@ class File:
         return max(fitting, key=lambda reading: len(reading.header), default=self)
 
     def fault_of(self, record):
-        if "�" in record.text:
+        if "\ufffd" in record.text:
             return "bad_byte"
         if record.bad_quote:
             return "bad_quote"

@@ -27,7 +27,8 @@ def test_every_value_fits_its_suggested_type(spark):
     }
     *rows, expected = zip(*cases.values())
     files = landing_frame(spark, *(("t", 1, f"{';'.join(cases)}\n{';'.join(r)}") for r in rows))
-    assert_rows(suggested_types(files).select("column_name", "suggested_type"), zip(cases, expected))
+    suggestions = suggested_types(files).select("column_name", "suggested_type")
+    assert_rows(suggestions, zip(cases, expected))
 
     cells = frame(spark, rows, ", ".join(f"{name} string" for name in cases))
     typed = apply_declared_schema(cells, ", ".join(map(" ".join, zip(cases, expected))))

@@ -66,7 +66,8 @@ def test_find_type_blockers(spark, data):
             others = Counter(value for value in d.values[no] if not has_form(value))
             n_usual = len(d.values[no]) - others.total()
             if n_usual > others.total():
-                expected += [(*d.key, no, v, d.names[no], form, n, n_usual) for v, n in others.items()]
+                for value, n_cells in others.items():
+                    expected.append((*d.key, no, value, d.names[no], form, n_cells, n_usual))
     assert_rows(jobs.find_type_blockers(spark, data.folder), expected)
 
 
@@ -113,7 +114,8 @@ def test_estimate_column_quantiles(spark, data):
         for name, values in finite_numbers(d).items()
     }
     seen = defaultdict(dict)
-    for table, no, pct, name, n, value in rows_of(jobs.estimate_column_quantiles(spark, data.folder)):
+    result = jobs.estimate_column_quantiles(spark, data.folder)
+    for table, no, pct, name, n, value in rows_of(result):
         values = columns[table, no, name]
         assert n == len(values) and value in values
         assert 100 * bisect_left(values, value) <= (pct + 1) * n

@@ -74,13 +74,15 @@ def test_detect_schema_drift(spark, data):
                 "moved": old_no != new_no,
             }
             if change := next(filter(changes.get, changes), None):
-                expected.append((*new.key, name, old.day, change, old_no, new_no, old_type, new_type))
+                sides = old_no, new_no, old_type, new_type
+                expected.append((*new.key, name, old.day, change, *sides))
     assert_rows(jobs.detect_schema_drift(spark, data.folder), expected)
 
 
 def test_match_renamed_columns(spark, data):
     def lone_columns(delivery, other):
-        return [(n, set(v)) for n, v in zip(delivery.names, delivery.values) if n not in other.names]
+        columns = zip(delivery.names, delivery.values)
+        return [(name, set(values)) for name, values in columns if name not in other.names]
 
     expected = [
         (*new.key, old_name, new_name, len(a & b), len(a | b))

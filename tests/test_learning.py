@@ -103,7 +103,7 @@ def test_every_faulty_record_gets_a_proposal(spark, data):
         for number, record in enumerate(file.records)
         if file.fault_of(record)
     )
-    assert all(0 < row.confidence <= 1 and "�" not in str(row.cells) for row in result)
+    assert all(0 < row.confidence <= 1 and "\ufffd" not in str(row.cells) for row in result)
 
 
 def test_damaged_rows_are_restored(spark):
@@ -121,8 +121,8 @@ def test_damaged_rows_are_restored(spark):
         lambda cells: written(cells) + ",",
         lambda cells: written(cells).replace(",", ",,", 1),
         lambda cells: ",".join(cells) if "," in cells[1] else written(cells) + ",,",
-        lambda cells: written(cells)[:-1] + "�",
-        lambda cells: "�" + written(cells),
+        lambda cells: written(cells)[:-1] + "\ufffd",
+        lambda cells: "\ufffd" + written(cells),
         lambda cells: f'{written(cells[:3])},"{cells[3][0]}"{cells[3][1:]}',
     ]
     originals = [row() for _ in range(120)]

@@ -8,7 +8,7 @@ from tests.plain_reader import group_by, infer_type, read_as, text_value
 from tests.support import assert_rows, rows_of
 
 TABLES = ("deal_info", "product_info")
-SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "string": "TEXT"}
+SQL_TYPES = dict(bigint="BIGINT", double="DOUBLE PRECISION", boolean="BOOLEAN", string="TEXT")
 
 
 def status(delivery):

@@ -87,7 +87,7 @@ def test_types_come_from_all_files(spark, landing):
 @pytest.mark.parametrize(
     ("parts", "fault"),
     [
-        (["a,b\n1,2,3\n", 'a,b\n1,"x\n', "a,b\n1,�\n"], "bad_byte"),
+        (["a,b\n1,2,3\n", 'a,b\n1,"x\n', "a,b\n1,\ufffd\n"], "bad_byte"),
         (["a,b\n1,2,3\n", 'a,b\n1,"x\n2,y\n'], "bad_quote"),
         (['a,b\n5" x,7" y,\n', ""], "long_record"),
         (["a,b\n1,2\n", ""], "empty"),
@@ -106,7 +106,8 @@ def test_a_large_file_is_shared_among_tasks(spark, landing):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
     try:
         options = ReadOptions(whole_file_limit=1000)
-        assert_rows(scan(spark, landing, text, "id,note\n-1,x", options=options), [*rows, (-1, "x")])
+        table = scan(spark, landing, text, "id,note\n-1,x", options=options)
+        assert_rows(table, [*rows, (-1, "x")])
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

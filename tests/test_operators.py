@@ -49,7 +49,7 @@ def test_column_names_of_crowded_headers(spark):
 @pytest.mark.parametrize("page_bits", [0, 2])
 def test_bulk_files_equal_reading_from_start_to_end(spark, page_bits):
     rng = random.Random(page_bits)
-    texts = [junk(rng, rng.randint(0, 60)) + rng.choice(["", "", "\n�"]) for _ in range(600)]
+    texts = [junk(rng, rng.randint(0, 60)) + rng.choice(["", "", "\n\ufffd"]) for _ in range(600)]
     cells = [*WORDS, '\n"\n",\n\n,"', "\n" * 9]
     texts += [render(rng, [rng.choices(cells, k=2) for _ in range(9)], ",") for _ in range(200)]
     files = [File(no, None, None, None, encode(text + "\n")) for no, text in enumerate(texts)]

@@ -21,7 +21,7 @@ from tests.made_up import day, landing_rows, moment
 from tests.support import assert_rows, frame, landing_frame
 
 ALL_TYPES = "id bigint, `Сумма, руб.` double, `is \"open\"` boolean, `a``b` string"
-ROWS = [(-(2**63), -math.inf, True, "я" * 70_000), (None, None, None, None), (1, 0.1, False, " ")] * 2
+ROWS = [(-(2**63), -math.inf, True, "я" * 70_000), (None,) * 4, (1, 0.1, False, " ")] * 2
 
 
 @pytest.fixture(params=["catalog", "database"])
