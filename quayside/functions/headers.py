@@ -33,12 +33,25 @@ def _numbered(names: Column, keys: Column) -> Column:
     Suffixed forms of different names can't collide, so each repeat is decided on its own.
     """
 
-    def rename(key: Column, position: Column) -> Column:
+    def rename(key: Column, position: Column, suffixed: Column) -> Column:
         repeat = position - F.size(F.array_remove(F.slice(keys, 1, position), key))
-        suffixed = F.transform(
-            F.sequence(F.lit(1), F.size(keys)), lambda n: F.concat_ws(".", key, n.cast("string"))
-        )
-        suffix = F.substring_index(F.element_at(F.array_except(suffixed, keys), repeat), ".", -1)
-        return F.concat_ws(".", names[position], F.when(repeat > 0, suffix))
+        taken = F.sort_array(F.filter(suffixed, lambda other: other["stem"] == key)["suffix"])
+        free = F.aggregate(taken, repeat, lambda n, suffix: n + (suffix <= n).cast("int"))
+        return F.concat_ws(".", names[position], F.when(repeat > 0, free))
 
-    return F.when(F.array_distinct(keys) == keys, names).otherwise(F.transform(keys, rename))
+    renamed = let(
+        _suffixed(keys), lambda found: F.transform(keys, lambda key, no: rename(key, no, found))
+    )
+    return F.when(F.array_distinct(keys) == keys, names).otherwise(renamed)
+
+
+def _suffixed(keys: Column) -> Column:
+    """The ``stem`` and ``suffix`` of the names that already look as if they had been numbered."""
+    pattern = r"(?s)\A(.*)\.([1-9]\d{0,8})\z"
+    return F.transform(
+        F.filter(F.array_distinct(keys), lambda key: key.rlike(pattern)),
+        lambda key: F.struct(
+            F.regexp_extract(key, pattern, 1).alias("stem"),
+            F.regexp_extract(key, pattern, 2).cast("int").alias("suffix"),
+        ),
+    )

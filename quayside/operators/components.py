@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import Lookup
-from quayside.workspace import checkpoint
+from quayside.workspace import checkpoint, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     links = checkpoint(_downward(edges.select(F.greatest(a, b), F.least(a, b))))
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = written_table(_small_star(checkpoint(_large_star(links))))
     return links.toDF("node", "root")
 
 

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from quayside.filesystem import escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,3 +46,14 @@ def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFram
     observation = Observation()
     observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
     return checkpoint(observed), observation.get
+
+
+def written_table(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back. Use this to end a step of a loop.
+
+    A checkpoint inherits the size estimate of its plan. Every join multiplies such estimates, so
+    after a dozen steps they have millions of digits, and planning stalls. A table has a real size.
+    """
+    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(escape_glob(folder))

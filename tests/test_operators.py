@@ -124,6 +124,12 @@ def test_connected_components_of_chains_and_stars(spark):
     )
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark):
+    chain = spark.range(40).select("id", F.col("id") + 1)
+    plan = connected_components(chain)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes() < 10**6
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_sets_misses_no_pair(spark, without_broadcast, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_TILE", 3)
