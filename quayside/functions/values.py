@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.caching import built_once
+
 # The spellings of a missing value. They match whole cells, untrimmed and case-sensitively.
 NULL_TOKENS = (
     "",
@@ -133,7 +133,12 @@ def read_as(cell: Column, data_type: str) -> Column:
     raise ValueError(f"cells can't be read as {data_type}")
 
 
-@cache
+def read_checked(cell: Column, data_type: str) -> Column:
+    """:func:`read_as` for a cell of a column that was inferred as that type, and so fits it."""
+    return text_value(cell).try_cast(data_type)
+
+
+@built_once
 def read_column(name: str, data_type: str = "string") -> Column:
     """:func:`read_as` for a column of cells, keeping its name."""
     return read_as(F.col(name), data_type).alias(name)

@@ -70,7 +70,7 @@ def typed_cells(files: DataFrame) -> DataFrame:
         "column_no",
         data_type.alias("data_type"),
         *(
-            F.when(data_type == kind, values.read_as(cell, kind)).alias(f"{kind}_value")
+            F.when(data_type == kind, values.read_checked(cell, kind)).alias(f"{kind}_value")
             for kind in ("bigint", "double", "boolean", "string")
         ),
     )

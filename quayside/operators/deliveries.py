@@ -7,12 +7,12 @@ reduced to a few totals where it lies, and only those are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.functions.caching import built_once
 from quayside.functions.delimited import FAULTS
 from quayside.functions.values import common_form, inferred_type
 from quayside.operators.files import (
@@ -162,7 +162,7 @@ def following(name: str) -> Column:
     return F.lead(name).over(table_history())
 
 
-@cache
+@built_once
 def _slices() -> Column:
     slices = F.transform(
         F.sequence(F.lit(0), F.size("records") - 1, F.lit(_ROWS_PER_SLICE)),
@@ -171,7 +171,7 @@ def _slices() -> Column:
     return F.posexplode_outer(F.when(F.isnull("fault"), slices)).alias("slice_no", "rows")
 
 
-@cache
+@built_once
 def _figures(tallies: tuple[Tally, ...]) -> Column:
     figures = map_columns(
         F.col("rows"),
@@ -181,12 +181,12 @@ def _figures(tallies: tuple[Tally, ...]) -> Column:
     return F.posexplode_outer(figures).alias("column_no", "figures")
 
 
-@cache
+@built_once
 def _column_types() -> Column:
     return F.transform("tallies", tallied_type)
 
 
-@cache
+@built_once
 def _file_totals() -> dict[str, Column]:
     faulty = F.isnotnull("fault")
     precedence = F.array_position(F.lit(list(FAULTS)), F.col("fault")).alias("precedence")
@@ -200,7 +200,7 @@ def _file_totals() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _merged_totals() -> tuple[Column, ...]:
     return tuple(merge(name).alias(name) for name, merge in _FILE_TOTALS.items())
 

@@ -2,23 +2,21 @@
 
 *Files* have ``file_id`` and ``file_bytes``. *Opened* files have ``text`` and ``sep`` instead of the
 bytes, and *checked* files also have ``header``, ``records`` and ``fault``. Other columns stay.
-
-Expressions over these fixed names are cached, as building one takes hundreds of calls to the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
 from quayside.functions.arrays import let, padded
+from quayside.functions.caching import built_once
 from quayside.functions.encoding import WINDOWS_1251, allow_code_pages, decode_text
 from quayside.functions.headers import column_names
-from quayside.functions.values import is_null_token, read_as, text_value
+from quayside.functions.values import is_null_token, read_checked, text_value
 from quayside.operators.frames import bind
 
 
@@ -29,13 +27,13 @@ def open_files(files: DataFrame, encoding: str = WINDOWS_1251) -> DataFrame:
     return bind(decoded, sep=_delimiter(may_be_given="sep" in files.columns))
 
 
-@cache
+@built_once
 def _decoded(encoding: str) -> dict[str, Column]:
     data = F.col("file_bytes")
     return {"text": decode_text(data, encoding), "n_bytes": F.length(data).cast("bigint")}
 
 
-@cache
+@built_once
 def _delimiter(may_be_given: bool) -> Column:
     detected = delimited.detect_delimiter(F.col("text"))
     return F.coalesce("sep", detected) if may_be_given else detected
@@ -46,12 +44,12 @@ def with_header(opened: DataFrame) -> DataFrame:
     return bind(opened, header=_header())
 
 
-@cache
+@built_once
 def _header() -> Column:
     return delimited.header_cells(F.col("text"), F.col("sep"))
 
 
-@cache
+@built_once
 def header_names() -> Column:
     """The column names that ``header`` gives."""
     return column_names(F.col("header"))
@@ -62,13 +60,13 @@ def check_files(opened: DataFrame) -> DataFrame:
     return bind(bind(with_header(opened), records=_sound_records()), **_verdict())
 
 
-@cache
+@built_once
 def _sound_records() -> Column:
     width = F.coalesce(F.array_size("header"), F.lit(1))
     return delimited.split_sound_records(F.col("text"), F.col("sep"), width)
 
 
-@cache
+@built_once
 def _verdict() -> dict[str, Column]:
     stopped_early = F.try_element_at("records", F.lit(-1)) == ""
     return {
@@ -82,19 +80,19 @@ def sound_files(files: DataFrame) -> DataFrame:
     return check_files(open_files(files)).where(F.isnull("fault"))
 
 
-@cache
+@built_once
 def file_records() -> Column:
     """An opened file's header record and data rows, as an array of text."""
     return delimited.split_records(F.col("text"), F.col("sep"))
 
 
-@cache
+@built_once
 def data_records() -> Column:
     """A checked file's records without the header."""
     return F.slice("records", 2, F.size("records"))
 
 
-@cache
+@built_once
 def file_row_count() -> Column:
     """The number of data rows in a checked file, faulty ones included."""
     return F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint")
@@ -111,7 +109,7 @@ def explode_records(opened: DataFrame, well_quoted: bool = False, **more: Column
     return bind(numbered.withColumns(more).drop("text", "records"), **_split_record(well_quoted))
 
 
-@cache
+@built_once
 def _split_record(well_quoted: bool) -> dict[str, Column]:
     return {
         "record_no": F.zeroifnull("record_no").cast("bigint"),
@@ -124,7 +122,7 @@ def data_rows(sound: DataFrame, **more: Column) -> DataFrame:
     return explode_records(sound, well_quoted=True, **more).where(F.col("record_no") > 0)
 
 
-@cache
+@built_once
 def record_fault() -> Column:
     """The fault of one record of a checked file. Records of sound files aren't looked at again."""
     is_long = F.size("cells") > F.size("header")
@@ -132,7 +130,7 @@ def record_fault() -> Column:
     return F.when(F.isnotnull("fault"), fault)
 
 
-@cache
+@built_once
 def row_values() -> Column:
     """A data row's ``width`` text values: null for null tokens and for cells that it lacks."""
     return padded(F.transform("cells", text_value), F.col("width"))
@@ -152,13 +150,13 @@ def explode_values(rows: DataFrame, *keep: str, **per_column: Column) -> DataFra
 
 
 def typed_columns(names: Sequence[str], types: Sequence[str]) -> list[Column]:
-    """A data row's ``cells`` as named columns of the given types."""
+    """A data row's ``cells`` as named columns of the types that were inferred for them."""
     return [_typed_cell(place, types[place]).alias(name) for place, name in enumerate(names)]
 
 
-@cache
+@built_once
 def _typed_cell(position: int, data_type: str) -> Column:
-    return read_as(F.get("cells", position), data_type)
+    return read_checked(F.get("cells", position), data_type)
 
 
 def column_places(names: Column, wanted: Sequence[str]) -> Column:

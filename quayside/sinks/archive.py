@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import LoadError
-from quayside.functions.values import inferred_type, read_as
+from quayside.functions.values import inferred_type, read_checked
 from quayside.operators.deliveries import (
     DELIVERY,
     delivery_rows,
@@ -107,10 +107,8 @@ def _typed_rows(files: DataFrame, deliveries: DataFrame, columns: dict[str, str]
     """Stored by position, because two days may have names that differ only in case."""
     places = column_places(F.col("column_names"), list(columns))
     rows = delivery_rows(files, deliveries.select(*DELIVERY, "sep", places.alias("places")))
-    return rows.select(
-        *_ORIGIN,
-        *(
-            read_as(F.get("cells", F.col("places")[position]), data_type).alias(f"c{position}")
-            for position, data_type in enumerate(columns.values())
-        ),
+    typed = (
+        read_checked(F.get("cells", F.col("places")[position]), data_type).alias(f"c{position}")
+        for position, data_type in enumerate(columns.values())
     )
+    return rows.select(*_ORIGIN, *typed)
