@@ -29,11 +29,15 @@ FAULTS = (*RECORD_FAULTS, "empty", "mismatch")
 # In these patterns ~ stands for the delimiter. Every repeated group is possessive, which the JVM
 # runs as a loop: time stays linear and the stack flat on texts of any length.
 _END = r"(?:\r?\n|\z)"
+# Any number of blank records: one cell each, quoted or not, of nothing but white space.
 _BLANKS = rf'(?:(?:"\s*"|[\s&&[^\n~]]*){_END})*+'
+# From one quote to the next, or to the end of the text. The cell "a""b" is two such runs.
 _QUOTED_RUN = r'"[^"]*"?'
+# Plain text, or the quoted runs at the start of a cell, or a bare quote, or a CR without LF.
 _RECORD_PART = rf'(?:[^"\r\n]+|(?<![^\n~])(?:{_QUOTED_RUN})++|"|\r(?!\n))'
 _FILLED_RECORD = rf"{_BLANKS}({_RECORD_PART}++){_END}"
 _CLOSED_QUOTES = r'"(?:[^"]+|"")*+"'
+# A cell without a bad quote. An unquoted one leaves the CR of a CRLF to the line end.
 _GOOD_CELL = rf'(?>{_CLOSED_QUOTES}|(?!")[^\n~]*(?!(?=\n)(?<=\r)))'
 
 

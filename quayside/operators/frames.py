@@ -26,12 +26,12 @@ def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.inline(F.array(values)))
 
 
-def use_all_cores(frame: DataFrame, row_id: str) -> DataFrame:
+def use_all_cores(frame: DataFrame, *row_id: str) -> DataFrame:
     """Spread an input that has too few partitions to occupy the cores. Others aren't shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if 2 * frame.rdd.getNumPartitions() > cores:
         return frame
-    return frame.repartition(cores, row_id)
+    return frame.repartition(cores, *row_id)
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

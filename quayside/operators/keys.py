@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import names_where
-from quayside.operators.frames import report_frame
+from quayside.operators.frames import report_frame, use_all_cores
 from quayside.operators.snapshots import cell_columns, keyed_rows, normalize_nulls
 from quayside.workspace import checkpoint_with_totals
 
@@ -77,7 +77,7 @@ def near_keys(rows: DataFrame, max_columns: int = 3, percent: int = 99) -> DataF
     columns = sorted(cell_columns(rows))
     distinct = normalize_nulls(rows).select(*columns).distinct()
     distinct, totals = checkpoint_with_totals(distinct, n_rows=F.count("*"))
-    n_rows = totals["n_rows"]
+    distinct, n_rows = use_all_cores(distinct, *columns), totals["n_rows"]
     known: dict[ColumnSet, _Variety] = {}
     found: list[ColumnSet] = []
 

@@ -34,7 +34,7 @@ class Lookup:
     def attach(
         self,
         rows: DataFrame,
-        spread_by: Column | str,
+        spread_by: Column | str | None,
         how: str = "inner",
         columns: Sequence[str] | None = None,
     ) -> DataFrame:
@@ -43,11 +43,13 @@ class Lookup:
         Facts within the size limit are broadcast, and the rows stay where they are. Beyond it the
         join is salted by ``spread_by``, a column that varies within each key. A key's facts are
         copied only to the salts that its rows really have, so a hot key reaches every partition
-        and a key with one row is not copied at all.
+        and a key with one row is not copied at all. Pass None if every key has just one row.
         """
         facts = self.frame if columns is None else self.frame.select(*self.on, *columns)
         if self.fits_in_memory:
             return rows.join(F.broadcast(facts), self.on, how)
+        if spread_by is None:
+            return rows.join(facts, self.on, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salt = F.pmod(F.xxhash64(spread_by), F.lit(partitions * _SALTS_PER_PARTITION))
         salted, salted_key = rows.withColumn("_salt", salt), [*self.on, "_salt"]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +86,8 @@ def keyed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def keyless_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that :func:`keyed_rows` leaves out, unchanged, with their ``bad_columns``."""
     unusable = {name: value.isNull() for name, value in integer_key(key).items()}
-    return bind(rows, bad_columns=names_where(unusable)).where(F.size("bad_columns") > 0)
+    rejected = rows.where(reduce(operator.or_, unusable.values()))
+    return rejected.withColumn("bad_columns", names_where(unusable))
 
 
 def apply_declared_schema(rows: DataFrame, schema: str) -> DataFrame:

@@ -6,7 +6,6 @@ that folder, and reports from the staged tables.
 
 from __future__ import annotations
 
-import datetime
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -17,7 +16,7 @@ from quayside.loader import BatchFailed, Outcome, Scan, load_extracts, load_snap
 from quayside.operators.frames import conform, report_frame, union_all
 from quayside.operators.lookup import Lookup
 from quayside.operators.snapshots import first_and_last_snapshots
-from quayside.operators.summaries import describe_columns, describe_table
+from quayside.operators.summaries import describe_columns, report_on_tables
 from quayside.plans.places import Output, RestoredLanding, catalog_stage
 from quayside.sinks.database import SQL_TYPES, Database, DatabaseStage, database_or_stand_in
 from quayside.sinks.stage import Stage
@@ -67,20 +66,16 @@ def daily_stage_load(spark: SparkSession, data_dir: str, output: Output = None)
     """Replace the deal and product tables with their newest extracts, and say how each went."""
     stage = catalog_stage(spark, output)
     landing = RestoredLanding(spark, data_dir, DAILY_TABLES)
-    outcomes = run_batch(stage, landing.scans()).values()
-    statuses = report_frame(
+    lines = []
+    for table, outcome in run_batch(stage, landing.scans()).items():
+        content = stage.read(table) if outcome.status == "loaded" else None
+        lines.append(((table, outcome.status, landing.newest(table)), content))
+    return report_on_tables(
         spark,
-        [(outcome.table, outcome.status, landing.newest(outcome.table)) for outcome in outcomes],
+        lines,
         "table_name string, status string, extract_date date",
+        ["n_rows", "column_names", "column_types", "n_null_cells"],
     )
-    loaded = [outcome.table for outcome in outcomes if outcome.status == "loaded"]
-    contents = union_all(
-        spark,
-        (describe_table(stage.read(name)).withColumn("table_name", F.lit(name)) for name in loaded),
-        "table_name string, n_rows bigint, column_names array<string>, column_types array<string>,"
-        " n_null_cells bigint",
-    )
-    return statuses.join(contents, "table_name", "left")
 
 
 def load_deal_info(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -141,18 +136,18 @@ def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily load day by day, and show what each table holds after each run."""
     stage = catalog_stage(spark)
     landing = RestoredLanding(spark, data_dir, DAILY_TABLES, with_history=True)
-    held: dict[str, tuple[datetime.date, int, int]] = {}
-    lines = []
+    staged_dates, runs, contents = {}, [], []
     for day in landing.days():
         for table, outcome in run_batch(stage, landing.scans(day)).items():
             if outcome.status == "loaded":
-                held[table] = landing.newest(table, day), outcome.n_rows, outcome.n_columns
-            lines.append((day, table, outcome.status, outcome.fault, *held.get(table, [None] * 3)))
-    return report_frame(
+                staged_dates[table] = landing.newest(table, day)
+            runs.append((day, table, outcome.status, outcome.fault, staged_dates.get(table)))
+            contents.append(stage.read(table) if stage.holds(table) else None)
+    return report_on_tables(
         spark,
-        lines,
-        "run_date date, table_name string, status string, fault string, staged_date date,"
-        " n_rows bigint, n_columns int",
+        zip(runs, contents),
+        "run_date date, table_name string, status string, fault string, staged_date date",
+        ["n_rows", "n_columns"],
     )
 
 

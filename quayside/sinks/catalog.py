@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,8 @@ from quayside.filesystem import HadoopPath, escape_glob
 from quayside.sinks.stage import STAGE_SCHEMA
 from quayside.sinks.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 
 class CatalogStage:
     """A catalog schema whose tables are Parquet folders under ``location``.
@@ -70,11 +74,17 @@ class CatalogStage:
         """The folder of a table's versions."""
         if not table.replace("_", "").isalnum():
             raise LoadError(f"{table!r} can't name a catalog table")
-        return VersionedFolder(self.spark, f"{self.location}/{table}")
+        return VersionedFolder(self.spark, f"{self.location}/{table}.versions")
 
     def _publish(self, table: str, folder: str, columns: Sequence[str]) -> None:
-        name = self._name(table)
-        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        name, verb = self._name(table), "CREATE"
+        views = self.spark.sql(f"SHOW VIEWS IN {_quoted(self.schema)} LIKE '{table}'").collect()
+        if any(not view.isTemporary for view in views):
+            verb = "ALTER"
+        elif self.spark.catalog.tableExists(name):
+            aside = self._name(f"{table}_replaced_{uuid.uuid4().hex[:8]}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+            log.warning("%s was an ordinary table, and is kept as %s", name, aside)
         source = f"parquet.{_quoted(escape_glob(folder))}"
         self.spark.sql(f"{verb} VIEW {name} AS SELECT {', '.join(columns)} FROM {source}")
 

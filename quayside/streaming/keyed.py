@@ -48,7 +48,7 @@ class FirstCopies(StreamJob):
             firsts = firsts.join(known, [*DELIVERY, "content_sha256"], "left_anti")
         chosen = Lookup(firsts.select("file_id", "content_sha256"), ["file_id"])
         size = F.length("file_bytes").cast("bigint")
-        self._passed.write(chosen.attach(files, "file_id").withColumn("n_bytes", size), batch_id)
+        self._passed.write(chosen.attach(files, None).withColumn("n_bytes", size), batch_id)
 
     def files(self) -> DataFrame | None:
         """The files passed on, with ``content_sha256`` and ``n_bytes``."""

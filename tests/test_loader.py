@@ -19,8 +19,10 @@ from quayside import (
     scan_extract,
 )
 from quayside.cli import main
-from tests.made_up import encode, landing_rows, write_tables
-from tests.support import assert_rows
+from quayside.operators.delivery_reports import verdicts
+from quayside.sources.folder import read_landing
+from tests.made_up import day, encode, landing_rows, write_tables
+from tests.support import assert_rows, landing_frame
 
 IN_PIECES = ReadOptions(whole_file_limit=0)
 
@@ -146,6 +148,20 @@ def test_ordinary_extracts_load_as_pandas_reads_them(spark, landing):
     assert_rows(table, frame.astype(object).where(frame.notna(), None).values.tolist())
 
 
+def test_reports_run_on_a_real_landing_folder(spark, landing):
+    (landing / "сделки+1.csv").write_text("a|b\r\n1|2")
+    (landing / "parts.csv").mkdir()
+    (landing / "parts.csv" / "1").write_text("a\n1")
+    (landing / "parts.csv" / "2").write_text("")
+    (landing / "notes.txt").write_text("not an extract")
+    files = read_landing(spark, str(landing), day(1))
+    assert files.dtypes == landing_frame(spark).dtypes
+    assert_rows(
+        verdicts(files).select("table_name", "extract_date", "n_files", "verdict"),
+        [("сделки+1", day(1), 1, "sound"), ("parts", day(1), 2, "empty")],
+    )
+
+
 def test_missing_extract(stage, landing):
     (landing / "hollow.csv").mkdir()
     for table in ("absent", "hollow"):

@@ -103,6 +103,16 @@ def test_a_reader_keeps_its_version_during_a_replace(spark, tmp_path):
         stage.replace("../t", spark.range(1))
 
 
+def test_an_ordinary_table_is_replaced_and_set_aside(spark, tmp_path):
+    stage = CatalogStage(spark, str(tmp_path), f"stage_{uuid.uuid4().hex}")
+    stage.ensure_schema()
+    spark.range(1).write.saveAsTable(f"{stage.schema}.t")
+    stage.replace("t", spark.range(5, 6))
+    assert_rows(stage.read("t"), [(5,)])
+    (kept,) = spark.catalog.listTables(stage.schema, "t_replaced_*")
+    assert_rows(spark.table(f"{stage.schema}.{kept.name}"), [(0,)])
+
+
 def test_leftovers_of_a_stopped_write_are_ignored(spark, tmp_path):
     versions = VersionedFolder(spark, str(tmp_path))
     versions.write(spark.range(1), 0)
