@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def shape(value: Column) -> Column:
+def shape(value: Column, prose_words: int = 5) -> Column:
     """A value with each run of digits as ``9``, of capitals as ``A`` and of small letters as ``a``.
 
-    ``12.03.2024`` is ``9.9.9`` and ``ООО «Ёлка»`` is ``A «Aa»``. Any text of five or more words is
-    ``prose``, so a column has few shapes however long its values.
+    ``12.03.2024`` is ``9.9.9`` and ``ООО «Ёлка»`` is ``A «Aa»``. Any text of ``prose_words`` or
+    more words is ``prose``, so a column has few shapes however long its values.
     """
     runs = value
     for characters, symbol in ((r"\d+", "9"), (r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\s+", " ")):
         runs = F.regexp_replace(runs, characters, symbol)
-    return F.when(value.rlike(r"\A(?:\P{L}*+\p{L}++){5}"), "prose").otherwise(runs)
+    is_prose = value.rlike(rf"\A(?:\PL*+\pL++){{{prose_words}}}")
+    return F.when(is_prose, "prose").otherwise(runs)

@@ -15,32 +15,32 @@ from quayside.operators.scan import addition, fold_before
 from quayside.operators.snapshots import explode_cells
 from quayside.workspace import checkpoint_with_totals
 
-# A cell is named as a reason if it is this many bits, so 64 times, rarer than usual in its column.
-_REASON_BITS = 6
+# A cell counts towards its row's score from this many bits on; less is everyday variety.
+_NOTABLE_BITS = 4
+# From this many bits on, its column is also named as unusual.
+_REASON_BITS = 7
 
 
 def score_rows(history: DataFrame, rows: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
     """Give each of ``rows`` a ``score``, its ``rank`` from 1 and its ``unusual_columns``.
 
-    The model is how often each column of ``history`` showed each trait. A cell scores the bits by
-    which its trait is rarer than is usual in that column, and a row the sum over its cells. In the
-    ``categories`` columns the trait is the value itself. Rows of equal score share a rank.
+    The model is how often each column of ``history`` showed each trait; in the ``categories``
+    columns the trait is the value itself. A cell scores n bits if one earlier cell in 2 ** n had a
+    trait as rare, so a column that is always full of rare traits surprises nobody. A row scores the
+    sum over its cells, and rows of equal score share a rank.
     """
     trait = _trait(categories).alias("trait")
     seen = explode_cells(history).groupBy("column_name", trait).count()
-    counts = Lookup(seen, ["column_name", "trait"])
-    count = F.col("count")
-    usual = counts.frame.groupBy("column_name").agg(
-        (F.sum(count * F.log2(count + 1)) / F.sum(count)).alias("usual")
-    )
-    bits = F.greatest(F.col("usual") - F.log2(F.zeroifnull(count) + 1), F.lit(0.0))
+    counts = Lookup(seen.withColumn("level", F.floor(F.log2("count"))), ["column_name", "trait"])
+    bits = F.zeroifnull(F.get("bits_by_level", F.zeroifnull("level").cast("int")))
+    hundredths = F.when(bits >= _NOTABLE_BITS, F.floor(100 * bits)).otherwise(0)
     reason = F.when(bits >= _REASON_BITS, F.struct(-bits, "column_name"))
     scored = (
         counts.attach(explode_cells(rows, "row_id").withColumn("trait", trait), "row_id", "left")
-        .join(F.broadcast(usual), "column_name", "left")
+        .join(F.broadcast(_bits_by_level(counts.frame)), "column_name", "left")
         .groupBy("row_id")
         .agg(
-            F.sum(F.floor(100 * bits)).alias("hundredths"),
+            F.sum(hundredths).alias("hundredths"),
             F.sort_array(F.collect_list(reason))["column_name"].alias("unusual_columns"),
         )
     )
@@ -48,6 +48,25 @@ def score_rows(history: DataFrame, rows: DataFrame, categories: Sequence[str] =
     return _ranked(scored).select("row_id", score, "rank", "unusual_columns")
 
 
+def _bits_by_level(counts: DataFrame) -> DataFrame:
+    """One row per column, with the score of a trait that it showed about 1, 2, 4, ... times."""
+
+    def bits(level: Column) -> Column:
+        as_rare = F.filter("levels", lambda other: other["level"] <= level)["n_cells"]
+        n_as_rare = F.aggregate(as_rare, F.lit(0.0), lambda total, n: total + n)
+        return F.log2((F.col("n_cells") + 1) / (n_as_rare + 1))
+
+    levels = F.collect_list(F.struct("level", "n_cells")).alias("levels")
+    return (
+        counts.groupBy("column_name", "level")
+        .agg(F.sum("count").alias("n_cells"))
+        .groupBy("column_name")
+        .agg(levels, F.sum("n_cells").alias("n_cells"))
+        .withColumn("bits_by_level", F.transform(F.sequence(F.lit(0), F.lit(63)), bits))
+        .select("column_name", "bits_by_level")
+    )
+
+
 def _trait(categories: Sequence[str]) -> Column:
     """A number's sign and order of magnitude, a date's year, or the shape of any other text."""
     value = F.col("value")
@@ -58,7 +77,7 @@ def _trait(categories: Sequence[str]) -> Column:
         F.when(F.col("column_name").isin(*categories), value),
         F.when(number.isNotNull(), magnitude),
         F.concat(F.lit("year "), F.year(read_date(value))),
-        F.concat(F.lit("text "), shape(value)),
+        F.concat(F.lit("text "), shape(value, prose_words=2)),
     )
 
 

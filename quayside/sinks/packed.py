@@ -15,7 +15,7 @@ from quayside.operators.lookup import Lookup
 from quayside.sinks.versions import VersionedFolder
 
 PACK_SIZE = 256 * 1024 * 1024
-_SMALLEST_PACK = 512 * 1024
+_SMALLEST_PACK = 128 * 1024
 _INDEXED = (*DELIVERY, "sep", "n_files", "n_bytes", "n_rows", "column_names", "column_types")
 
 

@@ -7,15 +7,18 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.functions.times import microseconds, period_start
 from quayside.operators.files import check_files, file_row_count, open_files
 from quayside.operators.snapshots import infer_types
+from quayside.session import setting
 from quayside.sinks.merged import MergedTable
 from quayside.sinks.versions import VersionedFolder
 from quayside.streaming.job import StreamJob
 
+_STATE_PARTITIONS = 4
+
 
 class _RunningTotals(StreamJob):
     """A streaming aggregate that grows only with the calendar, published whole after each batch."""
@@ -33,6 +36,11 @@ class _RunningTotals(StreamJob):
         totals = self.aggregate(stream).writeStream.outputMode("complete")
         return totals.foreachBatch(self._publish)
 
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start with few state partitions. Every batch commits each one, and the state is small."""
+        with setting(self.spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return super().start(*streams, **trigger)
+
     def latest(self) -> DataFrame | None:
         """The totals after the last batch."""
         return self._published.read_latest()

@@ -8,7 +8,7 @@ import pytest
 
 from quayside import build_session
 from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import as_folders, awkward_tables, write_tables
 from tests.support import Data
 
 
@@ -16,7 +16,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
         default="awkward,sf0.01",
-        help="awkward, empty, or folders in TEST_DATA_DIR, separated by commas",
+        help="awkward, folders, empty or names in TEST_DATA_DIR, separated by commas",
     )
     parser.addoption("--spark-conf", action="append", default=[], help="a setting as NAME=VALUE")
 
@@ -47,7 +47,11 @@ def spark(tmp_path_factory, pytestconfig):
 
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory):
-    builders = {"awkward": awkward_tables, "empty": write_tables}
+    builders = {
+        "awkward": awkward_tables,
+        "folders": lambda folder: as_folders(awkward_tables(folder / "whole", seed=2), folder),
+        "empty": write_tables,
+    }
     if request.param in builders:
         return Data(builders[request.param](tmp_path_factory.mktemp(request.param)))
     return Data(os.path.join(os.environ["TEST_DATA_DIR"], request.param))

@@ -70,6 +70,18 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def as_folders(data_dir: str, folder: Path) -> str:
+    """A copy of a data folder in which each table is a folder of three files."""
+    for name in SCHEMAS:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        parts = folder / f"{name}.parquet"
+        parts.mkdir()
+        size = len(table) // 3 + 1
+        for number in range(3):
+            pq.write_table(table.slice(number * size, size), parts / f"{number}.parquet")
+    return str(folder)
+
+
 def landing_rows(*files: tuple[str, int, str | bytes]) -> list[tuple]:
     """Rows of the landing table from table names, day numbers and contents."""
     return [
