@@ -53,6 +53,11 @@ def _pattern(template: str, sep: Column, width: Column | None = None) -> Column:
     return F.replace(pattern, F.lit("~"), _escaped(sep))
 
 
+def matches(text: Column, pattern: Column) -> Column:
+    """As ``regexp_like``, which would compile a pattern that isn't constant anew for every row."""
+    return F.regexp_instr(text, pattern) > 0
+
+
 def check_delimiter(sep: str) -> str:
     """Return a delimiter set by hand, or raise if it can't be one."""
     if len(sep) != 1 or sep.isalnum() or sep in '"\r\n':
@@ -118,7 +123,7 @@ def split_verbatim(text: Column, sep: Column) -> Column:
 
 def is_blank(record: Column, sep: Column) -> Column:
     """Whether a record is a single cell, quoted or not, of nothing but white space."""
-    return F.regexp_like(record, _pattern(rf"\A{_BLANKS}\z", sep))
+    return matches(record, _pattern(rf"\A{_BLANKS}\z", sep))
 
 
 def inside_quotes(text: Column) -> Column:
@@ -135,7 +140,7 @@ def rest_of_record(text: Column, sep: Column) -> Column:
 def ends_inside_quotes(text: Column, sep: Column) -> Column:
     """Whether the text's last quoted cell is still open where the text ends."""
     closed = rf'\A(?:[^"]+|(?<=[^\n~])"|{_CLOSED_QUOTES})*+\z'
-    return ~F.regexp_like(text, _pattern(closed, sep))
+    return ~matches(text, _pattern(closed, sep))
 
 
 def split_plainly(record: Column, sep: Column) -> Column:
@@ -178,7 +183,7 @@ def quote_if_needed(cell: Column, sep: str) -> Column:
 def has_bad_quote(text: Column, sep: Column) -> Column:
     """Whether any record of the text has a bad quote."""
     good = rf"\A(?:{_GOOD_CELL}(?:~{_GOOD_CELL})*+{_END})*+\z"
-    return ~F.regexp_like(text, _pattern(good, sep))
+    return ~matches(text, _pattern(good, sep))
 
 
 def first_fault(text: Column, sep: Column, sound_records: Column) -> Column:
@@ -201,10 +206,17 @@ def record_fault(record: Column, sep: Column, is_long: Column) -> Column:
     )
 
 
+def record_pattern(cell_patterns: Column, sep: Column) -> Column:
+    """A regular expression for a record from one for each cell as written; null allows any cell."""
+    any_cell = _pattern(_GOOD_CELL, sep)
+    cells = F.transform(cell_patterns, lambda p: F.format_string("(?:%s)", F.coalesce(p, any_cell)))
+    return F.format_string(r"\A%s\z", F.call_function("array_join", cells, _escaped(sep)))
+
+
 def is_rectangular(text: Column, sep: Column, width: Column) -> Column:
     """Whether the text is a header and at least one row, all of ``width`` well-quoted cells."""
     full = rf"{_GOOD_CELL}(?:~{_GOOD_CELL}){{#}}+{_END}"
-    return F.regexp_like(text, _pattern(rf"\A(?:{_BLANKS}{full}){{2,}}+{_BLANKS}\z", sep, width))
+    return matches(text, _pattern(rf"\A(?:{_BLANKS}{full}){{2,}}+{_BLANKS}\z", sep, width))
 
 
 def best_delimiter(text: Column) -> Column:

@@ -23,7 +23,9 @@ from quayside.operators.files import (
     map_columns,
     open_files,
 )
+from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
+from quayside.operators.thinning import telling_rows
 
 DELIVERY = ("table_name", "extract_date")
 
@@ -59,7 +61,12 @@ def count_where(name: str, condition: Callable[[Column], Column]) -> Tally:
 
 
 N_VALUES = Tally("n_values", F.size)
-TYPE_EVIDENCE = (Tally("forms", common_form, F.bit_or), N_VALUES)
+_FORMS = Tally("forms", common_form, F.bit_or)
+TYPE_EVIDENCE = (_FORMS, N_VALUES)
+_THINNED_EVIDENCE = (
+    _FORMS,
+    Tally("n_values", lambda values: F.size(values) + F.col("n_in_slice") - F.size("rows")),
+)
 
 
 def current_files(files: DataFrame, tables: DataFrame | None = None) -> DataFrame:
@@ -91,27 +98,17 @@ def tally_deliveries(
     checked: DataFrame, tallies: tuple[Tally, ...], by: Sequence[str] = DELIVERY
 ) -> DataFrame:
     """:func:`judge_deliveries` plus ``tallies``, one struct per column, in the same scan."""
-    columns = (
-        checked.withColumns({"n_rows": file_row_count(), **_file_totals()})
-        .select(*by, "sep", "header", F.struct(*_FILE_TOTALS).alias("file"), _slices())
-        .select(*by, "file", "slice_no", _figures(tallies))
-    )
-    # A file's own totals travel with its first row here, which is a faulty file's only one.
-    first = F.zeroifnull(F.col("slice_no") + F.col("column_no")) == 0
-    per_column = (
-        columns.withColumn("file", F.when(first, F.col("file")))
-        .select(*by, "column_no", "file.*", "figures.*")
-        .groupBy(*by, "column_no")
-        .agg(*_merged_totals(), *(merge(name).alias(name) for name, _, merge in tallies))
-    )
-    figures = F.struct("column_no", *(tally.name for tally in tallies))
-    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("column_no"), figures)))
-    return _with_verdict(per_column.groupBy(*by).agg(*_merged_totals(), in_order.alias("tallies")))
+    return _tally_slices(_sliced(checked, by), tallies, by)
 
 
 def type_deliveries(checked: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
-    """Judge deliveries and infer their ``column_types`` from every row, in one scan."""
-    return tally_deliveries(checked, TYPE_EVIDENCE, by).withColumn("column_types", _column_types())
+    """Judge deliveries and infer their ``column_types`` from every row, in one scan.
+
+    In their ``tallies``, a null that can't affect the type may be counted among ``n_values``.
+    """
+    sliced = _sliced(checked, by)
+    thinned = bind(sliced, rows=_telling_rows(), n_in_slice=F.size("rows"))
+    return _tally_slices(thinned, _THINNED_EVIDENCE, by).withColumn("column_types", _column_types())
 
 
 def tallied_type(tally: Column) -> Column:
@@ -162,6 +159,31 @@ def following(name: str) -> Column:
     return F.lead(name).over(table_history())
 
 
+def _sliced(checked: DataFrame, by: Sequence[str]) -> DataFrame:
+    totals = checked.withColumns({"n_rows": file_row_count(), **_file_totals()})
+    return totals.select(*by, "sep", "header", F.struct(*_FILE_TOTALS).alias("file"), _slices())
+
+
+def _tally_slices(sliced: DataFrame, tallies: tuple[Tally, ...], by: Sequence[str]) -> DataFrame:
+    columns = sliced.select(*by, "file", "slice_no", _figures(tallies))
+    # A file's own totals travel with its first row here, which is a faulty file's only one.
+    first = F.zeroifnull(F.col("slice_no") + F.col("column_no")) == 0
+    per_column = (
+        columns.withColumn("file", F.when(first, F.col("file")))
+        .select(*by, "column_no", "file.*", "figures.*")
+        .groupBy(*by, "column_no")
+        .agg(*_merged_totals(), *(merge(name).alias(name) for name, _, merge in tallies))
+    )
+    figures = F.struct("column_no", *(tally.name for tally in tallies))
+    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("column_no"), figures)))
+    return _with_verdict(per_column.groupBy(*by).agg(*_merged_totals(), in_order.alias("tallies")))
+
+
+@built_once
+def _telling_rows() -> Column:
+    return telling_rows(F.col("rows"), F.col("header"))
+
+
 @built_once
 def _slices() -> Column:
     slices = F.transform(

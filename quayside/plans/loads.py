@@ -38,10 +38,16 @@ PRODUCT_SCHEMA = f"{PRODUCT_CORE_SCHEMA}, valid_from string, is_active boolean"
 
 
 def run_batch(stage: Stage, scans: Mapping[str, Scan]) -> dict[str, Outcome]:
-    """Run one batch of the loader. If it fails, that is logged and left for the report to show."""
+    """Run one batch of the loader.
+
+    A failure over missing or faulty extracts is logged, and left for the job's report to show. Any
+    other is raised, so that an outage can't pass for an empty table.
+    """
     try:
         outcomes = load_extracts(stage, scans)
     except BatchFailed as failure:
+        if any(outcome.status == "failed" and not outcome.fault for outcome in failure.outcomes):
+            raise
         log.error("%s", failure)
         outcomes = failure.outcomes
     return {outcome.table: outcome for outcome in outcomes}

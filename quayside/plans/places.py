@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import logging
 from collections.abc import Sequence
 from concurrent.futures import Future
 from functools import partial
@@ -18,13 +19,17 @@ from quayside.sinks.landing import unpack_files
 from quayside.sources.tables import read_table
 from quayside.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # The folder in which a job keeps what it stores; None for a new one.
 Output = str | None
 
 
 def output_folder(spark: SparkSession, output: Output, name: str) -> str:
     """``<output>/<name>``, or a new folder in the shared workspace if no output is given."""
-    return f"{output.rstrip('/')}/{name}" if output else new_folder(spark, name)
+    folder = f"{output.rstrip('/')}/{name}" if output else new_folder(spark, name)
+    log.info("writing to %s", folder)
+    return folder
 
 
 def catalog_stage(spark: SparkSession, output: Output = None) -> CatalogStage:

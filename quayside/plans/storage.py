@@ -7,11 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import DELIMITERS
 from quayside.operators import file_reports
 from quayside.operators.bulk import BulkFiles, paginate
-from quayside.operators.deliveries import DELIVERY, current_files, sound_deliveries, type_deliveries
-from quayside.operators.files import check_files, file_records, open_files
+from quayside.operators.deliveries import DELIVERY, sound_deliveries
+from quayside.operators.files import file_records
 from quayside.operators.frames import conform, report_frame
 from quayside.operators.snapshots import cell_columns, normalize_nulls
 from quayside.plans.loads import DEAL_SCHEMA
@@ -22,7 +21,7 @@ from quayside.sinks.extracts import write_extracts
 from quayside.sinks.packed import PackedStore
 from quayside.sources.folder import read_files
 from quayside.sources.tables import DEALS, bulk_lines, landing_files, read_table
-from quayside.workspace import checkpoint_with_totals
+from quayside.wide_batch import load_wide_batch
 
 log = logging.getLogger(__name__)
 
@@ -37,37 +36,14 @@ def _report_refused(stage: CatalogStage, table: str, refused: DataFrame) -> None
 def load_listed_tables(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Load the newest extract of every table on the batch list, each succeeding or failing alone.
 
-    All tables share two scans and one write, however many there are.
     ``PackedStore(spark, "<output>/listed_tables").read(name)`` gives one of them, typed.
     """
-    sep = F.when(F.col("sep").isin(*DELIMITERS), F.col("sep")).alias("sep")
-    listed = read_table(spark, data_dir, "batch_tables").select("table_name", sep)
-    files = landing_files(spark, data_dir)
-    deliveries = type_deliveries(check_files(open_files(current_files(files, listed))))
-
-    status = (
-        F.when(F.isnull("extract_date"), "missing")
-        .when(F.isnotnull("fault"), "failed")
-        .otherwise("loaded")
-    )
-    loaded = F.col("status") == "loaded"
-    tables, totals = checkpoint_with_totals(
-        listed.drop("sep").join(deliveries, "table_name", "left").withColumn("status", status),
-        n_listed=F.count("*"),
-        n_unloaded=F.count_if(~loaded),
-    )
     store = PackedStore(spark, output_folder(spark, output, "listed_tables"), key=["table_name"])
-    store.replace(files, tables.where(loaded).drop("status"))
-    if totals["n_unloaded"]:
-        log.error("the batch failed: %(n_unloaded)d of %(n_listed)d tables did not load", totals)
-    contents = ("n_rows", "column_names", "column_types")
-    return tables.select(
-        "table_name",
-        "status",
-        "extract_date",
-        "fault",
-        *(F.when(loaded, F.col(name)).alias(name) for name in contents),
-    )
+    listed = read_table(spark, data_dir, "batch_tables")
+    batch = load_wide_batch(store, landing_files(spark, data_dir), listed)
+    if batch.failed:
+        log.error("the batch failed: %d tables did not load", batch.n_unloaded)
+    return batch.report
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quayside import BatchFailed, CatalogStage
 from quayside.plans import loads as jobs
 from tests.made_up import DEAL_COLUMNS, PRODUCT_COLUMNS, day, landing_rows, write_tables
 from tests.plain_reader import group_by, infer_type, read_as, text_value
@@ -43,6 +44,16 @@ def test_daily_stage_load_does_not_fall_back_to_an_older_delivery(spark, tmp_pat
     )
 
 
+def test_an_outage_is_not_taken_for_an_empty_table(spark, tmp_path, monkeypatch):
+    def outage(*_):
+        raise OSError("storage is away")
+
+    monkeypatch.setattr(CatalogStage, "replace", outage)
+    folder = write_tables(tmp_path, landing_files=landing_rows(("deal_info", 1, "deal_id\n1")))
+    with pytest.raises(BatchFailed, match="storage is away"):
+        jobs.load_deal_info(spark, folder)
+
+
 def test_load_deal_info(spark, data):
     expected = current_rows(data, "deal_info", DEAL_COLUMNS)
     assert_rows(jobs.load_deal_info(spark, data.folder), expected)

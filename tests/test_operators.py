@@ -1,7 +1,7 @@
 """The general operators against brute force, with hot keys, long chains and tiny pages."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -12,13 +12,13 @@ from quayside.functions.headers import column_names
 from quayside.operators import similarity
 from quayside.operators.bulk import BulkFiles, paginate
 from quayside.operators.components import connected_components
-from quayside.operators.deliveries import judge_deliveries
+from quayside.operators.deliveries import judge_deliveries, typed_sound_deliveries
 from quayside.operators.file_reports import parsed_rows
 from quayside.operators.files import check_files, data_rows
 from quayside.operators.lookup import Lookup
 from quayside.operators.scan import Fold, fold_before
 from tests.made_up import NAMES, WORDS, encode, junk, render
-from tests.plain_reader import File, name_columns
+from tests.plain_reader import Delivery, File, name_columns
 from tests.support import assert_rows, frame, landing_frame, plan_of
 
 CELLS = st.text('ab Я,;|\t"\\\r\n', max_size=6)
@@ -46,6 +46,24 @@ def test_column_names_of_crowded_headers(spark):
     assert_rows(named, [(header, name_columns(header)) for header in headers])
 
 
+def test_one_odd_row_deep_in_a_file_decides_the_type(spark):
+    usual_cells = ["7", "1.5", "true", "x", "NA", str(2**64)]
+    odd_cells = [*usual_cells, "", '""', "1e3", " 7", "7.", "-", "tRue", "#N/A N/A", str(2**63)]
+    texts = []
+    for usual, odd, sep in product(usual_cells, [*odd_cells, None], "; |"):
+        rows = [f"1{sep}{usual}{sep}NA"] * 200
+        rows[150] = "1" if odd is None else f"1{sep}{odd}"
+        texts.append("\n".join([sep.join("abc"), *rows]))
+    files = landing_frame(spark, *((str(number), 1, text) for number, text in enumerate(texts)))
+    assert_rows(
+        typed_sound_deliveries(files).select("table_name", "column_types"),
+        [
+            (str(number), Delivery([File(0, None, None, None, encode(text))]).types)
+            for number, text in enumerate(texts)
+        ],
+    )
+
+
 @pytest.mark.parametrize("page_bits", [0, 2])
 def test_bulk_files_equal_reading_from_start_to_end(spark, page_bits):
     rng = random.Random(page_bits)
