@@ -33,6 +33,8 @@ _END = r"(?:\r?\n|\z)"
 _BLANKS = rf'(?:(?:"\s*"|[\s&&[^\n~]]*){_END})*+'
 # From one quote to the next, or to the end of the text. The cell "a""b" is two such runs.
 _QUOTED_RUN = r'"[^"]*"?'
+# What a run stands for: its text, and one quote if another run follows at once.
+_RUN_CONTENT = r'"([^"]*)"?(?=("?))'
 # Plain text, or the quoted runs at the start of a cell, or a bare quote, or a CR without LF.
 _RECORD_PART = rf'(?:[^"\r\n]+|(?<![^\n~])(?:{_QUOTED_RUN})++|"|\r(?!\n))'
 _FILLED_RECORD = rf"{_BLANKS}({_RECORD_PART}++){_END}"
@@ -148,15 +150,22 @@ def split_plainly(record: Column, sep: Column) -> Column:
     return F.split(record, _escaped(sep))
 
 
-def split_cells(record: Column, sep: Column, well_quoted: bool = False) -> Column:
-    """A record's cells without their quoting. Faster if it is known to have no bad quote."""
+def split_cells(record: Column, sep: Column, is_sound: bool = False) -> Column:
+    """A record's cells without their quoting.
+
+    If the record is known to be sound this needs no lambda, so Spark can compile it and is faster.
+    """
     marked = F.concat(sep, record)
-    cells = F.when(~record.contains('"'), split_plainly(record, sep))
-    if well_quoted:
-        contents = F.regexp_extract_all(marked, _pattern('~"?((?<=")[^"]*|[^~]*)', sep), 1)
-        cells = cells.when(~record.contains('""'), contents)
     written = F.regexp_extract_all(marked, _pattern(f"~((?:{_QUOTED_RUN})*+[^~]*)", sep), 1)
-    return cells.otherwise(F.transform(written, unquote))
+    cells = F.when(~record.contains('"'), split_plainly(record, sep))
+    if not is_sound:
+        return cells.otherwise(F.transform(written, unquote))
+
+    contents = F.regexp_extract_all(marked, _pattern('~"?((?<=")[^"]*|[^~]*)', sep), 1)
+    # No sound record holds U+FFFD, so it can keep the cells apart while all are unquoted at once.
+    runs = rf"(?:\G|(?<={REPLACEMENT})){_RUN_CONTENT}"
+    unquoted = F.regexp_replace(F.array_join(written, REPLACEMENT), runs, "$1$2")
+    return cells.when(~record.contains('""'), contents).otherwise(F.split(unquoted, REPLACEMENT))
 
 
 def split_leniently(record: Column, sep: Column) -> Column:
@@ -169,8 +178,8 @@ def split_leniently(record: Column, sep: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """A cell's content. Where two quoted runs touch, as in ``"a""b"``, one quote is kept."""
-    content = F.regexp_replace(cell, r'\G"([^"]*)"?(?=("?))', "$1$2")
+    """The content of a cell as written."""
+    content = F.regexp_replace(cell, rf"\G{_RUN_CONTENT}", "$1$2")
     return F.when(cell.startswith('"'), content).otherwise(cell)
 
 

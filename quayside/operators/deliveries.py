@@ -186,10 +186,14 @@ def _telling_rows() -> Column:
 
 @built_once
 def _slices() -> Column:
-    slices = F.transform(
-        F.sequence(F.lit(0), F.size("records") - 1, F.lit(_ROWS_PER_SLICE)),
-        lambda offset: F.slice("records", offset + 2, _ROWS_PER_SLICE),
-    )
+    last = F.size("records") - 1
+
+    def rows_from(first: Column) -> Column:
+        # Inside a lambda, F.slice would copy the whole array each time.
+        numbers = F.sequence(first, F.least(first + _ROWS_PER_SLICE - 1, last))
+        return F.transform(F.array_remove(numbers, 0), lambda number: F.col("records")[number])
+
+    slices = F.transform(F.sequence(F.lit(0), last, F.lit(_ROWS_PER_SLICE)), rows_from)
     return F.posexplode_outer(F.when(F.isnull("fault"), slices)).alias("slice_no", "rows")
 
 

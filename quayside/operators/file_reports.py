@@ -125,7 +125,7 @@ def null_token_spellings(files: DataFrame) -> DataFrame:
     """How each table's sound files spell missing values, near misses included."""
 
     def of_interest(record: Column) -> Column:
-        cells = delimited.split_cells(record, F.col("sep"), well_quoted=True)
+        cells = delimited.split_cells(record, F.col("sep"), is_sound=True)
         return F.filter(cells, resembles_null_token)
 
     found = F.explode(F.flatten(F.transform(data_records(), of_interest)))

@@ -98,7 +98,7 @@ def file_row_count() -> Column:
     return F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint")
 
 
-def explode_records(opened: DataFrame, well_quoted: bool = False, **more: Column) -> DataFrame:
+def explode_records(opened: DataFrame, is_sound: bool = False, **more: Column) -> DataFrame:
     """One row per record: ``record_no``, which is 0 for the header, ``record_text``, ``cells``.
 
     A file without records gives one row, numbered 0, in which the other two are null. ``more``
@@ -106,20 +106,20 @@ def explode_records(opened: DataFrame, well_quoted: bool = False, **more: Column
     """
     records = F.col("records") if "records" in opened.columns else file_records()
     numbered = opened.select("*", F.posexplode_outer(records).alias("record_no", "record_text"))
-    return bind(numbered.withColumns(more).drop("text", "records"), **_split_record(well_quoted))
+    return bind(numbered.withColumns(more).drop("text", "records"), **_split_record(is_sound))
 
 
 @built_once
-def _split_record(well_quoted: bool) -> dict[str, Column]:
+def _split_record(is_sound: bool) -> dict[str, Column]:
     return {
         "record_no": F.zeroifnull("record_no").cast("bigint"),
-        "cells": delimited.split_cells(F.col("record_text"), F.col("sep"), well_quoted),
+        "cells": delimited.split_cells(F.col("record_text"), F.col("sep"), is_sound),
     }
 
 
 def data_rows(sound: DataFrame, **more: Column) -> DataFrame:
     """The records after the header of sound, opened files, numbered from 1 in each file."""
-    return explode_records(sound, well_quoted=True, **more).where(F.col("record_no") > 0)
+    return explode_records(sound, is_sound=True, **more).where(F.col("record_no") > 0)
 
 
 @built_once
@@ -170,7 +170,7 @@ def map_columns(records: Column, header: Column, measure: Callable[[Column], Col
     """Apply ``measure`` to each column's non-null text values in some records of a sound file."""
 
     def split(record: Column) -> Column:
-        return delimited.split_cells(record, F.col("sep"), well_quoted=True)
+        return delimited.split_cells(record, F.col("sep"), is_sound=True)
 
     def values(rows: Column, position: Column) -> Column:
         cells = F.transform(rows, lambda row: F.get(row, position))

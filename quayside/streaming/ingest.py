@@ -67,7 +67,7 @@ class TypedFileStream(_SplitStream):
             field.name: read_as(F.get("cells", F.col("places")[i]), field.dataType.simpleString())
             for i, field in enumerate(self.schema)
         }
-        rows = explode_records(checked, well_quoted=True).where(~sound | (F.col("record_no") > 0))
+        rows = explode_records(checked, is_sound=True).where(~sound | (F.col("record_no") > 0))
         return self._append(rows.withColumns(typed), F.when(sound, "row").otherwise("refused"))
 
     def rows(self) -> DataFrame:
