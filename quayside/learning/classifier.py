@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,11 @@ class Classification(NamedTuple):
     n_held_out: int
     n_correct: int
 
+    @property
+    def accuracy(self) -> float:
+        """The share of held-out labels that equal the prediction; NaN if there are none."""
+        return self.n_correct / self.n_held_out if self.n_held_out else math.nan
+
 
 def held_out() -> Column:
     """Whether the labels of a row's file are kept from training."""
@@ -57,5 +63,6 @@ def classify(
     trial = predictions.where("held_out").join(labels, key)
     is_correct = F.col("predicted") == F.col(name)
     n_labels, n_correct = trial.agg(F.count("*"), F.count_if(is_correct)).first()
-    log.info("%s: %d of %d held-out labels were predicted", name, n_correct, n_labels)
-    return Classification(predictions, n_labels, n_correct)
+    result = Classification(predictions, n_labels, n_correct)
+    log.info("%s: accuracy %.3f on %d held-out labels", name, result.accuracy, n_labels)
+    return result

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import LoadError
@@ -19,14 +19,14 @@ from quayside.operators.deliveries import (
     type_deliveries,
 )
 from quayside.operators.files import check_files, column_places, open_files
-from quayside.sinks.versions import VersionedFolder
+from quayside.sinks.versions import IndexedRows
 from quayside.workspace import checkpoint
 
 _ORIGIN = ("file_id", "record_no", "extract_date")
 _EVIDENCE = ("extract_date", "n_rows", "column_names", "tallies")
 
 
-class DatedArchive:
+class DatedArchive(IndexedRows):
     """A table partitioned by day, with every column that any day has.
 
     Columns match by exact name, and types are inferred over all days together. An index of one row
@@ -34,10 +34,6 @@ class DatedArchive:
     replaced without reading the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._rows = VersionedFolder(spark, f"{path}/rows")
-        self._index = VersionedFolder(spark, f"{path}/index")
-
     def load(self, files: DataFrame, days: Sequence[datetime.date] | None = None) -> DataFrame:
         """Add or replace ``days``, by default all, from one table's ``files``.
 

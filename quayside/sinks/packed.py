@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from quayside.operators.deliveries import DELIVERY
 from quayside.operators.files import data_rows, open_files, row_values, typed_columns
 from quayside.operators.lookup import Lookup
-from quayside.sinks.versions import VersionedFolder
+from quayside.sinks.versions import IndexedRows
 
 PACK_SIZE = 256 * 1024 * 1024
 _SMALLEST_PACK = 128 * 1024
 _INDEXED = (*DELIVERY, "sep", "n_files", "n_bytes", "n_rows", "column_names", "column_types")
 
 
-class PackedStore:
+class PackedStore(IndexedRows):
     """Deliveries as rows of text values, with an index of their columns and whereabouts.
 
     A job, a folder and a catalog entry per extract would not do for a million small extracts.
     Here one job writes them all to *packs*, files made from about ``pack_size`` source bytes: small
-    deliveries share a pack, and a large one is spread over many. A new version of the index then
-    replaces all entries with the same ``key`` at once, and keeps the others.
+    deliveries share a pack, and a large one is spread over many. A delivery replaces whatever was
+    stored under the same ``key``.
     """
 
     def __init__(
@@ -35,11 +35,9 @@ class PackedStore:
         key: Sequence[str] = DELIVERY,
         pack_size: int = PACK_SIZE,
     ):
-        self.spark = spark
+        super().__init__(spark, path)
         self._key = list(key)
         self._pack_size = pack_size
-        self._rows = VersionedFolder(spark, f"{path}/rows")
-        self._index = VersionedFolder(spark, f"{path}/index")
 
     def replace(self, files: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store some sound ``deliveries`` of ``files``. Returns them, and their rows as stored.

@@ -98,3 +98,24 @@ class VersionedFolder:
 
     def _is_committed(self, folder: str) -> bool:
         return HadoopPath(self.spark, f"{folder}/{_MARKER}").exists()
+
+
+class IndexedRows:
+    """Rows written at different times, and an index that says which of them count.
+
+    The index names a ``folder`` for each key. A new version of it replaces any number of keys at
+    once, without touching the rows of the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._rows = VersionedFolder(spark, f"{path}/rows")
+        self._index = VersionedFolder(spark, f"{path}/index")
+
+    def superseded(self) -> list[str]:
+        """The folders that the current index no longer needs, for a retention job to remove."""
+        index = self._index.read_latest()
+        if index is None:
+            return []
+        in_use = {entry.folder for entry in index.select("folder").distinct().collect()}
+        return sorted({*self._rows.superseded(), *self._index.superseded()} - in_use)

@@ -170,6 +170,7 @@ def test_packed_store_replaces_some_tables_and_keeps_the_rest(spark, tmp_path):
     assert_rows(store.read("c/.."), [])
     with pytest.raises(KeyError):
         store.read("a", day(1))
+    assert [Path(folder).parent.name for folder in store.superseded()] == ["index"]
 
 
 def test_packed_store_spreads_a_large_delivery_and_packs_small_ones(spark, tmp_path):
