@@ -21,7 +21,8 @@ def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     parse a file again for each of its records. It leaves the output of a generator alone, and
     still pushes down filters on the other columns.
     """
-    kept = [name for name in frame.columns if name not in columns]
+    replaces_any = not columns.keys().isdisjoint(frame.columns)
+    kept = [name for name in frame.columns if name not in columns] if replaces_any else ["*"]
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select(*kept, F.inline(F.array(values)))
 

@@ -23,7 +23,7 @@ from quayside.operators.files import (
     open_files,
     record_fault,
 )
-from quayside.operators.frames import bind
+from quayside.operators.frames import bind, by_position
 from quayside.operators.snapshots import with_inferred_types
 from quayside.streaming.job import StreamJob
 
@@ -113,8 +113,7 @@ class IngestStream(_SplitStream):
 
     def files(self) -> DataFrame:
         """One row per file seen, with its fault, layout and size."""
-        entries = self._stored("file").withColumnRenamed("cells", "header")
-        return entries.select(*DELIVERY, "file_id", "fault", "sep", "header", "n_bytes", "n_rows")
+        return _file_entries(self._stored("file"))
 
     def counts(self) -> DataFrame:
         """Each delivery's files, stored rows and quarantined rows by fault."""
@@ -143,23 +142,31 @@ class LiveTables(IngestStream):
 
     def shown_deliveries(self) -> DataFrame:
         """For each table that has one, the delivery that it shows."""
-        facts = F.struct("extract_date", "n_files", "n_rows", "column_names")
-        return (
-            judge_deliveries(self.files())
-            .where(F.isnull("fault"))
-            .groupBy("table_name")
-            .agg(F.max_by(facts, "extract_date").alias("shown"))
-            .select("table_name", "shown.*", F.size("shown.column_names").alias("n_columns"))
-        )
+        return _newest_sound(self.files())
 
     def read(self, table_name: str) -> DataFrame:
         """A table's rows, under its own column names and inferred types."""
-        # Listed first, so that the rows can't include a file that the verdict below hasn't seen.
-        rows = self.stored_rows().where(F.col("table_name") == table_name)
-        shown = self.shown_deliveries().where(F.col("table_name") == table_name).first()
+        # One listing serves both the verdict and the rows, so a batch can't come between them.
+        stored = self._stored("file", "stored").where(F.col("table_name") == table_name)
+        shown = _newest_sound(_file_entries(stored)).first()
         if shown is None:
             raise KeyError(f"{table_name} has no sound delivery")
-        cells = rows.where(F.col("extract_date") == shown.extract_date).select(
-            *(F.get("cells", position).alias(f"c{position}") for position in range(shown.n_columns))
-        )
-        return with_inferred_types(cells).toDF(*shown.column_names)
+        rows = stored.where("kind = 'stored'").where(F.col("extract_date") == shown.extract_date)
+        cells = rows.select(*(F.get("cells", position) for position in range(shown.n_columns)))
+        return with_inferred_types(by_position(cells)).toDF(*shown.column_names)
+
+
+def _file_entries(stored: DataFrame) -> DataFrame:
+    entries = stored.where("kind = 'file'").withColumnRenamed("cells", "header")
+    return entries.select(*DELIVERY, "file_id", "fault", "sep", "header", "n_bytes", "n_rows")
+
+
+def _newest_sound(files: DataFrame) -> DataFrame:
+    facts = F.struct("extract_date", "n_files", "n_rows", "column_names")
+    return (
+        judge_deliveries(files)
+        .where(F.isnull("fault"))
+        .groupBy("table_name")
+        .agg(F.max_by(facts, "extract_date").alias("shown"))
+        .select("table_name", "shown.*", F.size("shown.column_names").alias("n_columns"))
+    )

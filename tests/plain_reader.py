@@ -14,10 +14,10 @@ SPACE = " \t\n\r\f\v"
 SEP_NAMES = {",": "comma", "\t": "tab", ";": "semicolon", "|": "pipe", " ": "space", ":": "colon"}
 FAULTS = ["bad_byte", "bad_quote", "long_record", "empty", "mismatch"]
 # The spellings of a missing value.
-NULLS = (
-    ",#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,"
-    "<NA>,N/A,NA,NULL,NaN,None,n/a,nan,null"
-).split(",")
+NULLS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 BOOLEANS = {word: word.lower() == "true" for word in "True TRUE true False FALSE false".split()}
 
 

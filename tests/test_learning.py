@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.learning.charsets import CHARSETS, predict_charsets
-from quayside.learning.kinds import KINDS
+from quayside.learning.kinds import KINDS, predict_kinds
 from quayside.learning.outliers import score_rows
 from quayside.learning.repair import propose_repairs
 from quayside.plans import models as jobs
-from quayside.sources.tables import read_table
+from quayside.sources.tables import SCHEMAS, read_table
 from tests.support import Data, assert_rows, frame, landing_frame, rows_of
 
 
@@ -53,6 +53,40 @@ def test_learn_column_kinds(spark, data):
         assert accuracy(held_out, predicted) >= 0.88
 
 
+def test_charsets_are_learned_despite_odd_labels(spark):
+    rng = random.Random(1)
+    words = "Вклад срочный остаток Дата закрытия счета договор Ставка клиент платеж".split()
+    truth = {file_id: rng.choice(CHARSETS) for file_id in range(1, 201)}
+    texts = [" ".join(rng.choices(words, k=6)).encode(charset) for charset in truth.values()]
+    files = landing_frame(spark, *(("t", 1, text) for text in [*texts, b"", b"ascii"]))
+    odd = [(1, None), (2, "UTF-8"), (3, "ibm866"), (3, "koi8-r"), (202, "utf-8"), (999, "utf-8")]
+    labels = frame(spark, [*truth.items(), *truth.items(), *odd], SCHEMAS["charset_labels"])
+    result = predict_charsets(files, labels)
+    assert (result.n_held_out, result.accuracy) == (40, 1.0)
+    assert_rows(result.predictions.select("file_id", "predicted"), truth.items())
+
+
+def test_kinds_are_learned_from_values_and_from_names(spark):
+    rng = random.Random(1)
+    makers = {
+        "account": lambda: str(rng.randrange(10**19, 10**20)),
+        "amount": lambda: f"{rng.uniform(0, 99999):.2f}",
+        "date": lambda: f"2024-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}",
+        "flag": lambda: rng.choice(["да", "нет", "NA"]),
+    }
+    texts, labels = [], [(1, 0, None), (1, 9, "date"), (2, 0, "Amount"), (2, 1, "rate")]
+    for file_id in range(1, 61):
+        kinds = rng.sample(list(makers), len(makers))
+        # Every third file has only its header to go by, and every third only its values.
+        header = [""] * len(kinds) if file_id % 3 == 1 else kinds
+        rows = [[makers[kind]() for kind in kinds] for _ in range(8 if file_id % 3 else 0)]
+        texts.append("\n".join(map(";".join, [header, *rows])))
+        labels += [(file_id, position, kind) for position, kind in enumerate(kinds)]
+    files = landing_frame(spark, *(("t", 1, text) for text in texts))
+    result = predict_kinds(files, frame(spark, labels, SCHEMAS["column_labels"]))
+    assert (result.n_held_out, result.accuracy) == (48, 1.0)
+
+
 def test_held_out_labels_do_not_reach_the_model(spark):
     data = Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     files, labels = (read_table(spark, data.folder, n) for n in ("landing_files", "charset_labels"))
