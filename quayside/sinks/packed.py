@@ -16,6 +16,8 @@ from quayside.sinks.versions import IndexedRows
 
 PACK_SIZE = 256 * 1024 * 1024
 _SMALLEST_PACK = 128 * 1024
+# Deliveries are dealt out in this many shares per pack, so packs stay even when large ones meet.
+_SHARES_PER_PACK = 8
 _INDEXED = (*DELIVERY, "sep", "n_files", "n_bytes", "n_rows", "column_names", "column_types")
 
 
@@ -81,7 +83,7 @@ class PackedStore(IndexedRows):
         total = deliveries.totals["n_bytes"] or 1
         per_core = math.ceil(total / self.spark.sparkContext.defaultParallelism)
         size = min(self._pack_size, max(per_core, _SMALLEST_PACK))
-        offset = F.pmod(F.xxhash64("file_id"), F.ceil(F.col("n_bytes") / size))
+        offset = F.pmod(F.xxhash64("file_id"), F.ceil(_SHARES_PER_PACK * F.col("n_bytes") / size))
         n_packs = math.ceil(total / size)
         placed = (
             deliveries.attach(files, "file_id", columns=["sep", "n_bytes", "column_names"])

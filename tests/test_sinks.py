@@ -4,6 +4,7 @@ import math
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,7 +181,9 @@ def test_packed_store_spreads_a_large_delivery_and_packs_small_ones(spark, tmp_p
     store.replace(files, typed_sound_deliveries(files))
     assert len(list(tmp_path.glob("rows/*/*.parquet"))) == 8
     assert len(store.read("t7").inputFiles()) == 1
-    assert len(store.read("large").inputFiles()) == 4
+    assert len(store.read("large").inputFiles()) == 8
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("rows/*/*.parquet")]
+    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
     assert_rows(store.read("large"), [(number,) for number in range(200)])
 
 
