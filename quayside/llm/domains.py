@@ -95,7 +95,8 @@ def fit_domain_model(
     labels = labels.select(document_id(), F.col("domain").cast("string")).dropna()
     known = labels.join(docs.select(document_id()), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "domain").limit(max_rows)
-    sample = written_table(docs.select(document_id(), whole_text()).join(F.broadcast(chosen), "doc_id"))
+    texts = docs.select(document_id(), whole_text())
+    sample = written_table(texts.join(F.broadcast(chosen), "doc_id"))
     order = F.xxhash64("doc_id"), "domain", F.xxhash64("text")
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sample = sample.where(F.octet_length("text") <= max_bytes).orderBy(*order).limit(max_rows)
@@ -104,7 +105,7 @@ def fit_domain_model(
 
 
 def domain_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """For each row, its ``doc_id``, ``n_tokens`` and ``posteriors``, a map by domain that sums to 1.
+    """For each row, its ``doc_id``, ``n_tokens`` and ``posteriors``, a map by domain.
 
     Tokens are words here; replace them by a tokenizer's counts where those matter. A null or empty
     text has no tokens and the posteriors of the biases. Without any domain, the map is empty.

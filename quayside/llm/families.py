@@ -34,7 +34,7 @@ def family_key(tokens: np.ndarray) -> int:
 
 
 class Family(NamedTuple):
-    """Member ``member[i]`` is the ``anchor`` with ``token[i]`` added or, by ``sign[i]``, removed."""
+    """Member ``member[i]`` adds ``token[i]`` to the ``anchor``, or removes it, by ``sign[i]``."""
 
     sizes: np.ndarray
     anchor: np.ndarray
@@ -89,7 +89,8 @@ class Family(NamedTuple):
 
     def _changes_of(self, tokens: np.ndarray) -> np.ndarray:
         """The sign of each member's change to each of ``tokens``."""
-        signs, found = np.zeros((len(self.sizes), len(tokens)), np.float32), _holds(tokens, self.token)
+        signs = np.zeros((len(self.sizes), len(tokens)), np.float32)
+        found = _holds(tokens, self.token)
         signs[self.member[found], np.searchsorted(tokens, self.token[found])] = self.sign[found]
         return signs
 

@@ -52,12 +52,12 @@ def fingerprint(text: Column, paragraph_break: str = PARAGRAPH_BREAK) -> Column:
 
 
 def insert(base: Column, added: Column) -> Column:
-    """The fingerprint of a text after it gains the paragraphs that ``added`` is the fingerprint of."""
+    """The fingerprint of a text after it gains some paragraphs, given their fingerprint."""
     return _to_hex(F.zip_with(_to_lanes(base), _to_lanes(added), lambda a, b: a + b))
 
 
 def delete(base: Column, removed: Column) -> Column:
-    """The fingerprint of a text after it loses the paragraphs that ``removed`` is the fingerprint of."""
+    """The fingerprint of a text after it loses some paragraphs, given their fingerprint."""
     return _to_hex(F.zip_with(_to_lanes(base), _to_lanes(removed), lambda a, b: a - b))
 
 
@@ -83,7 +83,8 @@ def combine_fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
     Comparing these shows whether a shard or source is unchanged, whatever the order of its rows.
     Lanes are summed before the shuffle, so a group may be of any size.
     """
-    lanes = docs.select(F.struct(*keys).alias("group"), F.posexplode(_to_lanes(F.col("fingerprint"))))
+    group = F.struct(*keys).alias("group")
+    lanes = docs.select(group, F.posexplode(_to_lanes(F.col("fingerprint"))))
     total = F.sum(F.col("col").cast("decimal(20, 0)")) % (_LANE_MASK + 1)
     sums = lanes.groupBy("group", "pos").agg(total.cast("bigint").alias("total"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]

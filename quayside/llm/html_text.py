@@ -54,7 +54,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_page(html: str) -> tuple[str | None, str]:
     """One page's title and visible text."""
-    title, root = parse_page(html.replace("\r\n", "\n").replace("\0", "").removeprefix("﻿"))
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    title, root = parse_page(html)
     return title, "\n".join(_lines(root.children))
 
 
@@ -186,6 +187,7 @@ def _place_cells(rows: list[list[Element]]) -> Iterator[list[list[str]]]:
                 columns.append([])
             width = min(max(_number(cell, "colspan", 1), 1), _MAX_SPAN)
             height = min(_number(cell, "rowspan", 1), _MAX_SPAN)
-            covered_until |= dict.fromkeys(range(len(columns), len(columns) + width), number + height)
+            for column in range(len(columns), len(columns) + width):
+                covered_until[column] = number + height
             columns += [_lines(cell.children), *[[]] * (width - 1)]
         yield columns

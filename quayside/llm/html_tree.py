@@ -24,7 +24,8 @@ ROW_GROUPS = _names("thead tbody tfoot")
 PREFORMATTED = _names("pre listing xmp textarea")
 BLOCKS = HEADINGS | LISTS | _names(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure"
-    " footer form header hgroup hr legend li listing main nav p pre search section summary table xmp"
+    " footer form header hgroup hr legend li listing main nav p pre search section summary table"
+    " xmp"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _names("script style title textarea xmp iframe noembed noframes noscript")
@@ -128,8 +129,8 @@ class _TreeBuilder:
         elif tag in _NEVER_SHOWN:
             self._close([tag], [])
         elif tag in BLOCKS or tag in _SCOPES:
-            ended, shields = _IMPLIED_ENDS.get(tag, (HEADINGS if tag in HEADINGS else [tag], _SCOPES))
-            if not self._close(ended, shields) and tag == "p":
+            ended = HEADINGS if tag in HEADINGS else [tag]
+            if not self._close(*_IMPLIED_ENDS.get(tag, (ended, _SCOPES))) and tag == "p":
                 self.start(tag)
                 self.end(tag)
         else:

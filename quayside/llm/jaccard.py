@@ -48,7 +48,7 @@ _MEMBER = ("digest", "doc_id", "checksum", "copies")
 
 
 class JaccardJoin:
-    """The links between documents whose sets of shingles have a similarity of ``threshold`` or more.
+    """The links between documents whose shingle sets have a similarity of ``threshold`` or more.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer than
     ``n_words`` words has them all as one shingle. A null text, or one without words, has the empty
@@ -72,7 +72,7 @@ class JaccardJoin:
         sketch_bits: int = SKETCH_BITS,
     ):
         if n_words < 1 or not 0 < threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("shingles need a word, and a threshold lies above 0 and up to 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         texts = docs.select(document_id(), whole_text()).withColumn("checksum", F.xxhash64("text"))
         shingler = fit_shingler(texts, n_words, sketch_bits)
@@ -138,7 +138,7 @@ class JaccardJoin:
         return members.select("digest", F.col("doc_id").alias("class_id"), "copies")
 
     def _spanning_links(self) -> DataFrame:
-        """For each comparison and class that has links in it, their number and the least id there."""
+        """For each class in each comparison, its links there and the least id they lead to."""
         threshold = self._threshold
         names = ("digest", "class_id", "n_links", "root")
 
@@ -191,10 +191,12 @@ def _profiles(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> Data
         for chunk in chunks(batches):
             has_id = chunk["doc_id"].is_valid().to_pylist()
             rows = map(describe, shingler.sets(chunk["text"]), has_id)
-            yield columns_of(chunk) | dict(zip(("n_shingles", "digest", "key", "prefix"), zip(*rows)))
+            names = ("n_shingles", "digest", "key", "prefix")
+            yield columns_of(chunk) | dict(zip(names, zip(*rows)))
 
     schema = (
-        "doc_id bigint, checksum bigint, n_shingles bigint, digest binary, key bigint, prefix binary"
+        "doc_id bigint, checksum bigint,"
+        " n_shingles bigint, digest binary, key bigint, prefix binary"
     )
     return map_batches(texts, profile, schema)
 
@@ -214,9 +216,10 @@ def _form_families(profiles: DataFrame, family_size: int) -> DataFrame:
             rank = position - np.maximum.accumulate(position * run_starts(keys))
             starts = run_starts(keys, rank // family_size, np.cumsum(sizes) // _FAMILY_TOKENS)
             members = pa.StructArray.from_arrays([batch[name] for name in _MEMBER], _MEMBER)
+            bounds = np.append(position[starts], len(batch))
             yield {
                 "family": batch["number"].filter(starts),
-                "members": pa.ListArray.from_arrays(np.append(position[starts], len(batch)), members),
+                "members": pa.ListArray.from_arrays(bounds, members),
                 "entries": _index_entries(batch["prefix"], sizes, np.cumsum(starts) - 1),
             }
 
@@ -262,7 +265,7 @@ def _whole_families(texts: DataFrame, members: DataFrame, shingler: Shingler) ->
             yield {**columns_of(batch), "sets": [family.pack() for family in families]}
 
     member = F.struct("digest", "doc_id", "copies").alias("member")
-    schema = "family bigint, member struct<digest binary, doc_id bigint, copies bigint>, tokens binary"
+    schema = chosen.select("family", member, F.lit(b"").alias("tokens")).schema.toNullable()
     sets = map_batches(chosen.select("family", member, "text"), make_sets, schema)
     gathered = sets.groupBy("family").agg(F.collect_set(F.struct("member", "tokens")).alias("all"))
     families = gathered.selectExpr("family", "all.member AS members", "all.tokens AS sets")
@@ -283,7 +286,7 @@ def _compare(batches: Batches, threshold: Fraction) -> Iterator[tuple[dict, np.n
 
 
 def _summarize(left: list[dict], right: list[dict], is_link: np.ndarray) -> list[tuple]:
-    """For each linked member: its digest, its id, its number of links and the least id it reaches."""
+    """Each linked member's digest, id, number of links and the least id that it reaches."""
     unreachable = np.iinfo(np.int64).max
     left_roots, right_roots = _field(left, "doc_id"), _field(right, "doc_id")
     while (is_link & (left_roots[:, None] != right_roots)).any():

@@ -31,6 +31,8 @@ _LONGEST_GRAM = 4
 _MAX_BITS = 31
 _SMOOTHING = 1e-6
 _SPACE = 0x20
+# Knuth's constant for multiplicative hashing.
+_HASH_FACTOR = np.uint32(2654435761)
 
 
 class LanguageModel(NamedTuple):
@@ -178,6 +180,5 @@ def _gram_slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
         has_letter = has_letter | is_letter[last : last + size]
         if last > 1:
             is_unbroken = is_unbroken & is_letter[last - 1 : last - 1 + size]
-        # Knuth's multiplicative hash.
-        slots[last] = (gram * np.uint32(2654435761) >> (32 - _SLOT_BITS)) * (has_letter & is_unbroken)
+        slots[last] = (gram * _HASH_FACTOR >> (32 - _SLOT_BITS)) * (has_letter & is_unbroken)
     return slots, offsets + np.arange(len(offsets))

@@ -71,7 +71,8 @@ def _gnu(title: str, version: str) -> list[str]:
     will be useful, but without any warranty; without even the implied warranty of merchantability
     or fitness for a particular purpose. See the GNU {title} for more details.
     """
-    return [header, f"GNU {title} Version {version}", *_notices(f"the GNU {title}, version {version}")]
+    name = f"GNU {title}, version {version}"
+    return [header, name, *_notices(f"the {name}")]
 
 
 def _creative_commons(code: str, title: str) -> list[str]:

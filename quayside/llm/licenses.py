@@ -22,7 +22,7 @@ from quayside.workspace import written_table
 MIN_COSINE = 0.6
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-_CUE = "licen[sc]|copyright|rights reserved|public domain|permission|redistribut|creative commons|cc.by"
+_CUE = "licen[sc]|copyright|rights reserved|public domain|permission|redistribut|cc.by"
 _COMMENT_LINE = r"[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?"
 # A header is a run of comment lines. Outside comments, each line is looked at by itself.
 _PASSAGE = rf"(?:{_COMMENT_LINE})++|[^\n]++"
@@ -64,7 +64,7 @@ def scan_licenses(
     rows = Lookup(inherited, ["directory"]).attach(rows.select("*", directory), "doc_id", "left")
     has_own = F.col("license").isNotNull()
     stating = F.struct("license", "cosine", F.col("path").alias("declared_in"))
-    origin = F.when(has_own, "own").when(F.col("bequest").isNotNull(), "inherited").otherwise("none")
+    origin = F.when(has_own, "own").when(F.isnotnull("bequest"), "inherited").otherwise("none")
     found = F.when(has_own, stating).otherwise(F.col("bequest")).alias("found")
     return rows.select("doc_id", "path", found, origin.alias("origin")).select(
         "doc_id", "path", "found.*", "origin"
@@ -99,7 +99,7 @@ def _terms(text: Column) -> Column:
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Lookup:
     """By ``term``, its ``idf`` and its ``postings``: its weight in each template's unit vector."""
-    wordings = {name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in templates.items()}
+    wordings = {name: [*templates[name], f"SPDX-License-Identifier: {name}"] for name in templates}
     by_name = F.from_json(F.lit(json.dumps(wordings)), "map<string, array<string>>")
     texts = spark.range(1, numPartitions=1).select(F.explode(by_name).alias("license", "texts"))
     texts = texts.select("license", F.posexplode("texts").alias("template", "text"))

@@ -63,8 +63,8 @@ def plan_mixture(
 ) -> DataFrame:
     """Learn the domains from ``labels``, fit the rates, and draw each document's number of copies.
 
-    Gives ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` for every row, repeated
-    ones included. A null or empty text adds no tokens. Without labels, every row is kept once.
+    Gives ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` for every row, even a
+    repeated one. A null or empty text adds no tokens. Without labels, every row is kept once.
     """
     memberships = written_table(domain_memberships(docs, fit_domain_model(docs, labels)))
     return draw_copies(memberships, fit_mixture(memberships, weights, total_tokens, max_rate), seed)

@@ -109,8 +109,9 @@ def place_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW) -> Data
         return shard.append_column("offset", [offsets])
 
     schema = dealt.withColumn("offset", F.lit(None).cast("bigint")).schema.toNullable()
-    # An explicit number keeps Spark from merging the shards into a few tasks if the rows are narrow.
-    return dealt.repartition(n_shards, "sequence_id").groupBy("sequence_id").applyInArrow(place, schema)
+    # Without a number, Spark would merge the shards into a few tasks if the rows are narrow.
+    shards = dealt.repartition(n_shards, "sequence_id").groupBy("sequence_id")
+    return shards.applyInArrow(place, schema)
 
 
 def padded_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -151,7 +152,7 @@ def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
 
 
 class _OpenWindows:
-    """A segment tree over remaining capacity. A node holds the greatest capacity in use below it."""
+    """A segment tree over remaining capacity. A node holds the greatest one in use below it."""
 
     def __init__(self, window: int):
         self._n_leaves = 1 << window.bit_length()

@@ -67,7 +67,7 @@ def rule_mask(names: Iterable[str]) -> int:
 
 
 class Policy(NamedTuple):
-    """Keeps a document that fails no ``fatal`` rule and at most ``tolerance`` of the ``minor`` ones."""
+    """Keeps a document that fails no ``fatal`` rule, and at most ``tolerance`` ``minor`` ones."""
 
     version: str
     fatal: tuple[str, ...]

@@ -36,8 +36,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled documents' ``domain``: toxic, or else junk or prose by their quality."""
-    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'junk' WHEN quality = 1 THEN 'prose' END"
-    return spark.read.parquet(table_path(data_dir, "labels")).selectExpr("doc_id", f"{domain} AS domain")
+    by_quality = F.when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "prose")
+    domain = F.when(F.col("toxic") == 1, "toxic").otherwise(by_quality).alias("domain")
+    return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", domain)
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_document_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the rate and the copies that bring the corpus to ``DOMAIN_WEIGHTS``."""
-    draws = plan_mixture(read_corpus(spark, data_dir), domain_labels(spark, data_dir), DOMAIN_WEIGHTS)
+    docs, labels = read_corpus(spark, data_dir), domain_labels(spark, data_dir)
+    draws = plan_mixture(docs, labels, DOMAIN_WEIGHTS)
     posteriors = (
         F.coalesce(F.col("posteriors")[name], F.lit(0.0)).alias(f"p_{name}")
         for name in DOMAIN_WEIGHTS
@@ -115,5 +117,5 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share nine tenths of their three-word shingles, or are so chained."""
+    """Link the documents that share nine tenths of their three-word shingles, and group them."""
     return JaccardJoin(read_corpus(spark, data_dir), n_words=3, threshold=0.9).components()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import let
@@ -29,7 +29,7 @@ KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
 )
 PROGRAM_WORDS = """
-    abstract access account add address application array async attribute backup balance buffer build
+    abstract access account add address application array async attribute backup balance buffer
     byte cache callback channel check class client column command config connection context count
     create current data database date default delete description document download element error
     event exception export factory field file filter format function get group handler header http
@@ -58,17 +58,14 @@ def labelled_samples(
     starts = F.sequence(F.lit(1), F.size("words") + 1, F.lit(_WORDS_PER_IDENTIFIER))
     groups = F.transform(starts, lambda start: F.slice("words", start, _WORDS_PER_IDENTIFIER))
     own = texts.select(F.explode(F.array(words)).alias("words")).select(F.explode(groups))
-    drawn = _numbers(spark, drawn_strings).select(_draw(F.lit(PROGRAM_WORDS), _WORDS_PER_IDENTIFIER))
+    numbers = spark.range(drawn_strings, numPartitions=1)
+    program_words = F.split(F.lit(" ".join(PROGRAM_WORDS)), " ")
+    drawn = numbers.select(_draw(program_words, _WORDS_PER_IDENTIFIER))
     identifiers = own.union(drawn).toDF("parts").select(_identifier(F.col("parts")), F.lit(False))
 
     alphabet = F.split(F.lit(list(KEY_ALPHABETS))[F.col("id") % len(KEY_ALPHABETS)], "")
     key = F.array_join(_draw(alphabet, _KEY_LENGTH), "")
-    keys = _numbers(spark, drawn_strings).select(key, F.lit(True))
-    return identifiers.union(keys).toDF("text", "is_secret")
-
-
-def _numbers(spark: SparkSession, count: int) -> DataFrame:
-    return spark.range(count, numPartitions=1)
+    return identifiers.union(numbers.select(key, F.lit(True))).toDF("text", "is_secret")
 
 
 def _draw(choices: Column, count: int) -> Column:

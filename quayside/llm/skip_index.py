@@ -36,7 +36,7 @@ def least_overlap(total_size: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def prefix_length(size: int, threshold: Fraction) -> int:
-    """How many of a set's first tokens hold the first ``HITS`` that it shares with a similar set."""
+    """How many of a set's first tokens hold the first ``HITS`` it shares with a similar set."""
     return min(size, size + threshold.numerator * -size // threshold.denominator + HITS)
 
 
