@@ -17,7 +17,9 @@ class HadoopPath:
     """A path on whichever file system the session's Hadoop settings give it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._make_path(path)
+        self._spark = spark
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -28,15 +30,24 @@ class HadoopPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file, and not a folder, is there."""
+        return self._system.isFile(self._path)
+
+    def copy_to(self, target: HadoopPath) -> None:
+        """Copy this file to a path at which nothing is yet."""
+        ends = self._system, self._path, target._system, target._path
+        tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(*ends, False, False, self._system.getConf())
+
     def size(self) -> int:
         """The number of bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def child_names(self) -> list[str]:
-        """The names inside this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+    def child_names(self, prefix: str = "") -> list[str]:
+        """The names inside this folder that start with ``prefix``; none if it doesn't exist."""
+        pattern = self._make_path(f"{escape_glob(self.qualified())}/{escape_glob(prefix)}*")
+        return [status.getPath().getName() for status in self._system.globStatus(pattern) or []]
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears with its whole content or not at all."""

@@ -7,11 +7,13 @@ more edges than it was given.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import Lookup
-from quayside.workspace import checkpoint, written_table
+from quayside.workspace import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     links = checkpoint(_downward(edges.select(F.greatest(a, b), F.least(a, b))))
-    while not _is_star_forest(links):
-        links = written_table(_small_star(checkpoint(_large_star(links))))
-    return links.toDF("node", "root")
+    with ExitStack() as last_step:
+        while not _is_star_forest(links):
+            moved = checkpoint(_large_star(links))
+            last_step.close()
+            links = last_step.enter_context(scratch_table(_small_star(moved)))
+        return checkpoint(links).toDF("node", "root")
 
 
 def _downward(pairs: DataFrame) -> DataFrame:

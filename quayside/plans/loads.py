@@ -64,16 +64,18 @@ def _load_current(
     spark: SparkSession, data_dir: str, tables: Sequence[str], output: Output
 ) -> Stage:
     stage = catalog_stage(spark, output)
-    run_batch(stage, RestoredLanding(spark, data_dir, tables).scans())
+    with RestoredLanding(spark, data_dir, tables) as landing:
+        run_batch(stage, landing.scans())
     return stage
 
 
 def daily_stage_load(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Replace the deal and product tables with their newest extracts, and say how each went."""
     stage = catalog_stage(spark, output)
-    landing = RestoredLanding(spark, data_dir, DAILY_TABLES)
+    with RestoredLanding(spark, data_dir, DAILY_TABLES) as landing:
+        outcomes = run_batch(stage, landing.scans())
     lines = []
-    for table, outcome in run_batch(stage, landing.scans()).items():
+    for table, outcome in outcomes.items():
         content = stage.read(table) if outcome.status == "loaded" else None
         lines.append(((table, outcome.status, landing.newest(table)), content))
     return report_on_tables(
@@ -126,7 +128,8 @@ def daily_database_load(
     """
     with database_or_stand_in(spark, database) as target:
         stage = DatabaseStage(spark, target)
-        outcomes = run_batch(stage, RestoredLanding(spark, data_dir, DAILY_TABLES).scans())
+        with RestoredLanding(spark, data_dir, DAILY_TABLES) as landing:
+            outcomes = run_batch(stage, landing.scans())
         loaded = [name for name, outcome in outcomes.items() if outcome.status == "loaded"]
         columns = union_all(
             spark,
@@ -141,14 +144,14 @@ def daily_database_load(
 def refresh_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily load day by day, and show what each table holds after each run."""
     stage = catalog_stage(spark)
-    landing = RestoredLanding(spark, data_dir, DAILY_TABLES, with_history=True)
-    staged_dates, runs, contents = {}, [], []
-    for day in landing.days():
-        for table, outcome in run_batch(stage, landing.scans(day)).items():
-            if outcome.status == "loaded":
-                staged_dates[table] = landing.newest(table, day)
-            runs.append((day, table, outcome.status, outcome.fault, staged_dates.get(table)))
-            contents.append(stage.read(table) if stage.holds(table) else None)
+    with RestoredLanding(spark, data_dir, DAILY_TABLES, with_history=True) as landing:
+        staged_dates, runs, contents = {}, [], []
+        for day in landing.days():
+            for table, outcome in run_batch(stage, landing.scans(day)).items():
+                if outcome.status == "loaded":
+                    staged_dates[table] = landing.newest(table, day)
+                runs.append((day, table, outcome.status, outcome.fault, staged_dates.get(table)))
+                contents.append(stage.read(table) if stage.holds(table) else None)
     return report_on_tables(
         spark,
         zip(runs, contents),
@@ -163,13 +166,13 @@ def refresh_changed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows that a reload leaves no row, column or type of an earlier layout behind.
     """
     stage = catalog_stage(spark)
-    landing = RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True)
-    layouts = []
-    for day in landing.days():
-        loads = (run_batch(stage, landing.scans(day))[PRODUCTS] for _ in range(2))
-        if all(outcome.status == "loaded" for outcome in loads):
-            columns = describe_columns(stage.read(PRODUCTS))
-            layouts.append(columns.withColumn("extract_date", F.lit(day)))
+    with RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True) as landing:
+        layouts = []
+        for day in landing.days():
+            loads = (run_batch(stage, landing.scans(day))[PRODUCTS] for _ in range(2))
+            if all(outcome.status == "loaded" for outcome in loads):
+                columns = describe_columns(stage.read(PRODUCTS))
+                layouts.append(columns.withColumn("extract_date", F.lit(day)))
     return union_all(
         spark,
         layouts,
@@ -181,10 +184,10 @@ def refresh_changed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_load_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product extracts in order until one is refused, and return what is staged."""
     stage = catalog_stage(spark)
-    landing = RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True)
-    for day in landing.days():
-        if run_batch(stage, landing.scans(day))[PRODUCTS].status != "loaded":
-            break
+    with RestoredLanding(spark, data_dir, [PRODUCTS], with_history=True) as landing:
+        for day in landing.days():
+            if run_batch(stage, landing.scans(day))[PRODUCTS].status != "loaded":
+                break
     return staged(stage, PRODUCTS, PRODUCT_CORE_SCHEMA)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import FaultyExtract
+from quayside.filesystem import HadoopPath
 from quayside.loader import Scan, scan_extract
 from quayside.session import run_side_by_side
 from quayside.sinks.catalog import CatalogStage
@@ -42,6 +43,7 @@ class RestoredLanding:
 
     Only each table's newest delivery is restored, unless ``with_history`` is set. The files of past
     days can't change any more, so they are all validated at once, and each delivery only once.
+    Use it in a ``with`` block, at whose end the folders are removed.
     """
 
     def __init__(
@@ -62,6 +64,12 @@ class RestoredLanding:
         scans = run_side_by_side(spark, (self._fresh_scan(*delivery) for delivery in ahead))
         self._scanned = dict(zip(ahead, scans))
 
+    def __enter__(self) -> RestoredLanding:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        HadoopPath(self._spark, self._root).delete()
+
     def days(self) -> list[datetime.date]:
         """The days on which any of the tables has a delivery, in order."""
         return sorted({day for _, day in self._deliveries})
@@ -80,6 +88,10 @@ class RestoredLanding:
         """For each table, a scan of the extract that a load on that day finds."""
         return {name: self._scan(name, self.newest(name, as_of) or as_of) for name in self._tables}
 
+    def delivered_on(self, day: datetime.date) -> dict[str, Scan]:
+        """:meth:`scans` for just the tables that have a delivery of that very day."""
+        return {name: self._scan(name, day) for name, own in self._deliveries if own == day}
+
     def _scan(self, table: str, day: datetime.date) -> Scan:
         done = self._scanned.get((table, day))
         has_verdict = done is not None and (done.exception() is None or _was_refused(done))

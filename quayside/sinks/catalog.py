@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import LoadError, RowCountMismatch
+from quayside.errors import RowCountMismatch
 from quayside.filesystem import HadoopPath, escape_glob
 from quayside.sinks.stage import STAGE_SCHEMA
 from quayside.sinks.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+_LONGEST_STEM = 64
+
 
 class CatalogStage:
     """A catalog schema whose tables are Parquet folders under ``location``.
@@ -29,6 +33,8 @@ class CatalogStage:
         self.spark = spark
         self.schema = schema
         self.location = HadoopPath(spark, location).qualified()
+        self._versions: dict[str, VersionedFolder] = {}
+        self._published: dict[str, str] = {}
 
     def ensure_schema(self) -> None:
         """Create the schema if it is absent, leaving existing tables alone."""
@@ -43,6 +49,7 @@ class CatalogStage:
             if n_rows is not None and written.get["n_rows"] != n_rows:
                 raise RowCountMismatch(table, n_rows, written.get["n_rows"])
         self._publish(table, folder, ["*"])
+        self._published[table] = folder
         return written.get["n_rows"]
 
     def replace_together(
@@ -52,7 +59,7 @@ class CatalogStage:
 
         ``tables`` gives each table's columns as SQL. No name is switched before all are written.
         """
-        with self.versions(next(iter(tables))).new_version(rows.schema) as folder:
+        with self.versions("+".join(tables)).new_version(rows.schema) as folder:
             routed = rows.withColumn("destination", destination)
             routed.write.partitionBy("destination").parquet(folder)
             parts = {table: f"{folder}/destination={table}" for table in tables}
@@ -60,7 +67,18 @@ class CatalogStage:
                 if not HadoopPath(self.spark, part).exists():
                     rows.limit(0).write.parquet(part)
         for table, columns in tables.items():
+            with self.versions(table).new_version(rows.schema) as own:
+                HadoopPath(self.spark, f"{own}/_ROWS_AT").write_text(parts[table])
             self._publish(table, parts[table], columns)
+            self._published[table] = own
+
+    def free(self, table: str) -> None:
+        """Delete the table's replaced and unfinished loads, which no query may still be reading.
+
+        Only what this stage object wrote itself is deleted, and never the load that readers find.
+        ``versions(table).superseded()`` lists what earlier runs have left.
+        """
+        self.versions(table).free(keep=self._published.get(table))
 
     def holds(self, table: str) -> bool:
         """Whether the table has been loaded into this location."""
@@ -72,24 +90,37 @@ class CatalogStage:
 
     def versions(self, table: str) -> VersionedFolder:
         """The folder of a table's versions."""
-        if not table.replace("_", "").isalnum():
-            raise LoadError(f"{table!r} can't name a catalog table")
-        return VersionedFolder(self.spark, f"{self.location}/{table}.versions")
+        if table not in self._versions:
+            path = f"{self.location}/{catalog_name(table)}.versions"
+            self._versions[table] = VersionedFolder(self.spark, path)
+        return self._versions[table]
 
     def _publish(self, table: str, folder: str, columns: Sequence[str]) -> None:
         name, verb = self._name(table), "CREATE"
-        views = self.spark.sql(f"SHOW VIEWS IN {_quoted(self.schema)} LIKE '{table}'").collect()
-        if any(not view.isTemporary for view in views):
+        views = self.spark.sql(f"SHOW VIEWS IN {_quoted(self.schema)} LIKE '{catalog_name(table)}'")
+        if any(not view.isTemporary for view in views.collect()):
             verb = "ALTER"
         elif self.spark.catalog.tableExists(name):
-            aside = self._name(f"{table}_replaced_{uuid.uuid4().hex[:8]}")
+            aside = self._name(f"{catalog_name(table)}_replaced_{uuid.uuid4().hex[:8]}")
             self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
             log.warning("%s was an ordinary table, and is kept as %s", name, aside)
         source = f"parquet.{_quoted(escape_glob(folder))}"
         self.spark.sql(f"{verb} VIEW {name} AS SELECT {', '.join(columns)} FROM {source}")
 
     def _name(self, table: str) -> str:
-        return f"{_quoted(self.schema)}.{_quoted(table)}"
+        return f"{_quoted(self.schema)}.{_quoted(catalog_name(table))}"
+
+
+def catalog_name(table: str) -> str:
+    """The name by which SQL finds a table.
+
+    A catalog ignores case and takes few characters. Any other name than a plain lower-case one is
+    reduced to those, and gets a digest of its exact spelling so that no two names share a table.
+    """
+    if re.fullmatch("[a-z0-9][a-z0-9_]*", table):
+        return table
+    words = "_".join(re.findall("[a-z0-9]+", table.lower()))[:_LONGEST_STEM] or "table"
+    return f"{words}_{hashlib.sha256(table.encode()).hexdigest()[:12]}"
 
 
 def _quoted(identifier: str) -> str:

@@ -29,22 +29,29 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = HadoopPath(spark, path).qualified()
+        self._made_here: list[str] = []
 
     @contextmanager
     def new_version(self, schema: StructType, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to fill. It is committed on success and removed on failure."""
-        attempts = self._attempts()
+        attempts = self._attempts(number)
         if number is None:
             number = attempts[-1][0] + 1 if attempts else 0
         attempt = max((count + 1 for n, count, _ in attempts if n == number), default=0)
         folder = f"{self.path}/{number:06d}-{attempt:02d}-{uuid.uuid4().hex[:12]}"
+        self._made_here.append(folder)
         try:
             yield folder
             HadoopPath(self.spark, f"{folder}/{_MARKER}").write_text(schema.json())
         except Exception:
-            HadoopPath(self.spark, folder).delete()
+            self._discard(folder)
             raise
 
+    def free(self, keep: str | None) -> None:
+        """Delete every folder that this very object has written or begun, except ``keep``."""
+        for folder in [folder for folder in self._made_here if folder != keep]:
+            self._discard(folder)
+
     def write(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> str:
@@ -57,9 +64,9 @@ class VersionedFolder:
         """The highest committed number, if any."""
         return self._latest()[0]
 
-    def latest(self) -> str | None:
-        """The folder of the highest committed number, if any."""
-        return self._latest()[1]
+    def latest(self, number: int | None = None) -> str | None:
+        """The committed folder of a number, by default of the highest; None if there is none."""
+        return self._latest(number)[1]
 
     def superseded(self) -> list[str]:
         """A table's versions before the latest. Queries may still read them, so they stay."""
@@ -68,10 +75,14 @@ class VersionedFolder:
 
     def read(self, *folders: str, pattern: str = "") -> DataFrame:
         """The rows of committed folders of one schema, or of their files that match a pattern."""
-        marker = HadoopPath(self.spark, f"{folders[-1]}/{_MARKER}").read_text()
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(marker)))
+        reader = self.spark.read.schema(self.schema(folders[-1]))
         return reader.parquet(*(f"{escape_glob(folder)}/{pattern}" for folder in folders))
 
+    def schema(self, folder: str) -> StructType:
+        """The schema with which a folder was committed."""
+        marker = HadoopPath(self.spark, f"{folder}/{_MARKER}").read_text()
+        return StructType.fromJson(json.loads(marker))
+
     def read_latest(self) -> DataFrame | None:
         """The newest version, or None before the first."""
         folder = self.latest()
@@ -86,14 +97,20 @@ class VersionedFolder:
         }
         return self.read(*parts.values()) if parts else None
 
-    def _latest(self) -> tuple[int, str] | tuple[None, None]:
-        for number, _, folder in reversed(self._attempts()):
+    def _discard(self, folder: str) -> None:
+        self._made_here.remove(folder)
+        HadoopPath(self.spark, folder).delete()
+
+    def _latest(self, wanted: int | None = None) -> tuple[int, str] | tuple[None, None]:
+        for number, _, folder in reversed(self._attempts(wanted)):
             if self._is_committed(folder):
                 return number, folder
         return None, None
 
-    def _attempts(self) -> list[tuple[int, int, str]]:
-        matches = map(_ATTEMPT_NAME.fullmatch, HadoopPath(self.spark, self.path).child_names())
+    def _attempts(self, number: int | None = None) -> list[tuple[int, int, str]]:
+        prefix = "" if number is None else f"{number:06d}-"
+        names = HadoopPath(self.spark, self.path).child_names(prefix)
+        matches = map(_ATTEMPT_NAME.fullmatch, names)
         return sorted((int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in matches if m)
 
     def _is_committed(self, folder: str) -> bool:

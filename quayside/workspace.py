@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from quayside.filesystem import escape_glob
+from quayside.filesystem import HadoopPath, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +37,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        HadoopPath(spark, folder).delete()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -54,6 +66,16 @@ def written_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Every join multiplies such estimates, so
     after a dozen steps they have millions of digits, and planning stalls. A table has a real size.
     """
-    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "step")
+    return _write_and_read(frame, new_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`written_table` that is removed when the block ends."""
+    with scratch_folder(frame.sparkSession, "step") as folder:
+        yield _write_and_read(frame, folder)
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(escape_glob(folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(folder))

@@ -1,8 +1,10 @@
 """Replacing tables safely in the catalog, in a database and in the archives."""
 
 import math
+import re
 import uuid
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,8 +102,78 @@ def test_a_reader_keeps_its_version_during_a_replace(spark, tmp_path):
     assert_rows(running, [(0,)])
     assert_rows(stage.read("t"), [(5,)])
     assert len(stage.versions("t").superseded()) == 1
-    with pytest.raises(LoadError):
-        stage.replace("../t", spark.range(1))
+
+
+def test_no_name_leaves_the_stages_folder_or_shares_a_table(spark, tmp_path):
+    stage = CatalogStage(spark, f"{tmp_path}/stage", f"stage_{uuid.uuid4().hex}")
+    stage.ensure_schema()
+    names = ["t", "T", "../t", "t.", "_t", "t'`*", "Я", "я"]
+    for number, name in enumerate(names):
+        stage.replace(name, spark.range(number, number + 1))
+    assert [stage.read(name).first().id for name in names] == list(range(len(names)))
+    assert [path.name for path in tmp_path.iterdir()] == ["stage"]
+
+
+def test_tables_replaced_together_are_all_held(spark, tmp_path):
+    stage = CatalogStage(spark, str(tmp_path), f"stage_{uuid.uuid4().hex}")
+    stage.ensure_schema()
+    tables = dict.fromkeys(["first", "second", "unused"], ["id"])
+    stage.replace_together(spark.range(2), F.expr("if(id = 0, 'first', 'second')"), tables)
+    assert all(map(stage.holds, tables))
+    stage.replace("first", spark.range(0))
+    stage.free("first")
+    assert_rows(stage.read("second"), [(1,)])
+
+
+def test_a_stage_frees_only_its_own_replaced_and_stopped_loads(spark, tmp_path):
+    schema = f"stage_{uuid.uuid4().hex}"
+    earlier, stage = (CatalogStage(spark, str(tmp_path), schema) for _ in range(2))
+    earlier.ensure_schema()
+    earlier.replace("t", spark.range(1))
+    stage.free("t")
+    for table in ("t", "t", "other", "other"):
+        stage.replace(table, spark.range(5, 6))
+    with pytest.raises(KeyboardInterrupt):
+        with stage.versions("t").new_version(spark.range(1).schema) as folder:
+            spark.range(7).write.parquet(folder)
+            raise KeyboardInterrupt
+    for _ in range(2):
+        stage.free("t")
+        assert [int(path.name[:6]) for path in sorted(tmp_path.glob("t.versions/*"))] == [0, 2]
+    assert len(list(tmp_path.glob("other.versions/*"))) == 2
+    assert_rows(stage.read("t"), [(5,)])
+
+
+def test_the_statements_sent_to_postgresql(spark, monkeypatch):
+    sent, connection = [], Mock()
+
+    def result(value):
+        return Mock(next=Mock(side_effect=[True, False]), getString=lambda _: value)
+
+    connection.getMetaData().getSchemas.side_effect = lambda: result("public")
+    connection.getMetaData().getTables.side_effect = lambda *_: result("deal-info")
+    connection.createStatement().executeQuery.side_effect = lambda _: result(str(len(ROWS)))
+    connection.createStatement().execute.side_effect = sent.append
+    connection.commit.side_effect = lambda: sent.append("COMMIT")
+    rows = frame(spark, ROWS, ALL_TYPES)
+    monkeypatch.setattr("quayside.sinks.database._connect", lambda *_: connection)
+    monkeypatch.setattr(type(spark.read), "jdbc", lambda *_, **__: rows)
+    monkeypatch.setattr(type(rows.write), "jdbc", lambda _, url, *rest: sent.append(str(rest)))
+
+    stage = DatabaseStage(spark, Database("jdbc:postgresql://db.example.com/dwh"))
+    stage.ensure_schema()
+    stage.replace("deal-info", rows)
+    assert [re.sub("loading_[0-9a-f]+", "side", statement) for statement in sent] == [
+        'CREATE SCHEMA "stage"',
+        "COMMIT",
+        'CREATE TABLE "stage"."side" ("id" BIGINT, "Сумма, руб." DOUBLE PRECISION,'
+        ' "is ""open""" BOOLEAN, "a`b" TEXT)',
+        "COMMIT",
+        str(('"stage"."side"', "append", {"reWriteBatchedInserts": "true"})),
+        'DROP TABLE "stage"."deal-info"',
+        'ALTER TABLE "stage"."side" RENAME TO "deal-info"',
+        "COMMIT",
+    ]
 
 
 def test_an_ordinary_table_is_replaced_and_set_aside(spark, tmp_path):
