@@ -44,6 +44,13 @@ def decode_text(data: Column, encoding: str = WINDOWS_1251) -> Column:
     return text
 
 
+def encode_text(text: Column) -> Column:
+    """The very bytes that :func:`decode_text` read as this text, in Windows-1251."""
+    characters = _HIGH_BYTES.decode(WINDOWS_1251, "replace")
+    mapped = F.encode(F.translate(text, characters, _HIGH_BYTES.decode("latin-1")), "ISO-8859-1")
+    return F.when(text.contains(REPLACEMENT), mapped).otherwise(F.encode(text, WINDOWS_1251))
+
+
 def repertoire(encoding: str = WINDOWS_1251) -> str:
     """Every character of a single-byte code page."""
     return bytes(range(0x100)).decode(encoding, "ignore")

@@ -12,14 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.functions.arrays import let
 from quayside.functions.caching import built_once
 from quayside.functions.delimited import FAULTS
-from quayside.functions.values import common_form, inferred_type
+from quayside.functions.values import INTEGER, TEXT, common_form, inferred_type
 from quayside.operators.files import (
     check_files,
     data_rows,
     file_row_count,
     header_names,
+    is_in_pieces,
     map_columns,
     open_files,
 )
@@ -31,6 +33,7 @@ DELIVERY = ("table_name", "extract_date")
 
 # A file's rows are split into cells this many at a time, which bounds a task's memory.
 _ROWS_PER_SLICE = 2048
+_LARGE_TABLES = 100_000
 # How the totals of two sets of files combine.
 _FILE_TOTALS = {
     "n_files": F.sum,
@@ -61,12 +64,17 @@ def count_where(name: str, condition: Callable[[Column], Column]) -> Tally:
 
 
 N_VALUES = Tally("n_values", F.size)
-_FORMS = Tally("forms", common_form, F.bit_or)
-TYPE_EVIDENCE = (_FORMS, N_VALUES)
-_THINNED_EVIDENCE = (
-    _FORMS,
-    Tally("n_values", lambda values: F.size(values) + F.col("n_in_slice") - F.size("rows")),
-)
+TYPE_EVIDENCE = (Tally("forms", common_form, F.bit_or), N_VALUES)
+# Beside the bits of the forms: a null among integers, or among nothing else.
+_GAP = TEXT << 1
+
+
+def _form_with_gap(values: Column) -> Column:
+    has_null = F.size(values) < F.size("rows")
+    return let(common_form(values), lambda f: f + _GAP * (has_null & (f <= INTEGER)).cast("int"))
+
+
+_THINNED_EVIDENCE = (Tally("forms", _form_with_gap, F.bit_or),)
 
 
 def current_files(files: DataFrame, tables: DataFrame | None = None) -> DataFrame:
@@ -80,6 +88,34 @@ def current_files(files: DataFrame, tables: DataFrame | None = None) -> DataFram
     return Lookup(newest, DELIVERY).attach(files, "file_id")
 
 
+class CurrentDeliveries:
+    """Each table's newest delivery, for a job that reduces files to figures by delivery.
+
+    ``candidates`` has their files, and never shuffles any. If the tables are too many to broadcast,
+    it also has the older files of the small ones, and :meth:`keep` drops the figures of those.
+    """
+
+    def __init__(self, files: DataFrame):
+        newest = files.groupBy("table_name").agg(
+            F.max("extract_date").alias("extract_date"), F.count("*").alias("n_files")
+        )
+        self._newest = Lookup(newest, DELIVERY, n_files=F.sum("n_files"))
+        if self._newest.fits_in_memory:
+            self.candidates = self._newest.attach(files, "file_id", columns=[])
+            return
+        # No more than _LARGE_TABLES tables can each have that share of all files.
+        is_large = F.col("n_files") * _LARGE_TABLES >= self._newest.totals["n_files"]
+        large = self._newest.frame.where(is_large).toDF("large_table", "newest_date", "n_files")
+        is_old = F.expr("table_name = large_table AND extract_date < newest_date")
+        self.candidates = files.join(F.broadcast(large), is_old, "left_anti")
+
+    def keep(self, figures: DataFrame) -> DataFrame:
+        """Those figures of the candidates that are about a newest delivery."""
+        if self._newest.fits_in_memory:
+            return figures
+        return figures.join(self._newest.frame, list(DELIVERY), "left_semi")
+
+
 def judge_deliveries(checked: DataFrame, by: Sequence[str] = DELIVERY, **more: Column) -> DataFrame:
     """One row per delivery of checked files, with any ``more`` aggregates over its files.
 
@@ -90,8 +126,8 @@ def judge_deliveries(checked: DataFrame, by: Sequence[str] = DELIVERY, **more: C
     if "n_rows" not in checked.columns:
         checked = checked.withColumn("n_rows", file_row_count())
     extras = (aggregate.alias(name) for name, aggregate in more.items())
-    totals = checked.withColumns(_file_totals()).groupBy(*by).agg(*_merged_totals(), *extras)
-    return _with_verdict(totals)
+    totals = checked.withColumns(_file_totals(is_in_pieces(checked)))
+    return _with_verdict(totals.groupBy(*by).agg(*_merged_totals(), *extras))
 
 
 def tally_deliveries(
@@ -104,11 +140,23 @@ def tally_deliveries(
 def type_deliveries(checked: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     """Judge deliveries and infer their ``column_types`` from every row, in one scan.
 
-    In their ``tallies``, a null that can't affect the type may be counted among ``n_values``.
+    ``evidence`` has a few bits per column. Their union over deliveries gives a common type, by
+    :func:`evident_type`. Values aren't counted here; :func:`tally_deliveries` does that.
     """
-    sliced = _sliced(checked, by)
-    thinned = bind(sliced, rows=_telling_rows(), n_in_slice=F.size("rows"))
-    return _tally_slices(thinned, _THINNED_EVIDENCE, by).withColumn("column_types", _column_types())
+    tallied = _tally_slices(bind(_sliced(checked, by), rows=_telling_rows()), _THINNED_EVIDENCE, by)
+    evident = tallied.withColumn("evidence", F.col("tallies.forms")).drop("tallies")
+    return evident.withColumn("column_types", evident_types())
+
+
+def evident_type(evidence: Column, n_rows: Column) -> Column:
+    """The type that a column's ``evidence`` gives it."""
+    return inferred_type(evidence % _GAP, n_rows, evidence.bitwiseAND(_GAP))
+
+
+@built_once
+def evident_types() -> Column:
+    """The types of all columns of a delivery with ``evidence`` and ``n_rows``."""
+    return F.transform("evidence", lambda bits: evident_type(bits, F.col("n_rows")))
 
 
 def tallied_type(tally: Column) -> Column:
@@ -160,7 +208,8 @@ def following(name: str) -> Column:
 
 
 def _sliced(checked: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = checked.withColumns({"n_rows": file_row_count(), **_file_totals()})
+    own = _file_totals(is_in_pieces(checked))
+    totals = checked.withColumns({"n_rows": file_row_count(), **own})
     return totals.select(*by, "sep", "header", F.struct(*_FILE_TOTALS).alias("file"), _slices())
 
 
@@ -208,18 +257,19 @@ def _figures(tallies: tuple[Tally, ...]) -> Column:
 
 
 @built_once
-def _column_types() -> Column:
-    return F.transform("tallies", tallied_type)
-
-
-@built_once
-def _file_totals() -> dict[str, Column]:
+def _file_totals(in_pieces: bool) -> dict[str, Column]:
     faulty = F.isnotnull("fault")
     precedence = F.array_position(F.lit(list(FAULTS)), F.col("fault")).alias("precedence")
     layout = F.struct("sep", "header")
-    return {
-        "n_files": F.lit(1),
-        "n_faulty_files": faulty.cast("int"),
+    counts = {"n_files": F.lit(1), "n_faulty_files": faulty.cast("int")}
+    if in_pieces:
+        is_first = (F.zeroifnull("pieces_before") == 0).cast("int")
+        counts = {
+            "n_files": is_first,
+            "n_faulty_files": (faulty & (F.zeroifnull("faulty_before") == 0)).cast("int"),
+            "n_bytes": is_first * F.coalesce("file_size", "n_bytes"),
+        }
+    return counts | {
         "first_fault": F.when(faulty, F.struct(precedence, "file_id", "fault")),
         "least_layout": layout,
         "greatest_layout": layout,

@@ -2,6 +2,9 @@
 
 *Files* have ``file_id`` and ``file_bytes``. *Opened* files have ``text`` and ``sep`` instead of the
 bytes, and *checked* files also have ``header``, ``records`` and ``fault``. Other columns stay.
+
+A file too large for one task comes as several rows, each with the header and some whole records.
+With their ``PIECE_COLUMNS``, rows are numbered and files counted as if it had been read whole.
 """
 
 from __future__ import annotations
@@ -19,6 +22,14 @@ from quayside.functions.headers import column_names
 from quayside.functions.values import is_null_token, read_checked, text_value
 from quayside.operators.frames import bind
 
+# The whole file's size, and how many of its pieces, faulty pieces and rows come before a piece.
+PIECE_COLUMNS = ("file_size", "pieces_before", "faulty_before", "rows_before")
+
+
+def is_in_pieces(files: DataFrame) -> bool:
+    """Whether some of the files come as several rows."""
+    return set(PIECE_COLUMNS) <= set(files.columns)
+
 
 def open_files(files: DataFrame, encoding: str = WINDOWS_1251) -> DataFrame:
     """Decode each file and detect its delimiter, unless a ``sep`` column already gives one."""
@@ -106,13 +117,17 @@ def explode_records(opened: DataFrame, is_sound: bool = False, **more: Column) -
     """
     records = F.col("records") if "records" in opened.columns else file_records()
     numbered = opened.select("*", F.posexplode_outer(records).alias("record_no", "record_text"))
-    return bind(numbered.withColumns(more).drop("text", "records"), **_split_record(is_sound))
+    split = _split_record(is_sound, is_in_pieces(opened))
+    return bind(numbered.withColumns(more).drop("text", "records"), **split)
 
 
 @built_once
-def _split_record(is_sound: bool) -> dict[str, Column]:
+def _split_record(is_sound: bool, in_pieces: bool) -> dict[str, Column]:
+    number = F.zeroifnull("record_no").cast("bigint")
+    if in_pieces:
+        number += F.when(number > 0, F.zeroifnull("rows_before")).otherwise(0)
     return {
-        "record_no": F.zeroifnull("record_no").cast("bigint"),
+        "record_no": number,
         "cells": delimited.split_cells(F.col("record_text"), F.col("sep"), is_sound),
     }
 

@@ -37,6 +37,7 @@ class Lookup:
         spread_by: Column | str | None,
         how: str = "inner",
         columns: Sequence[str] | None = None,
+        origins: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows`` with the facts, or with some ``columns`` of them; inner or left.
 
@@ -44,6 +45,9 @@ class Lookup:
         join is salted by ``spread_by``, a column that varies within each key. A key's facts are
         copied only to the salts that its rows really have, so a hot key reaches every partition
         and a key with one row is not copied at all. Pass None if every key has just one row.
+
+        Finding those salts takes a second pass over ``rows``, or over ``origins`` if there is a
+        cheaper frame with the same keys and values of ``spread_by``.
         """
         facts = self.frame if columns is None else self.frame.select(*self.on, *columns)
         if self.fits_in_memory:
@@ -53,5 +57,5 @@ class Lookup:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salt = F.pmod(F.xxhash64(spread_by), F.lit(partitions * _SALTS_PER_PARTITION))
         salted, salted_key = rows.withColumn("_salt", salt), [*self.on, "_salt"]
-        copies = salted.select(*salted_key).distinct().join(facts, self.on)
-        return salted.join(copies, salted_key, how).drop("_salt")
+        in_use = (rows if origins is None else origins).select(*self.on, salt.alias("_salt"))
+        return salted.join(in_use.distinct().join(facts, self.on), salted_key, how).drop("_salt")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import LoadError
-from quayside.functions.values import inferred_type, read_checked
+from quayside.functions.values import read_checked
 from quayside.operators.deliveries import (
     DELIVERY,
     delivery_rows,
+    evident_type,
     explode_columns,
     type_deliveries,
 )
@@ -23,7 +24,7 @@ from quayside.sinks.versions import IndexedRows
 from quayside.workspace import checkpoint
 
 _ORIGIN = ("file_id", "record_no", "extract_date")
-_EVIDENCE = ("extract_date", "n_rows", "column_names", "tallies")
+_EVIDENCE = ("extract_date", "n_rows", "column_names", "evidence")
 
 
 class DatedArchive(IndexedRows):
@@ -91,9 +92,8 @@ class DatedArchive(IndexedRows):
 def _common_columns(evidence: DataFrame) -> dict[str, str]:
     """Each column's type over all the days, in order of first appearance."""
     n_rows = F.lit(evidence.agg(F.sum("n_rows")).first()[0])
-    tally = F.col("tally")
-    data_type = inferred_type(F.bit_or(tally["forms"]), n_rows, n_rows - F.sum(tally["n_values"]))
-    columns = explode_columns(evidence, tally=F.col("tallies")).groupBy("column_name").agg(
+    data_type = evident_type(F.bit_or("bits"), n_rows)
+    columns = explode_columns(evidence, bits=F.col("evidence")).groupBy("column_name").agg(
         F.min(F.struct("extract_date", "column_no")).alias("first_seen"), data_type.alias("type")
     )
     return {c.column_name: c.type for c in sorted(columns.collect(), key=lambda c: c.first_seen)}

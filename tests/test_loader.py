@@ -19,10 +19,13 @@ from quayside import (
     scan_extract,
 )
 from quayside.cli import main
+from quayside.operators.column_reports import column_types
+from quayside.operators.deliveries import judge_deliveries
 from quayside.operators.delivery_reports import verdicts
-from quayside.sources.folder import read_landing
+from quayside.operators.files import check_files, data_rows
+from quayside.sources.folder import WHOLE_FILE_LIMIT, read_files, read_landing
 from tests.made_up import day, encode, landing_rows, write_tables
-from tests.support import assert_rows, landing_frame
+from tests.support import assert_rows, landing_frame, rows_of
 
 IN_PIECES = ReadOptions(whole_file_limit=0)
 
@@ -162,6 +165,45 @@ def test_reports_run_on_a_real_landing_folder(spark, landing):
     )
 
 
+def test_origins_and_reports_are_the_same_whether_files_are_read_whole_or_in_pieces(spark, landing):
+    rows = "".join(f'{number},"я\n{number}"\n' for number in range(3000))
+    contents = {"a.csv/l l+1": f"id,note\n{rows}7", "a.csv/small": "id,note\n1,x\n"}
+    contents |= {"b.csv/1": f"id,note\n1,2,3\n{rows}\ufffd\n", "b.csv/no bytes": ""}
+    for name, text in contents.items():
+        (landing / name).parent.mkdir(exist_ok=True)
+        (landing / name).write_bytes(encode(text))
+
+    def observe(limit):
+        opened = read_files(spark, str(landing), ReadOptions(whole_file_limit=limit))
+        files = read_landing(spark, str(landing), day(1), limit).cache()
+        assert (files.count() > len(contents)) == (limit < WHOLE_FILE_LIMIT)
+        origins = data_rows(opened).select("file_id", "record_no", "record_text")
+        by_file = judge_deliveries(check_files(opened), by=["file_id"])
+        return origins, by_file, verdicts(files), column_types(files)
+
+    for whole, in_pieces in zip(observe(WHOLE_FILE_LIMIT), observe(100)):
+        assert_rows(in_pieces, rows_of(whole))
+
+
+def test_a_skipped_file_with_data_is_reported(spark, landing, caplog):
+    scan(spark, landing, "a\n1\n")
+    for name, text, is_reported in [("_SUCCESS", "", False), ("_b.csv", "a\n2\n", True)]:
+        (landing / "t.csv" / name).write_text(text)
+        assert_rows(scan_extract(spark, str(landing), "t").rows, [(1,)])
+        assert ("skipped 4 bytes" in caplog.text) == is_reported
+
+
+def test_extracts_load_under_any_name_or_a_given_one(stage, landing):
+    extracts = ["deal-info", "_products", "product info"]
+    for number, name in enumerate(extracts):
+        (landing / f"{name}.csv").write_text(f"a\n{number}\n")
+    with pytest.raises(ValueError, match="would both load"):
+        load_batch(stage, str(landing), extracts, table_names={"product info": "deal-info"})
+    load_batch(stage, str(landing), extracts, table_names={"product info": "product_info"})
+    for number, table in enumerate(["deal-info", "_products", "product_info"]):
+        assert_rows(stage.read(table), [(number,)])
+
+
 def test_missing_extract(stage, landing):
     (landing / "hollow.csv").mkdir()
     for table in ("absent", "hollow"):
