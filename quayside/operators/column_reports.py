@@ -20,7 +20,6 @@ from quayside.operators.deliveries import (
     sound_deliveries,
     tallied_type,
     tally_deliveries,
-    typed_sound_deliveries,
 )
 from quayside.operators.files import check_files, data_records, explode_values, open_files
 from quayside.operators.lookup import Lookup
@@ -55,10 +54,9 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_cells(files: DataFrame) -> DataFrame:
-    """Every cell of the sound deliveries, in the value column of its inferred type."""
-    deliveries = typed_sound_deliveries(files).select(*DELIVERY, "sep", "column_types")
-    cells = delivery_rows(files, deliveries).select(
+def typed_cells(files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every cell of some sound, typed deliveries, in the value column of its inferred type."""
+    cells = delivery_rows(files, deliveries.select(*DELIVERY, "sep", "column_types")).select(
         "file_id",
         "record_no",
         F.posexplode(F.arrays_zip("column_types", "cells")).alias("column_no", "cell"),

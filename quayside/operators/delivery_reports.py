@@ -19,7 +19,14 @@ from quayside.operators.deliveries import (
     table_history,
     typed_sound_deliveries,
 )
-from quayside.operators.files import check_files, explode_values, open_files, row_digest
+from quayside.operators.files import (
+    check_files,
+    data_rows,
+    explode_values,
+    open_files,
+    row_digest,
+    with_header,
+)
 from quayside.operators.lookup import Lookup
 
 
@@ -171,8 +178,6 @@ def row_changes(files: DataFrame) -> DataFrame:
     names = F.col("column_names")
     chain = sound_deliveries(files).select(
         *DELIVERY,
-        "sep",
-        F.size(names).alias("width"),
         previous("extract_date").alias("previous_date"),
         (previous("column_names") == names).alias("same_columns"),
         F.when(following("column_names") == names, following("extract_date")).alias("next_date"),
@@ -180,14 +185,11 @@ def row_changes(files: DataFrame) -> DataFrame:
     deliveries = Lookup(chain, DELIVERY)
     own_date = F.when(F.col("same_columns"), F.col("extract_date"))
     balance = F.col("balance")
+    opened = with_header(open_files(files)).withColumn("width", F.size("header"))
+    digests = data_rows(opened).select(*DELIVERY, "file_id", row_digest().alias("row"))
     changes = (
-        delivery_rows(files, deliveries)
-        .where(F.coalesce(own_date, "next_date").isNotNull())
-        .select(
-            "table_name",
-            row_digest().alias("row"),
-            F.array("next_date", own_date).alias("dates"),
-        )
+        deliveries.attach(digests, "file_id", origins=files)
+        .withColumn("dates", F.array("next_date", own_date))
         .select("table_name", "row", F.posexplode_outer("dates").alias("is_later", "extract_date"))
         .where(F.isnotnull("extract_date"))
         .groupBy(*DELIVERY, "row")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.values import NUMERIC_TYPES
+from quayside.functions.values import NUMERIC_TYPES, read_as
 from quayside.operators.deliveries import (
     DELIVERY,
     delivery_rows,
@@ -19,11 +19,11 @@ from quayside.operators.deliveries import (
     sound_deliveries,
     typed_sound_deliveries,
 )
-from quayside.operators.files import explode_values, row_values
-from quayside.operators.frames import report_frame
-from quayside.operators.lookup import Lookup
+from quayside.operators.files import data_rows, explode_values, open_files, row_values
+from quayside.operators.frames import bind, report_frame
 from quayside.operators.snapshots import cell_columns, normalize_nulls
 
+_COLUMN = [*DELIVERY, "column_no"]
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8%, and is exact for small sets.
 _HLL_BITS = 14
 # Quantile sketches are within 1 / 2000 in rank.
@@ -34,19 +34,19 @@ _SHIFT_POINTS = 80
 
 def distinct_counts(files: DataFrame) -> DataFrame:
     """About how many different values each column of each table has held, over all days."""
-    deliveries = Lookup(sound_deliveries(files).select(*DELIVERY, "sep", "column_names"), DELIVERY)
-    column = ["table_name", "column_name"]
-    rows = delivery_rows(files, deliveries)
-    counts = (
-        explode_values(rows, "table_name", column_name=F.col("column_names"))
-        .groupBy(*column)
+    sketches = _all_values(files).groupBy(*_COLUMN).agg(
+        F.count("*").alias("n_values"), F.hll_sketch_agg("value", _HLL_BITS).alias("sketch")
+    )
+    return (
+        explode_columns(sound_deliveries(files))
+        .join(sketches, _COLUMN, "left")
+        .groupBy("table_name", "column_name")
         .agg(
-            F.count("*").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_BITS)).alias("approx_distinct"),
+            F.sum("n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
+        .fillna(0)
     )
-    columns = explode_columns(deliveries.frame).select(*column).distinct()
-    return columns.join(counts, column, "left").fillna(0)
 
 
 def column_quantiles(files: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
@@ -83,24 +83,30 @@ def value_shifts(files: DataFrame) -> DataFrame:
     )
 
 
+def _all_values(files: DataFrame) -> DataFrame:
+    """The values of every file, each read where it lies as if it were sound.
+
+    Dropping an unsound delivery's sketches afterwards is far cheaper than joining the files' bytes
+    to the verdicts first.
+    """
+    return explode_values(data_rows(open_files(files)), *DELIVERY)
+
+
 def _quantiles(
     files: DataFrame, deliveries: DataFrame, shares: Sequence[float], *keep: str
 ) -> DataFrame:
-    numeric_names = F.zip_with(
-        "column_names", "column_types", lambda name, kind: F.when(kind.isin(*NUMERIC_TYPES), name)
-    )
-    numeric = deliveries.select(*DELIVERY, *keep, "sep", numeric_names.alias("names"))
-    number = F.col("value").try_cast("double")
-    return (
-        explode_values(delivery_rows(files, numeric), *DELIVERY, *keep, column_name=F.col("names"))
-        .withColumn("value", F.when(F.isnotnull("column_name"), number))
+    sketches = (
+        bind(_all_values(files), value=read_as(F.col("value"), "double"))
         .where(F.abs("value") < float("inf"))
-        .groupBy(*DELIVERY, *keep, "column_no", "column_name")
+        .groupBy(*_COLUMN)
         .agg(
             F.count("*").alias("n_values"),
             F.percentile_approx("value", list(shares), _QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
+    columns = explode_columns(deliveries, data_type=F.col("column_types"))
+    numeric = columns.where(F.col("data_type").isin(*NUMERIC_TYPES))
+    return numeric.select(*_COLUMN, *keep, "column_name").join(sketches, _COLUMN)
 
 
 def _largest_gap(first: Column, second: Column) -> Column:

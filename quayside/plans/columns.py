@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import advice, column_reports, estimates
-from quayside.operators.deliveries import current_files
+from quayside.operators import advice, column_reports, estimates, links
+from quayside.operators.deliveries import CurrentDeliveries, current_files, typed_sound_deliveries
 from quayside.sources.tables import landing_files
 
 
@@ -16,7 +16,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every table's newest delivery to its inferred types, as one long table of cells."""
-    return column_reports.typed_cells(current_files(landing_files(spark, data_dir)))
+    current = CurrentDeliveries(landing_files(spark, data_dir))
+    deliveries = current.keep(typed_sound_deliveries(current.candidates))
+    return column_reports.typed_cells(current.candidates, deliveries)
 
 
 def audit_lossy_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +49,8 @@ def estimate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the newest deliveries' numeric columns, for range checks."""
-    files = current_files(landing_files(spark, data_dir))
-    return estimates.column_quantiles(files).drop("extract_date")
+    current = CurrentDeliveries(landing_files(spark, data_dir))
+    return current.keep(estimates.column_quantiles(current.candidates)).drop("extract_date")
 
 
 def estimate_value_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +65,10 @@ def sample_preview_rows(spark: SparkSession, data_dir: str, size: int = 10) -> D
 
 def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a type to declare for each column of the newest deliveries."""
-    return advice.suggested_types(current_files(landing_files(spark, data_dir)))
+    current = CurrentDeliveries(landing_files(spark, data_dir))
+    return current.keep(advice.suggested_types(current.candidates))
+
+
+def discover_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find from their values the columns of the newest deliveries that refer to another's key."""
+    return links.table_links(landing_files(spark, data_dir))

@@ -50,17 +50,24 @@ class PackedStore(IndexedRows):
             all_text = F.array_repeat(F.lit("string"), F.size("column_names"))
             deliveries = deliveries.withColumn("column_types", all_text)
         chosen = Lookup(deliveries.select(*_INDEXED), DELIVERY, n_bytes=F.sum("n_bytes"))
-        folder = self._rows.write(self._packed_rows(files, chosen))
+        rows = packed_rows(files, chosen, self._pack_size)
+        return chosen.frame, self.replace_rows(rows, chosen.frame)
 
+    def replace_rows(self, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Store deliveries whose ``rows`` already have ``cells``, each partition as one pack.
+
+        ``deliveries`` needs ``column_names`` and ``column_types``. Returns the rows as stored.
+        """
+        folder = self._rows.write(rows)
         stored = self._rows.read(folder)
         places = stored.select(*DELIVERY, "_metadata.file_name").distinct()
         packs = places.groupBy(*DELIVERY).agg(F.collect_list("file_name").alias("packs"))
-        index = chosen.frame.join(packs, list(DELIVERY), "left").withColumn("folder", F.lit(folder))
+        index = deliveries.join(packs, list(DELIVERY), "left").withColumn("folder", F.lit(folder))
         earlier = self._index.read_latest()
         if earlier is not None:
-            index = index.unionByName(earlier.join(chosen.frame, self._key, "left_anti"))
+            index = index.unionByName(earlier.join(deliveries, self._key, "left_anti"))
         self._index.write(index.hint("rebalance").sortWithinPartitions(*DELIVERY))
-        return chosen.frame, stored
+        return stored
 
     def index(self) -> DataFrame:
         """One row per stored delivery, with its totals and its columns."""
@@ -78,23 +85,6 @@ class PackedStore(IndexedRows):
         """One delivery as ``file_id``, ``record_no`` and ``cells``."""
         return self._rows_of(self._entry(table_name, extract_date)).drop(*DELIVERY)
 
-    def _packed_rows(self, files: DataFrame, deliveries: Lookup) -> DataFrame:
-        """One partition per pack. Files are shuffled and sorted while they are still compact."""
-        total = deliveries.totals["n_bytes"] or 1
-        per_core = math.ceil(total / self.spark.sparkContext.defaultParallelism)
-        size = min(self._pack_size, max(per_core, _SMALLEST_PACK))
-        offset = F.pmod(F.xxhash64("file_id"), F.ceil(_SHARES_PER_PACK * F.col("n_bytes") / size))
-        n_packs = math.ceil(total / size)
-        placed = (
-            deliveries.attach(files, "file_id", columns=["sep", "n_bytes", "column_names"])
-            .withColumn("width", F.size("column_names"))
-            .withColumn("pack", F.pmod(F.hash(*DELIVERY) + offset, F.lit(n_packs)).cast("int"))
-            .repartitionById(n_packs, "pack")
-            .sortWithinPartitions(*DELIVERY)
-        )
-        cells = row_values().alias("cells")
-        return data_rows(open_files(placed)).select(*DELIVERY, "file_id", "record_no", cells)
-
     def _entry(self, table_name: str, extract_date: datetime.date | None) -> Row:
         entries = self.index().where(F.col("table_name") == table_name)
         if extract_date is not None:
@@ -111,3 +101,23 @@ class PackedStore(IndexedRows):
         rows = self._rows.read(entry.folder, pattern=f"{{{','.join(entry.packs)}}}")
         of_table = rows.where(F.col("table_name") == entry.table_name)
         return of_table.where(F.col("extract_date") == entry.extract_date)
+
+
+def packed_rows(files: DataFrame, deliveries: Lookup, pack_size: int = PACK_SIZE) -> DataFrame:
+    """The rows of some sound deliveries, with a total of ``n_bytes``, in one partition per pack.
+
+    Files are shuffled once, and sorted while they are still compact. If the deliveries are too many
+    to broadcast, that shuffle is the join with them, whose partitions then serve as the packs.
+    """
+    placed = deliveries.attach(files, "file_id", columns=["sep", "n_bytes", "column_names"])
+    if deliveries.fits_in_memory:
+        total = deliveries.totals["n_bytes"] or 1
+        per_core = math.ceil(total / files.sparkSession.sparkContext.defaultParallelism)
+        size = min(pack_size, max(per_core, _SMALLEST_PACK))
+        offset = F.pmod(F.xxhash64("file_id"), F.ceil(_SHARES_PER_PACK * F.col("n_bytes") / size))
+        n_packs = math.ceil(total / size)
+        pack = F.pmod(F.hash(*DELIVERY) + offset, F.lit(n_packs)).cast("int")
+        placed = placed.withColumn("pack", pack).repartitionById(n_packs, "pack")
+    in_order = placed.withColumn("width", F.size("column_names")).sortWithinPartitions(*DELIVERY)
+    cells = row_values().alias("cells")
+    return data_rows(open_files(in_order)).select(*DELIVERY, "file_id", "record_no", cells)

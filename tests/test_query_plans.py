@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from quayside import scan_extract
 from quayside.operators import column_reports, delivery_reports, estimates, file_reports
+from quayside.operators.deliveries import DELIVERY, sound_deliveries
+from quayside.operators.lookup import Lookup
+from quayside.plans import columns, deliveries
+from quayside.sinks.packed import packed_rows
+from quayside.sources import tables
 from quayside.sources.tables import read_table
+from tests import test_column_reports, test_delivery_reports, test_snapshot_jobs, test_storage_jobs
 from tests.made_up import landing_rows, write_tables
 from tests.support import plan_of
 
@@ -43,3 +49,57 @@ def test_lateness_is_judged_without_reading_the_bytes(files):
 def test_a_sample_is_cut_down_before_the_shuffle(files):
     below_shuffle = plan_of(estimates.preview_rows(files)).split("Exchange hashpartitioning")[1]
     assert "WindowGroupLimit" in below_shuffle
+
+
+def shuffles_of_file_bytes(frame):
+    def count(node):
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and "file_bytes" in node.output().toString()
+        return carries + sum(count(children.apply(n)) for n in range(children.size()))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return count(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (columns.estimate_distinct_values, 0),
+        (columns.estimate_value_shift, 0),
+        (columns.estimate_column_quantiles, 0),
+        (columns.suggest_column_types, 0),
+        (deliveries.find_unchanged_deliveries, 0),
+        (columns.convert_cell_types, 1),
+    ],
+)
+def test_file_bytes_stay_put_when_nothing_can_be_broadcast(
+    spark, files, tmp_path, without_broadcast, monkeypatch, job, expected
+):
+    steps, checkpoint = [], type(files).checkpoint
+    monkeypatch.setattr(tables, "use_all_cores", lambda table, *_: table)
+    monkeypatch.setattr(type(files), "checkpoint", lambda f: steps.append(f) or checkpoint(f))
+    steps.append(job(spark, str(tmp_path)))
+    assert sum(map(shuffles_of_file_bytes, steps)) == expected
+
+
+def test_packing_shuffles_files_once_when_nothing_can_be_broadcast(files, without_broadcast):
+    sound = Lookup(sound_deliveries(files), DELIVERY, n_bytes=F.sum("n_bytes"))
+    assert shuffles_of_file_bytes(packed_rows(files, sound)) == 1
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_column_reports.test_estimate_distinct_values,
+        test_column_reports.test_estimate_value_shift,
+        test_column_reports.test_convert_cell_types,
+        test_delivery_reports.test_find_unchanged_deliveries,
+        test_snapshot_jobs.test_discover_deal_keys,
+    ],
+)
+def test_rows_are_right_when_nothing_can_be_broadcast(spark, data, without_broadcast, check):
+    check(spark, data)
+
+
+def test_compaction_when_nothing_can_be_broadcast(spark, data, tmp_path, without_broadcast):
+    test_storage_jobs.test_compact_landing_files(spark, data, tmp_path)
