@@ -1,22 +1,21 @@
 """The streaming jobs, run until they have caught up with the tables of a data folder.
 
-A table that is a folder of several files is streamed in place, so a later run with the same
-``output`` takes only the files added since. A single file could only ever be one batch; its rows
-are replayed in order of arrival instead, with a stop and a restart midway.
+Each table is streamed in place, however many files it has. Called again with the same ``output``,
+a job resumes where it stopped, and takes only the files that it hasn't seen.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.filesystem import HadoopPath
 from quayside.operators.frames import conform
 from quayside.plans.places import Output, output_folder
-from quayside.sources.tables import DEAL_KEY, DEALS, read_for_parsing, table_path
-from quayside.streaming.inbox import read_inbox, replay
-from quayside.streaming.ingest import IngestStream, LiveTables, TypedFileStream
+from quayside.sources.tables import DEAL_KEY, DEALS, SCHEMAS, table_path
+from quayside.streaming.inbox import ExtractInbox, read_in_place
+from quayside.streaming.ingest import IngestStream, TypedFileStream
 from quayside.streaming.job import StreamJob
 from quayside.streaming.keyed import DealProductPairs, FirstCopies, Upserts
+from quayside.streaming.live import LiveTables
 from quayside.streaming.monitors import ArrivalBursts, ColumnTypes, HourlyArrivals
 
 STREAMED_DEAL_SCHEMA = (
@@ -29,26 +28,17 @@ NEWEST_DEAL_SCHEMA = (
 )
 
 
-def _feed(job: StreamJob, data_dir: str, *names: str, interrupt: bool = False) -> None:
-    spark = job.spark
-    tables = {table_path(data_dir, name): read_for_parsing(spark, data_dir, name) for name in names}
-    if any(len(table.inputFiles()) < 2 for table in tables.values()):
-        arrival = "arrived_at" if "landing_files" in names else "received_at"
-        replay(job, *tables.values(), arrival=arrival)
-        return
-    streams = [
-        read_inbox(spark, path, table.schema, HadoopPath(spark, path).size() // 2)
-        for path, table in tables.items()
-    ]
-    if interrupt:
-        job.stop_after_a_batch(*streams)
-    job.catch_up(*streams)
+def _feed(job: StreamJob, data_dir: str, *names: str) -> None:
+    job.catch_up(*(read_in_place(job.spark, table_path(data_dir, n), SCHEMAS[n]) for n in names))
 
 
 def stream_deal_files(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Append each sound deal file to a typed table as it lands: once, despite a stop midway."""
     job = TypedFileStream(spark, output_folder(spark, output, "deals"), DEALS, STREAMED_DEAL_SCHEMA)
-    _feed(job, data_dir, "landing_files", interrupt=True)
+    inbox = ExtractInbox(spark, f"{job.path}/inbox", DEALS)
+    _feed(inbox, data_dir, "landing_files")
+    job.stop_after_a_batch(inbox.stream())
+    job.catch_up(inbox.stream())
     return job.rows()
 
 
@@ -67,7 +57,7 @@ def stream_newest_sound_delivery(
     """Keep every table on its newest sound delivery while files arrive late and out of order."""
     job = LiveTables(spark, output_folder(spark, output, "live_tables"))
     _feed(job, data_dir, "landing_files")
-    return job.shown_deliveries().drop("column_names")
+    return job.shown_deliveries()
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

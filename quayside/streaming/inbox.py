@@ -1,13 +1,14 @@
-"""Getting input to a streaming job: from a folder that fills up, or from a finished table."""
+"""Getting input to a streaming job: from a folder that fills up, or from a table in place."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quayside.filesystem import HadoopPath, escape_glob
+from quayside.sources.tables import SCHEMAS
 from quayside.streaming.job import StreamJob
 
 _BYTES_PER_CORE_AND_BATCH = 1024**3
@@ -25,19 +26,35 @@ def read_inbox(
     return reader.schema(schema).parquet(folder)
 
 
-def replay(job: StreamJob, *tables: DataFrame, arrival: str, waves: int = 2) -> None:
-    """Send the rows of finished tables through a job, in order of their ``arrival`` column.
+def read_in_place(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table as a stream, be it one file or a folder that gains files."""
+    # A stream refuses the path of a single file, but takes a pattern that matches only that path.
+    folder, _, name = path.rpartition("/")
+    return read_inbox(spark, f"{escape_glob(folder)}/{{{escape_glob(name)}}}", schema)
+
 
-    They land in the job's inboxes in waves of about equal size. The job is started for each wave
-    and stops after it, as it does when a scheduler runs it from time to time. A job can be given
-    one replay only, since a second would double its input.
+class ExtractInbox(StreamJob):
+    """Picks one extract's files out of the landing table, into an inbox of their own.
+
+    A job on that inbox never scans the other extracts. It also gets its input in several batches,
+    even if the landing table came as one file.
     """
-    time = F.unix_micros(arrival)
-    times = reduce(DataFrame.union, (table.select(time.alias("time")) for table in tables))
-    cuts = times.approxQuantile("time", [wave / waves for wave in range(1, waves)], 0.01)
-    wave_of_row = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-    inboxes = {f"{job.path}/inbox-{number}": table for number, table in enumerate(tables)}
-    for wave in range(waves):
-        for inbox, table in inboxes.items():
-            table.where(wave_of_row == wave).write.parquet(f"{inbox}/wave-{wave}")
-        job.catch_up(*(read_inbox(job.spark, f"{box}/*", t.schema) for box, t in inboxes.items()))
+
+    _WAVES = 2
+
+    def __init__(self, spark: SparkSession, path: str, table_name: str):
+        super().__init__(spark, path)
+        self.table_name = table_name
+        self._folder = f"{path}/files"
+
+    def writer(self, files: DataFrame) -> DataStreamWriter:
+        """Append the extract's files, each exactly once."""
+        wave = F.pmod(F.hash("file_id"), F.lit(self._WAVES))
+        own = files.where(F.col("table_name") == self.table_name).withColumn("wave", wave)
+        return own.writeStream.format("parquet").partitionBy("wave").option("path", self._folder)
+
+    def stream(self) -> DataFrame:
+        """The files picked out so far, and those to come."""
+        batch_bytes = HadoopPath(self.spark, self._folder).size() // self._WAVES
+        schema = f"{SCHEMAS['landing_files']}, wave int"
+        return read_inbox(self.spark, self._folder, schema, batch_bytes).drop("wave")

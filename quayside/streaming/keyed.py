@@ -17,14 +17,11 @@ from quayside.operators.changes import newest_per_key
 from quayside.operators.deliveries import DELIVERY
 from quayside.operators.lookup import Lookup
 from quayside.operators.snapshots import ORIGIN_COLUMNS, keyed_rows, keyless_rows, snapshot_dates
+from quayside.sinks.daily import DailyLog
 from quayside.sinks.merged import MergedTable
 from quayside.sinks.versions import VersionedFolder
 from quayside.streaming.job import StreamJob
-
-
-def _of_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that can matter to a batch. The scan skips the files of other days."""
-    return stored.where(F.col("extract_date").isin(snapshot_dates(batch)))
+from quayside.workspace import checkpoint_with_totals
 
 
 class FirstCopies(StreamJob):
@@ -33,6 +30,7 @@ class FirstCopies(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._passed = VersionedFolder(spark, f"{path}/files")
+        self._digests = DailyLog(spark, f"{path}/digests")
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         """Append the files whose content is new."""
@@ -42,13 +40,14 @@ class FirstCopies(StreamJob):
         """Process one batch. Copies are told apart by digest, so their bytes are not shuffled."""
         digest = F.sha2("file_bytes", 256).alias("content_sha256")
         firsts = files.groupBy(*DELIVERY, digest).agg(F.min("file_id").alias("file_id"))
-        passed = self._passed.read_parts(before=batch_id)
-        if passed is not None:
-            known = _of_same_days(passed, files)
-            firsts = firsts.join(known, [*DELIVERY, "content_sha256"], "left_anti")
+        content, days = [*DELIVERY, "content_sha256"], snapshot_dates(files)
+        if (known := self._digests.read(days, batch_id - 1)) is not None:
+            firsts = firsts.join(known, content, "left_anti")
         chosen = Lookup(firsts.select("file_id", "content_sha256"), ["file_id"])
         size = F.length("file_bytes").cast("bigint")
-        self._passed.write(chosen.attach(files, None).withColumn("n_bytes", size), batch_id)
+        passed = chosen.attach(files, None).withColumn("n_bytes", size)
+        stored = self._passed.read(self._passed.write(passed, batch_id))
+        self._digests.append(stored.select(*content), days, batch_id)
 
     def files(self) -> DataFrame | None:
         """The files passed on, with ``content_sha256`` and ``n_bytes``."""
@@ -93,7 +92,8 @@ class DealProductPairs(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._arrivals = VersionedFolder(spark, f"{path}/arrivals")
+        self._deals = DailyLog(spark, f"{path}/deals")
+        self._products = DailyLog(spark, f"{path}/products")
         self._pairs = VersionedFolder(spark, f"{path}/pairs")
 
     def writer(self, deals: DataFrame, products: DataFrame) -> DataStreamWriter:
@@ -109,17 +109,31 @@ class DealProductPairs(StreamJob):
         return both.writeStream.foreachBatch(self.pair)
 
     def pair(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one batch of rows from either side."""
-        new = self._arrivals.read(self._arrivals.write(batch, batch_id))
-        rows = new.withColumn("is_new", F.lit(True))
-        earlier = self._arrivals.read_parts(before=batch_id)
-        if earlier is not None:
-            rows = rows.union(_of_same_days(earlier, new).withColumn("is_new", F.lit(False)))
-
-        product = F.struct("row_id", "received_at", "product_type", "is_new").alias("product")
-        products = Lookup(rows.where(~F.col("is_deal")).select(*self._MATCH, product), self._MATCH)
-        pairs = products.attach(rows.where("is_deal"), "row_id")
-        completed = pairs.where(F.col("is_new") | F.col("product.is_new")).select(
+        """Join the batch's deals to all products, and the earlier deals to the batch's products."""
+        is_deal = F.col("is_deal")
+        batch, days = checkpoint_with_totals(
+            batch,
+            deals=F.collect_set(F.when(is_deal, F.col("extract_date"))),
+            products=F.collect_set(F.when(~is_deal, F.col("extract_date"))),
+        )
+        product = F.struct("row_id", "received_at", "product_type").alias("product")
+        deals = batch.where(is_deal).select(*self._MATCH, "row_id", "received_at", "amount")
+        products = batch.where(~is_deal).select(*self._MATCH, product)
+        self._deals.append(deals, days["deals"], batch_id)
+        self._products.append(products, days["products"], batch_id)
+
+        all_products = self._products.read(days["deals"], batch_id)
+        pairs = self._join(deals, products.limit(0) if all_products is None else all_products)
+        if (waiting := self._deals.read(days["products"], batch_id - 1)) is not None:
+            pairs = pairs.union(self._join(waiting, products))
+        self._pairs.write(pairs, batch_id)
+
+    def pairs(self) -> DataFrame | None:
+        """All pairs so far."""
+        return self._pairs.read_parts()
+
+    def _join(self, deals: DataFrame, products: DataFrame) -> DataFrame:
+        return Lookup(products, self._MATCH).attach(deals, "row_id").select(
             F.col("row_id").alias("deal_row_id"),
             F.col("product.row_id").alias("product_row_id"),
             *self._MATCH,
@@ -127,8 +141,3 @@ class DealProductPairs(StreamJob):
             "amount",
             F.greatest("received_at", "product.received_at").alias("ready_at"),
         )
-        self._pairs.write(completed, batch_id)
-
-    def pairs(self) -> DataFrame | None:
-        """All pairs so far."""
-        return self._pairs.read_parts()

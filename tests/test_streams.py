@@ -1,18 +1,21 @@
 """The streaming jobs: their results, what they show between batches, and replays after a crash."""
 
 import hashlib
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from quayside.plans import streams as jobs
-from quayside.sources.tables import DEAL_KEY, SCHEMAS, read_table
-from quayside.streaming.inbox import read_inbox, replay
-from quayside.streaming.ingest import IngestStream, LiveTables, TypedFileStream
+from quayside.sinks.daily import DailyLog
+from quayside.sources.tables import DEAL_KEY, SCHEMAS
+from quayside.streaming.inbox import read_inbox
+from quayside.streaming.ingest import IngestStream, TypedFileStream
 from quayside.streaming.keyed import DealProductPairs, FirstCopies, Upserts
+from quayside.streaming.live import LiveTables
 from quayside.streaming.monitors import ArrivalBursts, ColumnTypes, HourlyArrivals
-from tests.made_up import awkward_tables, day, moment
+from tests.made_up import as_folders, awkward_tables, day, moment
 from tests.plain_reader import FAULTS, group_by, read_as
 from tests.support import assert_rows, frame, rows_of
 
@@ -75,17 +78,52 @@ def test_stream_drop_resent_files(spark, data):
     assert all(contents[row[4]] == row[:4] for row in passed)
 
 
-def test_a_folder_is_streamed_in_place_and_a_later_run_takes_only_new_files(spark, tmp_path):
+def forget_last_commit(job_folder):
+    """As if the process had died after writing the last batch, but before noting that it had."""
+    last = max(Path(job_folder).glob("checkpoint/commits/[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    return last
+
+
+@pytest.mark.parametrize("name", [name for name in dir(jobs) if name.startswith("stream_")])
+def test_every_job_resumes_on_its_output_and_takes_files_added_since(spark, tmp_path, name):
+    def run(folder, output):
+        # Which of several copies is passed on depends on the order of arrival.
+        open_choice = ["file_id"] * (name == "stream_drop_resent_files")
+        return getattr(jobs, name)(spark, str(folder), str(tmp_path / output)).drop(*open_choice)
+
+    def deliver(pattern):
+        for part in parts.glob(f"*.parquet/{pattern}.parquet"):
+            (growing / part.parent.name).mkdir(parents=True, exist_ok=True)
+            shutil.copy(part, growing / part.parent.name)
+
+    whole, growing = awkward_tables(tmp_path / "whole"), tmp_path / "growing"
+    parts = Path(as_folders(whole, tmp_path))
+    deliver("0")
+    first = rows_of(run(growing, "out"))
+    assert_rows(run(growing, "out"), first)
+
+    forget_last_commit(next(tmp_path.glob("out/*")))
+    deliver("[12]")
+    unbroken = rows_of(run(whole, "unbroken"))
+    assert Counter(unbroken) != Counter(first)
+    assert_rows(run(growing, "out"), unbroken)
+    assert_rows(run(whole, "unbroken"), unbroken)
+
+
+def test_deal_files_come_in_several_batches_and_no_other_file_is_copied(spark, tmp_path):
     expected = []
     for ids in (range(6), range(6, 9)):
         files = [(n, "deal_info", day(1), moment(1), b"deal_id\n%d" % n) for n in ids]
-        table = frame(spark, files, SCHEMAS["landing_files"])
+        other = (-ids[-1], "other", day(1), moment(1), b"")
+        table = frame(spark, [*files, other], SCHEMAS["landing_files"]).coalesce(1)
         table.write.parquet(f"{tmp_path}/landing_files.parquet", mode="append")
         expected += [(n, n) for n in ids]
         deals = jobs.stream_deal_files(spark, str(tmp_path), f"{tmp_path}/out")
         assert_rows(deals.select("file_id", "deal_id"), expected)
     assert len(list(tmp_path.glob("out/deals/checkpoint/commits/[0-9]"))) > 2
-    assert not list(tmp_path.glob("out/deals/inbox*"))
+    assert spark.read.parquet(f"{tmp_path}/out/deals/inbox/files").count() == len(expected)
 
 
 def feed(job, rows, schema=SCHEMAS["landing_files"]):
@@ -109,6 +147,45 @@ def test_live_tables_move_on_and_fall_back(spark, tmp_path):
         job.read("other")
 
 
+def test_a_live_table_opens_only_the_packs_that_hold_its_delivery(spark, tmp_path):
+    job = LiveTables(spark, str(tmp_path), pack_size=100)
+    for batch, day_no in enumerate([1, 2, 2]):
+        files = [(f"t{n}", day(day_no), moment(9), b"a\n%d" % batch) for n in range(200)]
+        feed(job, [(1000 * batch + number, *file) for number, file in enumerate(files)])
+    feed(job, [(-1, "bare", day(1), moment(9), b"a,b")])
+    table = job.read("t7")
+    assert_rows(table, [(1,), (2,)])
+    assert len(table.inputFiles()) == 2 < len(list(tmp_path.glob("rows/*/*.parquet"))) / 5
+    assert_rows(job.read("bare").select("a", "b"), [])
+
+
+def test_a_daily_log_is_read_by_day_and_compacted(spark, tmp_path):
+    log = DailyLog(spark, str(tmp_path), fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        days = [day(1), day(2)] if batch_id == 0 else [day(2)]
+        rows = frame(spark, [(d, batch_id) for d in days], "extract_date date, n int")
+        log.append(rows, days, batch_id)
+        assert_rows(log.read([day(2)], batch_id), [(day(2), n) for n in range(batch_id + 1)])
+    for day_no, batches in [(1, {0}), (2, {3, 4})]:
+        files = log.read([day(day_no)], 4).inputFiles()
+        assert {int(Path(file).parts[-3][:6]) for file in files} == batches
+    assert log.read([day(3)], 4) is None and log.read([day(1)], -1) is None
+
+
+def test_a_batch_of_deals_does_not_read_the_earlier_deals(spark, tmp_path):
+    schema = (
+        "row_id bigint, extract_date date, received_at timestamp, product_id bigint,"
+        " is_deal boolean, amount double, product_type string"
+    )
+    job = DealProductPairs(spark, str(tmp_path))
+    for row_id, is_deal in enumerate([True, False, True]):
+        if row_id == 2:
+            for stored in tmp_path.glob("deals/*/day=*/*.parquet"):
+                stored.write_bytes(b"unreadable")
+        job.pair(frame(spark, [(row_id, day(1), moment(1), 7, is_deal, 1.0, "x")], schema), row_id)
+    assert_rows(job.pairs().select("deal_row_id", "product_row_id"), [(0, 1), (2, 1)])
+
+
 def test_column_types_are_revised_batch_by_batch(spark, tmp_path):
     job = ColumnTypes(spark, str(tmp_path))
     for cells, types in [
@@ -136,6 +213,7 @@ FILES, DEALS = ["landing_files"], ["deal_rows"]
     [
         (TypedFileStream, ("deal_info", "note string"), FILES, ["rows", "refused_files"]),
         (IngestStream, (), FILES, ["stored_rows", "quarantine", "files"]),
+        (LiveTables, (), FILES, ["shown_deliveries"]),
         (HourlyArrivals, (), FILES, ["latest"]),
         (ArrivalBursts, (), FILES, ["bursts"]),
         (FirstCopies, (), FILES, ["files"]),
@@ -146,18 +224,14 @@ FILES, DEALS = ["landing_files"], ["deal_rows"]
 def test_a_batch_replayed_after_a_crash_changes_nothing(
     spark, tmp_path, job_type, arguments, inputs, outputs
 ):
-    folder = awkward_tables(tmp_path / "data")
-    tables = [read_table(spark, folder, name) for name in inputs]
+    folder = as_folders(awkward_tables(tmp_path / "data"), tmp_path)
+    file_by_file = [read_inbox(spark, f"{folder}/{n}.parquet", SCHEMAS[n], 1) for n in inputs]
     job = job_type(spark, f"{tmp_path}/job", *arguments)
-    replay(job, *tables, arrival="arrived_at" if inputs == FILES else "received_at")
+    job.catch_up(*file_by_file)
     before = {name: rows_of(getattr(job, name)()) for name in outputs}
 
-    # As if the process had died after writing the last batch, but before noting that it had.
-    last_commit = Path(job.path, "checkpoint", "commits", "1")
-    last_commit.unlink()
-    last_commit.with_name(".1.crc").unlink(missing_ok=True)
-    inboxes = {f"{job.path}/inbox-{number}/*": table.schema for number, table in enumerate(tables)}
-    job.catch_up(*(read_inbox(spark, folder, schema) for folder, schema in inboxes.items()))
+    last_commit = forget_last_commit(job.path)
+    job.catch_up(*file_by_file)
 
     assert last_commit.exists()
     for name, rows in before.items():
