@@ -21,6 +21,8 @@ from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
 
 _MOST_DIGITS = 38
+# A double keeps 15 significant digits, and exponents of up to about 300.
+_BEYOND_DOUBLE = r"\A[\s+\-0.]*+(?:\d\.?){15}[0.]*+[1-9]|[eE][+-]?0*+(?:[3-9]\d\d|\d{4})|\d{300}"
 
 
 def _longest_match(name: str, pattern: str) -> Tally:
@@ -30,9 +32,14 @@ def _longest_match(name: str, pattern: str) -> Tally:
     return Tally(name, measure, F.max)
 
 
+def _any_match(name: str, pattern: str) -> Tally:
+    return Tally(name, lambda cells: F.exists(cells, lambda cell: cell.rlike(pattern)), F.bool_or)
+
+
 _FIT_EVIDENCE = (
     *TYPE_EVIDENCE,
-    Tally("zero_padded", lambda cells: F.exists(cells, values.has_leading_zero), F.bool_or),
+    _any_match("zero_padded", r"\A\s*[+-]?0\d"),
+    _any_match("beyond_double", _BEYOND_DOUBLE),
     Tally("decimals", lambda cells: F.forall(cells, is_decimal), F.bool_and),
     Tally("dates", lambda cells: F.forall(cells, lambda c: read_date(c).isNotNull()), F.bool_and),
     _longest_match("digits", r"\A\s*[+-]?(\d+)"),
@@ -43,19 +50,20 @@ _FIT_EVIDENCE = (
 def suggested_types(files: DataFrame) -> DataFrame:
     """For each column of each sound delivery, a type to declare that all its values fit.
 
-    Unlike inference, it keeps zero-padded codes as text and integers with nulls as integers, and
-    it knows decimal commas and dates. A column without values stays text.
+    Unlike inference, it keeps integers with nulls as integers, and it knows decimal commas and
+    dates. A column stays text if any value would lose a leading zero or a digit, or if it has none.
     """
     tally = F.col("tally")
     forms, precision = tally["forms"], tally["digits"] + tally["scale"]
     inferred = tallied_type(tally)
-    is_code = tally["zero_padded"] | (tally["decimals"] & (precision > _MOST_DIGITS))
+    too_long = F.when(tally["decimals"], precision > _MOST_DIGITS).otherwise(tally["beyond_double"])
     decimal = F.format_string("decimal(%d,%d)", precision, tally["scale"])
     suggested = (
-        F.when((forms == 0) | is_code, "string")
+        F.when(forms == 0, "string")
+        .when(tally["dates"], "date")
+        .when(tally["zero_padded"] | too_long, "string")
         .when(forms == values.INTEGER, "bigint")
         .when(tally["decimals"] & (tally["scale"] > 0), decimal)
-        .when(tally["dates"], "date")
         .otherwise(inferred)
     )
     return tallied_columns(files, _FIT_EVIDENCE).select(

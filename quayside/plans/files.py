@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import file_reports
+from quayside.operators import file_reports, trailers
 from quayside.sources.tables import landing_files, read_table
 
 
@@ -50,4 +50,4 @@ def find_utf8_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_trailer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that end in a line of totals, and check the row count that it states."""
-    return file_reports.trailer_counts(landing_files(spark, data_dir))
+    return trailers.trailer_counts(landing_files(spark, data_dir))

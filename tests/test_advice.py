@@ -1,21 +1,28 @@
 """Suggested types and delimiters, and the check of trailer lines."""
 
+import datetime
+import re
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from quayside.operators.advice import suggested_types
-from quayside.operators.file_reports import trailer_counts
 from quayside.operators.snapshots import apply_declared_schema
+from quayside.operators.trailers import trailer_counts
 from quayside.plans.columns import suggest_column_types
 from quayside.plans.deliveries import suggest_delimiters
 from quayside.plans.files import check_trailer_counts
-from tests.plain_reader import Delivery, is_integer
-from tests.support import assert_rows, frame, landing_frame
+from tests.plain_reader import Delivery, read_as
+from tests.support import assert_rows, frame, landing_frame, rows_of
 
 
 def test_every_value_fits_its_suggested_type(spark):
     cases = {
         "gaps": ("7", "NA", "bigint"),
         "code": ("007", "12", "string"),
+        "dotted_code": ("01.11", "02.20", "string"),
+        "mangled_account": ("40817810099910004312", "4.08178E+19", "string"),
+        "huge": ("1e999", "1", "string"),
         "account": ("40817810099910004312", "1", "string"),
         "money": ("-1200,5", " 3.125", "decimal(7,3)"),
         "endless": ("0." + "3" * 40, "1", "string"),
@@ -35,14 +42,31 @@ def test_every_value_fits_its_suggested_type(spark):
     assert typed.where(F.size("bad_columns") > 0).isEmpty()
 
 
-def test_every_current_column_gets_a_suggestion(spark, data):
-    expected = [
-        (*d.key, no, name, d.types[no], True)
+def survives(value, data_type):
+    """Whether a value of that type still says all that the text did."""
+    if data_type in ("string", "boolean"):
+        return read_as(value, data_type) is not None
+    if data_type == "date":
+        return bool(datetime.datetime.strptime(value, "%d.%m.%Y" if "." in value else "%Y-%m-%d"))
+    exact = Decimal(value.strip().replace(",", "."))
+    if re.match(r"[+-]?0[0-9]", value.strip()):
+        return False
+    if data_type in ("bigint", "double"):
+        return Decimal(repr(read_as(value, data_type))) == exact
+    precision, scale = map(int, re.findall("[0-9]+", data_type))
+    return exact.adjusted() < precision - scale and -exact.as_tuple().exponent <= scale
+
+
+def test_no_current_value_loses_anything_as_its_suggested_type(spark, data):
+    columns = {
+        (*d.key, no, name, d.types[no]): d.values[no]
         for d in data.landing.current_sound
         for no, name in enumerate(d.names)
-    ]
-    result = suggest_column_types(spark, data.folder)
-    assert_rows(result.withColumn("suggested_type", F.isnotnull("suggested_type")), expected)
+    }
+    suggested = {row[:-1]: row[-1] for row in rows_of(suggest_column_types(spark, data.folder))}
+    assert suggested.keys() == columns.keys()
+    for key, values in columns.items():
+        assert not [value for value in values if not survives(value, suggested[key])], key
 
 
 def test_suggest_delimiters(spark, data):
@@ -58,25 +82,33 @@ def test_suggest_delimiters(spark, data):
 
 
 def test_trailers_are_recognized_and_checked(spark):
-    texts = [
-        'a;b;c\n1;"x\ny"\n\nИТОГО ;;1\n\n',
-        "a,b\n1,x\nTotal,3",
-        "a,b\nВсего,0\n",
-        "total,5\n",
-        "a,b\nИтого,1\n2,x\n",
-        "a,b\n1,x\nИтого,много\n",
-        "",
-    ]
-    found = trailer_counts(landing_frame(spark, *(("t", 1, text) for text in texts)))
-    expected = [(1, 1, 1, True), (2, 3, 1, False), (3, 0, 0, True)]
+    cases = {
+        'a;b;c\n1;"x\ny"\n\nИТОГО ;;1\n\n': (1, 1, True),
+        "a,b\n1,x\nTotal,3": (3, 1, False),
+        "a,b\nВсего,0\n": (0, 0, True),
+        "a,b\n1,x\nВсего,0\n": (0, 1, False),
+        "a;b;c\nx;y;10\nx;y;20\nИтого;2;30": (2, 2, True),
+        "a;b;c\nx;10;y\nx;20;y\nИтого;30;3": (3, 2, False),
+        "a;b\nx;10,5\nx;19,5\nИтого;30": (None, 2, None),
+        'a;b\nx;y\n"Итого:";1': (1, 1, True),
+        "a;b;c\nx;y;z\nИтого;NULL;1": (1, 1, True),
+        "a;sum, rub\nx;y\nИтого;1": (1, 1, True),
+        "a\nx\nИтого": (None, 1, None),
+        "a,b\n1,x\nИтого,много\n": (None, 1, None),
+        "total,5\n": None,
+        "a,b\nИтого,1\n2,x\n": None,
+        "a,b\nTotal Energy,1\n": None,
+        "": None,
+    }
+    found = trailer_counts(landing_frame(spark, *(("t", 1, text) for text in cases)))
+    expected = [(number, *counts) for number, counts in enumerate(cases.values(), 1) if counts]
     assert_rows(found.drop("table_name", "extract_date"), expected)
 
 
-def test_check_trailer_counts(spark, data):
-    expected = []
-    for file in (file for file in data.landing.files if file.rows):
-        label, *counts = list(filter(None, file.rows[-1].cells)) or [""]
-        if label == "Итого" and len(counts) == 1 and is_integer(counts[0]):
-            stated, n_rows = int(counts[0]), len(file.rows) - 1
-            expected.append((file.id, file.table, file.day, stated, n_rows, stated == n_rows))
-    assert_rows(check_trailer_counts(spark, data.folder), expected)
+def test_every_file_whose_last_line_starts_with_the_label_is_found(spark, data):
+    last_lines = {file.id: file.text.strip().rpartition("\n")[2] for file in data.landing.files}
+    found = {row.file_id: row for row in check_trailer_counts(spark, data.folder).collect()}
+    assert found.keys() == {key for key, line in last_lines.items() if re.match('"?Итого', line)}
+    for file_id, row in found.items():
+        stated = [] if row.n_stated is None else [str(row.n_stated)]
+        assert re.findall("[0-9]+", last_lines[file_id]) == stated
