@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import names_where
 from quayside.operators.frames import report_frame, use_all_cores
-from quayside.operators.snapshots import cell_columns, keyed_rows, normalize_nulls
+from quayside.operators.lookup import Lookup
+from quayside.operators.snapshots import cell_columns, explode_cells, keyed_rows
 from quayside.workspace import checkpoint_with_totals
 
 ColumnSet = tuple[str, ...]
@@ -71,12 +72,11 @@ def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFra
 def near_keys(rows: DataFrame, max_columns: int = 3, percent: int = 99) -> DataFrame:
     """The smallest column sets that tell at least ``percent`` of the distinct rows apart.
 
-    One job counts all sets of one size, exactly. It leaves out the supersets of a near key, and
-    the sets that are bound to fall short.
+    Values become integers first, so no text is shuffled per set. One job then counts all sets of
+    one size, exactly. It leaves out the supersets of a near key, and the sets bound to fall short.
     """
     columns = sorted(cell_columns(rows))
-    distinct = normalize_nulls(rows).select(*columns).distinct()
-    distinct, totals = checkpoint_with_totals(distinct, n_rows=F.count("*"))
+    distinct, totals = checkpoint_with_totals(_distinct_codes(rows, columns), n_rows=F.count("*"))
     distinct, n_rows = use_all_cores(distinct, *columns), totals["n_rows"]
     known: dict[ColumnSet, _Variety] = {}
     found: list[ColumnSet] = []
@@ -87,7 +87,7 @@ def near_keys(rows: DataFrame, max_columns: int = 3, percent: int = 99) -> DataF
     for size in range(1, max_columns + 1):
         level = [c for c in combinations(columns, size) if not any(set(k) <= set(c) for k in found)]
         known |= {names: _Variety(_upper_bound(names, known, n_rows)) for names in level}
-        known |= _count_combinations(distinct, list(filter(is_enough, level)))
+        known |= _count_combinations(distinct, list(filter(is_enough, level)), n_rows)
         found += filter(is_enough, level)
 
     return report_frame(
@@ -113,11 +113,27 @@ def _upper_bound(names: ColumnSet, known: Mapping[ColumnSet, _Variety], n_rows:
     return min(limits)
 
 
-def _count_combinations(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, _Variety]:
+def _distinct_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows, with an exact integer for each value, or null if only one row has it."""
+    cells = explode_cells(rows, "row_id").fillna({"value": ""})
+    by_value = cells.groupBy("column_name", "value")
+    codes = by_value.agg(F.min("row_id").alias("code"), F.count("*").alias("n_rows"))
+    repeated = Lookup(codes.where("n_rows > 1").drop("n_rows"), ["column_name", "value"])
+    in_place = (F.min(F.when(F.col("column_name") == n, F.col("code"))).alias(n) for n in columns)
+    own_id = F.when(F.count("code") < len(columns), F.col("row_id")).alias("own_id")
+    coded = repeated.attach(cells, "row_id", "left").groupBy("row_id").agg(own_id, *in_place)
+    return coded.drop("row_id").distinct().drop("own_id")
+
+
+def _count_combinations(
+    codes: DataFrame, sets: Sequence[ColumnSet], n_rows: int
+) -> dict[ColumnSet, _Variety]:
+    """A row with a value of its own can't collide, so sets with that column leave it out."""
     if not sets:
         return {}
     numbered = ", ".join(f"{no}, `{'`, `'.join(names)}`" for no, names in enumerate(sets))
-    stacked = rows.selectExpr(f"stack({len(sets)}, {numbered})")
+    stacked = codes.selectExpr(f"stack({len(sets)}, {numbered})").dropna()
     counts = stacked.groupBy(*stacked.columns).count()
-    totals = counts.groupBy(stacked.columns[0]).agg(F.count("*"), F.max("count"))
-    return {sets[no]: _Variety(*figures) for no, *figures in totals.collect()}
+    totals = counts.groupBy(stacked.columns[0]).agg(F.sum(F.col("count") - 1), F.max("count"))
+    found = {sets[no]: _Variety(n_rows - repeats, most) for no, repeats, most in totals.collect()}
+    return dict.fromkeys(sets, _Variety(n_rows)) | found

@@ -1,19 +1,26 @@
-"""An exact similarity join of sets, by prefix filtering.
+"""A similarity join of sets of any size, by prefix filtering on signatures of bounded size.
 
-From Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (ICDE 2006).
-If every set lists its elements from rarest to commonest, two sets of Jaccard similarity t share an
-element within the first ``1 - t`` of both lists. Only those rare elements propose pairs, so one
-that most sets hold proposes none, and no pair is missed. Each is then checked on its whole sets.
+A set's signature is its elements of least hash: all of them, or a half, a quarter and so on, until
+about ``SIGNATURE_SIZE`` are left (Broder, "On the Resemblance and Containment of Documents", 1997).
+So small sets are compared exactly, and a pair of large ones costs no more than a pair of those.
+
+If every signature lists its elements from rarest to commonest, two of Jaccard similarity t share an
+element within the first ``1 - t`` of both lists (Chaudhuri et al., ICDE 2006). Only those rare
+elements propose pairs, so one that most sets hold proposes none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import Lookup
 from quayside.workspace import checkpoint
 
+SIGNATURE_SIZE = 2048
+
+# An estimate may lie this share below the threshold, which at 0.8 is five standard errors or more.
+_ESTIMATE_SLACK = 0.08
 # Elements of about equal frequency are ranked in this many steps, never one by one.
 _STEPS = 64
 # Sets that must be paired are paired in tiles of about this many on each side.
@@ -23,6 +30,8 @@ _TILE = 1024
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """From ``set`` and ``element``, all pairs ``set_a < set_b`` of at least that ``similarity``.
 
+    If either set is beyond ``SIGNATURE_SIZE`` the similarity is an estimate, with a standard error
+    under 0.016, and a pair a little below the threshold may appear so that none above it is missed.
     Equal sets are compared only once, through a *leader* that stands for all of them.
     """
     members = checkpoint(members.distinct())
@@ -42,26 +51,45 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     return _for_all_equals(pairs.union(twins), classes.attach(sets, "set"))
 
 
+def _signatures(members: DataFrame, threshold: float) -> DataFrame:
+    """The hashed elements of each set at each ``level`` at which it may meet a similar set.
+
+    A level is a number of halvings, and two sets meet at that of the larger. A ``set`` becomes a
+    struct of its ``name``, the ``level`` and whether that ``is_own``.
+    """
+
+    def level_for(size: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(size / SIGNATURE_SIZE)), F.lit(0)).cast("int")
+
+    levels = F.sequence(level_for(F.col("size")), level_for(F.col("size") / threshold))
+    kept = members.withColumn("level", F.explode(levels))
+    kept = kept.where("level = 0 OR shiftrightunsigned(xxhash64(element), 64 - level) = 0")
+    is_own = F.col("level") == level_for(F.col("size"))
+    signature = F.struct(F.col("set").alias("name"), "level", is_own.alias("is_own"))
+    hashes = F.collect_list(F.xxhash64("level", "element"))
+    return kept.groupBy(signature.alias("set")).agg(hashes.alias("hashes"))
+
+
 def _similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    counts = members.groupBy("element").agg(F.count("*").alias("n_sets"))
+    signatures = checkpoint(_signatures(members, threshold))
+    least = threshold * F.when(F.col("set.level") == 0, 1).otherwise(1 - _ESTIMATE_SLACK)
+    elements = signatures.select("set", least, F.size("hashes"), F.explode("hashes"))
+    elements = elements.toDF("set", "least", "size", "element")
+    counts = elements.groupBy("element").agg(F.count("*").alias("n_sets"))
     in_several = Lookup(counts.where(F.col("n_sets") > 1), ["element"])
-    shared = checkpoint(in_several.attach(members, "set"))
-    candidates = Lookup(_candidates(_rarest(shared, threshold), threshold), ["set_a"])
+    candidates = _candidates(_rarest(checkpoint(in_several.attach(elements, "set"))))
 
-    elements = shared.select("set", "element")
-    n_shared = F.col("count")
-    similarity = n_shared / (F.col("sizes") - n_shared)
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
     return (
-        candidates.attach(elements.toDF("set_a", "element"), "element")
-        .join(elements.toDF("set_b", "element"), ["set_b", "element"], "left_semi")
-        .groupBy("set_a", "set_b", "sizes")
-        .count()
-        .select("set_a", "set_b", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        candidates.join(signatures.toDF("set_a", "a"), "set_a")
+        .join(signatures.toDF("set_b", "b"), "set_b")
+        .where(similarity >= F.col("least"))
+        .select("set_a.name", "set_b.name", similarity)
+        .toDF("set_a", "set_b", "similarity")
     )
 
 
-def _rarest(shared: DataFrame, threshold: float) -> DataFrame:
+def _rarest(shared: DataFrame) -> DataFrame:
     """The shared elements that are rare enough within their set to propose a pair.
 
     Elements are ranked by the magnitude of their frequency and a hash, so the window below sees a
@@ -71,10 +99,10 @@ def _rarest(shared: DataFrame, threshold: float) -> DataFrame:
     ranked = shared.withColumn("rank", rank)
     from_here_on = F.sum("count").over(Window.partitionBy("set").orderBy(F.desc("rank")))
     cutoffs = (
-        ranked.groupBy("set", "size", "rank")
+        ranked.groupBy("set", "size", "least", "rank")
         .count()
         .withColumn("remaining", from_here_on)
-        .where(F.col("remaining") / F.col("size") >= threshold)
+        .where(F.col("remaining") / F.col("size") >= F.col("least"))
         .groupBy("set")
         .agg(F.max("rank").alias("last_rank"))
     )
@@ -82,7 +110,7 @@ def _rarest(shared: DataFrame, threshold: float) -> DataFrame:
     return with_cutoff.where(F.col("rank") <= F.col("last_rank"))
 
 
-def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
+def _candidates(rarest: DataFrame) -> DataFrame:
     """Pairs of comparable size that share one of their rarest elements."""
     n_tiles = F.ceil(F.col("n_sets") / _TILE)
     tiled = rarest.select(
@@ -91,14 +119,15 @@ def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
         F.explode(F.sequence(F.lit(0), n_tiles - 1)),
         "set",
         "size",
+        "least",
     )
-    a = tiled.toDF("element", "row", "column", "set_a", "size_a")
-    b = tiled.toDF("element", "column", "row", "set_b", "size_b")
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    a = tiled.toDF("element", "row", "column", "set_a", "size_a", "least")
+    b = tiled.drop("least").toDF("element", "column", "row", "set_b", "size_b")
+    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= F.col("least")
     return (
         a.join(b, ["element", "row", "column"])
-        .where((F.col("set_a") < F.col("set_b")) & comparable)
-        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .where(F.expr("set_a < set_b AND (set_a.is_own OR set_b.is_own)") & comparable)
+        .select("set_a", "set_b", "least")
         .distinct()
     )
 

@@ -162,3 +162,25 @@ def test_similar_sets_misses_no_pair(spark, without_broadcast, monkeypatch, thre
         similarity.similar_sets(frame(spark, members * 2, "set int, element int"), threshold, 4),
         [pair for pair in pairs if pair[2] >= threshold],
     )
+
+
+def test_large_sets_are_compared_by_signatures_of_bounded_size(spark):
+    spans = [(0, 60_000), (0, 66_000), (6000, 66_000), (30_000, 90_000), (0, 2000), (0, 2300)]
+    bounds = frame(spark, [(n, *s) for n, s in enumerate(spans)], "set int, low int, high int")
+    members = bounds.selectExpr("set", "high - low AS size", "explode(sequence(low + 1, high))")
+    members = members.withColumnRenamed("col", "element")
+    pairs = similarity.similar_sets(members.drop("size"), 0.8).collect()
+    found = {(a, b): value for a, b, value in pairs}
+    exact = {(0, 1): 60 / 66, (0, 2): 54 / 66, (1, 2): 60 / 66, (4, 5): 20 / 23}
+    assert found == pytest.approx(exact, abs=0.05)
+    largest = similarity._signatures(members, 0.8).agg(F.max(F.size("hashes"))).first()[0]
+    assert largest < 1.1 * similarity.SIGNATURE_SIZE
+
+
+@pytest.mark.parametrize("n_rows", [144, 146, 5000])
+def test_the_evidence_for_types_does_not_depend_on_a_files_length(spark, n_rows):
+    rows = ["1;1.5;x;;7", "2;2.5;y;;8"] * (n_rows // 2 - 1) + [";;;;9", "3;4;z;;9"]
+    files = landing_frame(spark, ("t", 1, "\n".join(["a;b;c;d;e", *rows])))
+    types = ["double", "double", "string", "double", "bigint"]
+    found = typed_sound_deliveries(files).select("n_rows", "evidence", "column_types")
+    assert_rows(found, [(n_rows, [33, 4, 16, 32, 1], types)])
