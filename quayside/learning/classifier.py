@@ -11,6 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.learning.bayes import TraitBayes
 from quayside.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,10 @@ def held_out() -> Column:
 
 
 def classify(
-    examples: DataFrame, labels: DataFrame, classes: Sequence[str], estimator: Estimator
+    examples: DataFrame,
+    labels: DataFrame,
+    classes: Sequence[str],
+    estimator: Estimator | TraitBayes,
 ) -> Classification:
     """Fit ``estimator`` to the examples' ``features`` and predict a class for every example.
 

@@ -1,16 +1,18 @@
-"""The edits that can turn a faulty record into a row of the right width."""
+"""The edits that can turn a faulty record into a row of the right width, cell by cell.
 
-from __future__ import annotations
+However the surplus cells are removed, a column ends up with one of only four texts: its own cell,
+the cell that moves up into its place, or the run of cells from its place on, joined with or without
+their delimiters. Each is scored once, and a row's score is the sum of its cells'.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
-from quayside.functions.arrays import padded
-from quayside.functions.encoding import REPLACEMENT, repertoire
-from quayside.operators.frames import bind
+from quayside.functions.encoding import REPLACEMENT
+from quayside.functions.shapes import shape
 
 # What each edit costs, in bits. Those that throw text away or invent it cost most.
 EDIT_COSTS = {
@@ -23,71 +25,100 @@ EDIT_COSTS = {
     "restored_byte": 4,
 }
 
+_OWN, _MOVED, _JOINED, _TIDIED = range(4)
+# One character of each kind that a value's shape tells apart.
+_FILLERS = "0аА .,-/:"
 
-def candidate_rows(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The different ``cells`` that edits can make of each record, each at its least ``cost``.
 
-    Records have ``record_text``, ``sep``, ``header`` and the ``edits`` made so far.
-    """
-    record, sep, cells, width = F.col("record_text"), F.col("sep"), F.col("cells"), F.size("header")
+def readings(records: DataFrame) -> DataFrame:
+    """One row for each way to read a record's quotes: its ``reading``, ``cost`` and ``cells``."""
+    record, sep = F.col("record_text"), F.col("sep")
+
+    def reading(name: str | None, cells: Column) -> Column:
+        cost = F.lit(EDIT_COSTS.get(name, 0)).alias("cost")
+        return F.struct(F.lit(name).cast("string").alias("reading"), cost, cells.alias("cells"))
+
+    strict = delimited.split_cells(record, sep)
     requoted = F.array(
-        _edit("closed_quote", cells),
-        _edit("quotes_as_text", delimited.split_leniently(record, sep)),
-    )
-    rows = bind(records, cells=delimited.split_cells(record, sep), cost=F.lit(0))
-    rows = _branch(rows, delimited.has_bad_quote(record, sep), requoted)
-    rows = _branch(rows, F.size(cells) > width, _narrowed(cells, sep, width))
-    rows = _branch(rows, record.contains(REPLACEMENT), _refilled(cells))
-    cheapest = F.min(F.struct("cost", *records.drop(*key).columns))
-    return (
-        rows.groupBy(*key, padded(cells, width).alias("cells"))
-        .agg(cheapest.alias("cheapest"))
-        .select(*key, "cells", "cheapest.*")
+        reading("closed_quote", strict),
+        reading("quotes_as_text", delimited.split_leniently(record, sep)),
     )
+    ways = F.when(delimited.has_bad_quote(record, sep), requoted)
+    return records.select("*", F.inline(ways.otherwise(F.array(reading(None, strict)))))
 
 
-def _edit(name: str, cells: Column) -> Column:
-    cost = F.lit(EDIT_COSTS[name])
-    return F.struct(F.lit([name]).alias("edits"), cost.alias("cost"), cells.alias("cells"))
+def cell_options(cells: Column, sep: Column, header: Column) -> Column:
+    """The texts that may end up in each column: its ``place``, a ``role``, ``column``, ``text``."""
+    surplus = F.size(cells) - F.size(header)
 
+    def of_column(name: Column, place: Column) -> Column:
+        run = F.slice(cells, place + 1, surplus + 1)
+        tidied = F.when(F.size(F.array_remove(run, "")) <= 1, F.array_join(run, ""))
+        joined, own = F.call_function("array_join", run, sep), F.get(cells, place)
+        texts = F.when(surplus > 0, F.array(own, cells[place + surplus], joined, tidied))
+        return F.transform(
+            texts.otherwise(F.array(own)),
+            lambda text, role: F.struct(
+                place.alias("place"), role.alias("role"), name.alias("column"), text.alias("text")
+            ),
+        )
 
-def _branch(rows: DataFrame, needed: Column, edits: Column) -> DataFrame:
-    """Replace each row that needs it with one row for each of the ``edits``."""
-    unchanged = F.struct(F.array().alias("edits"), F.lit(0).alias("cost"), "cells")
-    tried = rows.withColumn("next", F.explode(F.when(needed, edits).otherwise(F.array(unchanged))))
-    return tried.withColumns(
-        {
-            "edits": F.concat("edits", "next.edits"),
-            "cost": F.col("cost") + F.col("next.cost"),
-            "cells": F.col("next.cells"),
-        }
-    ).drop("next")
+    return F.flatten(F.transform(header, of_column))
 
 
-def _narrowed(cells: Column, sep: Column, width: Column) -> Column:
-    """Ways to lose the surplus cells: they were one cell, or stray delimiters, or an appendix."""
-    surplus = F.size(cells) - width
+def narrowings(options: Column, width: Column) -> Column:
+    """The ways to lose the surplus cells: they were one cell, or stray delimiters, or an appendix.
+
+    Each has an ``edit`` and its ``cost``, and the ``place`` and ``role`` of the option that takes
+    the surplus. A record without surplus has one way, which is no edit.
+    """
 
-    def with_one(place: Column, cell: Column) -> Column:
-        after = F.slice(cells, place + surplus + 1, width)
-        return F.concat(F.slice(cells, 1, place - 1), F.array(cell), after)
+    def way(edit: str | None, place: Column, role: int = _OWN) -> Column:
+        return F.struct(
+            F.lit(edit).cast("string").alias("edit"),
+            F.lit(EDIT_COSTS.get(edit, 0)).alias("cost"),
+            place.alias("place"),
+            F.lit(role).alias("role"),
+        )
 
     def at(place: Column) -> Column:
-        run = F.slice(cells, place, surplus + 1)
-        joined = _edit("joined_cells", with_one(place, F.call_function("array_join", run, sep)))
-        tidied = _edit("dropped_empty_cells", with_one(place, F.array_join(run, "")))
-        return F.array(joined, F.when(F.size(F.array_remove(run, "")) <= 1, tidied))
+        can_tidy = options[4 * place + _TIDIED]["text"].isNotNull()
+        tidied = F.when(can_tidy, way("dropped_empty_cells", place, _TIDIED))
+        return F.array(way("joined_cells", place, _JOINED), tidied)
 
-    inside = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(1), width), at)))
-    return F.array_append(inside, _edit("dropped_surplus", F.slice(cells, 1, width)))
+    inside = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), width - 1), at)))
+    every_way = F.array_append(inside, way("dropped_surplus", width))
+    return F.when(F.size(options) > width, every_way).otherwise(F.array(way(None, width)))
 
 
-def _refilled(cells: Column) -> Column:
-    """The lost byte was nothing, or any letter, digit or common sign."""
+def narrowed_row(options: Column, width: Column, way: Column) -> Column:
+    """The options that one of the :func:`narrowings` chooses, by column."""
+    per_column = (F.size(options) / width).cast("int")
+
+    def choose(place: Column) -> Column:
+        role = F.when(place < way["place"], _OWN).when(place > way["place"], _MOVED)
+        return options[per_column * place + role.otherwise(way["role"])]
+
+    return F.transform(F.sequence(F.lit(0), width - 1), choose)
+
+
+def fillings(text: Column) -> Column:
+    """What a text with lost bytes may have been, as far as its shape can tell.
+
+    The bytes were nothing, or all one character, or just one of them was a character. So the
+    number of fillings grows with the number of lost bytes, and not with their combinations.
+    """
+    dropped = F.replace(text, F.lit(REPLACEMENT), F.lit(""))
+    n_lost = F.length(text) - F.length(dropped)
+
+    def with_filler(filler: Column) -> Column:
+        def only(number: Column) -> Column:
+            before = F.call_function("substring_index", text, F.lit(REPLACEMENT), number)
+            return F.overlay(dropped, filler, F.length(before) - number + 2, F.lit(0))
 
-    def filled_with(character: Column) -> Column:
-        return F.transform(cells, lambda cell: F.replace(cell, F.lit(REPLACEMENT), character))
+        singly = F.transform(F.sequence(F.lit(1), n_lost), only)
+        return F.array_append(singly, F.replace(text, F.lit(REPLACEMENT), filler))
 
-    alphabet = F.split(F.lit("".join(filter(str.isalnum, repertoire())) + " .,-/:"), "")
-    restored = F.transform(alphabet, lambda guess: _edit("restored_byte", filled_with(guess)))
-    return F.array_append(restored, _edit("dropped_byte", filled_with(F.lit(""))))
+    filled = F.array_distinct(F.flatten(F.transform(F.lit(list(_FILLERS)), with_filler)))
+    # Prose stays prose whatever is put into it.
+    return F.array_append(F.when(shape(dropped) != "prose", filled).otherwise(F.array()), dropped)

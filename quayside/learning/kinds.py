@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import let
 from quayside.functions.encoding import fold_case
 from quayside.functions.shapes import shape
+from quayside.learning.bayes import TraitBayes
 from quayside.learning.classifier import Classification, classify
 from quayside.operators.files import data_records, header_names, map_columns, sound_files
 
@@ -26,28 +24,24 @@ KINDS = (
     "name",
     "free_text",
 )
-_VOCABULARY_SIZE = 2**18
-_QUARTILES = [0.25, 0.5, 0.75]
+# The weight of each word of a name, and of each aspect of the values, however many they are.
+_WEIGHT = 3.0
 # Up to this length the exact width is telling: an account has 20 digits, a long id fewer.
 _WIDEST_FIXED_FORMAT = 24
 
 
 def predict_kinds(files: DataFrame, labels: DataFrame) -> Classification:
     """Learn from ``file_id``, ``column_no`` and ``kind``, and predict for all sound files."""
-    # Traits that no training column has are ignored. Hashed, they would favour the rarest kind.
-    counter = CountVectorizer(inputCol="features", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
-    model = Pipeline(stages=[counter, NaiveBayes(featuresCol="counts", smoothing=0.01)])
     examples = column_traits(files).withColumnRenamed("traits", "features")
-    return classify(examples, labels.select("file_id", "column_no", "kind"), KINDS, model)
+    return classify(examples, labels.select("file_id", "column_no", "kind"), KINDS, TraitBayes())
 
 
 def column_traits(files: DataFrame) -> DataFrame:
-    """Each column of each sound file, with some words that describe its name and its values."""
+    """Each column of each sound file, with weighted words that describe its name and its values."""
     looks = map_columns(data_records(), F.col("header"), _column_look)
     columns = F.arrays_zip(header_names().alias("name"), looks.alias("look"))
     words = F.regexp_extract_all(fold_case(F.col("column.name")), F.lit(r"\p{L}+"), 0)
-    # The name counts once for each value that is described.
-    name = F.flatten(F.array_repeat(words, len(_QUARTILES)))
+    name = F.transform(words, lambda word: _weighted(word, F.lit(_WEIGHT)))
     return (
         sound_files(files)
         .select("file_id", F.posexplode(columns).alias("column_no", "column"))
@@ -61,18 +55,32 @@ def column_traits(files: DataFrame) -> DataFrame:
 
 
 def _column_look(values: Column) -> Column:
-    """How much the values repeat, and the look of those at the quartiles of length."""
-    n_values = F.size(values)
-
-    def quartile_looks(by_length: Column) -> Column:
-        places = F.transform(F.lit(_QUARTILES), lambda share: (n_values * share).cast("int"))
-        typical = F.transform(places, lambda place: F.trim(by_length[place]["value"]))
-        return F.flatten(F.transform(typical, _value_look))
-
-    lengths = F.transform(values, lambda v: F.struct(F.octet_length(v), v.alias("value")))
-    repeats = _trait("repeats", F.floor(F.log2(n_values / F.size(F.array_distinct(values)))))
-    look = F.array_append(let(F.sort_array(lengths), quartile_looks), repeats)
-    return F.when(n_values > 0, look).otherwise(F.array())
+    """How much the values repeat, and what share of the different values has each trait."""
+
+    def describe(different: Column) -> Column:
+        traits = F.flatten(F.transform(different, lambda value: let(F.trim(value), _value_look)))
+        shares = let(F.sort_array(traits), lambda t: _run_lengths(t, _WEIGHT / F.size(different)))
+        repeats = _trait("repeats", F.floor(F.log2(F.size(values) / F.size(different))))
+        return F.array_append(shares, _weighted(repeats, F.lit(1.0)))
+
+    return F.when(F.size(values) > 0, let(F.array_distinct(values), describe)).otherwise(F.array())
+
+
+def _run_lengths(traits: Column, unit: Column) -> Column:
+    """Each trait of a sorted array once, weighing ``unit`` for each time that it is there."""
+
+    def weigh(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            return _weighted(traits[end - 1], (end - F.zeroifnull(F.get(ends, number - 1))) * unit)
+
+        return F.transform(ends, run)
+
+    places = F.sequence(F.lit(1), F.size(traits))
+    return let(F.filter(places, lambda end: ~traits[end - 1].eqNullSafe(F.get(traits, end))), weigh)
+
+
+def _weighted(trait: Column, weight: Column) -> Column:
+    return F.struct(trait.alias("trait"), weight.alias("weight"))
 
 
 def _value_look(value: Column) -> Column:

@@ -11,23 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
+from quayside.functions.arrays import let
 from quayside.functions.encoding import BAD_BYTE, decode_text, one_char_per_byte
-from quayside.functions.shapes import shape
-from quayside.functions.values import read_column
-from quayside.learning.edits import candidate_rows
+from quayside.learning.cells import score_cells
+from quayside.learning.edits import cell_options, narrowed_row, narrowings, readings
 from quayside.operators.files import check_files, explode_records, open_files, record_fault
 from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
 from quayside.workspace import checkpoint
 
 _PART = ["file_id", "record_no", "part_no"]
+# The readings of a part differ in cost.
+_READING = [*_PART, "cost"]
 _COLUMN = ["table_name", "column"]
 
-# A shape that no good cell has weighs as much as this many cells.
-_UNSEEN_WEIGHT = 0.1
-# A value that a good cell holds is at least this many times likelier than others of its shape.
-_KNOWN_VALUE_FACTOR = 16
-
 
 def propose_repairs(files: DataFrame) -> DataFrame:
     """One proposed row of ``cells`` for every faulty record, with its ``edits``.
@@ -35,22 +32,64 @@ def propose_repairs(files: DataFrame) -> DataFrame:
     ``confidence`` is the proposal's share of the likelihood of all the record's candidates. A quote
     that is never closed swallows the rows after it; they come back as further parts.
     """
-    candidates = candidate_rows(_broken_records(files), _PART)
-    candidates = checkpoint(candidates.withColumn("candidate", F.xxhash64(*_PART, "cells")))
-    proposal = F.struct("table_name", "fault", "record_text", "edits", "cells").alias("proposal")
-    bits, all_bits = F.col("cost") + F.col("surprise"), F.col("all_bits")
-    odds = F.aggregate(all_bits, F.lit(0.0), lambda total, b: total + F.pow(2.0, all_bits[0] - b))
+    records = checkpoint(readings(_broken_records(files)))
+    options = F.inline(cell_options(F.col("cells"), F.col("sep"), F.col("header")))
+    proposed = records.select(*_READING, "table_name", options)
+    scores = Lookup(score_cells(proposed, _good_cells(records, files)), [*_COLUMN, "damaged"])
+    keyed = proposed.withColumn("damaged", F.coalesce("text", F.lit("")))
+    scored = scores.attach(keyed, F.struct(*_PART))
+    mended = F.when(F.isnotnull("text"), F.col("mended")).alias("text")
+    option = F.struct("place", "role", mended, "bits", "share", "byte_edits")
+    gathered = scored.groupBy(*_READING).agg(F.sort_array(F.collect_list(option)).alias("options"))
     return (
-        candidates.join(_surprise(candidates, files), "candidate")
+        _best_rows(records.join(gathered, _READING))
         .groupBy(*_PART)
-        .agg(
-            F.min(F.struct(bits, proposal))["proposal"].alias("best"),
-            F.sort_array(F.collect_list(bits)).alias("all_bits"),
-        )
-        .select(*_PART, "best.*", F.round(1 / odds, 4).alias("confidence"))
+        .agg(F.min("best").alias("best"), F.flatten(F.collect_list("rivals")).alias("rivals"))
+        .select(*_PART, "best.proposal.*", _confidence().alias("confidence"))
+    )
+
+
+def _best_rows(records: DataFrame) -> DataFrame:
+    """Add each reading's ``best`` row, and the hash and the bits of all its rows as ``rivals``."""
+    options, width = F.col("options"), F.size("header")
+
+    def judge(way: Column) -> Column:
+        def totals(row: Column) -> Column:
+            cost = (F.col("cost") + way["cost"]).cast("double")
+            bits = F.round(F.aggregate(row["bits"], cost, lambda total, own: total + own), 3)
+            digest = F.xxhash64(row["text"])
+            return F.struct(bits.alias("bits"), way.alias("way"), digest.alias("hash"))
+
+        return let(narrowed_row(options, width, way), totals)
+
+    judged = bind(records, ways=F.transform(narrowings(options, width), judge))
+    judged = bind(judged, winner=F.array_min("ways"))
+    judged = bind(judged, row=narrowed_row(options, width, F.col("winner.way")))
+    structural = F.array_compact(F.array("reading", "winner.way.edit"))
+    edits = F.concat("edits", structural, F.array_distinct(F.flatten("row.byte_edits")))
+    cells = F.col("row.text").alias("cells")
+    proposal = F.struct("table_name", "fault", "record_text", edits.alias("edits"), cells)
+    share = F.aggregate("row.share", F.lit(1.0), lambda product, own: product * own)
+    return judged.withColumns(
+        {
+            "best": F.struct("winner.bits", proposal.alias("proposal"), share.alias("share")),
+            "rivals": F.transform("ways", lambda way: F.struct(way["hash"], way["bits"])),
+        }
     )
 
 
+def _confidence() -> Column:
+    """Edits that give the same row count once, at their least cost."""
+
+    def odds(rivals: Column) -> Column:
+        rows = F.filter(rivals, lambda r, n: ~r["hash"].eqNullSafe(F.get(rivals, n - 1)["hash"]))
+        relative = F.transform(rows, lambda r: F.pow(2.0, F.col("best.bits") - r["bits"]))
+        return F.aggregate(relative, F.lit(0.0), lambda total, own: total + own)
+
+    confidence = F.col("best.share") / let(F.sort_array("rivals"), odds)
+    return F.format_string("%.3e", confidence).cast("double")
+
+
 def _broken_records(files: DataFrame) -> DataFrame:
     """The faulty records, with the text, ``sep`` and ``header`` that their file really has."""
     checked = check_files(open_files(files.withColumn("raw", F.col("file_bytes"))))
@@ -105,39 +144,10 @@ def _parts(record: Column, sep: Column) -> Column:
     return F.when(delimited.ends_inside_quotes(record, sep), parts).otherwise(F.array(record))
 
 
-def _surprise(candidates: DataFrame, files: DataFrame) -> DataFrame:
-    """How unlikely each candidate's cells are in their columns, in bits.
-
-    Counts serve as likelihoods, since a column's size is the same for all of a record's candidates.
-    """
-    cells = _column_values(candidates, "candidate")
-    likeness = Lookup(_likeness(cells, files), [*_COLUMN, "value"])
-    known = 1 + _KNOWN_VALUE_FACTOR * F.log2(1 + F.col("n_equal"))
-    bits = -F.log2(_UNSEEN_WEIGHT + F.col("n_alike") * known)
-    surprise = F.sum(bits.cast("decimal(7,3)")).cast("double").alias("surprise")
-    return likeness.attach(cells, "candidate").groupBy("candidate").agg(surprise)
-
-
-def _likeness(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """For each proposed value, how many good cells of its column equal it or share its shape."""
-    tables = Lookup(cells.select("table_name").distinct(), ["table_name"])
+def _good_cells(broken: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``column`` and ``text`` of every cell of a faultless row, in tables with broken ones."""
+    tables = Lookup(broken.select("table_name").distinct(), ["table_name"])
     records = explode_records(check_files(open_files(tables.attach(files, "file_id"))))
-    good = _column_values(records.where((F.col("record_no") > 0) & record_fault().isNull()))
-    both = good.withColumn("is_good", F.lit(True)).union(cells.select(*good.columns, F.lit(False)))
-
-    # Values that no candidate proposes are only counted towards their shape.
-    proposed = F.when(~F.col("only_good"), F.col("value")).alias("value")
-    counts = checkpoint(
-        both.groupBy(*_COLUMN, "value")
-        .agg(F.count_if("is_good").alias("n_equal"), F.bool_and("is_good").alias("only_good"))
-        .groupBy(*_COLUMN, shape(F.col("value")).alias("shape"), proposed)
-        .agg(F.sum("n_equal").alias("n_equal"))
-    )
-    shapes = counts.groupBy(*_COLUMN, "shape").agg(F.sum("n_equal").alias("n_alike"))
-    return Lookup(shapes, [*_COLUMN, "shape"]).attach(counts.dropna(), "value").drop("shape")
-
-
-def _column_values(rows: DataFrame, *keep: str) -> DataFrame:
-    pairs = F.inline(F.arrays_zip("header", "cells")).alias("column", "value")
-    value = F.coalesce(read_column("value"), F.lit(""))
-    return rows.select(*keep, "table_name", pairs).withColumn("value", value)
+    good = records.where((F.col("record_no") > 0) & record_fault().isNull())
+    cells = F.inline(F.arrays_zip("header", "cells")).alias("column", "text")
+    return good.select("table_name", cells)

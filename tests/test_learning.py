@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.learning.charsets import CHARSETS, predict_charsets
-from quayside.learning.kinds import KINDS, predict_kinds
+from quayside.learning.edits import cell_options, fillings, readings
+from quayside.learning.kinds import KINDS, column_traits, predict_kinds
 from quayside.learning.outliers import score_rows
 from quayside.learning.repair import propose_repairs
 from quayside.plans import models as jobs
@@ -87,6 +88,12 @@ def test_kinds_are_learned_from_values_and_from_names(spark):
     assert (result.n_held_out, result.accuracy) == (48, 1.0)
 
 
+def test_every_value_of_a_column_adds_to_its_traits(spark):
+    text = "\n".join(["n", *map(str, range(1000, 1299)), "a.b"])
+    traits = dict(column_traits(landing_frame(spark, ("t", 1, text))).first().traits)
+    assert (traits["shape:9"], traits["shape:a.a"]) == pytest.approx((2.99, 0.01))
+
+
 def test_held_out_labels_do_not_reach_the_model(spark):
     data = Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     files, labels = (read_table(spark, data.folder, n) for n in ("landing_files", "charset_labels"))
@@ -167,6 +174,34 @@ def test_damaged_rows_are_restored(spark):
     assert sum(p.cells == originals[p.record_no - 1] for p in proposals) >= 0.95 * len(originals)
 
 
+def test_each_lost_byte_is_decided_on_its_own(spark):
+    good = [f"Карта (зп);2024-01-{number:02}" for number in range(50)]
+    # Lost bytes that are made up for the test.
+    cases = {
+        "К\ufffdр\ufffdа (зп);1999\ufffd12\ufffd31": ["Карта (зп)", "1999-12-31"],
+        "Ка\ufffdр\ufffdа (зп);\ufffd1999-12\ufffd31": ["Карта (зп)", "1999-12-31"],
+    }
+    text = "\n".join(["kind;day", *cases, *good])
+    proposals = propose_repairs(landing_frame(spark, ("t", 1, text)))
+    assert_rows(proposals.select("record_no", "cells"), enumerate(cases.values(), 1))
+
+
+def test_the_work_on_a_wide_record_is_the_sum_of_its_edits(spark):
+    header = [f"c{number}" for number in range(70)]
+    cells = ["12", "Вклад, срочный", "2024-01-01", "да", "1.5"] * 14
+    good = ",".join(f'"{cell}"' for cell in cells)
+    damaged = good.replace('"Вклад, срочный"', "Вклад, сро\ufffdный", 1)
+    files = landing_frame(spark, ("t", 1, "\n".join([",".join(header), damaged, *[good] * 5])))
+    proposals = propose_repairs(files).select("edits", "cells")
+    assert_rows(proposals, [(["joined_cells", "restored_byte"], cells)])
+
+    schema = "record_text string, sep string, header array<string>"
+    options = cell_options(F.col("cells"), F.col("sep"), F.col("header"))
+    texts = readings(frame(spark, [(damaged, ",", header)], schema)).select(F.inline(options))
+    refilled = texts.where(F.col("text").contains("\ufffd")).select(F.explode(fillings(texts.text)))
+    assert (texts.count(), refilled.count()) == (4 * 70, 4 * 10)
+
+
 @pytest.mark.parametrize(
     ("content", "rows"),
     [
