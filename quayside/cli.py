@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.encoding import WINDOWS_1251
 from quayside.loader import BatchFailed, Retry, load_batch
-from quayside.plans import columns, deliveries, files, loads, models, snapshots, storage, streams
+from quayside.plans import (
+    columns,
+    deliveries,
+    files,
+    loads,
+    models,
+    operations,
+    snapshots,
+    storage,
+    streams,
+)
 from quayside.session import build_session
 from quayside.sinks.catalog import CatalogStage
 from quayside.sinks.database import Database, DatabaseStage
@@ -21,6 +31,7 @@ from quayside.sources.folder import ReadOptions
 
 log = logging.getLogger("quayside")
 
+_JOB_MODULES = (columns, deliveries, files, loads, models, operations, snapshots, storage, streams)
 # Credentials come from the environment, which keeps them out of process lists.
 _CREDENTIALS = {"user": "QUAYSIDE_DB_USER", "password": "QUAYSIDE_DB_PASSWORD"}
 
@@ -40,7 +51,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
     return {
         name: function
-        for module in (columns, deliveries, files, loads, models, snapshots, storage, streams)
+        for module in _JOB_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -76,6 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--location", help="load into the Spark catalog, with the files here")
     target.add_argument("--jdbc-url", help="load into this database")
     load.add_argument("--schema", default=STAGE_SCHEMA)
+    load.add_argument(
+        "--name",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("EXTRACT", "TABLE"),
+        help="load an extract into a table of another name",
+    )
     load.add_argument("--sep", help="use this delimiter instead of detecting one")
     load.add_argument("--encoding", default=WINDOWS_1251)
     load.add_argument("--retries", type=int, default=Retry.times)
@@ -103,6 +122,7 @@ def _load(arguments: argparse.Namespace) -> None:
         arguments.tables,
         options=ReadOptions(arguments.sep, arguments.encoding),
         retry=Retry(arguments.retries, arguments.retry_delay),
+        table_names=dict(arguments.name),
     )
 
 
