@@ -38,8 +38,9 @@ ODD_ROWS = [
 
 # Names that the operators use for results or along the way.
 CLASHING_NAMES = """
-    checksum col copies digest directory failures family fingerprint ids key lang_pred length license
-    n_copies n_tokens n_words offset pos pretoken root row score secrets sequence_id start title value
+    checksum col copies digest directory failures family fingerprint ids key lang_pred length
+    license n_copies n_tokens n_words offset pos pretoken root row score secrets sequence_id start
+    title value
 """.split()
 
 

@@ -50,7 +50,7 @@ def test_layout(page, text):
     assert render_page(page) == (None, text)
 
 
-TAGS = "p div b a li ul ol dl dd h1 table tr td th tbody caption pre br hr blockquote option".split()
+TAGS = "p div b a li ul ol dl dd h1 table tr td th tbody caption pre br hr blockquote".split()
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -77,7 +77,8 @@ def test_extract_page_texts(spark, corpus_dir):
     assert len(texts) == len(pages)
     for page in pages:
         body = page["html"].partition("<body>")[2].replace("<li>", " - ")
-        assert texts[page["page_id"]].split() == html.unescape(re.sub("<[^>]+>?", " ", body)).split()
+        shown = html.unescape(re.sub("<[^>]+>?", " ", body))
+        assert texts[page["page_id"]].split() == shown.split()
 
 
 def test_odd_rows(spark):

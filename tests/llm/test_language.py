@@ -30,7 +30,7 @@ def model(spark):
     return fit_language_model(frame(spark, rows, "lang string, text string"), 30)
 
 
-def test_held_out_documents_are_identified_without_their_labels(spark, corpus_dir, corpus, tmp_path):
+def test_held_out_texts_are_identified_without_their_labels(spark, corpus_dir, corpus, tmp_path):
     predicted = predict_document_languages(spark, corpus_dir).cache()
     truth = {d["doc_id"]: d["lang"] for d in corpus}
     held_out = rows_of(predicted.where("held_out").select("doc_id", "lang_pred"))

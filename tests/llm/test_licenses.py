@@ -24,7 +24,8 @@ def test_every_wording_is_recognized_as_a_rewrapped_header(spark):
     files = []
     for name, wordings in TEMPLATES.items():
         for number, wording in enumerate([*wordings, f"SPDX-License-Identifier: {name}"]):
-            lines = ["Copyright 2019 Example Ltd", "", *textwrap.wrap(" ".join(wording.split()), 57)]
+            wrapped = textwrap.wrap(" ".join(wording.split()), 57)
+            lines = ["Copyright 2019 Example Ltd", "", *wrapped]
             header = "".join(f"{('#', '//', ' *')[number % 3]} {line}\n" for line in lines)
             files.append((name, f"{header}\nmain()\n"))
     assert_rows(scan(spark, files)["path", "license"], [(name, name) for name, _ in files])

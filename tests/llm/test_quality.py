@@ -60,13 +60,13 @@ def test_each_rule_has_its_own_bit(spark):
     rows = [*enumerate(texts.values()), (-1, " ".join(words[:50]))]
     judged = quality.apply_policy(quality.build_ledger(documents(spark, rows)))
     expected = [(n, 1 << n, [rule], rule in quality.STANDARD.minor) for n, rule in enumerate(texts)]
-    assert_rows(judged["doc_id", "failures", "failed_rules", "kept"], [*expected, (-1, 0, [], True)])
+    expected.append((-1, 0, [], True))
+    assert_rows(judged["doc_id", "failures", "failed_rules", "kept"], expected)
 
 
 def test_policies_and_ablations_need_only_the_masks(spark):
-    few, symbols, short, bullets = (
-        quality.rule_mask([name]) for name in ("few_words", "symbols", "short_words", "bullet_lines")
-    )
+    names = ("few_words", "symbols", "short_words", "bullet_lines")
+    few, symbols, short, bullets = (quality.rule_mask([name]) for name in names)
     rows = [(0, 100), (few, 10), (few, 20), (few | symbols, 30), (short, 70), (short | bullets, 80)]
     ledger = frame(spark, rows, "failures bigint, n_words bigint")
     assert_rows(
