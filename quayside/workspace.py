@@ -60,22 +60,21 @@ def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFram
     return checkpoint(observed), observation.get
 
 
-def written_table(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back. Use this to end a step of a loop.
+def written_table(frame: DataFrame, within: str | None = None) -> DataFrame:
+    """Write ``frame`` to the shared folder, or ``within`` a folder there, and read it back.
 
-    A checkpoint inherits the size estimate of its plan. Every join multiplies such estimates, so
-    after a dozen steps they have millions of digits, and planning stalls. A table has a real size.
+    Use this to end a step of a loop. A checkpoint inherits the size estimate of its plan. Every
+    join multiplies such estimates, so after a dozen steps they have millions of digits, and
+    planning stalls. A table has a real size.
     """
-    return _write_and_read(frame, new_folder(frame.sparkSession, "step"))
+    spark = frame.sparkSession
+    folder = f"{within}/{uuid.uuid4().hex[:12]}" if within else new_folder(spark, "step")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(escape_glob(folder))
 
 
 @contextmanager
 def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
     """A :func:`written_table` that is removed when the block ends."""
     with scratch_folder(frame.sparkSession, "step") as folder:
-        yield _write_and_read(frame, folder)
-
-
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(folder))
+        yield written_table(frame, folder)
