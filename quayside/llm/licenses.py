@@ -72,13 +72,17 @@ def scan_licenses(
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """The lower-cased headers and lines that have a cue; of a licence file, also its paragraphs
-    and its whole text."""
+    """The lower-cased headers, lines and sentences that have a cue.
+
+    A licence file also gives its paragraphs, and its whole text.
+    """
 
     def with_cue(lowered: Column) -> Column:
         lines = F.regexp_extract_all(lowered, F.lit(_PASSAGE), 0)
+        prose = F.filter(lines, lambda line: ~line.rlike(rf"\A{_COMMENT_LINE}"))
+        parts = F.concat(lines, F.flatten(F.transform(prose, lambda line: F.split(line, r"\. "))))
         larger = F.array_append(F.split(lowered, r"\n\s*\n"), lowered)
-        passages = F.when(is_license_file, F.concat(lines, larger)).otherwise(lines)
+        passages = F.when(is_license_file, F.concat(parts, larger)).otherwise(parts)
         chosen = F.array_distinct(F.filter(passages, lambda passage: passage.rlike(_CUE)))
         return F.when(lowered.rlike(_CUE), chosen).otherwise(F.array())
 

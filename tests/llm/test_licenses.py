@@ -64,6 +64,7 @@ def test_the_nearest_licence_file_is_inherited(spark, request, broadcasts):
         ("app/LICENSE", TEMPLATES["MIT"][0], "MIT", "app/LICENSE", "own"),
         ("app/a/b/c.py", "main()", "MIT", "app/LICENSE", "inherited"),
         ("app/a/own.py", f"{prose(1, 5000)}\n{GPL}", "GPL-3.0", "app/a/own.py", "own"),
+        ("app/a/note", f"{prose(2, 9)}. {GPL}. More words follow", "GPL-3.0", "app/a/note", "own"),
         ("app/a/license.py", GPL, "GPL-3.0", "app/a/license.py", "own"),
         ("app/a/LICENSE.md", "Ask us for a license.", "MIT", "app/LICENSE", "inherited"),
         ("app/lib/COPYING.txt", bsd, "BSD-3-Clause", "app/lib/COPYING.txt", "own"),
