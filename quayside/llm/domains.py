@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import (
@@ -20,7 +20,7 @@ from quayside.llm.batches import (
     whole_text,
 )
 from quayside.llm.words import Words, split_words
-from quayside.workspace import written_table
+from quayside.workspace import scratch_table
 
 MAX_LABELLED_ROWS = 4000
 MAX_LABELLED_BYTES = 16 * 1024 * 1024
@@ -95,20 +95,20 @@ def fit_domain_model(
     labels = labels.select(document_id(), F.col("domain").cast("string")).dropna()
     known = labels.join(docs.select(document_id()), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "domain").limit(max_rows)
-    texts = docs.select(document_id(), whole_text())
-    sample = written_table(texts.join(F.broadcast(chosen), "doc_id"))
-    order = F.xxhash64("doc_id"), "domain", F.xxhash64("text")
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sample = sample.where(F.octet_length("text") <= max_bytes).orderBy(*order).limit(max_rows)
-    sample = sample.withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
-    return _fit(sample.where(F.col("n_bytes") <= max_bytes).toArrow())
+    texts = docs.select(document_id(), whole_text()).join(F.broadcast(chosen), "doc_id").distinct()
+    lot, size = F.xxhash64("doc_id", "domain", "text"), F.octet_length("text")
+    with scratch_table(texts.where(size <= max_bytes).withColumn("lot", lot)) as sample:
+        drawn = sample.select("lot", size).orderBy("lot").limit(max_rows).collect()
+        n_fitting = np.searchsorted(np.cumsum([size for _, size in drawn]), max_bytes, "right")
+        is_taken = F.col("lot") <= drawn[n_fitting - 1].lot if drawn else F.lit(False)
+        return _fit(sample.where(is_taken).toArrow().sort_by("lot"))
 
 
 def domain_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """For each row, its ``doc_id``, ``n_tokens`` and ``posteriors``, a map by domain.
 
     Tokens are words here; replace them by a tokenizer's counts where those matter. A null or empty
-    text has no tokens and the posteriors of the biases. Without any domain, the map is empty.
+    text has no tokens, so its posteriors don't matter. Without any domain, the map is empty.
     """
 
     def predict(batches: Batches) -> Iterator[dict]:

@@ -13,6 +13,7 @@ Shingles are compared by 56 bits of hash, and whole sets by 128 bits.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.filesystem import HadoopPath
 from quayside.llm.batches import (
     Batches,
     bytes_of,
@@ -38,12 +40,12 @@ from quayside.llm.shingles import SKETCH_BITS, Shingler, fit_shingler
 from quayside.llm.skip_index import SEGMENT_ENTRIES, candidate_pairs, least_overlap, prefix_length
 from quayside.operators.components import connected_components
 from quayside.operators.lookup import Lookup
-from quayside.workspace import written_table
+from quayside.workspace import new_folder, written_table
 
 FAMILY_SIZE = 512
 
 _FAMILY_TOKENS = 1 << 19
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 200_000
 _MEMBER = ("digest", "doc_id", "checksum", "copies")
 
 
@@ -59,6 +61,7 @@ class JaccardJoin:
 
     ``family_size``, ``segment_entries`` and ``sketch_bits`` bound the work of one step, and never
     change the result. Creating the join runs the search and stores it in the shared folder.
+    In a ``with`` block, that is removed at the end, and the results can no longer be read.
     """
 
     def __init__(
@@ -77,20 +80,27 @@ class JaccardJoin:
         texts = docs.select(document_id(), whole_text()).withColumn("checksum", F.xxhash64("text"))
         shingler = fit_shingler(texts, n_words, sketch_bits)
 
-        self._profiles = written_table(_profiles(texts, shingler, self._threshold))
-        self._families = written_table(_form_families(self._profiles, family_size))
+        self._folder = new_folder(docs.sparkSession, "jaccard")
+        self._profiles = written_table(_profiles(texts, shingler, self._threshold), self._folder)
+        self._families = written_table(_form_families(self._profiles, family_size), self._folder)
         entries = self._families.select("family", F.inline("entries"))
-        across = candidate_pairs(entries, self._threshold, segment_entries)
+        across = candidate_pairs(entries, self._threshold, self._folder, segment_entries)
         within = self._families.where(F.size("members") > 1).select("family", "family")
-        pairs = written_table(across.union(within))
+        pairs = written_table(across.union(within), self._folder)
 
         wanted = pairs.select(F.explode(F.array("left", "right")).alias("family")).distinct()
         members = self._families.join(wanted, "family").select("family", F.inline("members"))
-        whole = written_table(_whole_families(texts, members, shingler))
+        whole = written_table(_whole_families(texts, members, shingler), self._folder)
         for side in ("left", "right"):
             pairs = pairs.join(whole.toDF(side, f"{side}_members", f"{side}_sets"), side)
         self._comparisons = pairs
 
+    def __enter__(self) -> JaccardJoin:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        HadoopPath(self._profiles.sparkSession, self._folder).delete()
+
     def components(self) -> DataFrame:
         """One row for each input row, with these columns.
 
@@ -98,7 +108,7 @@ class JaccardJoin:
         lead to, its own included; ``class_id``, the least id with the very same set; and
         ``n_links``, the number of other rows that it links with.
         """
-        found = written_table(self._spanning_links())
+        found = written_table(self._spanning_links(), self._folder)
         roots = connected_components(found.select("class_id", "root")).toDF("class_id", "root")
         counts = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
         classes = self._classes().join(counts, "digest", "left").join(roots, "class_id", "left")
@@ -138,21 +148,20 @@ class JaccardJoin:
         return members.select("digest", F.col("doc_id").alias("class_id"), "copies")
 
     def _spanning_links(self) -> DataFrame:
-        """For each class in each comparison, its links there and the least id they lead to."""
+        """Some of a class's links, and the least id that they lead to; summed within each task."""
         threshold = self._threshold
-        names = ("digest", "class_id", "n_links", "root")
 
         def span(batches: Batches) -> Iterator[dict]:
-            rows: list[tuple] = []
+            n_links: Counter[tuple] = Counter()
             for row, similarity in _compare(batches, threshold):
-                rows += _summarize(row["left_members"], row["right_members"], similarity > 0)
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield dict(zip(names, zip(*rows)))
-                    rows = []
-            if rows:
-                yield dict(zip(names, zip(*rows)))
-
-        schema = "digest binary, class_id bigint, n_links bigint, root bigint"
+                _add_links(n_links, row["left_members"], row["right_members"], similarity > 0)
+                if len(n_links) >= _ROWS_PER_BATCH:
+                    yield _link_columns(n_links)
+                    n_links.clear()
+            if n_links:
+                yield _link_columns(n_links)
+
+        schema = "digest binary, class_id bigint, root bigint, n_links bigint"
         return map_batches(self._comparisons, span, schema)
 
 
@@ -162,12 +171,12 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     Documents without words or without an id are nobody's duplicates, and stay. Of linked rows that
     share the least id, one stays: that with the least hash of its text.
     """
-    components = JaccardJoin(docs, n_words, threshold).components()
-    by_id = components.where("n_links > 0").groupBy("doc_id")
-    is_first = F.min("component_id") == F.col("doc_id")
-    verdicts = by_id.agg(is_first.alias("is_first"), F.count("*").alias("n_rows"))
-    exceptions = verdicts.where("NOT is_first OR n_rows > 1").drop("n_rows")
-    lookup = Lookup(exceptions, ["doc_id"], any_repeated=F.bool_or("is_first"))
+    with JaccardJoin(docs, n_words, threshold) as join:
+        by_id = join.components().where("n_links > 0").groupBy("doc_id")
+        is_first = F.min("component_id") == F.col("doc_id")
+        verdicts = by_id.agg(is_first.alias("is_first"), F.count("*").alias("n_rows"))
+        exceptions = verdicts.where("NOT is_first OR n_rows > 1").drop("n_rows")
+        lookup = Lookup(exceptions, ["doc_id"], any_repeated=F.bool_or("is_first"))
 
     rows = docs.select(document_id(), F.struct("*").alias("row"))
     judged = lookup.attach(rows, None, "left")
@@ -285,8 +294,8 @@ def _compare(batches: Batches, threshold: Fraction) -> Iterator[tuple[dict, np.n
             yield row, is_link * overlaps / (total_size - overlaps)
 
 
-def _summarize(left: list[dict], right: list[dict], is_link: np.ndarray) -> list[tuple]:
-    """Each linked member's digest, id, number of links and the least id that it reaches."""
+def _add_links(totals: Counter, left: list[dict], right: list[dict], is_link: np.ndarray) -> None:
+    """Count each member's links under its digest, its id and the least id that it reaches."""
     unreachable = np.iinfo(np.int64).max
     left_roots, right_roots = _field(left, "doc_id"), _field(right, "doc_id")
     while (is_link & (left_roots[:, None] != right_roots)).any():
@@ -294,7 +303,14 @@ def _summarize(left: list[dict], right: list[dict], is_link: np.ndarray) -> list
         right_roots = np.minimum(right_roots, np.where(is_link.T, left_roots, unreachable).min(1))
     n_links = np.concatenate([is_link @ _field(right, "copies"), _field(left, "copies") @ is_link])
     found = zip(left + right, n_links.tolist(), [*left_roots.tolist(), *right_roots.tolist()])
-    return [(member["digest"], member["doc_id"], n, root) for member, n, root in found if n]
+    for member, count, root in found:
+        if count:
+            totals[member["digest"], member["doc_id"], root] += count
+
+
+def _link_columns(totals: Counter) -> dict:
+    keys = dict(zip(("digest", "class_id", "root"), zip(*totals)))
+    return keys | {"n_links": list(totals.values())}
 
 
 def _field(members: list[dict], name: str) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import bytes_of, run_sums, sum_over_chunks, text_function, whole_text
 from quayside.llm.words import Words, split_words
-from quayside.workspace import written_table
+from quayside.workspace import scratch_table
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 2000
@@ -72,7 +72,34 @@ def fit_language_model(
     Texts are chosen by their hash, and equal ones count once. Rows without a language or a letter
     are ignored. Raises ValueError beyond ``MAX_LANGUAGES``, which bounds the model's size.
     """
-    sample = _sample(labelled, texts_per_language)
+    with scratch_table(_sample(labelled, texts_per_language)) as sample:
+        return _fit(sample)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``ambiguous``, replacing any columns of those names.
+
+    Only the text is read, all of it. The score runs from 0, where two codewords are equally near
+    and the first language in order is named, towards 1. Below ``min_score`` a text is ambiguous.
+    A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model
+    has learned no language. Rows are independent, so repeated rows get the same answer.
+    """
+    names = np.array([*model.languages, UNDETERMINED], object)
+
+    def predict(texts: pa.Array) -> Iterable[tuple[str, float]]:
+        number, score = model.decode(model.margins(texts)) if model.languages else (-1, 0.0)
+        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+        return zip(names[np.where(has_letter, number, -1)], has_letter * score)
+
+    found = text_function(predict, "struct<lang_pred string, score double>")
+    # Through a generator, or the prediction would be made again for every filter on it.
+    predicted = docs.drop("lang_pred", "score").select("*", F.inline(F.array(found)))
+    return predicted.withColumn("ambiguous", F.col("score") < min_score)
+
+
+def _fit(sample: DataFrame) -> LanguageModel:
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     codewords = _codewords(len(languages))
     no_weights = np.zeros((codewords.shape[1], 1 << _SLOT_BITS), np.float32)
@@ -99,29 +126,6 @@ def fit_language_model(
     return model._replace(loss_weights=hits / hits.sum(1, keepdims=True))
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
-) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``ambiguous``, replacing any columns of those names.
-
-    Only the text is read, all of it. The score runs from 0, where two codewords are equally near
-    and the first language in order is named, towards 1. Below ``min_score`` a text is ambiguous.
-    A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model
-    has learned no language. Rows are independent, so repeated rows get the same answer.
-    """
-    names = np.array([*model.languages, UNDETERMINED], object)
-
-    def predict(texts: pa.Array) -> Iterable[tuple[str, float]]:
-        number, score = model.decode(model.margins(texts)) if model.languages else (-1, 0.0)
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
-        return zip(names[np.where(has_letter, number, -1)], has_letter * score)
-
-    found = text_function(predict, "struct<lang_pred string, score double>")
-    # Through a generator, or the prediction would be made again for every filter on it.
-    predicted = docs.drop("lang_pred", "score").select("*", F.inline(F.array(found)))
-    return predicted.withColumn("ambiguous", F.col("score") < min_score)
-
-
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     rows = labelled.select("lang", whole_text()).where(F.col("lang") != UNDETERMINED)
     sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
@@ -130,14 +134,13 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     strides = [F.lit(x) for lang, size in sizes for x in (lang, -(-size // texts_per_language))]
     stride = F.create_map(*strides).cast("map<string, bigint>")[F.col("lang")]
     chosen = rows.where((F.xxhash64("text") % stride == 0) & F.col("text").rlike(r"\p{L}"))
-    return written_table(chosen.distinct())
+    return chosen.distinct()
 
 
 def _codewords(n_languages: int) -> np.ndarray:
-    """Rows of a Hadamard code, less the columns that are constant or repeat another."""
+    """An exhaustive code for a few languages, and columns of a Hadamard code for more."""
     index = np.arange(1 << max(n_languages - 1, 1).bit_length())
     if n_languages <= 5:
-        # Few languages can afford every way of splitting them in two.
         bits = np.arange(1, 1 << max(n_languages - 1, 1)) >> index[:n_languages, None]
     else:
         # The powers of two come first, since they alone tell all rows apart.

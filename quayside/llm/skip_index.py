@@ -41,7 +41,7 @@ def prefix_length(size: int, threshold: Fraction) -> int:
 
 
 def candidate_pairs(
-    entries: DataFrame, threshold: Fraction, segment_entries: int = SEGMENT_ENTRIES
+    entries: DataFrame, threshold: Fraction, scratch: str, segment_entries: int = SEGMENT_ENTRIES
 ) -> DataFrame:
     """The pairs of families, ``left`` below ``right``, between which a link may exist.
 
@@ -50,6 +50,7 @@ def candidate_pairs(
 
     The sorted index is probed in segments of ``segment_entries``, however long its lists are. The
     parts of a list that lie in different segments meet afterwards, two at a time, in many tasks.
+    The result reads a table that is written in the folder ``scratch``.
     """
     index = entries.select(*_ENTRY).repartitionByRange(*_ENTRY).sortWithinPartitions(*_ENTRY)
 
@@ -62,7 +63,7 @@ def candidate_pairs(
 
     end = "token bigint, first bigint, least_size bigint, reach bigint, entries binary"
     schema = f"hits binary, ends array<struct<{end}>>"
-    probed = written_table(map_batches(index, probe_segments, schema))
+    probed = written_table(map_batches(index, probe_segments, schema), scratch)
 
     a, b = (probed.select(F.inline("ends")).alias(name) for name in "ab")
     may_meet = F.expr(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import Batches, chunks, columns_of, document_id, map_batches, whole_text
 from quayside.llm.tokenizing import ID_TYPE, TokenizerFile, split_pretokens
-from quayside.workspace import written_table
+from quayside.workspace import scratch_table
 
 BROADCAST_BYTES = 4 * 1024 * 1024
 
@@ -39,11 +39,12 @@ def count_tokens(
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
     texts = docs.select(document_id(), whole_text())
-    frequent = _count_pieces(_frequent_pretokens(texts, broadcast_bytes), tokenizer)
+    with scratch_table(_repeated_pretokens(texts)) as levels:
+        frequent = _count_pieces(_highest_levels(levels, broadcast_bytes), tokenizer).toArrow()
 
     # The checksum keeps apart the different texts that may stand under one id.
     keyed = texts.withColumn("checksum", F.hash("text"))
-    terms = _join_frequent(keyed, frequent.toArrow().combine_chunks())
+    terms = _join_frequent(keyed, frequent.combine_chunks())
     place = F.coalesce("pretoken", F.col("doc_id").cast("string").cast("binary"))
     terms = _count_pieces(terms.repartition(place).sortWithinPartitions("pretoken"), tokenizer)
 
@@ -56,8 +57,8 @@ def count_tokens(
     return each_copy.select("doc_id", "n_bytes", F.expr("n_tokens div copies").alias("n_tokens"))
 
 
-def _frequent_pretokens(texts: DataFrame, max_bytes: int) -> DataFrame:
-    """The pre-tokens that repeat most within chunks of text, as many as fit in ``max_bytes``."""
+def _repeated_pretokens(texts: DataFrame) -> DataFrame:
+    """The pre-tokens that repeat within chunks of text, with a logarithmic ``level`` of use."""
 
     def repeated(batches: Batches) -> Iterator[dict]:
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -67,7 +68,11 @@ def _frequent_pretokens(texts: DataFrame, max_bytes: int) -> DataFrame:
 
     tallies = map_batches(texts.select("text"), repeated, "pretoken binary, times bigint")
     level = F.floor(F.log2(F.sum("times")) * _LEVELS_PER_DOUBLING)
-    levels = written_table(tallies.groupBy("pretoken").agg(level.alias("level")))
+    return tallies.groupBy("pretoken").agg(level.alias("level"))
+
+
+def _highest_levels(levels: DataFrame, max_bytes: int) -> DataFrame:
+    """The pre-tokens of as many levels, from the top, as fit in ``max_bytes``."""
     sizes = levels.groupBy("level").agg(F.sum(F.length("pretoken") + _BYTES_PER_ENTRY)).collect()
     for level, size in sorted(sizes, reverse=True):
         max_bytes -= size
