@@ -18,7 +18,7 @@ from quayside.llm.packing import pack_documents
 from quayside.llm.secret_samples import labelled_samples
 from quayside.llm.secret_scan import fit_secret_model, redact_secrets
 from quayside.llm.tokenizing import tokenizer_path
-from quayside.workspace import written_table
+from quayside.workspace import scratch_folder, written_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -78,8 +78,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder of tables."""
+    """Apply all stages to the ``documents`` of a folder of tables. Only the last result is kept."""
     docs = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_folder(spark, "pipeline") as scratch:
+        for _, stage in earlier:
+            docs = written_table(stage(spark, docs, sf_dir), scratch)
+        return written_table(last(spark, docs, sf_dir))
