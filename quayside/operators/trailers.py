@@ -20,8 +20,7 @@ TRAILER_LABELS = ("Итого", "Всего", "Total")
 
 def is_trailer_label(cell: Column, labels: Sequence[str] = TRAILER_LABELS) -> Column:
     """Whether a cell is one of the labels, in any case, apart from white space and colons."""
-    words = "|".join(rf"\Q{label}\E" for label in labels)
-    return cell.rlike(rf"\A(?iu)[\s:]*+(?:{words})[\s:]*+\z")
+    return cell.rlike(rf"\A[\s:]*+{_any_of(labels)}[\s:]*+\z")
 
 
 def trailer_counts(files: DataFrame, labels: Sequence[str] = TRAILER_LABELS) -> DataFrame:
@@ -32,15 +31,16 @@ def trailer_counts(files: DataFrame, labels: Sequence[str] = TRAILER_LABELS) ->
     isn't the sum of its column. Without one, ``n_stated`` and ``agrees`` are null. The line may use
     another delimiter than a misleading header shows.
     """
-    sep, last = F.col("sep"), F.try_element_at("records", F.lit(-1))
+    sep, text = F.col("sep"), F.col("text")
 
-    def splits_off_label(tried: Column) -> Column:
-        return is_trailer_label(delimited.split_cells(last, tried)[0], labels)
+    def ends_in_label(tried: Column) -> Column:
+        last = F.try_element_at(delimited.split_records(text, tried), F.lit(-1))
+        return is_trailer_label(let(last, lambda r: delimited.split_cells(r, tried))[0], labels)
 
     # A space or a colon may just as well follow the first word of a name.
     others = [F.lit(other) for other in delimited.DELIMITERS if other not in " :"]
-    split = bind(open_files(files), records=file_records())
-    ended = bind(split, sep=F.get(F.filter(F.array(sep, *others), splits_off_label), 0))
+    labelled = open_files(files).where(text.rlike(_any_of(labels)))
+    ended = bind(labelled, sep=F.get(F.filter(F.array(sep, *others), ends_in_label), 0))
     reread = bind(ended.where(sep.isNotNull()), records=file_records())
 
     rows = F.transform("records", lambda record: delimited.split_cells(record, sep))
@@ -55,6 +55,10 @@ def trailer_counts(files: DataFrame, labels: Sequence[str] = TRAILER_LABELS) ->
     )
 
 
+def _any_of(labels: Sequence[str]) -> str:
+    return "(?iu:" + "|".join(rf"\Q{label}\E" for label in labels) + ")"
+
+
 def _stated_count(rows: Column, n_rows: Column) -> Column:
     def column_sum(position: Column) -> Column:
         def add(total: Column, cells: Column) -> Column:

@@ -93,6 +93,7 @@ def test_trailers_are_recognized_and_checked(spark):
         'a;b\nx;y\n"Итого:";1': (1, 1, True),
         "a;b;c\nx;y;z\nИтого;NULL;1": (1, 1, True),
         "a;sum, rub\nx;y\nИтого;1": (1, 1, True),
+        'a;sum, rub\nx;"y\n"\nИтого;1': (1, 1, True),
         "a\nx\nИтого": (None, 1, None),
         "a,b\n1,x\nИтого,много\n": (None, 1, None),
         "total,5\n": None,
