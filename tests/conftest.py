@@ -11,6 +11,9 @@ from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.made_up import as_folders, awkward_tables, write_tables
 from tests.support import Data
 
+# Most generated code runs only once in a test, so optimizing it would be wasted time.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -34,6 +37,8 @@ def spark(tmp_path_factory, pytestconfig):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # An offset of hours and a half, to show that no result depends on the session's zone.
