@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models.
 
-The operators take DataFrames with a ``doc_id`` and a ``text``, and read only the columns that they
-name, so other columns never clash with their own. Nothing else in the library needs this package.
+The operators take DataFrames with a ``doc_id`` and a ``text``. They read every text whole, however
+long, and give no rows for an empty table. Columns that an operator doesn't name are ignored or
+passed through, whatever they are called. Nothing else in the library needs this package.
 """
 
 import sys

@@ -32,7 +32,8 @@ _HALF = 0x8000
 def add_fingerprints(docs: DataFrame, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
     """Add the ``fingerprint`` of each whole ``text``, replacing any column of that name.
 
-    Rows are independent and nothing is shuffled, so repeated rows get equal fingerprints.
+    A null or empty text has the fingerprint of all zeros. Rows are independent and nothing is
+    shuffled, so repeated rows get equal fingerprints and an empty table gives no rows.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), paragraph_break))
 

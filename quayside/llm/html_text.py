@@ -41,8 +41,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the page's ``title`` and visible ``text``, as well as any such columns.
 
     A null page, or one that shows nothing, has an empty text; the title is null if there is none.
-    A page that is cut off keeps all the text before the cut. Rows are independent, and nothing is
-    shuffled, so repeated rows give repeated results.
+    A page that is cut off keeps all the text before the cut, and none is too long or too deeply
+    nested. Rows are independent, so repeated rows give repeated results and an empty table none.
     """
 
     def extract(htmls: pa.Array) -> Iterable[tuple[str | None, str]]:

@@ -58,6 +58,7 @@ class JaccardJoin:
 
     Repeated rows link with each other like any copies. Rows that share an id lie in one component.
     A row without an id can't be named, so it links with nothing and has a null component.
+    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
 
     ``family_size``, ``segment_entries`` and ``sketch_bits`` bound the work of one step, and never
     change the result. Creating the join runs the search and stores it in the shared folder.

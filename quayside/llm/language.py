@@ -84,7 +84,8 @@ def identify_languages(
     Only the text is read, all of it. The score runs from 0, where two codewords are equally near
     and the first language in order is named, towards 1. Below ``min_score`` a text is ambiguous.
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model
-    has learned no language. Rows are independent, so repeated rows get the same answer.
+    has learned no language. Rows are independent, so repeated rows get the same answer and an
+    empty table gives no rows.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -127,7 +128,8 @@ def _fit(sample: DataFrame) -> LanguageModel:
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    rows = labelled.select("lang", whole_text()).where(F.col("lang") != UNDETERMINED)
+    rows = labelled.select(F.col("lang").cast("string"), whole_text())
+    rows = rows.where(F.col("lang") != UNDETERMINED)
     sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")

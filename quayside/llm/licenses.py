@@ -43,7 +43,8 @@ def scan_licenses(
     All of a text is searched. A grant beats a bare reservation of rights in the same file or
     directory; after that the greater cosine wins, then the first licence and path in order. A null
     or empty text only inherits, and a null path neither inherits nor bequeaths. Paths are separated
-    by slashes and compared exactly. Repeated rows each keep their row.
+    by slashes and compared exactly. Repeated rows each keep their row. Other columns are ignored,
+    and an empty table gives no rows.
     """
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     passages = _passages(F.col("text"), is_license_file).alias("passages")

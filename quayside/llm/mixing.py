@@ -64,7 +64,9 @@ def plan_mixture(
     """Learn the domains from ``labels``, fit the rates, and draw each document's number of copies.
 
     Gives ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` for every row, even a
-    repeated one. A null or empty text adds no tokens. Without labels, every row is kept once.
+    repeated one. A null or empty text adds no tokens, and a long one all of its own. Equal texts
+    get equal rates. Without labels, every row is kept once. Other columns are ignored, and an empty
+    table gives no rows.
     """
     memberships = written_table(domain_memberships(docs, fit_domain_model(docs, labels)))
     return draw_copies(memberships, fit_mixture(memberships, weights, total_tokens, max_rate), seed)

@@ -94,8 +94,9 @@ STRICT = Policy("strict-1", (*STANDARD.fatal, *STANDARD.minor))
 def build_ledger(docs: DataFrame) -> DataFrame:
     """For each row, its ``doc_id``, the ``MEASUREMENTS`` and the mask of its ``failures``.
 
-    A null text measures like an empty one, and fails only ``few_words``. A value exactly at a
-    limit passes. Rows are independent, so repeated rows and null ids need no care.
+    A null text measures like an empty one, and fails only ``few_words``. A long one is measured
+    whole, and a value exactly at a limit passes. Repeated rows and rows without an id each keep
+    their own row. Other columns are ignored, and an empty table gives no rows.
     """
 
     def measure(batches: Batches) -> Iterator[dict]:

@@ -28,10 +28,11 @@ END_OF_DOCUMENT = 1
 DOMAIN_WEIGHTS = {"prose": 0.95, "junk": 0.04, "toxic": 0.01}
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus(
+    spark: SparkSession, data_dir: str, name: str = "documents", key: str = "doc_id"
+) -> DataFrame:
     """A table of texts, spread over all cores even if it is small."""
-    table = spark.read.parquet(table_path(data_dir, name))
-    return use_all_cores(table, table.columns[0])
+    return use_all_cores(spark.read.parquet(table_path(data_dir, name)), key)
 
 
 def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def mix_document_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every web page as its title and its visible text."""
-    return extract_text(read_corpus(spark, data_dir, "pages"))
+    return extract_text(read_corpus(spark, data_dir, "pages", "page_id"))
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import let
 from quayside.llm.batches import whole_text
+from quayside.operators.frames import bind
 
 SAMPLE_TEXTS = 1000
 DRAWN_STRINGS = 40_000
@@ -28,6 +29,7 @@ KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "-_",
 )
+# Words that are common in the names of programs.
 PROGRAM_WORDS = """
     abstract access account add address application array async attribute backup balance buffer
     byte cache callback channel check class client column command config connection context count
@@ -55,9 +57,7 @@ def labelled_samples(
     spark, stride = docs.sparkSession, max(1, -(-docs.count() // sample_texts))
     texts = docs.select(whole_text()).where(F.xxhash64("text") % stride == 0).distinct()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{2,}\b"), 0))
-    starts = F.sequence(F.lit(1), F.size("words") + 1, F.lit(_WORDS_PER_IDENTIFIER))
-    groups = F.transform(starts, lambda start: F.slice("words", start, _WORDS_PER_IDENTIFIER))
-    own = texts.select(F.explode(F.array(words)).alias("words")).select(F.explode(groups))
+    own = bind(texts, words=words).select(F.explode(_in_groups(F.col("words"))))
     numbers = spark.range(drawn_strings, numPartitions=1)
     program_words = F.split(F.lit(" ".join(PROGRAM_WORDS)), " ")
     drawn = numbers.select(_draw(program_words, _WORDS_PER_IDENTIFIER))
@@ -68,6 +68,14 @@ def labelled_samples(
     return identifiers.union(numbers.select(key, F.lit(True))).toDF("text", "is_secret")
 
 
+def _in_groups(words: Column) -> Column:
+    def group(start: Column) -> Column:
+        members = (F.get(words, start + place) for place in range(_WORDS_PER_IDENTIFIER))
+        return F.array_compact(F.array(*members))
+
+    return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_WORDS_PER_IDENTIFIER)), group)
+
+
 def _draw(choices: Column, count: int) -> Column:
     """``count`` elements of an array, chosen by hashes of the row's ``id``."""
 

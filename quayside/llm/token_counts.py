@@ -34,8 +34,8 @@ def count_tokens(
     """For each row, its ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``, without special tokens.
 
     A null or empty text has no bytes and no tokens, and long texts are counted whole. Repeated rows
-    and rows with a null or shared id each keep their own row. ``broadcast_bytes`` changes only how
-    much is shuffled, never a count.
+    and rows with a null or shared id each keep their own row. Other columns are ignored, and an
+    empty table gives no rows. ``broadcast_bytes`` changes only how much is shuffled, never a count.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
     texts = docs.select(document_id(), whole_text())
