@@ -2,7 +2,8 @@
 
 Each stage takes the session, all that the stage before kept, and the folder of tables. Its result
 is written to the shared folder and read again, so a lost executor never repeats an earlier stage.
-All stages but the last give the columns of ``documents``.
+All stages but the last give the columns of ``documents``, and drop any others. Every stage reads
+whole texts, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
