@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ WINDOW = 2048
 SHARD_BYTES = 16 * 1024 * 1024
 
 _CHUNK_BYTES = 4 * 1024 * 1024
-_CACHE_BYTES = 96 * 1024 * 1024
-_BYTES_PER_CACHE_ENTRY = 110
+_CACHED_PRETOKENS = 600_000
+_LONGEST_CACHED = 32
 _BYTES_PER_ROW = 64
 _SEQUENCE_BITS = 32
 
@@ -62,11 +63,13 @@ def cut_documents(
     if window < 1:
         raise ValueError("the window must hold at least one token")
     tokenizer = TokenizerFile.read(tokenizer_path)
+    # Each Python worker keeps its own copy of a broadcast value from task to task.
+    cache = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Batches) -> Iterator[dict]:
-        cache = _IdCache(tokenizer.encoder())
+        encoder = tokenizer.encoder()
         for chunk in chunks(batches, _CHUNK_BYTES):
-            ids, offsets = cache.encode(chunk["text"])
+            ids, offsets = _encode(chunk["text"], encoder, cache.value)
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // window)
             row, start = owners(offsets_of(n_pieces)), ranges(0, n_pieces) * window
@@ -182,25 +185,20 @@ class _OpenWindows:
             node, value = node // 2, max(value, self._tree[node ^ 1])
 
 
-class _IdCache:
-    """Encodes texts, and remembers the ids of the pre-tokens that it has seen."""
-
-    def __init__(self, encoder: Encoder):
-        self._encoder, self._ids, self._size = encoder, {}, 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids start."""
-        if self._size > _CACHE_BYTES:
-            self._ids, self._size = {}, 0
-        pretokens = split_pretokens(texts)
-        distinct = pretokens.vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._ids.get, distinct), object, len(distinct))
-        is_new = np.equal(ids, None)
-        new = distinct[is_new].tolist()
-        encoded = self._encoder.encode_pretokens(new)
-        ids[is_new] = np.fromiter(encoded, object, len(encoded))
-        self._ids.update(zip(new, encoded))
-        self._size += sum(map(len, new + encoded)) + _BYTES_PER_CACHE_ENTRY * len(new)
-
-        data, offsets = bytes_of(pa.array(ids, pa.large_binary()).take(pretokens.codes))
-        return data.view(ID_TYPE), offsets[pretokens.offsets] // ID_TYPE.itemsize
+def _encode(texts: pa.Array, encoder: Encoder, cache: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and each text's offset. ``cache`` has ids by pre-token."""
+    pretokens = split_pretokens(texts)
+    distinct = pretokens.vocabulary.to_numpy(zero_copy_only=False)
+    ids = np.fromiter(map(cache.get, distinct), object, len(distinct))
+    is_new = np.equal(ids, None)
+    ids[is_new] = np.fromiter(encoder.encode_pretokens(distinct[is_new].tolist()), object)
+
+    # Frequent pre-tokens are met early, so a full cache gives up its newer half.
+    if len(cache) > _CACHED_PRETOKENS:
+        for _ in range(len(cache) // 2):
+            cache.popitem()
+    is_new &= pc.binary_length(pretokens.vocabulary).to_numpy() <= _LONGEST_CACHED
+    cache.update(zip(distinct[is_new], ids[is_new]))
+
+    data, offsets = bytes_of(pa.array(ids, pa.large_binary()).take(pretokens.codes))
+    return data.view(ID_TYPE), offsets[pretokens.offsets] // ID_TYPE.itemsize

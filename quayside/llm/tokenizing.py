@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from itertools import pairwise
+from itertools import chain, compress, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ ID_TYPE = np.dtype("<u4")
 _TEXT_START = 0xFF
 # Stands for whatever comes before an inner pre-token while that is encoded.
 _GUARD = "a"
-_PRETOKENS_PER_CALL = 200
+_ROW_LENGTH = 200
 _PROBE = " Two  spaces,\ttabs and\r\n\nlines: it's 1,024 times  of the café's 東京 price. \n"
 
 
@@ -116,18 +116,16 @@ class _JsonEncoder(Encoder):
 
     def encode_pretokens(self, pretokens: list[bytes]) -> list[bytes]:
         """A call costs more than a word does, so plain pre-tokens are encoded many at a time."""
-        inner = {p: p.decode() for p in pretokens if p[0] != _TEXT_START}
-        plain = {
-            pretoken: text
-            for pretoken, text in inner.items()
-            if not text[-1].isspace() and unicodedata.is_normalized("NFKC", text)
-        }
-        texts, others = list(plain.values()), [p for p in pretokens if p not in plain]
-        encoded = super().encode_pretokens(others)
-        for first in range(0, len(texts), _PRETOKENS_PER_CALL):
-            encoded += self._encode_in_a_row(texts[first : first + _PRETOKENS_PER_CALL])
-        ids = dict(zip([*others, *plain], encoded))
-        return [ids[pretoken] for pretoken in pretokens]
+        texts = [pretoken.decode(errors="replace") for pretoken in pretokens]
+        is_plain = [
+            text[0].isspace() and not text[-1].isspace() and unicodedata.is_normalized("NFKC", text)
+            for text in texts
+        ]
+        plain = list(compress(texts, is_plain))
+        rows = (plain[at : at + _ROW_LENGTH] for at in range(0, len(plain), _ROW_LENGTH))
+        together = chain.from_iterable(map(self._encode_in_a_row, rows))
+        singly = iter(super().encode_pretokens([p for p, ok in zip(pretokens, is_plain) if not ok]))
+        return [next(together if ok else singly) for ok in is_plain]
 
     def _encode_in_a_row(self, texts: list[str]) -> list[bytes]:
         encoding = self._encode(_GUARD + "".join(texts))
