@@ -23,6 +23,7 @@ from quayside.operators.files import (
     check_files,
     data_rows,
     explode_values,
+    first_pieces,
     open_files,
     row_digest,
     with_header,
@@ -103,7 +104,8 @@ def late_deliveries(files: DataFrame) -> DataFrame:
     complete_on = F.date_add(utc_date(F.col("last_arrival")), 1)
     all_late = F.col("n_late") == F.col("n_files")
     return (
-        files.groupBy(*DELIVERY)
+        first_pieces(files)
+        .groupBy(*DELIVERY)
         .agg(
             F.count("*").alias("n_files"),
             F.count_if(utc_date(arrived) > F.col("extract_date")).alias("n_late"),

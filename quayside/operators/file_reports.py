@@ -19,10 +19,13 @@ from quayside.operators.files import (
     data_rows,
     explode_records,
     file_records,
+    first_pieces,
     header_names,
+    is_in_pieces,
     open_files,
     record_fault,
     sound_files,
+    whole_files,
     with_header,
 )
 from quayside.operators.frames import bind
@@ -34,7 +37,8 @@ def delimiters(files: DataFrame) -> DataFrame:
     """Each file's delimiter and line end by name, both null if it is all white space."""
     line = F.col("line")
     line_end = F.when(line.endswith("\r\n"), "CRLF").when(line.endswith("\n"), "LF")
-    return bind(open_files(files), line=delimited.first_line(F.col("text"))).select(
+    opened = open_files(first_pieces(files))
+    return bind(opened, line=delimited.first_line(F.col("text"))).select(
         "file_id",
         F.when(line != "", delimited.delimiter_name(F.col("sep"))).alias("sep_name"),
         line_end.when(line != "", "none").alias("line_end"),
@@ -49,14 +53,13 @@ def header_columns(files: DataFrame) -> DataFrame:
         lambda cell, name: F.struct(cell.alias("header_text"), name.alias("column_name")),
     )
     cells = F.posexplode(pairs).alias("column_no", "names")
-    return with_header(open_files(files)).select("file_id", cells).select(
-        "file_id", "column_no", "names.*"
-    )
+    headed = with_header(open_files(first_pieces(files)))
+    return headed.select("file_id", cells).select("file_id", "column_no", "names.*")
 
 
 def parsed_rows(files: DataFrame) -> DataFrame:
     """The data rows of sound files as untyped cells, padded to the header's width."""
-    sound = sound_files(files).select("file_id", "records", "sep", F.size("header").alias("width"))
+    sound = sound_files(files).withColumn("width", F.size("header"))
     cells = padded(F.col("cells"), F.col("width"))
     return data_rows(sound).select("file_id", "record_no", cells.alias("cells"))
 
@@ -74,7 +77,7 @@ def record_shapes(files: DataFrame) -> DataFrame:
     split = bind(with_header(open_files(files)), records=file_records())
     rows = F.transform(data_records(), lambda r: delimited.split_cells(r, sep))
     n_records = F.size(delimited.split_verbatim(F.col("text"), sep))
-    return bind(split, shapes=F.transform(rows, shape)).select(
+    counts = bind(split, shapes=F.transform(rows, shape)).select(
         "file_id",
         F.coalesce(F.array_size("header"), F.lit(0)).alias("n_columns"),
         (n_records - F.size("records")).cast("bigint").alias("n_blank"),
@@ -83,13 +86,18 @@ def record_shapes(files: DataFrame) -> DataFrame:
         count(lambda row: row["width"] > width).alias("n_long"),
         count(lambda row: row["null"]).alias("n_all_null"),
     )
+    if not is_in_pieces(files):
+        return counts
+    totals = (F.sum(name).alias(name) for name in counts.columns[2:])
+    return counts.groupBy("file_id", "n_columns").agg(*totals)
 
 
 def judged_records(files: DataFrame) -> DataFrame:
     """Every data row and every faulty header, with its own ``fault``, or null if it has none."""
     records = explode_records(check_files(open_files(files)))
     judged = bind(records, fault=record_fault())
-    return judged.where((F.col("record_no") > 0) | F.isnotnull("fault"))
+    is_first = F.zeroifnull("pieces_before") == 0 if is_in_pieces(files) else F.lit(True)
+    return judged.where((F.col("record_no") > 0) | (F.isnotnull("fault") & is_first))
 
 
 def null_token_spellings(files: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def null_token_spellings(files: DataFrame) -> DataFrame:
 def mismatched_files(files: DataFrame) -> DataFrame:
     """The files whose delimiter or header isn't the commonest in their delivery."""
     layouts = checkpoint(
-        with_header(open_files(files))
+        with_header(open_files(first_pieces(files)))
         .where(F.isnotnull("header"))
         .select("file_id", *DELIVERY, F.struct("sep", "header").alias("layout"))
     )
@@ -148,7 +156,7 @@ def misread_delimiters(files: DataFrame) -> DataFrame:
     """The files that form a wider rectangle, or the only one, under another delimiter."""
     text, best = F.col("text"), F.col("best.sep")
     return (
-        bind(open_files(files), best=delimited.best_delimiter(text))
+        bind(open_files(whole_files(files)), best=delimited.best_delimiter(text))
         .where(best != F.col("sep"))
         .select(
             "file_id",
@@ -166,7 +174,8 @@ def utf8_files(files: DataFrame) -> DataFrame:
     text = data.cast("string")
     has_bom = F.startswith(data, F.lit(codecs.BOM_UTF8))
     n_beyond_ascii = F.length(F.regexp_replace(text, r"\p{ASCII}+", ""))
-    return files.where(F.is_valid_utf8(text) & (F.length(text) < F.length(data))).select(
+    is_utf8 = F.is_valid_utf8(text) & (F.length(text) < F.length(data))
+    return whole_files(files).where(is_utf8).select(
         "file_id",
         "table_name",
         has_bom.alias("has_bom"),
@@ -180,7 +189,8 @@ def utf8_copies(files: DataFrame) -> DataFrame:
     allow_code_pages(files.sparkSession)
     data, text = F.col("file_bytes"), F.col("text")
     raw, bad = one_char_per_byte(data), F.lit(BAD_BYTE.decode("latin-1"))
-    decoded = bind(files, text=F.when(~F.contains(data, F.lit(BAD_BYTE)), decode_text(data)))
+    is_decodable = ~F.contains(data, F.lit(BAD_BYTE))
+    decoded = bind(whole_files(files), text=F.when(is_decodable, decode_text(data)))
     n_bad = F.when(text.isNull(), F.regexp_count(raw, bad)).otherwise(0)
     return decoded.select(
         "file_id",

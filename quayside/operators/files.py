@@ -21,6 +21,7 @@ from quayside.functions.encoding import WINDOWS_1251, allow_code_pages, decode_t
 from quayside.functions.headers import column_names
 from quayside.functions.values import is_null_token, read_checked, text_value
 from quayside.operators.frames import bind
+from quayside.operators.lookup import Lookup
 
 # The whole file's size, and how many of its pieces, faulty pieces and rows come before a piece.
 PIECE_COLUMNS = ("file_size", "pieces_before", "faulty_before", "rows_before")
@@ -31,6 +32,18 @@ def is_in_pieces(files: DataFrame) -> bool:
     return set(PIECE_COLUMNS) <= set(files.columns)
 
 
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file: all of it, or the piece that starts it."""
+    return files.where(F.zeroifnull("pieces_before") == 0) if is_in_pieces(files) else files
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """The files, for work that needs all of a file's bytes at once. Raises if any is in pieces."""
+    if is_in_pieces(files):
+        raise ValueError("this needs every file whole; read them with a greater whole_file_limit")
+    return files
+
+
 def open_files(files: DataFrame, encoding: str = WINDOWS_1251) -> DataFrame:
     """Decode each file and detect its delimiter, unless a ``sep`` column already gives one."""
     allow_code_pages(files.sparkSession)
@@ -88,7 +101,13 @@ def _verdict() -> dict[str, Column]:
 
 def sound_files(files: DataFrame) -> DataFrame:
     """The checked files that have no fault of their own."""
-    return check_files(open_files(files)).where(F.isnull("fault"))
+    checked = check_files(open_files(files))
+    if is_in_pieces(files):
+        faulty = checked.where(F.isnotnull("pieces_before") & F.isnotnull("fault"))
+        spoiled = Lookup(faulty.groupBy("file_id").agg(F.lit(True).alias("spoiled")), ["file_id"])
+        checked = spoiled.attach(checked, "pieces_before", "left", origins=files)
+        checked = checked.where(F.isnull("spoiled")).drop("spoiled")
+    return checked.where(F.isnull("fault"))
 
 
 @built_once

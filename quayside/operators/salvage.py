@@ -12,7 +12,13 @@ from quayside.functions import delimited
 from quayside.functions.encoding import REPLACEMENT, allow_code_pages, decode_text
 from quayside.functions.values import inferred_type, value_form
 from quayside.operators.deliveries import DELIVERY
-from quayside.operators.files import explode_records, file_records, header_names, row_values
+from quayside.operators.files import (
+    explode_records,
+    file_records,
+    header_names,
+    row_values,
+    whole_files,
+)
 from quayside.operators.frames import bind
 from quayside.operators.lookup import Lookup
 from quayside.operators.trailers import is_trailer_label
@@ -38,7 +44,7 @@ def salvage(files: DataFrame) -> Salvage:
     ``totals`` that end its file.
     """
     cells, digest = F.col("cells"), F.sha2("file_bytes", 256)
-    verdicts = checkpoint(_judge_files(_opened(files.withColumn("digest", digest))))
+    verdicts = checkpoint(_judge_files(_opened(whole_files(files).withColumn("digest", digest))))
     kept = Lookup(verdicts.where(F.isnull("reason")).select("file_id"), ["file_id"])
     split = bind(_opened(kept.attach(files, None)), records=file_records())
     rows = explode_records(split.withColumn("last_no", F.size("records") - 1))

@@ -11,7 +11,7 @@ from quayside.functions import delimited
 from quayside.functions.arrays import let
 from quayside.functions.values import read_as
 from quayside.operators.deliveries import DELIVERY
-from quayside.operators.files import file_records, open_files
+from quayside.operators.files import file_records, open_files, whole_files
 from quayside.operators.frames import bind
 
 # The words with which a line of totals starts.
@@ -39,7 +39,7 @@ def trailer_counts(files: DataFrame, labels: Sequence[str] = TRAILER_LABELS) ->
 
     # A space or a colon may just as well follow the first word of a name.
     others = [F.lit(other) for other in delimited.DELIMITERS if other not in " :"]
-    labelled = open_files(files).where(text.rlike(_any_of(labels)))
+    labelled = open_files(whole_files(files)).where(text.rlike(_any_of(labels)))
     ended = bind(labelled, sep=F.get(F.filter(F.array(sep, *others), ends_in_label), 0))
     reread = bind(ended.where(sep.isNotNull()), records=file_records())
 

@@ -19,10 +19,11 @@ from quayside import (
     scan_extract,
 )
 from quayside.cli import main
+from quayside.operators import file_reports
 from quayside.operators.column_reports import column_types
 from quayside.operators.deliveries import judge_deliveries
 from quayside.operators.delivery_reports import verdicts
-from quayside.operators.files import check_files, data_rows
+from quayside.operators.files import PIECE_COLUMNS, check_files, data_rows
 from quayside.sources.folder import WHOLE_FILE_LIMIT, read_files, read_landing
 from tests.made_up import day, encode, landing_rows, write_tables
 from tests.support import assert_rows, landing_frame, rows_of
@@ -179,10 +180,15 @@ def test_origins_and_reports_are_the_same_whether_files_are_read_whole_or_in_pie
         assert (files.count() > len(contents)) == (limit < WHOLE_FILE_LIMIT)
         origins = data_rows(opened).select("file_id", "record_no", "record_text")
         by_file = judge_deliveries(check_files(opened), by=["file_id"])
-        return origins, by_file, verdicts(files), column_types(files)
+        reports = [verdicts, column_types, file_reports.delimiters, file_reports.header_columns]
+        reports += [file_reports.parsed_rows, file_reports.record_shapes]
+        return origins, by_file, *(report(files) for report in reports)
 
     for whole, in_pieces in zip(observe(WHOLE_FILE_LIMIT), observe(100)):
         assert_rows(in_pieces, rows_of(whole))
+    with pytest.raises(ValueError, match="every file whole"):
+        zeros = (f"0 AS {name}" for name in PIECE_COLUMNS)
+        file_reports.utf8_files(landing_frame(spark).selectExpr("*", *zeros))
 
 
 def test_a_skipped_file_with_data_is_reported(spark, landing, caplog):
