@@ -24,6 +24,7 @@ from quayside.llm.batches import (
     binary_array,
     bytes_of,
     chunks,
+    columns_of,
     document_id,
     map_batches,
     offsets_of,
@@ -58,7 +59,8 @@ def cut_documents(
 
     Gives ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` for each piece; the ids are
     little-endian unsigned 32-bit integers. A null or empty text is just the end id. Every row is a
-    document, even if it is repeated or has no id.
+    document, even if it is repeated or has no id. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
@@ -99,22 +101,25 @@ def place_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW) -> Data
     along. Pieces of equal length are placed in order of id and start, so the result doesn't depend
     on partitioning or retries. Sequence ids are unique but not consecutive.
     """
-    pieces = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_shards))
-    dealt = pieces.withColumn("sequence_id", F.shiftleft(shard, _SEQUENCE_BITS))
+    dealt = pieces.drop("sequence_id", "offset").repartitionById(n_shards, shard.cast("int"))
+    dealt = dealt.withColumn("sequence_id", F.shiftleft(shard, _SEQUENCE_BITS))
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
-    def place(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(order)
-        numbers, offsets = best_fit(shard["length"].to_pylist(), window)
-        sequence_ids = shard["sequence_id"].to_numpy() + numbers
-        shard = shard.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
-        return shard.append_column("offset", [offsets])
-
-    schema = dealt.withColumn("offset", F.lit(None).cast("bigint")).schema.toNullable()
-    # Without a number, Spark would merge the shards into a few tasks if the rows are narrow.
-    shards = dealt.repartition(n_shards, "sequence_id").groupBy("sequence_id")
-    return shards.applyInArrow(place, schema)
+    def place(batches: Batches) -> Iterator[dict]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        turns = pc.sort_indices(table, order).to_numpy()
+        places = np.empty((2, len(table)), np.int64)
+        places[:, turns] = best_fit(table["length"].take(turns).to_pylist(), window)
+        places[0] += table["sequence_id"].to_numpy()
+        for batch, first in zip(batches, offsets_of(list(map(len, batches)))):
+            sequence_ids, offsets = places[:, first : first + len(batch)]
+            yield {**columns_of(batch), "sequence_id": sequence_ids, "offset": offsets}
+
+    schema = dealt.withColumn("offset", F.lit(None).cast("bigint")).schema
+    return map_batches(dealt, place, schema.toNullable())
 
 
 def padded_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
