@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 8_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _CELLS_PER_SLICE = 8192
 _SUMMANDS_PER_GROUP = 1024
@@ -36,6 +38,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Batches], Iterable[dict]], schema: str | StructType
 ) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields the columns of ``schema`` by name."""
+    _bound_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
@@ -48,6 +51,7 @@ def map_batches(
 
 def text_function(work: Callable[[pa.Array], Iterable], kind: str, column: str = "text") -> Column:
     """A column of type ``kind``, which ``work`` computes from each chunk of a ``whole_text``."""
+    _bound_batches(SparkSession.active())
     data_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(data_type)
 
@@ -58,6 +62,12 @@ def text_function(work: Callable[[pa.Array], Iterable], kind: str, column: str =
     return F.arrow_udf(run, data_type)(whole_text(column))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark's usual batch of documents takes hundreds of megabytes outside the executor's heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     """A batch's columns by name."""
     return dict(zip(batch.schema.names, batch.columns))
