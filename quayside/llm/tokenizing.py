@@ -8,8 +8,9 @@ pre-tokens in a row, and each distinct pre-token needs encoding only once.
 from __future__ import annotations
 
 import os
-import unicodedata
-from itertools import chain, compress, pairwise
+import re
+import struct
+from collections.abc import Collection
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from quayside.llm.batches import binary_array, bytes_of, offsets_of
+from quayside.llm.batches import binary_array, bytes_of
 from quayside.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -28,7 +29,8 @@ ID_TYPE = np.dtype("<u4")
 _TEXT_START = 0xFF
 # Stands for whatever comes before an inner pre-token while that is encoded.
 _GUARD = "a"
-_ROW_LENGTH = 200
+_MARKS = '.,;:!?"()-/#$%&*'
+_END_OF_CYRILLIC = 0x0530
 _PROBE = " Two  spaces,\ttabs and\r\n\nlines: it's 1,024 times  of the café's 東京 price. \n"
 
 
@@ -100,39 +102,67 @@ class _PieceEncoder(Encoder):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
-        ids = pa.array(self._model.encode(texts, num_threads=1), pa.large_list(pa.uint32()))
-        flat = ids.flatten().to_numpy().astype(ID_TYPE)
-        return binary_array(flat, ids.offsets.to_numpy()).to_numpy(zero_copy_only=False).tolist()
+        return list(map(_packed, self._model.encode(texts, num_threads=1)))
 
 
 class _JsonEncoder(Encoder):
+    """Normalizing and splitting cost more than merging, so plain words go straight to the model.
+
+    Which characters make a plain word, and how the model spells them, is asked of the tokenizer.
+    """
+
     def __init__(self, content: bytes):
-        self._model = tokenizers.Tokenizer.from_buffer(content)
-        self._model.no_truncation()
-        self._model.no_padding()
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spelling, self._plain_word = self._learn_plain_words()
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self._encode(text).ids, ID_TYPE).tobytes() for text in texts]
+        encode = self._tokenizer.encode
+        return [_packed(encode(text, add_special_tokens=False).ids) for text in texts]
 
     def encode_pretokens(self, pretokens: list[bytes]) -> list[bytes]:
-        """A call costs more than a word does, so plain pre-tokens are encoded many at a time."""
-        texts = [pretoken.decode(errors="replace") for pretoken in pretokens]
-        is_plain = [
-            text[0].isspace() and not text[-1].isspace() and unicodedata.is_normalized("NFKC", text)
-            for text in texts
-        ]
-        plain = list(compress(texts, is_plain))
-        rows = (plain[at : at + _ROW_LENGTH] for at in range(0, len(plain), _ROW_LENGTH))
-        together = chain.from_iterable(map(self._encode_in_a_row, rows))
-        singly = iter(super().encode_pretokens([p for p, ok in zip(pretokens, is_plain) if not ok]))
-        return [next(together if ok else singly) for ok in is_plain]
-
-    def _encode_in_a_row(self, texts: list[str]) -> list[bytes]:
-        encoding = self._encode(_GUARD + "".join(texts))
-        text_starts = len(_GUARD) + offsets_of(list(map(len, texts)))
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], text_starts)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        return [ids[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
-
-    def _encode(self, text: str) -> tokenizers.Encoding:
-        return self._model.encode(text, add_special_tokens=False)
+        merge, heads, tails = self._tokenizer.model.tokenize, [], []
+        for pretoken in pretokens:
+            if word := self._plain_word.match(pretoken.decode(errors="replace")):
+                tokens = merge(word[1].translate(self._spelling))
+                heads.append(_packed([token.id for token in tokens]))
+                tails.append(word[2].encode())
+            else:
+                heads.append(b"")
+                tails.append(pretoken)
+        others = list(set(tails) - {b""})
+        ids = {b"": b"", **dict(zip(others, super().encode_pretokens(others)))}
+        return [head + ids[tail] for head, tail in zip(heads, tails)]
+
+    def _learn_plain_words(self) -> tuple[dict[int, str], re.Pattern]:
+        """A table of spellings, and a pattern for a space with a word and then all the rest."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        base = self._splits("a b") if self._tokenizer.pre_tokenizer is not None else []
+        if len(base) != 2 or not all(token.startswith(("<", "[")) for token in added):
+            return {}, re.compile("(?!)")
+
+        first, word = base
+        spaces = [space for space in " \n" if self._splits(f"a{space}b") == base]
+        marks = [mark for mark in _MARKS if self._splits(f"a b{mark}b")[:2] == base]
+        letters = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            *before, last = self._splits(f"a b{letter}b")
+            if before == [first]:
+                letters[letter] = last[len(word) : -1]
+        space, letter, mark = map(_one_of, (spaces, letters, marks))
+        spelling = str.maketrans(dict.fromkeys(spaces, word[:-1]) | letters)
+        return spelling, re.compile(rf"(?s)({space}{letter}++)(\Z|{mark}.*)")
+
+    def _splits(self, text: str) -> list[str]:
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [split for split, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _one_of(characters: Collection[str]) -> str:
+    return f"[{re.escape(''.join(characters))}]" if characters else "(?!)"
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -1,5 +1,8 @@
 """Pre-tokens and token counts, against the tokenizer libraries run on whole texts."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,6 +49,20 @@ def test_the_ids_of_a_text_are_those_of_its_pretokens(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES[1:])
+def test_words_of_any_letters_before_any_mark(name):
+    draw, letters = random.Random(0), [chr(point) for point in range(0x21, 0x600)]
+    text = "start"
+    for letter in letters * 12:
+        word = "".join(draw.choices([letter, *"esT", draw.choice(letters)], k=draw.randint(1, 4)))
+        tail = draw.choice(string.punctuation) + draw.choice(FRAGMENTS)
+        text += draw.choice(" \n") + word + draw.choice(["", tail])
+    pretokens = split_pretokens(pa.array([text]))
+    in_order = pretokens.vocabulary.take(pretokens.codes).to_pylist()
+    ids = TokenizerFile.read(tokenizer_path(name)).encoder().encode_pretokens(in_order)
+    assert np.frombuffer(b"".join(ids), "<u4").tolist() == library_encoder(name)(text)
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_refused(tmp_path):
     vocabulary = {"f": 0, " ": 1, "t": 2, "f ": 3, "f t": 4}
     model = tokenizers.models.BPE(vocabulary, [("f", " "), ("f ", "t")])
