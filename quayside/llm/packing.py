@@ -37,8 +37,7 @@ from quayside.llm.tokenizing import ID_TYPE, Encoder, TokenizerFile, split_preto
 WINDOW = 2048
 SHARD_BYTES = 16 * 1024 * 1024
 
-_CHUNK_BYTES = 4 * 1024 * 1024
-_CACHED_PRETOKENS = 600_000
+_CACHED_PRETOKENS = 300_000
 _LONGEST_CACHED = 32
 _BYTES_PER_ROW = 64
 _SEQUENCE_BITS = 32
@@ -70,7 +69,7 @@ def cut_documents(
 
     def cut(batches: Batches) -> Iterator[dict]:
         encoder = tokenizer.encoder()
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches):
             ids, offsets = _encode(chunk["text"], encoder, cache.value)
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // window)
