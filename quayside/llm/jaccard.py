@@ -8,6 +8,7 @@
 
 A huge group of near copies becomes many families, which are compared two at a time in many tasks.
 Each comparison gives link counts and a spanning forest, so the group's pairs are never written.
+Where links needn't be counted, families that are known to lie in one component never meet.
 Shingles are compared by 56 bits of hash, and whole sets by 128 bits.
 """
 
@@ -91,10 +92,8 @@ class JaccardJoin:
 
         wanted = pairs.select(F.explode(F.array("left", "right")).alias("family")).distinct()
         members = self._families.join(wanted, "family").select("family", F.inline("members"))
-        whole = written_table(_whole_families(texts, members, shingler), self._folder)
-        for side in ("left", "right"):
-            pairs = pairs.join(whole.toDF(side, f"{side}_members", f"{side}_sets"), side)
-        self._comparisons = pairs
+        self._whole = written_table(_whole_families(texts, members, shingler), self._folder)
+        self._candidates = pairs
 
     def __enter__(self) -> JaccardJoin:
         return self
@@ -109,19 +108,27 @@ class JaccardJoin:
         lead to, its own included; ``class_id``, the least id with the very same set; and
         ``n_links``, the number of other rows that it links with.
         """
-        found = written_table(self._spanning_links(), self._folder)
-        roots = connected_components(found.select("class_id", "root")).toDF("class_id", "root")
-        counts = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-        classes = self._classes().join(counts, "digest", "left").join(roots, "class_id", "left")
-        linked = classes.where("copies > 1 OR n_links IS NOT NULL OR root IS NOT NULL")
-        rows = self._profiles.select("doc_id", "n_shingles", "digest")
-        return Lookup(linked, ["digest"]).attach(rows, "doc_id", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("root", "class_id", "doc_id").alias("component_id"),
-            F.coalesce("class_id", "doc_id").alias("class_id"),
-            F.expr("coalesce(n_links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
-        )
+        found = self._spanning_links(self._candidates)
+        return self._describe_rows(found, _roots(found))
+
+    def duplicates(self) -> DataFrame:
+        """The ``doc_id`` and ``component_id`` of those rows of ``components`` that have a link.
+
+        Each family is first compared with itself and with one candidate, drawn by hash so that no
+        family is everyone's partner. That unites a tight group of near copies in a linear number
+        of comparisons. Then all the candidates that could still change the result are compared.
+        """
+        partner = F.min_by("left", F.xxhash64("left", "right")).alias("left")
+        drawn = self._candidates.groupBy("right", F.col("left") == F.col("right")).agg(partner)
+        first = drawn.select("left", "right")
+        found = self._spanning_links(first)
+        roots = _roots(found)
+        unsettled = self._unsettled(self._candidates.subtract(first), found, roots)
+        if not unsettled.isEmpty():
+            more = self._spanning_links(unsettled)
+            found, roots = found.union(more), _roots(roots.union(more.select(*roots.columns)))
+        rows = self._describe_rows(found, roots)
+        return rows.where("n_links > 0").select("doc_id", "component_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two classes: ``left_id`` up to ``right_id``, and their ``jaccard``.
@@ -142,13 +149,42 @@ class JaccardJoin:
                 }
 
         schema = "left_id bigint, right_id bigint, jaccard double"
-        return map_batches(self._comparisons, expand, schema)
+        return map_batches(self._with_sets(self._candidates), expand, schema)
 
-    def _classes(self) -> DataFrame:
+    def _describe_rows(self, found: DataFrame, roots: DataFrame) -> DataFrame:
+        """The columns of ``components``, as far as the ``found`` links tell them."""
         members = self._families.select(F.inline("members"))
-        return members.select("digest", F.col("doc_id").alias("class_id"), "copies")
+        classes = members.select("digest", F.col("doc_id").alias("class_id"), "copies")
+        counts = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        classes = classes.join(counts, "digest", "left").join(roots, "class_id", "left")
+        linked = classes.where("copies > 1 OR n_links IS NOT NULL OR root IS NOT NULL")
+        rows = self._profiles.select("doc_id", "n_shingles", "digest")
+        return Lookup(linked, ["digest"]).attach(rows, "doc_id", "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("root", "class_id", "doc_id").alias("component_id"),
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.expr("coalesce(n_links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
+        )
+
+    def _unsettled(self, pairs: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+        """The ``pairs`` of families, but for those whose members are all linked into one group."""
+        linked = found.select("digest", "class_id").distinct().join(roots, "class_id", "left")
+        linked = linked.select("digest", F.coalesce("root", "class_id").alias("root"))
+        members = self._whole.select("family", F.explode("members.digest").alias("digest"))
+        sole_root = F.expr("if(count(root) = count(*) AND min(root) = max(root), min(root), NULL)")
+        families = members.join(linked, "digest", "left").groupBy("family").agg(sole_root)
+        for side in ("left", "right"):
+            pairs = pairs.join(families.toDF(side, f"{side}_root"), side)
+        apart = pairs.where("(left_root = right_root) IS NOT TRUE").select("left", "right")
+        return written_table(apart, self._folder)
 
-    def _spanning_links(self) -> DataFrame:
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        for side in ("left", "right"):
+            pairs = pairs.join(self._whole.toDF(side, f"{side}_members", f"{side}_sets"), side)
+        return pairs
+
+    def _spanning_links(self, pairs: DataFrame) -> DataFrame:
         """Some of a class's links, and the least id that they lead to; summed within each task."""
         threshold = self._threshold
 
@@ -163,7 +199,7 @@ class JaccardJoin:
                 yield _link_columns(n_links)
 
         schema = "digest binary, class_id bigint, root bigint, n_links bigint"
-        return map_batches(self._comparisons, span, schema)
+        return written_table(map_batches(self._with_sets(pairs), span, schema), self._folder)
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -173,7 +209,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     share the least id, one stays: that with the least hash of its text.
     """
     with JaccardJoin(docs, n_words, threshold) as join:
-        by_id = join.components().where("n_links > 0").groupBy("doc_id")
+        by_id = join.duplicates().groupBy("doc_id")
         is_first = F.min("component_id") == F.col("doc_id")
         verdicts = by_id.agg(is_first.alias("is_first"), F.count("*").alias("n_rows"))
         exceptions = verdicts.where("NOT is_first OR n_rows > 1").drop("n_rows")
@@ -188,6 +224,11 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     return kept.select("row.*")
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """The least id that links lead to from each ``class_id``, unless that is its own."""
+    return connected_components(links.select("class_id", "root")).toDF("class_id", "root")
+
+
 def _profiles(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
     """What the search needs of each set: its size, its digest, its family's key and its prefix."""
 
