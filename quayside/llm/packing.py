@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from quayside.llm.batches import (
     Batches,
@@ -99,23 +100,23 @@ def place_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW) -> Data
     Needs ``doc_id``, ``start`` and a ``length`` from 1 to ``window``, and carries other columns
     along. Pieces of equal length are placed in order of id and start, so the result doesn't depend
     on partitioning or retries. Sequence ids are unique but not consecutive.
+
+    Pieces are dealt by all their plain values, so rows that lack or share an id still spread over
+    the shards. Spark sorts each shard, and only one batch of it is held in Python at a time.
     """
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_shards))
-    dealt = pieces.drop("sequence_id", "offset").repartitionById(n_shards, shard.cast("int"))
-    dealt = dealt.withColumn("sequence_id", F.shiftleft(shard, _SEQUENCE_BITS))
-    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+    pieces = pieces.drop("sequence_id", "offset")
+    plain = (field.name for field in pieces.schema if isinstance(field.dataType, AtomicType))
+    lot = F.xxhash64(*plain)
+    dealt = pieces.withColumn("sequence_id", F.pmod(lot, F.lit(n_shards)))
+    dealt = dealt.repartitionById(n_shards, F.col("sequence_id").cast("int"))
+    dealt = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "start", lot)
 
     def place(batches: Batches) -> Iterator[dict]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        turns = pc.sort_indices(table, order).to_numpy()
-        places = np.empty((2, len(table)), np.int64)
-        places[:, turns] = best_fit(table["length"].take(turns).to_pylist(), window)
-        places[0] += table["sequence_id"].to_numpy()
-        for batch, first in zip(batches, offsets_of(list(map(len, batches)))):
-            sequence_ids, offsets = places[:, first : first + len(batch)]
-            yield {**columns_of(batch), "sequence_id": sequence_ids, "offset": offsets}
+        packer = BestFit(window)
+        for batch in batches:
+            numbers, offsets = packer.place(batch["length"].to_pylist())
+            first_of_shard = batch["sequence_id"].to_numpy() << _SEQUENCE_BITS
+            yield {**columns_of(batch), "sequence_id": first_of_shard + numbers, "offset": offsets}
 
     schema = dealt.withColumn("offset", F.lit(None).cast("bigint")).schema
     return map_batches(dealt, place, schema.toNullable())
@@ -142,20 +143,27 @@ def padded_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> Da
     )
 
 
-def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
-    """Place each length in turn into the tightest sequence: its number, and the offset in it."""
-    open_windows, n_sequences, numbers, offsets = _OpenWindows(window), 0, [], []
-    for length in lengths:
-        if not 0 < length <= window:
-            raise ValueError(f"a piece of {length} tokens doesn't fit a window of {window}")
-        if (found := open_windows.take_tightest(length)) is None:
-            found, n_sequences = (n_sequences, window), n_sequences + 1
-        number, room = found
-        numbers.append(number)
-        offsets.append(window - room)
-        if room > length:
-            open_windows.add(number, room - length)
-    return numbers, offsets
+class BestFit:
+    """Sequences of at most ``window`` tokens, which stay open from one call to the next."""
+
+    def __init__(self, window: int):
+        self._window, self._open, self._n_sequences = window, _OpenWindows(window), 0
+
+    def place(self, lengths: list[int]) -> tuple[list[int], list[int]]:
+        """Put each length in turn into the tightest sequence: its number, and the offset in it."""
+        window, numbers, offsets = self._window, [], []
+        for length in lengths:
+            if not 0 < length <= window:
+                raise ValueError(f"a piece of {length} tokens doesn't fit a window of {window}")
+            if (found := self._open.take_tightest(length)) is None:
+                found = self._n_sequences, window
+                self._n_sequences += 1
+            number, room = found
+            numbers.append(number)
+            offsets.append(window - room)
+            if room > length:
+                self._open.add(number, room - length)
+        return numbers, offsets
 
 
 class _OpenWindows:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from quayside.llm import packing
 from quayside.llm.queries import PACKING_TOKENIZER, plan_packed_sequences
 from quayside.llm.tokenizing import tokenizer_path
+from quayside.session import setting
 from tests.llm.corpora import ODD_ROWS
 from tests.llm.test_tokens import library_encoder
 from tests.support import assert_rows, frame, rows_of
@@ -40,7 +41,7 @@ def filled_lengths(placed, window):
 def test_the_segment_tree_finds_the_tightest_sequence(window, draws):
     lengths = [draw % window + 1 for draw in draws]
     rooms = []
-    for length, number, offset in zip(lengths, *packing.best_fit(lengths, window)):
+    for length, number, offset in zip(lengths, *packing.BestFit(window).place(lengths)):
         tightest = min((room for room in rooms if room >= length), default=None)
         if tightest is None:
             rooms.append(tightest := window)
@@ -50,7 +51,7 @@ def test_the_segment_tree_finds_the_tightest_sequence(window, draws):
 
 def test_a_piece_longer_than_the_window_is_refused():
     with pytest.raises(ValueError):
-        packing.best_fit([9], 8)
+        packing.BestFit(8).place([9])
 
 
 def test_plan_packed_sequences(spark, corpus_dir, corpus):
@@ -80,6 +81,16 @@ def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     pieces = frame(spark, rows, "doc_id bigint, start bigint, length bigint")
     once = rows_of(packing.place_pieces(pieces, 3, 8))
     assert_rows(packing.place_pieces(pieces.repartition(7), 3, 8), once)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 5):
+        assert_rows(packing.place_pieces(pieces, 3, 8), once)
+
+
+def test_pieces_without_ids_spread_over_all_shards(spark):
+    rows = [(None, 0, 8, b"%d" % n) for n in range(400)]
+    pieces = frame(spark, rows, "doc_id bigint, start bigint, length bigint, ids binary")
+    placed = packing.place_pieces(pieces, 4, 8).selectExpr("spark_partition_id()", "sequence_id")
+    tasks, sequences = zip(*rows_of(placed))
+    assert len(set(sequences)) == 400 and max(Counter(tasks).values()) < 150
 
 
 def test_no_documents(no_docs):
