@@ -11,6 +11,8 @@ from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 
+from quayside.llm.html_styles import HIDING_VALUES, PageStyles
+
 
 def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -52,17 +54,19 @@ _MARKUP = re.compile(
     re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDING_STYLE = re.compile(
-    r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE
-)
 _MAX_DEPTH = 100
 
 
 class Element:
-    """A ``tag`` with its ``attributes``, and ``children`` that are elements or text."""
+    """A ``tag`` with its ``attributes``, and ``children`` that are elements or text.
 
-    def __init__(self, tag: str, attributes: dict[str, str], is_shown: bool = True):
-        self.tag, self.attributes, self.is_shown = tag, attributes, is_shown
+    Unless it ``is_shown``, nothing inside it is. Unless it ``is_visible``, its text is left out,
+    but an element inside it may be made visible again.
+    """
+
+    def __init__(self, tag: str, attributes: dict[str, str]):
+        self.tag, self.attributes = tag, attributes
+        self.is_shown = self.is_visible = True
         self.children: list[Element | str] = []
 
 
@@ -84,6 +88,8 @@ def parse_page(html: str) -> tuple[str | None, Element]:
             raw, position = html[position : closing.start()], closing.start()
             if tag == "title" and title is None and not builder.is_in_graphic():
                 title = " ".join(unescape(raw).split())
+            elif tag == "style":
+                builder.add_sheet(raw)
             builder.add_text(unescape(raw) if tag == "textarea" else raw)
     builder.add_text(unescape(html[position:]))
     return title, builder.root
@@ -96,11 +102,17 @@ class _TreeBuilder:
         self.root = Element("body", {})
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        self._styles = PageStyles()
 
     def add_text(self, text: str) -> None:
-        if text and self._open[-1].is_shown:
+        if text and self._open[-1].is_shown and self._open[-1].is_visible:
             self._parent().children.append(text)
 
+    def add_sheet(self, sheet: str) -> None:
+        """Apply the text of the open ``style`` element to all the elements after it."""
+        if not self._depths["template"]:
+            self._styles.add_sheet(sheet, self._open[-1].attributes.get("media", ""))
+
     def start(self, tag: str, attributes: str = "") -> bool:
         """Handle a start tag, and tell whether its element is now open."""
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._depths["table"]):
@@ -135,7 +147,8 @@ class _TreeBuilder:
                 self.end(tag)
         else:
             # A misnested inline element doesn't end the block inside it, unless it hides that.
-            is_hiding = not self._open[self._innermost([tag])].is_shown
+            element = self._open[self._innermost([tag])]
+            is_hiding = not (element.is_shown and element.is_visible)
             self._close([tag], _SCOPES if is_hiding else _SCOPES | BLOCKS)
 
     def is_in_graphic(self) -> bool:
@@ -153,7 +166,10 @@ class _TreeBuilder:
     def _push(self, tag: str, attribute_text: str) -> None:
         found = reversed(_ATTRIBUTE.findall(attribute_text))
         attributes = {name.lower(): "".join(value) for name, *value in found}
-        element = Element(tag, attributes, self._open[-1].is_shown and _is_shown(tag, attributes))
+        element, holder = Element(tag, attributes), self._open[-1]
+        style = self._styles.of(tag, attributes)
+        element.is_shown = holder.is_shown and _is_shown(tag, attributes, style.get("display"))
+        element.is_visible = _is_visible(style.get("visibility"), holder.is_visible)
         if element.is_shown:
             self._parent().children.append(element)
         self._depths[tag].append(len(self._open))
@@ -181,9 +197,11 @@ class _TreeBuilder:
                 self._parent().children.append(Element("div", {}))
 
 
-def _is_shown(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _NEVER_SHOWN or "hidden" in attributes:
+def _is_shown(tag: str, attributes: dict[str, str], display: str | None) -> bool:
+    if tag in _NEVER_SHOWN or "hidden" in attributes or display == "none":
         return False
-    if tag == "dialog" and "open" not in attributes:
-        return False
-    return not ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
+    return tag != "dialog" or "open" in attributes
+
+
+def _is_visible(visibility: str | None, inherited: bool) -> bool:
+    return visibility in ("visible", "initial") or (inherited and visibility not in HIDING_VALUES)

@@ -50,6 +50,40 @@ def test_layout(page, text):
     assert render_page(page) == (None, text)
 
 
+@pytest.mark.parametrize(
+    ("sheet", "body", "words"),
+    [
+        ("", "<p style='visibility:hidden'>a <b style='visibility:visible'>b</b><i>c</i>", "b"),
+        ("", "<p style='display:none'>a <b style='display:inline'>b</b><p>c", "c"),
+        ("", "<p style='display:none; display:block'>a", "a"),
+        ("", "<p style='display:none !important; display:block'>a<p>b", "b"),
+        (".x, #y, NAV {display: none}", "<p class='w x'>a<p id=y>b<nav>c</nav><p class=X>d", "d"),
+        ("b.x {display:none}", "<b class=x>a</b> <i class=x>b</i>", "b"),
+        (".x {display:none} p {display:block}", "<p class=x>a<p>b", "b"),
+        (".x {display:none} .y {display:block}", "<p class='y x'>a<p class=x>b", "a"),
+        ("#y {display:none}", "<p id=y style='display:block'>a", "a"),
+        ("p {display:none!important}", "<p style='display:block'>a</p>b", "b"),
+        (".x {display:none} div > .y.x {display:block}", "<div><p class='x y'>a<p class=x>b", "a"),
+        ("nav p, p:hover, p[lang], p::after {display:none}", "<p>a", "a"),
+        ("@media print {p {display:none}} i {display:none}", "<p>a <i>b</i>", "a"),
+        ("p {display:none} @media (min-width: 9em) {p {display:block}}", "<p>a", "a"),
+        ("@import 'x'; /* p{display:none} */ i {content:'}'; display:none", "<p>a <i>b</i>", "a"),
+        ("", "<style media=print>p {display:none}</style><p>a", "a"),
+        ("", "<template><style>p {display:none}</style></template><p>a", "a"),
+    ],
+)
+def test_styles_hide_only_what_they_surely_hide(sheet, body, words):
+    assert render_page(f"<style>{sheet}</style>{body}")[1].split() == words.split()
+
+
+@pytest.mark.parametrize("unit", ["{", "}", "/*", "'", "a,", "[", ":a(", "; ", "b{display:block}"])
+def test_hostile_style_sheets_take_linear_time(unit):
+    began = time.process_time()
+    page = f"<style>{unit * 30_000}{{display:block}}</style>" + "<b>w</b>" * 30_000
+    assert render_page(page)[1] == "w" * 30_000
+    assert time.process_time() - began < 20
+
+
 TAGS = "p div b a li ul ol dl dd h1 table tr td th tbody caption pre br hr blockquote".split()
 
 
