@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.deliveries import (
@@ -18,8 +18,12 @@ from quayside.workspace import checkpoint
 # Fractions and dates refer to nothing.
 _NO_REFERENCE = r"[.,]|\A\d{4}-\d\d-\d\d"
 _COLUMN = [*DELIVERY, "column_no"]
-# The keys that hold a value are gathered in tiles of about this many.
+# The keys that hold a value are met in tiles of about this many, which spreads a common value.
 _TILE = 1024
+# A column's sketch has 64 bits in each of these words, and every value sets one of them.
+_SKETCH = [f"sketch_{word}" for word in range(16)]
+# A key must hold at least this many of a column's probes, so one chance hit is not enough.
+_MIN_HITS = 3
 
 
 def table_links(
@@ -30,9 +34,8 @@ def table_links(
     Only columns of ``min_distinct`` values take part. One is a key if ``key_percent`` of its values
     are distinct, and another refers to it if the key holds ``found_percent`` of its distinct ones.
 
-    Small integers are in very many keys, and mostly in the same ones. So a value is replaced by the
-    set of keys that hold it, and a column meets each such set once, with the number of its values
-    that stand for it.
+    The pairs that share some value by chance grow with the square of the number of tables. So
+    common values are counted only for the pairs that pass a few bounds, which every link does.
     """
     current = CurrentDeliveries(files)
     cells = explode_values(data_rows(open_files(current.candidates)), *DELIVERY)
@@ -43,38 +46,127 @@ def table_links(
     is_key = 100 * n_distinct >= key_percent * F.sum("count")
     sizes = values.groupBy(*_COLUMN).agg(n_distinct.alias("n_distinct"), is_key.alias("is_key"))
     named = explode_columns(current.keep(sound_deliveries(current.candidates)))
-    columns = named.join(sizes.where(F.col("n_distinct") >= min_distinct), _COLUMN)
-    column = F.struct("table_name", "column_name", "n_distinct").alias("column")
-    members = Lookup(columns.select(*_COLUMN, column, "is_key"), _COLUMN).attach(values, "value")
+    columns = checkpoint(
+        named.join(sizes.where(F.col("n_distinct") >= min_distinct), _COLUMN).select(
+            *(*_COLUMN, "column_name", "n_distinct", "is_key"),
+            F.ceil(found_percent * F.col("n_distinct") / 100).alias("n_needed"),
+            F.monotonically_increasing_id().alias("column_id"),
+        )
+    )
+    ids = Lookup(columns.select(*_COLUMN, "column_id", "is_key"), _COLUMN)
+    shared = _shared_values(ids.attach(values, "value").select("column_id", "is_key", "value"))
+
+    keys = columns.selectExpr(
+        "column_id AS key_id", "table_name AS key_table", "column_name AS key_column"
+    )
+    return (
+        _count_found(_candidates(shared, columns), shared)
+        .join(columns, "column_id")
+        .where("n_found >= n_needed")
+        .join(keys, "key_id")
+        .select("table_name", "column_name", "key_table", "key_column", "n_distinct", "n_found")
+    )
+
 
-    holders = checkpoint(_holders(members.where("is_key")))
-    met = Lookup(holders.select("value", "holders_id"), ["value"]).attach(members, "column")
-    key_sets = Lookup(holders.select("holders_id", "keys").distinct(), ["holders_id"])
-    shares = key_sets.attach(met.groupBy("column", "holders_id").count(), "column")
+def _shared_values(members: DataFrame) -> DataFrame:
+    """The rows of those values that are in a key and in another column, with numbers for texts.
 
-    needed = found_percent * F.col("column.n_distinct")
+    ``n_keys`` keys hold a value, and ``holders`` is a hash of that set of keys. Values that lie in
+    much the same keys, as serial numbers do, are neighbours in ``value_no``.
+    """
+    key_hash = F.when(F.col("is_key"), F.xxhash64("column_id"))
+    held = members.groupBy("value").agg(
+        F.count("*").alias("n_columns"),
+        F.count(key_hash).alias("n_keys"),
+        F.min(key_hash).alias("first_key"),
+        F.bit_xor(key_hash).alias("holders"),
+    )
+    numbered = checkpoint(
+        held.where("n_keys > 0 AND n_columns > 1")
+        .orderBy("first_key", "n_keys", "holders", "value")
+        .select("value", "n_keys", "holders", F.monotonically_increasing_id().alias("value_no"))
+    )
+    return checkpoint(members.join(numbered, "value").drop("value"))
+
+
+def _candidates(shared: DataFrame, columns: DataFrame) -> DataFrame:
+    """The pairs of ``column_id`` and ``key_id`` that may be links. No link is missing.
+
+    A key may lack only ``n_spare`` of a column's shared values, so it must hold some of any more
+    than that, and the rarest are looked up. Each bit of the column's sketch that the key's lacks
+    proves a lacking value, which drops most chance meetings within the join, before any shuffle.
+    Equal hashes can only let a needless pair through.
+    """
+    profiles = checkpoint(
+        _sketches(shared)
+        .join(columns.select("column_id", "table_name", "n_needed"), "column_id")
+        .withColumn("n_spare", F.col("n_shared") - F.col("n_needed"))
+    )
+    shares = checkpoint(shared.groupBy("column_id", "is_key", "holders", "n_keys").count())
+    probes = checkpoint(_probes(shares, profiles.where("n_spare >= 0")))
+    probed = shares.where("is_key").join(probes.select("holders"), "holders", "left_semi")
+
+    n_tiles = F.ceil(F.col("n_keys") / _TILE)
+    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    one_tile = F.pmod(F.xxhash64("column_id"), n_tiles)
+    own = probes.join(profiles, "column_id").withColumn("tile", every_tile).alias("own")
+    key = probed.join(profiles, "column_id").withColumn("tile", one_tile).alias("key")
+    n_lacking = sum(F.expr(f"bit_count(own.{word} & ~key.{word})") for word in _SKETCH)
     return (
-        shares.withColumn("key", F.explode("keys"))
-        .where("key.table_name != column.table_name")
-        .where(100 * F.col("key.n_distinct") >= needed)
-        .groupBy("column", "key")
-        .agg(F.sum("count").alias("n_found"))
-        .where(100 * F.col("n_found") >= needed)
-        .selectExpr(
-            "column.table_name",
-            "column.column_name",
-            "key.table_name AS key_table",
-            "key.column_name AS key_column",
-            "column.n_distinct",
-            "n_found",
-        )
+        own.join(key, ["holders", "tile"])
+        .where("key.n_shared >= own.n_needed AND key.table_name != own.table_name")
+        .where(n_lacking <= F.col("own.n_spare"))
+        .groupBy("own.column_id", F.col("key.column_id").alias("key_id"), "min_hits")
+        .agg(F.sum("own.count").alias("n_hits"))
+        .where("n_hits >= min_hits")
+        .select("column_id", "key_id")
     )
 
 
-def _holders(key_values: DataFrame) -> DataFrame:
-    """For each ``value``, the ``keys`` that hold it, tile by tile, with a digest of each tile."""
-    crowded = key_values.groupBy("value").agg(F.ceil(F.count("*") / _TILE).alias("n_tiles"))
-    tiled = Lookup(crowded.where("n_tiles > 1"), ["value"]).attach(key_values, "column", "left")
-    tile = F.pmod(F.xxhash64("column"), F.coalesce("n_tiles", F.lit(1)))
-    holders = tiled.groupBy("value", tile).agg(F.sort_array(F.collect_list("column")).alias("keys"))
-    return holders.select("value", "keys", F.unhex(F.md5(F.to_json("keys"))).alias("holders_id"))
+def _sketches(shared: DataFrame) -> DataFrame:
+    """For each column, the number of its shared values and their sketch."""
+    place = F.pmod(F.xxhash64("value_no"), F.lit(64 * len(_SKETCH)))
+    words = (
+        F.bit_or(F.when(F.col("word") == word, F.col("bit")).otherwise(0)).alias(name)
+        for word, name in enumerate(_SKETCH)
+    )
+    bits = shared.select("column_id", *_word_and_bit(place))
+    return bits.groupBy("column_id").agg(F.count("*").alias("n_shared"), *words)
+
+
+def _probes(shares: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each column's rarest shares, of whose values any key that it refers to holds ``min_hits``.
+
+    Rarity comes in a bounded number of steps, so no task has to sort all of a long column.
+    """
+    step = 8 * F.floor(4 * F.log2("n_keys")) + F.pmod("holders", F.lit(8))
+    stepped = shares.withColumn("step", step)
+    n_so_far = F.sum("n_values").over(Window.partitionBy("column_id").orderBy("step"))
+    limits = (
+        stepped.groupBy("column_id", "step")
+        .agg(F.sum("count").alias("n_values"))
+        .withColumn("n_so_far", n_so_far)
+        .join(profiles, "column_id")
+        .withColumn("n_hits", F.col("n_so_far") - F.col("n_spare"))
+        .where(F.col("n_hits") - F.col("n_values") < _MIN_HITS)
+        .groupBy("column_id")
+        .agg(F.max("step").alias("last_step"), F.max("n_hits").alias("min_hits"))
+    )
+    rarest = stepped.join(limits, "column_id").where("step <= last_step")
+    return rarest.select("column_id", "holders", "n_keys", "count", "min_hits")
+
+
+def _count_found(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each pair with ``n_found``, the exact number of its common values, counted 64 at a time."""
+    bits = shared.select("column_id", "is_key", *_word_and_bit(F.col("value_no")))
+    by_word = bits.groupBy("column_id", "is_key", "word")
+    words = checkpoint(by_word.agg(F.bit_or("bit").alias("own")))
+    held = words.where("is_key").selectExpr("column_id AS key_id", "word", "own AS held")
+    met = Lookup(held, ["key_id", "word"]).attach(pairs.join(words, "column_id"), None)
+    return met.groupBy("column_id", "key_id").agg(F.expr("sum(bit_count(own & held)) AS n_found"))
+
+
+def _word_and_bit(place: Column) -> tuple[Column, Column]:
+    """A place in a bitmap, as the number of its 64-bit ``word`` and the mask of its ``bit``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    return F.shiftright(place, 6).alias("word"), bit.alias("bit")
