find_repeated_deal_keys: shuffle the rows once, not twice

Symptom: Looking for repeated keys in 27 MB of deal rows wrote and read 193 MB of shuffle.
Evidence: Grouping by content wrote 76 MB, and regrouping by key wrote 117 MB more, with a minimum and maximum of every cell. Neither step shrank the data (720,965 rows in, 714,562 in the second shuffle), as most keys occur once.
Fix: Shuffle once by key, drop single rows and compare the rest in one sort. A count over the key columns finds hot keys first; only their hash buckets keep the two-step aggregate, so no task is overloaded. Nothing is broadcast.
Effect: at 1 GB of input CPU 301 -> 241 s, shuffle 1.93 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.27 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 386 -> 151 MB; at 6 GB of input CPU 1072 -> 443 s, shuffle 11.80 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.61 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 503 -> 151 MB; with hot keys, at 1 GB of input CPU 314 -> 228 s, shuffle 1.94 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 151 MB.

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import names_where
@@ -17,6 +17,8 @@ from quayside.workspace import checkpoint_with_totals
 
 ColumnSet = tuple[str, ...]
 
+_BUCKETS_PER_PARTITION = 8
+
 
 class _Variety(NamedTuple):
     """A column set's value combinations, or a bound on them, and the rows of the commonest."""
@@ -26,25 +28,55 @@ class _Variety(NamedTuple):
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that a snapshot holds more than once, and the columns in which the rows differ."""
+    """The keys that a snapshot holds more than once, and the columns in which the rows differ.
+
+    Rows are shuffled once, by key, and compared where they meet. A hot key would overload its
+    task, so its rows are first spread by content and reduced to one per variant.
+    """
+    keyed, daily_key = keyed_rows(rows, key), [*key, "extract_date"]
     others = [name for name in cell_columns(rows) if name not in key]
-    n_variants = F.count("*")
     differs = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, n_variants - 1)
+        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in others
     }
-    return (
-        keyed_rows(rows, key)
-        .groupBy("extract_date", *key, *others)
-        .count()
-        .groupBy("extract_date", *key)
-        .agg(
-            F.sum("count").alias("n_rows"),
+
+    def compare(contents: DataFrame, n_rows: Column, n_variants: Column) -> DataFrame:
+        return contents.groupBy(*daily_key).agg(
+            n_rows.alias("n_rows"),
             n_variants.alias("n_variants"),
             names_where(differs).alias("differing_columns"),
         )
-        .where(F.col("n_rows") > 1)
+
+    crowded = _in_crowded_bucket(keyed, daily_key)
+    # Both windows have the same order, so one sort serves them and the aggregate.
+    by_content = Window.partitionBy(*daily_key).orderBy(*cell_columns(rows))
+    whole_key = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeats = (
+        keyed.where(~crowded)
+        .withColumn("count", F.count("*").over(whole_key))
+        .where(F.col("count") > 1)
+        .withColumn("variant_no", F.dense_rank().over(by_content).cast("bigint"))
     )
+    hot_variants = keyed.where(crowded).groupBy(*daily_key, *others).count()
+    return (
+        compare(repeats, F.count("*"), F.max("variant_no"))
+        .union(compare(hot_variants, F.sum("count"), F.count("*")).where(F.col("n_rows") > 1))
+        .select("extract_date", *key, "n_rows", "n_variants", "differing_columns")
+    )
+
+
+def _in_crowded_bucket(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key hashes to a bucket with over twice its share of ``rows``.
+
+    That holds for every key that would fill more than a quarter of a shuffle partition. Only the
+    key columns are read, and only one count per bucket leaves a task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = partitions * _BUCKETS_PER_PARTITION
+    bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = 2 * sum(sizes.values()) / n_buckets
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
 
 
 def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

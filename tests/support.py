@@ -64,3 +64,19 @@ def assert_rows(frame: DataFrame, expected) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run ``frame``, and count the rows that all its shuffles write."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())

@@ -15,14 +15,16 @@ from quayside.operators.components import connected_components
 from quayside.operators.deliveries import judge_deliveries, typed_sound_deliveries
 from quayside.operators.file_reports import parsed_rows
 from quayside.operators.files import check_files, data_rows
+from quayside.operators.keys import repeated_keys
 from quayside.operators.lookup import Lookup
 from quayside.operators.scan import Fold, fold_before
-from tests.made_up import NAMES, WORDS, encode, junk, render
+from tests.made_up import NAMES, WORDS, day, encode, junk, render
 from tests.plain_reader import Delivery, File, name_columns
 from tests.support import assert_rows, frame, landing_frame, plan_of
 
 CELLS = st.text('ab Я,;|\t"\\\r\n', max_size=6)
 TABLES = st.lists(st.lists(CELLS, min_size=3, max_size=3), max_size=8)
+SNAPSHOT_SCHEMA = "row_id bigint, extract_date date, id string, b string, a string"
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -184,3 +186,34 @@ def test_the_evidence_for_types_does_not_depend_on_a_files_length(spark, n_rows)
     types = ["double", "double", "string", "double", "bigint"]
     found = typed_sound_deliveries(files).select("n_rows", "evidence", "column_types")
     assert_rows(found, [(n_rows, [33, 4, 16, 32, 1], types)])
+
+
+@pytest.mark.parametrize("copies", [1, 400], ids=["rare keys", "hot keys"])
+def test_repeated_keys_among_nulls_and_odd_rows(spark, copies):
+    # Made up for the test: damaged keys, missing cells and dates, and one row id for all rows.
+    odd = [
+        *((day(1), "1", None, cell) for cell in (None, "", "NA")),
+        *((day(1), key, "x", cell) for key, cell in [("2", "y"), (" 02", None), ("+2", "y")]),
+        *((day(2), "2", b, a) for b, a in [("x", None), (None, "x"), ("x", "x"), ("x ", "x")]),
+        *((None, "2", cell, "x") for cell in ("x", "X")),
+        *((day(1), key, "x", "y") for key in (None, None, "", "", "x", "x", "9" * 19, "9" * 19)),
+    ]
+    single = [(day(n % 2), str(10 + n // 2), "x", None) for n in range(8000)]
+    rows = frame(spark, [(0, *row) for row in odd * copies + single], SNAPSHOT_SCHEMA)
+    assert_rows(
+        repeated_keys(rows, ["id"]),
+        [
+            (day(1), 1, 3 * copies, 1, []),
+            (day(1), 2, 3 * copies, 2, ["a"]),
+            (day(2), 2, 4 * copies, 4, ["a", "b"]),
+            (None, 2, 2 * copies, 2, ["b"]),
+        ],
+    )
+
+
+@pytest.mark.parametrize("n_rows", [0, 1])
+def test_no_key_is_repeated_in_under_two_rows(spark, n_rows):
+    rows = frame(spark, [(0, day(1), "1", "x", "y")] * n_rows, SNAPSHOT_SCHEMA)
+    result = repeated_keys(rows, ["id"])
+    assert_rows(result, [])
+    assert [kind for _, kind in result.dtypes] == ["date", *["bigint"] * 3, "array<string>"]

@@ -7,13 +7,13 @@ from quayside import scan_extract
 from quayside.operators import column_reports, delivery_reports, estimates, file_reports
 from quayside.operators.deliveries import DELIVERY, sound_deliveries
 from quayside.operators.lookup import Lookup
-from quayside.plans import columns, deliveries
+from quayside.plans import columns, deliveries, snapshots
 from quayside.sinks.packed import packed_rows
 from quayside.sources import tables
 from quayside.sources.tables import read_table
 from tests import test_column_reports, test_delivery_reports, test_snapshot_jobs, test_storage_jobs
-from tests.made_up import landing_rows, write_tables
-from tests.support import plan_of
+from tests.made_up import day, landing_rows, moment, write_tables
+from tests.support import plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -51,6 +51,21 @@ def test_a_sample_is_cut_down_before_the_shuffle(files):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def deal_folder(folder, deals):
+    rows = [(n, day(d), moment(d), str(deal_id), "1") for n, (d, deal_id) in enumerate(deals)]
+    return write_tables(folder, deal_rows=rows)
+
+
+def test_repeated_keys_are_found_in_one_shuffle_without_a_broadcast(spark, tmp_path):
+    folder = deal_folder(tmp_path, [(1, n % 9000) for n in range(10000)])
+    assert plan_of(snapshots.find_repeated_deal_keys(spark, folder)).count("Exchange") == 1
+
+
+def test_a_hot_key_is_reduced_before_its_rows_are_shuffled(spark, tmp_path):
+    folder = deal_folder(tmp_path, [(1, n) for n in range(8000)] + [(1, 0)] * 2000)
+    assert shuffled_rows(snapshots.find_repeated_deal_keys(spark, folder)) < 8500
+
+
 def shuffles_of_file_bytes(frame):
     def count(node):
         children = node.children()
