diff_deal_snapshots: shuffle a row once for both neighbours

Symptom: Deriving the change feed from 27 MB of deal rows wrote and read 120 MB of shuffle.
Evidence: Each row was copied before the aggregate, once for the comparison with the previous snapshot and once for the next: 720,965 rows in, 1,145,439 shuffled, and up to 92 MB in a scan task.
Fix: Group by content once with a counter per day, and pair neighbouring days after the shuffle. Long histories are cut into periods of 12 comparisons so rows stay narrow. Equal rows are still merged before the shuffle, and only the calendar of snapshot dates is broadcast.
Effect: at 1 GB of input CPU 216 -> 161 s, shuffle 1.17 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 713 -> 539 s, shuffle 7.27 -> 4.29 GB, spill 2.15 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 220 -> 197 s, shuffle 1.22 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from quayside.operators.snapshots import cell_columns, keyed_rows, normalize_nul
 # Of several rows with one key, the one that is greatest in these columns counts.
 RECENCY = ("extract_date", "received_at", "row_id")
 
+# Each comparison adds a counter to every shuffled row, so a long history is cut into periods.
+_MAX_COMPARISONS_PER_PERIOD = 12
+
 
 def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's most recent row. An aggregate, so a hot key is reduced before the shuffle."""
@@ -23,28 +26,42 @@ def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
-def _with_calendar(rows: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
-    """Add the number of each row's snapshot, and the date of the next. There is one row per day."""
+def _with_calendar(
+    rows: DataFrame, days: Sequence[datetime.date], on: str = "extract_date"
+) -> DataFrame:
+    """Give each row its snapshot's date and number, and the next date. There is one row per day."""
     calendar = report_frame(
         rows.sparkSession,
         zip_longest(days, range(len(days)), days[1:]),
         "extract_date date, day_no int, next_date date",
     )
-    return rows.join(F.broadcast(calendar), "extract_date")
+    return rows.join(F.broadcast(calendar), on)
 
 
 def snapshot_differences(rows: DataFrame) -> DataFrame:
-    """The contents whose number of copies differs from the snapshot before. No key is needed."""
-    own_date = F.when(F.col("day_no") > 0, F.col("extract_date"))
-    comparisons = F.posexplode(F.array("next_date", own_date)).alias("is_later", "extract_date")
-    return (
-        _with_calendar(normalize_nulls(rows), snapshot_dates(rows))
-        .select(comparisons, *cell_columns(rows))
-        .where(F.isnotnull("extract_date"))
-        .groupBy("extract_date", *cell_columns(rows))
-        .agg(F.sum(1 - F.col("is_later")).alias("n_before"), F.sum("is_later").alias("n_after"))
-        .where(F.col("n_before") != F.col("n_after"))
+    """The contents whose number of copies differs from the snapshot before. No key is needed.
+
+    One aggregate counts a content's copies on each day of a period, so a row is shuffled once for
+    both of its neighbours. Only a day that ends one period and starts the next is counted twice.
+    """
+    days, cells = snapshot_dates(rows), cell_columns(rows)
+    span = min(max(len(days) - 1, 1), _MAX_COMPARISONS_PER_PERIOD)
+    day_no, start = F.col("day_no"), F.col("period_start")
+    dated = _with_calendar(normalize_nulls(rows), days)
+    day_before = F.greatest(day_no - 1, F.lit(0))
+    in_two_periods = F.col("extract_date").isin(days[span:-1:span])
+    counts = (
+        dated.withColumn("period_start", day_before - day_before % span)
+        .union(dated.where(in_two_periods).withColumn("period_start", day_no))
+        .groupBy("period_start", *cells)
+        .agg(*(F.count_if(day_no == start + n).alias(f"n_{n}") for n in range(span + 1)))
     )
+    pairs = ((start + n + 1, f"n_{n}", f"n_{n + 1}") for n in range(span))
+    comparisons = F.stack(F.lit(span), *chain(*pairs)).alias("day_no", "n_before", "n_after")
+    changed = counts.select(*cells, comparisons).where(F.col("n_before") != F.col("n_after"))
+    # The join also drops the comparisons with which the last period runs past the last snapshot.
+    changed = _with_calendar(changed, days, on="day_no")
+    return changed.select("extract_date", *cells, "n_before", "n_after")
 
 
 def merge_snapshot(table: DataFrame | None, snapshot: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """The general operators against brute force, with hot keys, long chains and tiny pages."""
 
 import random
-from itertools import combinations, product
+from collections import Counter
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.headers import column_names
 from quayside.operators import similarity
 from quayside.operators.bulk import BulkFiles, paginate
+from quayside.operators.changes import snapshot_differences
 from quayside.operators.components import connected_components
 from quayside.operators.deliveries import judge_deliveries, typed_sound_deliveries
 from quayside.operators.file_reports import parsed_rows
@@ -19,7 +21,7 @@ from quayside.operators.keys import repeated_keys
 from quayside.operators.lookup import Lookup
 from quayside.operators.scan import Fold, fold_before
 from tests.made_up import NAMES, WORDS, day, encode, junk, render
-from tests.plain_reader import Delivery, File, name_columns
+from tests.plain_reader import Delivery, File, name_columns, text_value
 from tests.support import assert_rows, frame, landing_frame, plan_of
 
 CELLS = st.text('ab Я,;|\t"\\\r\n', max_size=6)
@@ -217,3 +219,22 @@ def test_no_key_is_repeated_in_under_two_rows(spark, n_rows):
     result = repeated_keys(rows, ["id"])
     assert_rows(result, [])
     assert [kind for _, kind in result.dtypes] == ["date", *["bigint"] * 3, "array<string>"]
+
+
+@pytest.mark.parametrize("n_days", [0, 1, 2, 3, 13, 14, 25, 30])
+def test_snapshot_differences_over_histories_of_any_length(spark, n_days):
+    # Made up for the test: missing cells, contents that leave and return, and one row id for all.
+    rng, cells = random.Random(n_days), [None, "", "NA", "1", " 1"]
+    days = sorted(map(day, rng.sample(range(100), n_days)))
+    held = {d: [rng.choices(cells, k=3) for _ in range(rng.randint(1, 40))] for d in days}
+    copies = {d: Counter(tuple(map(text_value, row)) for row in held[d]) for d in days}
+    expected = [
+        (later, *content, copies[earlier][content], copies[later][content])
+        for earlier, later in pairwise(days)
+        for content in copies[earlier] | copies[later]
+        if copies[earlier][content] != copies[later][content]
+    ]
+    rows = frame(spark, [(0, d, *row) for d in days for row in held[d]], SNAPSHOT_SCHEMA)
+    result = snapshot_differences(rows)
+    assert_rows(result, expected)
+    assert [kind for _, kind in result.dtypes] == ["date", *["string"] * 3, *["bigint"] * 2]

@@ -66,6 +66,13 @@ def test_a_hot_key_is_reduced_before_its_rows_are_shuffled(spark, tmp_path):
     assert shuffled_rows(snapshots.find_repeated_deal_keys(spark, folder)) < 8500
 
 
+@pytest.mark.parametrize(("n_days", "n_days_shuffled_twice"), [(5, 0), (30, 2)])
+def test_a_row_is_shuffled_once_for_both_neighbours(spark, tmp_path, n_days, n_days_shuffled_twice):
+    folder = deal_folder(tmp_path, [(n // 10, n) for n in range(10 * n_days)] + [(1, 10)] * 500)
+    changes = snapshots.diff_deal_snapshots(spark, folder)
+    assert shuffled_rows(changes) == 10 * (n_days + n_days_shuffled_twice)
+
+
 def shuffles_of_file_bytes(frame):
     def count(node):
         children = node.children()
